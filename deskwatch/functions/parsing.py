@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructField
 
 READABLE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 PLAIN_NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
@@ -40,6 +41,12 @@ def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
+def comparable(field: StructField) -> Column:
+    """A column in which equal values look alike: NaN becomes null and -0.0 becomes 0.0."""
+    column = F.col(field.name)
+    return nan_to_null(column) + 0.0 if isinstance(field.dataType, FractionalType) else column
+
+
 def finite_doubles(names: tuple[str, ...]) -> dict[str, Column]:
     """The named numeric columns as doubles, with missing numbers as null."""
     return {name: finite(F.col(name).cast("double")) for name in names}

@@ -28,7 +28,7 @@ SMALLEST_SCALE = 0.001
 
 SIDES = ("reference", "current")
 
-_UNREADABLE = -(2**62)
+_UNREADABLE = -(2**52)
 _GRID_STEP = 0.005
 
 

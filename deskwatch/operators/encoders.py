@@ -163,7 +163,7 @@ def _load_transformer(model_dir: str, token_limit: int) -> Callable[[np.ndarray]
     model = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options, providers)
 
     def first_token_vectors(texts: np.ndarray) -> np.ndarray:
-        pieces = [tokenizer.encode(text) for text in texts]
+        pieces = tokenizer.encode_batch(texts.tolist())
         offered = {
             "input_ids": [piece.ids for piece in pieces],
             "attention_mask": [piece.attention_mask for piece in pieces],

@@ -110,9 +110,10 @@ def find_cuts(
 ) -> dict[int, Cut]:
     """Find, without sorting the table, where the first ``size(n)`` of each stratum's n rows end.
 
-    ``stratum`` is an integer with a few values, ``order[0]`` a non-null bigint, and ``size(n)`` is
-    ``share * n`` rounded either way. A sketch brackets the cut with certainty, so only the thin band inside
-    the bracket is ranked. A stratum whose leading part is empty gets no entry.
+    ``stratum`` is an integer with a few values, and ``size(n)`` is ``share * n`` rounded either way.
+    ``order[0]`` is a non-null integer of at most 53 bits, because it is sketched as a double. The sketch
+    brackets the cut with certainty, so only the thin band inside the bracket is ranked. A stratum whose
+    leading part is empty gets no entry.
     """
     rows = rows.select(stratum.alias("_stratum"), *order)
     lead, slack = F.col(order[0]), 2 / SKETCH_ACCURACY
@@ -124,16 +125,18 @@ def find_cuts(
         [(group, size(count), low, high) for group, count, (low, high) in sketched.collect()],
         "_stratum int, _size bigint, _low bigint, _high bigint",
     )
-    # Everything below the bracket collapses into one all-null key, which sorts first.
+    # Everything below the bracket collapses into one all-null key, which sorts first. A cut that ends on
+    # that key ends just below the bracket.
+    band_key = [F.when(lead >= F.col("_low"), F.col(name)).alias(name) for name in order]
     band = (
         rows.join(F.broadcast(brackets), "_stratum")
         .where(lead <= F.col("_high"))
-        .groupBy("_stratum", "_size", *(F.when(lead >= F.col("_low"), F.col(name)).alias(name) for name in order))
+        .groupBy("_stratum", "_size", "_low", *band_key)
         .agg(F.count("*").alias("copies"))
     )
     surplus = F.col("running_copies") - F.col("_size")
     last = running_totals(band, ["_stratum"], order, ["copies"]).where(surplus.between(0, F.col("copies") - 1))
     return {
-        group: Cut(dict(zip(order, key)), beyond)
-        for group, beyond, *key in last.select("_stratum", surplus, *order).collect()
+        group: Cut({order[0]: low - 1} if key[0] is None else dict(zip(order, key)), beyond)
+        for group, low, beyond, *key in last.select("_stratum", "_low", surplus, *order).collect()
     }

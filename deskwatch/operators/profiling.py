@@ -5,9 +5,9 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StructField
+from pyspark.sql.types import NumericType
 
-from deskwatch.functions.parsing import nan_to_null
+from deskwatch.functions.parsing import comparable
 from deskwatch.functions.stats import most_frequent, pearson
 from deskwatch.operators.frames import as_text, literal_frame, stacked, stacked_values
 
@@ -19,14 +19,6 @@ _SKETCH_BITS = 14
 _BITMAP_SIZE = 32_768
 
 
-def _canonical_text(field: StructField) -> Column:
-    column = F.col(field.name)
-    if isinstance(field.dataType, FractionalType):
-        # Adding zero turns -0.0 into 0.0, so both print alike.
-        column = nan_to_null(column) + 0.0
-    return column.cast("string")
-
-
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: kind, nulls (NaN included), exact distinct count and, for text, the most frequent value."""
     kinds = {field.name: "numeric" if isinstance(field.dataType, NumericType) else "text" for field in rows.schema}
@@ -37,7 +29,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
     value, count = F.col("value"), F.col("count")
     found = (
-        stacked(rows, {field.name: _canonical_text(field) for field in rows.schema})
+        stacked(rows, {field.name: comparable(field).cast("string") for field in rows.schema})
         .groupBy("column_name", "value")
         .count()
         .groupBy("column_name")

@@ -10,11 +10,12 @@ from deskwatch.operators.ordering import find_cuts
 TEST_SHARE = 0.2
 SEED = 42
 
-_DRAWS = 2**32
+# Draws stay within the integers that a double holds exactly, as the search for the cuts requires.
+_DRAWS = 2**53
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "ticket_id")
+    return F.pmod(F.xxhash64(F.lit(seed), "ticket_id"), F.lit(_DRAWS))
 
 
 def _side(is_test: Column) -> Column:
@@ -23,7 +24,7 @@ def _side(is_test: Column) -> Column:
 
 def random_side(seed: int = SEED) -> Column:
     """``test`` with a chance of one fifth. It depends on the id alone, so a ticket never changes sides."""
-    return _side(F.pmod(_draw(seed), F.lit(_DRAWS)) < TEST_SHARE * _DRAWS)
+    return _side(_draw(seed) < TEST_SHARE * _DRAWS)
 
 
 def _strata(rows: DataFrame, label: str, seed: int) -> tuple[DataFrame, Column, Column]:

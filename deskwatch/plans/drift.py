@@ -15,6 +15,17 @@ from deskwatch.sources.inputs import read_table
 from deskwatch.sources.outputs import store
 from deskwatch.sources.workspace import open_workspace
 
+__all__ = [
+    "drift_split",
+    "drift_report",
+    "drift_categories",
+    "drift_ks_test",
+    "drift_count_tests",
+    "drift_by_month",
+    "drift_requests",
+    "approx_drift",
+]
+
 GRADED_COLUMNS = (HOURS, "csat_score")
 FEW_VALUED_COLUMNS = ("reopened", "has_attachment", "priority", "sla_plan")
 MODEL_CATEGORIES = ("customer_segment", "product_area", "issue_type", "priority", "sla_plan")
@@ -37,7 +48,8 @@ def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = Non
 def drift_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison for the categorical columns, with the number of values that are new."""
     counts = drift.counts_across_time(read_table(spark, data_dir, "tickets"), as_text(CATEGORY_COLUMNS))
-    return drift.complete_report(drift.category_distances(counts), CATEGORY_COLUMNS).drop("method")
+    report = drift.complete_report(drift.category_distances(counts), CATEGORY_COLUMNS)
+    return report.select("column_name", "reference_rows", "current_rows", "statistic", "drifted", "new_values")
 
 
 def _week_over_week(spark: SparkSession, data_dir: str, values: dict) -> DataFrame:

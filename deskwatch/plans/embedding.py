@@ -13,6 +13,8 @@ from deskwatch.sources.outputs import OutputTable, Written, store
 from deskwatch.sources.runs import FINISHED, Run
 from deskwatch.sources.workspace import Folder, open_workspace
 
+__all__ = ["embed_ticket_text", "transformer_text_vectors", "text_vectors"]
+
 MODEL_SETTING = "spark.deskwatch.languageModel.dir"
 
 

@@ -11,6 +11,19 @@ from deskwatch.sources.outputs import OutputTable
 from deskwatch.sources.runs import FAILED, FINISHED, Run
 from deskwatch.sources.workspace import open_workspace
 
+__all__ = [
+    "confusion_matrix",
+    "model_comparison",
+    "select_best_model",
+    "classification_report",
+    "roc_curve",
+    "log_loss",
+    "threshold_for_recall",
+    "capture_by_decile",
+    "risk_level_outcomes",
+    "approx_roc_auc",
+]
+
 MODEL_KEY = ("trial", "model")
 
 

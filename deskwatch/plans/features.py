@@ -15,6 +15,17 @@ from deskwatch.sources.models import newest_run
 from deskwatch.sources.outputs import OutputTable, Written, set_aside, store
 from deskwatch.sources.workspace import Folder, open_workspace
 
+__all__ = [
+    "ticket_features",
+    "ticket_texts",
+    "category_codes",
+    "scaler_statistics",
+    "stratified_split",
+    "random_split",
+    "prepare_training_data",
+    "fuse_features",
+]
+
 
 def dated_features(tickets: DataFrame, folder: Folder) -> DataFrame:
     """Tickets with their raw features. Rows without a readable time are listed in ``undated`` and counted."""

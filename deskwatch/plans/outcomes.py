@@ -11,6 +11,16 @@ from deskwatch.schema import NUMERIC_COLUMNS, STORED_VECTOR_WIDTH
 from deskwatch.sources.inputs import read_spread, read_table
 from deskwatch.sources.workspace import open_workspace
 
+__all__ = [
+    "label_tickets",
+    "escalation_by_group",
+    "escalation_by_customer",
+    "label_balance",
+    "label_rule_comparison",
+    "correlation_matrix",
+    "top_correlations",
+]
+
 GROUPING_COLUMNS = ("customer_sentiment", "csat_score", "status", "priority", "platform", "region")
 TOP_CORRELATIONS = 20
 

@@ -10,6 +10,17 @@ from deskwatch.operators.frames import one_row_per_column, stacked, stacked_valu
 from deskwatch.schema import HOURS, NUMERIC_COLUMNS, TEXT_COLUMNS, TICKET_COLUMNS
 from deskwatch.sources.inputs import read_spread, read_table
 
+__all__ = [
+    "profile_tickets",
+    "value_shares",
+    "numeric_summary",
+    "histograms",
+    "box_plots",
+    "word_count_summary",
+    "approx_numeric_summary",
+    "approx_distinct_counts",
+]
+
 
 def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_values(read_table(spark, data_dir, "tickets"), finite_doubles(NUMERIC_COLUMNS))

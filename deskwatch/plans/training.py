@@ -25,6 +25,18 @@ from deskwatch.sources.outputs import OutputTable, Written, set_aside
 from deskwatch.sources.runs import FAILED, FINISHED, Run
 from deskwatch.sources.workspace import Folder, open_workspace
 
+__all__ = [
+    "train_decision_tree",
+    "train_random_forest",
+    "train_boosted_trees",
+    "train_fusion_model",
+    "train_tabular_models",
+    "boosting_learning_curve",
+    "feature_importance",
+    "fusion_gain",
+    "label_leakage_study",
+]
+
 
 def metrics_frame(spark: SparkSession, metrics: Mapping[str, Mapping[str, float | None]]) -> DataFrame:
     """One row per ``model`` with its confusion counts and metrics; an undefined ROC AUC shows as 0."""

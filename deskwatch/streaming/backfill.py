@@ -18,6 +18,15 @@ from deskwatch.sources.workspace import Folder, open_workspace
 from deskwatch.streaming.requests import LatestRisk, RequestDrift, RequestHealth, RequestScoring
 from deskwatch.streaming.tickets import EscalationRates, FileLoading
 
+__all__ = [
+    "score_request_stream",
+    "latest_risk_stream",
+    "request_health_stream",
+    "request_drift_stream",
+    "escalation_rate_stream",
+    "upload_file_stream",
+]
+
 BATCHES = 3
 
 
