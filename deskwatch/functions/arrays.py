@@ -1,6 +1,8 @@
-"""Fixed-width numeric arrays, as Spark columns and as the matrices of one Arrow batch."""
+"""Array columns, and their counterparts within one Arrow batch."""
 
+import json
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array, handed to the JVM in one call rather than one per element. Catalyst folds it."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def is_sound(vector: Column, width: int) -> Column:
     """Whether a vector has exactly ``width`` elements, all of them finite numbers. Never null."""
     # array_contains is null rather than false when it passes over a null element.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskwatch.functions.arrays import literal_array
+
 # A score strictly above a bound has that level.
 RISK_BOUNDS = {"Critical": 0.75, "High": 0.5, "Medium": 0.2}
 LOWEST_LEVEL = "Low"
@@ -51,7 +53,7 @@ def impact_text(contribution: Column) -> Column:
 
 def ranked_reasons(contributions: Column, inputs: Sequence[str]) -> Column:
     """The five strongest contributions, each with its rank, input name, impact and direction."""
-    names = F.lit(list(inputs))
+    names = literal_array(inputs)
 
     def reason(position: Column, place: Column) -> Column:
         value = contributions[position]

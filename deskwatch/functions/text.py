@@ -29,10 +29,10 @@ def joined_messages() -> Column:
 
 def ticket_text() -> Column:
     """The text that encoders see: the joined messages, trimmed, and never empty."""
-    joined = joined_messages()
-    return F.when(joined.rlike(f"[^{WHITE_SPACE}]"), F.btrim(joined, F.lit(WHITE_SPACE))).otherwise(NO_TEXT)
+    trimmed = F.btrim(joined_messages(), F.lit(WHITE_SPACE))
+    return F.coalesce(F.nullif(trimmed, F.lit("")), F.lit(NO_TEXT))
 
 
 def words(text: Column) -> Column:
     """The maximal runs without white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)

@@ -4,8 +4,10 @@ Spark ML can neither load trees from a table nor explain a prediction, and thous
 for one generated SQL expression. Each split is therefore one array comparison over the batch.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +15,8 @@ import pyarrow as pa
 
 from deskwatch.functions.arrays import to_matrix
 
-# Paths that test at most this many inputs have their Shapley shares tabulated for every pass/fail pattern.
-_TABULATED_INPUTS = 8
+# Neighbouring leaves that depend on at most this many splits share one table over all their outcomes.
+_TABULATED_SPLITS = 8
 
 
 class Node(NamedTuple):
@@ -41,12 +43,17 @@ def _columns(forest: Forest, rows: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(rows, len(forest.inputs)).T)
 
 
+def _goes_left(node: Node, columns: np.ndarray) -> np.ndarray:
+    return (columns[node.feature] <= node.threshold).view(np.uint8)
+
+
 def _leaf_reached(tree: list[Node], columns: np.ndarray, position: int = 0) -> np.ndarray:
     node = tree[position]
     if node.feature is None:
-        return np.int32(position)
+        return np.uint8(position) if len(tree) <= 256 else np.int32(position)
     left, right = _leaf_reached(tree, columns, node.left), _leaf_reached(tree, columns, node.right)
-    return right + (columns[node.feature] <= node.threshold) * (left - right)
+    # Chooses between left and right without branching, many times faster than np.where.
+    return right ^ (_goes_left(node, columns) * (left ^ right))
 
 
 def staged_margins(forest: Forest, rows: pa.Array) -> Iterator[np.ndarray]:
@@ -72,18 +79,27 @@ def base_value(forest: Forest) -> float:
     )
 
 
-def _leaf_paths(tree: list[Node], columns: np.ndarray, position: int, path: dict) -> Iterator[tuple]:
-    """Each leaf's value and path. A path maps an input to the rows passing its splits and their cover share."""
-    node = tree[position]
+def _paths(tree: list[Node], path: tuple[int, ...] = (0,)) -> Iterator[tuple[int, ...]]:
+    """The positions from the root to each leaf."""
+    node = tree[path[-1]]
     if node.feature is None:
-        if path:
-            yield node.value, path
-        return
-    goes_left = columns[node.feature] <= node.threshold
-    for child, passes in ((node.left, goes_left), (node.right, ~goes_left)):
-        passed, share = path.get(node.feature, (passes, 1.0))
-        narrowed = (passed & passes, share * tree[child].cover / node.cover)
-        yield from _leaf_paths(tree, columns, child, {**path, node.feature: narrowed})
+        yield path
+    else:
+        yield from _paths(tree, (*path, node.left))
+        yield from _paths(tree, (*path, node.right))
+
+
+def _path_groups(tree: list[Node]) -> Iterator[tuple[list[int], list[tuple[int, ...]]]]:
+    """Runs of neighbouring paths, with the splits on them."""
+    splits, paths = set(), []
+    for path in _paths(tree):
+        if paths and len(splits.union(path[:-1])) > _TABULATED_SPLITS:
+            yield sorted(splits), paths
+            splits, paths = set(), []
+        splits.update(path[:-1])
+        paths.append(path)
+    if splits:
+        yield sorted(splits), paths
 
 
 def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
@@ -95,31 +111,44 @@ def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
     """
     quadrature = cache(np.polynomial.legendre.leggauss)
 
-    def shapley(passed: np.ndarray, shares: tuple[float, ...]) -> np.ndarray:
-        points, weights = quadrature((len(shares) + 1) // 2)
-        unknown = np.array(shares)[:, None]
-        gain = passed - unknown
-        factors = unknown[..., None] + gain[..., None] * ((points + 1) / 2)
-        return gain * ((factors.prod(axis=0) / factors) @ (weights / 2))
-
-    @cache
-    def tabulated(value: float, shares: tuple[float, ...]) -> np.ndarray:
-        patterns = np.arange(1 << len(shares)) >> np.arange(len(shares))[:, None] & 1
-        return value * shapley(patterns, shares)
+    def shapley(tree: list[Node], paths: list[tuple[int, ...]], goes_left: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        values = defaultdict(float)
+        for path in paths:
+            known, unknown = defaultdict(lambda: True), defaultdict(lambda: 1.0)
+            for position, child in pairwise(path):
+                node = tree[position]
+                known[node.feature] &= goes_left[position] == (child == node.left)
+                unknown[node.feature] *= tree[child].cover / node.cover
+            points, weights = quadrature((len(known) + 1) // 2)
+            shares = np.array([*unknown.values()])[:, None]
+            gains = np.array([*known.values()]) - shares
+            factors = shares + gains * ((points + 1) / 2)[:, None, None]
+            integrals = np.einsum("q,qir->ir", weights / 2, factors.prod(axis=1, keepdims=True) / factors)
+            for feature, value in zip(known, tree[path[-1]].value * gains * integrals):
+                values[feature] += value
+        return values
+
+    groups = []
+    for tree in forest.trees:
+        for splits, paths in _path_groups(tree):
+            table = None
+            if len(splits) <= _TABULATED_SPLITS:
+                outcomes = np.arange(1 << len(splits))
+                table = shapley(tree, paths, {split: outcomes >> bit & 1 for bit, split in enumerate(splits)})
+            groups.append((tree, splits, paths, table))
 
     def contributions(rows: pa.Array) -> np.ndarray:
         columns = _columns(forest, rows)
         totals = np.zeros_like(columns)
-        for tree in forest.trees:
-            for value, path in _leaf_paths(tree, columns, 0, {}):
-                passed, shares = zip(*path.values())
-                if len(path) <= _TABULATED_INPUTS:
-                    pattern = sum(bits.view(np.uint8) * (1 << place) for place, bits in enumerate(passed))
-                    parts = tabulated(value, shares).take(pattern, axis=1)
-                else:
-                    parts = value * shapley(np.array(passed), shares)
-                for feature, part in zip(path, parts):
-                    totals[feature] += part
+        for tree, splits, paths, table in groups:
+            goes_left = {split: _goes_left(tree[split], columns) for split in splits}
+            if table is None:
+                for feature, values in shapley(tree, paths, goes_left).items():
+                    totals[feature] += values
+            else:
+                outcome = sum(goes_left[split] * (1 << bit) for bit, split in enumerate(splits)).astype(np.intp)
+                for feature, values in table.items():
+                    totals[feature] += values[outcome]
         return totals.T
 
     return contributions

@@ -5,14 +5,13 @@ occurs on either side. Every distance and test is computed from those, so hot va
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.functions.parsing import created_time, finite_doubles
 from deskwatch.functions.stats import chi_square_tail, kolmogorov_tail
-from deskwatch.operators.frames import literal_frame, materialize, one_row_per_column, stacked_values, with_computed
+from deskwatch.operators.frames import literal_frame, one_row_per_column, stacked_values, with_computed
 from deskwatch.operators.ordering import SKETCH_ACCURACY, find_cuts, running_totals, with_position
 
 # The earlier four fifths of the tickets are the reference set.
@@ -95,41 +94,6 @@ def counts_week_over_week(daily: DataFrame) -> DataFrame:
     return side_counts(daily.select("column_name", "value", roles), ["day", "column_name"])
 
 
-def counts_against_fixed(reference: DataFrame, daily: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Side counts of a few days against the same reference, both given as counts of distinct values."""
-    zero = F.lit(0).cast("long")
-    each_day = F.explode(F.lit(list(days)).cast("array<date>"))
-    earlier = reference.withColumn("day", each_day).withColumns({"reference": F.col("count"), "current": zero})
-    later = daily.withColumns({"reference": zero, "current": F.col("count")})
-    return side_counts(earlier.unionByName(later), ["day", "column_name"])
-
-
-def counts_against_history(monthly: DataFrame) -> DataFrame:
-    """Side counts per month, with all earlier months as its reference.
-
-    A distinct value's running count is carried through the later months; ticket rows are never repeated.
-    """
-    monthly = materialize(monthly)
-    # The calendar bounds the number of months.
-    months = sorted(month for (month,) in monthly.select(F.unix_date("month")).distinct().collect())
-    numbered = literal_frame(monthly.sparkSession, enumerate(months), "step int, day int")
-    steps = F.broadcast(numbered.select("step", F.date_from_unix_date("day").alias("month")))
-    history = Window.partitionBy("column_name", "value").orderBy("step")
-    carried = monthly.join(steps, "month").select(
-        "column_name",
-        "value",
-        "count",
-        F.sum("count").over(history).alias("so_far"),
-        F.sequence("step", F.lead("step", 1, len(months)).over(history) - 1).alias("until_next"),
-    )
-    current = F.when(F.col("age") == 0, F.col("count")).otherwise(0)
-    return (
-        carried.select("*", F.posexplode("until_next").alias("age", "step"))
-        .join(steps, "step")
-        .select("month", "column_name", "value", (F.col("so_far") - current).alias("reference"), current.alias("current"))
-    )
-
-
 def _side_sizes() -> list[Column]:
     return [F.sum(side).alias(f"{side}_rows") for side in SIDES]
 
@@ -151,36 +115,56 @@ def _wasserstein(offset: Column) -> Column:
     return F.sum(offset * (_gap(including_value=False) - _gap()))
 
 
-def _jensen_shannon() -> Column:
-    """Aggregate: the square root of the Jensen-Shannon divergence of the value shares."""
+def _divergence() -> Column:
+    """Aggregate: the Jensen-Shannon divergence of the value shares."""
     shares = [_share(F.col(side), side) for side in SIDES]
     middle = (shares[0] + shares[1]) / 2
     terms = [F.when(share > 0, share * F.log(F.try_divide(share, middle))).otherwise(0.0) for share in shares]
-    return F.sqrt(F.greatest(F.sum(terms[0] + terms[1]) / 2, F.lit(0.0)))
+    return F.sum(terms[0] + terms[1]) / 2
+
 
+def _jensen_shannon(divergence: Column) -> Column:
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
-def has_both_sides() -> Column:
+
+def _has_both_sides() -> Column:
     """Whether a report row had values to compare."""
     return (F.col("reference_rows") > 0) & (F.col("current_rows") > 0)
 
 
 def _judged(report: DataFrame) -> DataFrame:
-    measured = report.withColumn("statistic", F.when(has_both_sides(), F.col("statistic")))
+    measured = report.withColumn("statistic", F.when(_has_both_sides(), F.col("statistic")))
     return measured.withColumn("drifted", F.coalesce(F.col("statistic") >= DISTANCE_LIMIT, F.lit(False)))
 
 
-def numeric_distances(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
-    """The Wasserstein distance in reference deviations, or the Jensen-Shannon distance for few values."""
-    value = F.col("value")
-    ranked = running_totals(counts.withColumn("mass", value * F.col("reference")), by, ["value"], [*SIDES, "mass"])
+def numeric_report(sums: DataFrame) -> DataFrame:
+    """The Wasserstein distance in reference deviations, or the Jensen-Shannon distance for few values.
+
+    Replaces ``distinct_values``, the ``area`` between the distribution functions, the reference's ``variance``
+    and the ``divergence`` by method, statistic and verdict.
+    """
+    continuous = F.col("distinct_values") > FEW_VALUES
+    wasserstein = F.col("area") / F.greatest(F.sqrt("variance"), F.lit(SMALLEST_SCALE))
+    measured = {
+        "method": F.when(continuous, "wasserstein").otherwise("jensenshannon"),
+        "statistic": F.when(continuous, wasserstein).otherwise(_jensen_shannon(F.col("divergence"))),
+    }
+    return _judged(sums.withColumns(measured).drop("distinct_values", "area", "variance", "divergence"))
+
+
+def numeric_distances(counts: DataFrame) -> DataFrame:
+    """The ``numeric_report`` of each column's side counts."""
+    value, reference = F.col("value"), F.col("reference")
     offset = value - _share(F.col("total_mass"), "reference")
-    scale = F.greatest(F.sqrt(F.sum(offset * offset * _share(F.col("reference"), "reference"))), F.lit(SMALLEST_SCALE))
-    continuous = F.count("*") > FEW_VALUES
-    return _judged(
-        ranked.groupBy(*by).agg(
+    return numeric_report(
+        running_totals(counts.withColumn("mass", value * reference), ["column_name"], ["value"], [*SIDES, "mass"])
+        .groupBy("column_name")
+        .agg(
             *_side_sizes(),
-            F.when(continuous, "wasserstein").otherwise("jensenshannon").alias("method"),
-            F.when(continuous, _wasserstein(offset) / scale).otherwise(_jensen_shannon()).alias("statistic"),
+            F.count("*").alias("distinct_values"),
+            _wasserstein(offset).alias("area"),
+            F.sum(offset * offset * _share(reference, "reference")).alias("variance"),
+            _divergence().alias("divergence"),
         )
     )
 
@@ -193,7 +177,7 @@ def category_distances(counts: DataFrame) -> DataFrame:
         .agg(
             *_side_sizes(),
             F.lit("jensenshannon").alias("method"),
-            _jensen_shannon().alias("statistic"),
+            _jensen_shannon(_divergence()).alias("statistic"),
             F.count_if(F.col("reference") == 0).alias("new_values"),
         )
     )
@@ -220,7 +204,7 @@ def kolmogorov_smirnov_tests(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         running_totals(counts, by, ["value"], SIDES)
         .groupBy(*by)
         .agg(*_side_sizes(), F.max(_gap()).alias("statistic"))
-        .where(has_both_sides())
+        .where(_has_both_sides())
         .withColumn("p_value", kolmogorov_tail(F.col("statistic") * F.sqrt(n * m / (n + m))))
         .withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
     )

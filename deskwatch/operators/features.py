@@ -8,18 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskwatch.functions.arrays import literal_array
 from deskwatch.functions.features import CODED_FEATURES, FEATURES, SCALED_FEATURES, derived_features
 from deskwatch.functions.parsing import created_time
-from deskwatch.functions.stats import varies
-from deskwatch.operators.frames import (
-    as_text,
-    collect_if_small,
-    materialize,
-    one_row_per_column,
-    stacked,
-    stacked_values,
-    with_computed,
-)
+from deskwatch.operators.frames import as_text, collect_if_small, materialize, stacked, stacked_values, with_computed
 from deskwatch.operators.joins import small_lookup_join
 from deskwatch.operators.ordering import with_rank
 
@@ -57,18 +49,13 @@ class ListedCodes:
 
     classes: Mapping[str, Sequence[str]]
 
-    def _place(self, name: str) -> Column:
-        classes = F.lit(list(self.classes[name])).cast("array<string>")
-        return F.coalesce(F.array_position(classes, F.col(name).cast("string")), F.lit(0))
-
-    def is_unseen(self, name: str) -> Column:
-        """Whether a raw feature's value is none of its classes."""
-        return self._place(name) == 0
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace categories by their codes. Null and unseen values get 0, and ``unseen`` lists them."""
-        codes = {name: F.greatest(self._place(name) - 1, F.lit(0)) for name in self.classes}
-        return rows.withColumns({**codes, "unseen": _unseen_values({name: self.is_unseen(name) for name in codes})})
+        places = {
+            name: F.array_position(literal_array(classes), F.col(name).cast("string"))
+            for name, classes in self.classes.items()
+        }
+        return _with_codes(rows, {name: F.nullif(place, F.lit(0)) - 1 for name, place in places.items()})
 
 
 @dataclass(frozen=True)
@@ -83,17 +70,18 @@ class TableCodes:
         for name in self.names:
             codes = self.table.where(F.col("feature") == name).selectExpr(f"value AS {name}", f"code AS _{name}")
             rows = small_lookup_join(rows.withColumn(name, F.col(name).cast("string")), codes, name, "left")
-        unseen = _unseen_values({name: F.col(f"_{name}").isNull() for name in self.names})
-        coded = {name: F.coalesce(f"_{name}", F.lit(0)) for name in self.names}
-        return rows.withColumns({**coded, "unseen": unseen}).drop(*(f"_{name}" for name in self.names))
+        found = {name: F.col(f"_{name}") for name in self.names}
+        return _with_codes(rows, found).drop(*(f"_{name}" for name in self.names))
 
 
-def _unseen_values(is_unseen: Mapping[str, Column]) -> Column:
-    found = (
-        F.when(unseen, F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value")))
-        for name, unseen in is_unseen.items()
+def _with_codes(rows: DataFrame, found: Mapping[str, Column]) -> DataFrame:
+    """Apply looked-up codes, which are null for unseen values."""
+    unseen = (
+        F.when(code.isNull(), F.expr(f"struct('{name}' AS feature, string({name}) AS value)"))
+        for name, code in found.items()
     )
-    return F.array_compact(F.array(*found))
+    codes = {name: F.coalesce(code, F.lit(0)) for name, code in found.items()}
+    return rows.withColumns({**codes, "unseen": F.array_compact(F.array(*unseen))})
 
 
 def load_codes(table: DataFrame, names: Sequence[str] = CODED_FEATURES) -> ListedCodes | TableCodes:
@@ -106,18 +94,20 @@ def load_codes(table: DataFrame, names: Sequence[str] = CODED_FEATURES) -> Liste
 
 def fit_scaler(encoded: DataFrame) -> DataFrame:
     """``(feature, row_count, mean, std, scale)`` with the population deviation; a constant has scale 1."""
-    value = F.col("value")
-    moments = (
-        stacked(encoded, {name: F.col(name).cast("double") for name in SCALED_FEATURES})
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
-            F.when(varies(value), F.stddev_pop(value)).otherwise(0.0).alias("std"),
-        )
-        .withColumn("scale", F.when(F.col("std") == 0, 1.0).otherwise(F.col("std")))
+
+    def moments(name: str) -> Column:
+        # A constant's computed deviation can be rounding noise, so constants are told by their extremes.
+        return F.expr(f"IF(min({name}) = max({name}), array(min({name}), 0D), array(avg({name}), stddev_pop({name})))")
+
+    measured = encoded.agg(F.count("*").alias("row_count"), *(moments(name).alias(name) for name in SCALED_FEATURES))
+    mean, std = F.col("value")[0], F.col("value")[1]
+    return stacked(measured, {name: F.col(name) for name in SCALED_FEATURES}, keep=["row_count"]).select(
+        F.col("column_name").alias("feature"),
+        "row_count",
+        mean.alias("mean"),
+        std.alias("std"),
+        F.when(std == 0, 1.0).otherwise(std).alias("scale"),
     )
-    return one_row_per_column(moments, SCALED_FEATURES, ["row_count"]).withColumnRenamed("column_name", "feature")
 
 
 @dataclass(frozen=True)

@@ -14,32 +14,39 @@ from pyspark.sql import functions as F
 
 from deskwatch.operators.frames import literal_frame, materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 # A quantile sketch of this accuracy misplaces a rank by at most rows / accuracy.
 SKETCH_ACCURACY = 10_000
 
 
+def in_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add the number of the row's slice: one of several even ranges of ``order``, numbered in that order.
+
+    Range bounds are sampled, so the rows are checkpointed before anything depends on where they fell.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` within each group.
 
-    ``by`` must be non-null, and ``order`` should tell a group's rows apart: count equal rows first. Range
-    bounds are sampled, so the sliced rows are checkpointed before anything depends on where they fell.
+    ``by`` must be non-null, and ``order`` should tell a group's rows apart: count equal rows first.
     """
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    ordered = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    sliced = in_slices(rows, [*by, *order])
+    ordered = Window.partitionBy(SLICE, *by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
     sums |= {f"total_{name}": F.sum(name).over(whole) for name in amounts}
     summed = sliced.withColumns(sums)
     if sliced.rdd.getNumPartitions() <= 1:
-        return summed.drop(_SLICE)
+        return summed.drop(SLICE)
     # Only the first and last group of a slice can continue elsewhere: at most two rows per slice.
     elsewhere = F.broadcast(_sums_in_other_slices(sliced, by, amounts))
-    return summed.join(elsewhere, [_SLICE, *by], "left").select(
+    return summed.join(elsewhere, [SLICE, *by], "left").select(
         *rows.columns,
         *((F.col(name) + F.coalesce(f"other_{name}", F.lit(0))).alias(name) for name in sums),
     )
@@ -47,12 +54,12 @@ def running_totals(
 
 def _sums_in_other_slices(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For groups that span slices: what the earlier slices hold, and what all the other slices hold."""
-    subtotals = sliced.groupBy(_SLICE, *by).agg(*(F.sum(name).alias(name) for name in amounts))
-    ordered = Window.partitionBy(*by).orderBy(_SLICE)
+    subtotals = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in amounts))
+    ordered = Window.partitionBy(*by).orderBy(SLICE)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return subtotals.select(
-        _SLICE,
+        SLICE,
         *by,
         *(F.sum(name).over(earlier).alias(f"other_running_{name}") for name in amounts),
         *((F.sum(name).over(whole) - F.col(name)).alias(f"other_total_{name}") for name in amounts),
@@ -76,15 +83,15 @@ def with_position(scanned: DataFrame, order: Sequence[str]) -> DataFrame:
         scanned.withColumn("_origin", F.monotonically_increasing_id())
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .select(*scanned.columns, F.spark_partition_id().alias(_SLICE), F.monotonically_increasing_id().alias("_id"))
+        .select(*scanned.columns, F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_id"))
     )
     # One row per partition, whatever the size of the table. Ids are consecutive within a partition.
     shifts, position = [], 1
-    for number, size, first_id in sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_id")).collect()):
+    for number, size, first_id in sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min("_id")).collect()):
         shifts.append((number, position - first_id))
         position += size
-    shifted = literal_frame(scanned.sparkSession, shifts, f"{_SLICE} int, _shift bigint")
-    return sliced.join(F.broadcast(shifted), _SLICE).select(
+    shifted = literal_frame(scanned.sparkSession, shifts, f"{SLICE} int, _shift bigint")
+    return sliced.join(F.broadcast(shifted), SLICE).select(
         (F.col("_id") + F.col("_shift")).alias("position"), *scanned.columns
     )
 

@@ -1,8 +1,12 @@
 """Column profiles, value counts, distinct counts and correlations of any flat table."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -123,15 +127,20 @@ def pairwise_correlations(rows: DataFrame, variables: Mapping[str, Column]) -> D
 
 
 def strongest_correlations(rows: DataFrame, vector: str, names: Sequence[str], label: str, count: int) -> DataFrame:
-    """The ``count`` elements of a vector column that correlate most with the label, in either direction."""
-    order = [F.round(F.abs("correlation"), 9).desc(), F.col("pos")]
-    strongest = (
-        rows.select(F.col(label).cast("double").alias("y"), F.posexplode(vector))
-        .groupBy("pos")
-        .agg(pearson(F.col("col"), F.col("y")).alias("correlation"))
-        .dropna()
-        .orderBy(*order)
-        .take(count)
-    )
-    ranked = [(names[position], rank, correlation) for rank, (position, correlation) in enumerate(strongest, 1)]
+    """The ``count`` elements of an array column that correlate most with a 0/1 label, in either direction.
+
+    Against two classes, Pearson's correlation follows from each class's means and variances.
+    """
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(F.col(vector)))
+    classes = [moments for _, moments in sorted(rows.groupBy(label).agg(summary).collect())]
+    found = []
+    if len(classes) == 2:
+        (n0, *negative), (n1, *positive) = classes
+        means, variances, lows, highs = (np.array([a.toArray(), b.toArray()]) for a, b in zip(negative, positive))
+        between = (means[1] - means[0]) * math.sqrt(n0 * n1 / (n0 + n1))
+        total = np.sqrt(between**2 + (n0 - 1) * variances[0] + (n1 - 1) * variances[1])
+        varying = np.flatnonzero(lows.min(axis=0) < highs.max(axis=0))
+        found = [(names[at], float(between[at] / total[at])) for at in varying]
+    strongest = sorted(found, key=lambda pair: -round(abs(pair[1]), 9))[:count]
+    ranked = [(name, rank, correlation) for rank, (name, correlation) in enumerate(strongest, 1)]
     return literal_frame(rows.sparkSession, ranked, "feature string, rank int, correlation double")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskwatch.functions.parsing import created_time, finite, finite_doubles
 from deskwatch.operators import drift, requests
 from deskwatch.operators.frames import as_text, materialize
+from deskwatch.operators.period_drift import distances_from_history
 from deskwatch.operators.validation import numeric_drift
 from deskwatch.plans.requests import judged_log
 from deskwatch.schema import CATEGORY_COLUMNS, HOURS, NUMERIC_COLUMNS
@@ -71,9 +72,9 @@ def drift_count_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's numeric columns against all months before it, which shows when a drift began."""
     month = F.trunc(F.to_date(created_time()), "month")
-    monthly = drift.counts_per_period(read_table(spark, data_dir, "tickets"), "month", month, finite_doubles(NUMERIC_COLUMNS))
-    report = drift.numeric_distances(drift.counts_against_history(monthly), ["month", "column_name"])
-    return report.where(drift.has_both_sides())
+    tickets = read_table(spark, data_dir, "tickets")
+    monthly = drift.counts_per_period(tickets, "month", month, finite_doubles(NUMERIC_COLUMNS))
+    return distances_from_history(monthly, "month")
 
 
 def drift_requests(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -41,17 +41,19 @@ def examples(featured: DataFrame) -> DataFrame:
 def write_training_data(split: DataFrame, folder: Folder) -> Written:
     """Fit and save ``encoders`` on all rows and ``scaler`` on the train rows, then write both sides with them."""
     codes = load_codes(store(fit_codes(split), folder / "encoders"))
-    scaler = store(fit_scaler(codes.encode(split.where(splitting.is_train()))).coalesce(1), folder / "scaler")
+    scaler = store(fit_scaler(codes.encode(split.where(splitting.is_train()))), folder / "scaler")
     prepared = Preprocessor.with_scaler(codes, scaler).transform(split).select(*split.columns)
     return OutputTable(folder / "training_data").replace(prepared, partition_by=["split"])
 
 
 def fused_tickets(workspace: Folder, data_dir: str) -> DataFrame:
-    """Dated tickets with ``fused``: the newest run's features, then the stored vector; null without a usable one."""
+    """Dated tickets with ``has_vector`` and, if so, ``fused``: the newest run's features, then that vector."""
     preprocessor = newest_run(workspace, data_dir).preprocessor()
     tickets, vectors = (read_table(workspace.spark, data_dir, name) for name in ("tickets", "ticket_vectors"))
     paired = with_stored_vector(examples(with_features(tickets)).drop("combined_text"), vectors)
-    return preprocessor.transform(paired).select("ticket_id", fused_inputs().alias("fused"), "escalated")
+    return preprocessor.transform(paired).select(
+        "ticket_id", fused_inputs().alias("fused"), "escalated", F.col("embedding").isNotNull().alias("has_vector")
+    )
 
 
 def ticket_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -84,7 +86,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str, workspace: str | None
     folder = open_workspace(spark, workspace)
     featured = with_features(read_table(spark, data_dir, "tickets"))
     codes = load_codes(store(fit_codes(featured), folder / "encoders"))
-    return store(fit_scaler(codes.encode(featured)).coalesce(1), folder / "scaler")
+    return store(fit_scaler(codes.encode(featured)), folder / "scaler")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -110,5 +112,5 @@ def fuse_features(spark: SparkSession, data_dir: str, workspace: str | None = No
     """Write each dated ticket row's features and stored text vector as one input, and count rows without one."""
     folder = open_workspace(spark, workspace)
     with cached(fused_tickets(folder, data_dir)) as fused:
-        set_aside(fused.where(F.col("fused").isNull()).select("ticket_id"), folder / "without_vector")
-        return store(fused.where(F.col("fused").isNotNull()), folder / "fused")
+        set_aside(fused.where("NOT has_vector").select("ticket_id"), folder / "without_vector")
+        return store(fused.where("has_vector").drop("has_vector"), folder / "fused")

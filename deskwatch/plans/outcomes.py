@@ -59,6 +59,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlations(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The 20 features and vector elements that correlate most with the label: signal, or a leak."""
-    fused = fused_tickets(open_workspace(spark, workspace), data_dir).dropna(subset=["fused"])
+    fused = fused_tickets(open_workspace(spark, workspace), data_dir).where("has_vector")
     names = [*FEATURES, *(f"vec_{at}" for at in range(STORED_VECTOR_WIDTH))]
     return profiling.strongest_correlations(fused, "fused", names, "escalated", TOP_CORRELATIONS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ModelError
+from deskwatch.functions.arrays import literal_array
 from deskwatch.functions.features import FEATURES
 from deskwatch.functions.risk import TEXT_INPUT_PREFIX
 from deskwatch.functions.trees import Forest, Node
@@ -55,13 +56,14 @@ def save_boosted(model: GBTClassificationModel, inputs: Sequence[str], folder: F
     model.save(folder.path)
     saved = folder.spark.read.parquet((folder / "data").path).select("treeID", "nodeData.*")
     is_split = F.col("leftChild") >= 0
+    # Spark's boosted trees add up to half the log-odds.
+    log_odds = 2 * literal_array(model.treeWeights, "double")[F.col("treeID")] * F.col("prediction")
     node = F.struct(
-        F.when(is_split, F.lit(list(inputs))[F.col("split.featureIndex")]).alias("feature"),
+        F.when(is_split, literal_array(inputs)[F.col("split.featureIndex")]).alias("feature"),
         F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
         F.when(is_split, F.col("leftChild")).alias("left_child"),
         F.when(is_split, F.col("rightChild")).alias("right_child"),
-        # Spark's boosted trees add up to half the log-odds.
-        F.when(~is_split, 2 * F.lit(model.treeWeights)[F.col("treeID")] * F.col("prediction")).alias("leaf_value"),
+        F.when(~is_split, log_odds).alias("leaf_value"),
         F.col("rawCount").alias("cover"),
     )
     nodes = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]

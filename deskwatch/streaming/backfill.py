@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.schema import TABLE_SCHEMAS
-from deskwatch.sources.inputs import read_table
+from deskwatch.sources.inputs import read_table, spread
 from deskwatch.sources.models import newest_run
 from deskwatch.sources.runs import FINISHED, Run
 from deskwatch.sources.workspace import Folder, open_workspace
@@ -63,7 +63,7 @@ def _backfill(
 ) -> DataFrame:
     rows = read_table(job.folder.spark, data_dir, table)
     waiting = job.folder / "waiting"
-    rows.withColumn("delivery", batch_of(rows)).write.partitionBy("delivery").parquet(waiting.path)
+    spread(rows.withColumn("delivery", batch_of(rows))).write.partitionBy("delivery").parquet(waiting.path)
     deliveries = [child for child in waiting.children() if child.name.startswith("delivery=")]
     if not deliveries:
         # One empty batch still creates the outputs.

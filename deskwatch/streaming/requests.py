@@ -10,9 +10,10 @@ from deskwatch.functions.features import TEXT_FEATURES
 from deskwatch.functions.labels import flag
 from deskwatch.functions.parsing import finite_doubles
 from deskwatch.functions.risk import verdict
-from deskwatch.operators import drift
+from deskwatch.operators.drift import counts_per_period
 from deskwatch.operators.features import Preprocessor, with_features
-from deskwatch.operators.frames import stacked_values
+from deskwatch.operators.frames import materialize, stacked_values
+from deskwatch.operators.period_drift import distances_from_reference
 from deskwatch.operators.requests import is_valid, judge_requests, rejected_requests, valid_requests
 from deskwatch.operators.scoring import Model
 from deskwatch.schema import NUMERIC_COLUMNS
@@ -115,19 +116,18 @@ class RequestDrift:
         if not self.reference.exists():
             self.reference.replace(stacked_values(self.tickets, numbers).groupBy("column_name", "value").count())
         valid = valid_requests(judge_requests(requests)).select("request_id", "received_at", *NUMERIC_COLUMNS)
-        counts = drift.counts_per_period(first_deliveries(valid), "day", F.to_date("received_at"), numbers)
+        counts = counts_per_period(first_deliveries(valid), "day", F.to_date("received_at"), numbers)
         return start_stream(counts, self.folder, "update", self._write)
 
     def _write(self, changed: DataFrame, batch_id: int) -> None:
         self.counts.upsert(changed, batch_id)
-        # Only the days that this batch touched are measured again; the calendar bounds their number.
-        days = [day for (day,) in changed.select("day").distinct().collect()]
-        current = self.counts.read().where(F.col("day").isin(days))
-        sides = drift.counts_against_fixed(self.reference.read(), current, days)
-        report = drift.numeric_distances(sides, ["day", "column_name"]).where(drift.has_both_sides())
-        revised = self.report.upsert(report.drop("reference_rows"), batch_id).read()
-        for day, column in revised.where(F.col("drifted") & F.col("day").isin(days)).select("day", "column_name").collect():
-            log.warning("The requests of %s have drifted in %s.", day, column)
+        # Only the days that this batch spans are measured again, so the calendar bounds the report.
+        first, last = changed.agg(F.min("day"), F.max("day")).first()
+        current = self.counts.read().where(F.col("day").between(first, last))
+        report = materialize(distances_from_reference(current, "day", self.reference.read()).drop("reference_rows"))
+        self.report.upsert(report, batch_id)
+        for row in report.where("drifted").collect():
+            log.warning("The requests of %s have drifted in %s.", row.day, row.column_name)
 
     def result(self) -> DataFrame:
         return self.report.read()
