@@ -41,7 +41,7 @@ _MODULES = (
     scoring,
     backfill,
 )
-_JOB_OPTIONS = ("workspace", "resume", "day", "model_dir")
+_JOB_OPTIONS = ("workspace", "resume", "day", "table", "model_dir")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--workspace", help="folder for the tables and runs that the job writes")
     parser.add_argument("--resume", metavar="RUN", help="name of a stopped training run to finish")
     parser.add_argument("--day", type=date.fromisoformat, help="the one day of the worklist to replace")
+    parser.add_argument("--table", help="name of the database table")
     parser.add_argument("--model-dir", help="folder of a pretrained language model")
     parser.add_argument("--output", help="new folder to write the job's result to as Parquet, instead of printing it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")

@@ -47,7 +47,9 @@ class ModelSpec:
 # regressors are used because Spark's tree classifiers merge leaves that vote alike, which blurs the scores.
 DECISION_TREE = ModelSpec("decision_tree", DecisionTreeRegressor, {"maxDepth": 10, "minInstancesPerNode": 50})
 RANDOM_FOREST = ModelSpec(
-    "random_forest", RandomForestRegressor, {"numTrees": 200, "maxDepth": 10, "featureSubsetStrategy": "sqrt"}
+    "random_forest",
+    RandomForestRegressor,
+    {"numTrees": 200, "maxDepth": 10, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True},
 )
 BOOSTED_BASELINE = ModelSpec("boosted_baseline", GBTClassifier, {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1})
 BOOSTED_BALANCED = ModelSpec(

@@ -16,7 +16,7 @@ from deskwatch.operators.frames import literal_frame, materialize
 from deskwatch.operators.scoring import staged_losses
 from deskwatch.operators.splitting import SEED, with_stratified_split
 from deskwatch.operators.training import Classifier, Dataset, ModelSpec, Result
-from deskwatch.operators.vectors import fused_inputs, with_stored_vector
+from deskwatch.operators.vectors import fused_inputs, misaligned_tickets, with_stored_vector
 from deskwatch.plans.features import dated_features, examples, write_training_data
 from deskwatch.schema import STORED_VECTOR_WIDTH
 from deskwatch.sources.inputs import read_table, spread
@@ -102,7 +102,9 @@ def _tabular_data(run: Run, data_dir: str) -> Written:
 
 def _data_with_stored_vectors(run: Run, data_dir: str) -> Written:
     tickets, vectors = (read_table(run.workspace.spark, data_dir, name) for name in ("tickets", "ticket_vectors"))
-    paired = materialize(with_stored_vector(examples(dated_features(tickets, run.folder)).drop("combined_text"), vectors))
+    set_aside(misaligned_tickets(tickets, vectors), run.folder / "misaligned")
+    rows = examples(dated_features(tickets, run.folder)).drop("combined_text")
+    paired = materialize(with_stored_vector(rows, vectors))
     has_vector = F.col("embedding").isNotNull()
     set_aside(paired.where(~has_vector).select("ticket_id"), run.folder / "without_vector")
     return write_training_data(with_stratified_split(paired.where(has_vector)), run.folder)

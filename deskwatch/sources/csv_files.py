@@ -13,11 +13,13 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Naming the line end keeps the parser from rewriting carriage returns inside fields.
+_LINE_END = "\n"
+
 # A file with line breaks inside fields is read by one task, so files are kept to a moderate size.
 RECORDS_PER_FILE = 500_000
 
@@ -32,7 +34,7 @@ class Snapshot:
     schema: dict
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_csv(spark, self.path, StructType.fromJson(self.schema))
+        return read_csv(spark, self.path, StructType.fromJson(self.schema), _LINE_END)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> Snapshot:
@@ -42,12 +44,15 @@ def write_snapshot(rows: DataFrame, path: str) -> Snapshot:
     (
         rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
         .observe(counted, F.count("*").alias("rows"))
-        .write.options(**_FORMAT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)
+        .write.options(**_FORMAT, lineSep=_LINE_END, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)
         .csv(path)
     )
     return Snapshot(path, counted.get["rows"], len(rows.columns), rows.schema.jsonValue())
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType = TICKET_SCHEMA, line_end: str | None = None
+) -> DataFrame:
     """Read CSV files with declared types. A wrong header or a malformed record is an error."""
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**_FORMAT)
+    return reader.csv(path, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ EMBEDDED_URL = "jdbc:derby:memory:deskwatch;create=true"
 _SLICE = "read_slice"
 _SLICES = 1024
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -60,6 +63,7 @@ class Database:
         stored = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
         if stored != sent:
             raise StorageError(f"Sent {sent} rows but table {table} holds {stored}; repeat the upload.")
+        log.info("Wrote %d rows; table %s holds %d rows of %d columns", sent, table, stored, len(rows.columns))
         return sent
 
     def read_table(self, table: str, predicates: list[str] | None = None) -> DataFrame:

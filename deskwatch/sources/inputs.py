@@ -20,10 +20,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large tables are left as they are."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.select().rdd.getNumPartitions() < cores else scanned
+    is_small = scanned.select().rdd.getNumPartitions() < cores * splits_per_core
+    return scanned.repartition(cores) if is_small else scanned
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

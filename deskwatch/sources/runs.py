@@ -51,18 +51,21 @@ class Run:
     @classmethod
     def start(cls, workspace: Folder, resume: str | None = None) -> Run:
         """Open a new run named by the current time, or start the run named ``resume`` again."""
+        runs, attempt = workspace / "runs", 1
         if resume is None:
             moment = datetime.now(UTC)
-            while (run := cls(workspace, moment.strftime(RUN_NAME_FORMAT))).folder.exists():
+            while (runs / moment.strftime(RUN_NAME_FORMAT)).exists():
                 moment += timedelta(seconds=1)
-        elif not (run := cls(workspace, resume)).folder.exists():
+            name = moment.strftime(RUN_NAME_FORMAT)
+        elif (runs / resume).exists():
+            name = resume
+            while (runs / name).has_note(f"attempt-{attempt}"):
+                attempt += 1
+        else:
             raise ConfigurationError(f"There is no run {resume} in {workspace.path}.")
-        attempt = 1
-        while run.folder.has_note(f"attempt-{attempt}"):
-            attempt += 1
-        run.folder.write_note(f"attempt-{attempt}", {"started_at": datetime.now(UTC).isoformat()})
-        log.info("Run %s, attempt %d", run.folder.path, attempt)
-        return cls(workspace, run.name, attempt)
+        (runs / name).write_note(f"attempt-{attempt}", {"started_at": datetime.now(UTC).isoformat()})
+        log.info("Run %s, attempt %d", (runs / name).path, attempt)
+        return cls(workspace, name, attempt)
 
     @classmethod
     def published(cls, workspace: Folder) -> list[Run]:

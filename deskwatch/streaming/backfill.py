@@ -63,7 +63,8 @@ def _backfill(
 ) -> DataFrame:
     rows = read_table(job.folder.spark, data_dir, table)
     waiting = job.folder / "waiting"
-    spread(rows.withColumn("delivery", batch_of(rows))).write.partitionBy("delivery").parquet(waiting.path)
+    divided = spread(rows.withColumn("delivery", batch_of(rows)), splits_per_core=BATCHES)
+    divided.write.partitionBy("delivery").parquet(waiting.path)
     deliveries = [child for child in waiting.children() if child.name.startswith("delivery=")]
     if not deliveries:
         # One empty batch still creates the outputs.

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from deskwatch.errors import ConfigurationError, StorageError
 from deskwatch.operators.frames import literal_frame
 from deskwatch.plans import ingestion
-from deskwatch.schema import HOURS
+from deskwatch.schema import HOURS, TICKET_COLUMNS
 from deskwatch.session import shared_folder
 from deskwatch.sources.database import EMBEDDED_URL, Database
 from deskwatch.sources.outputs import COMPACT_AFTER, OutputTable
 from deskwatch.sources.runs import PUBLISHED, Run, run_log, start_time
 from deskwatch.sources.workspace import WORKSPACE_SETTING, open_workspace
-from tests.builders import frame, ticket
+from tests.builders import csv_record, frame, ticket
 from tests.comparison import assert_same_rows, records
 
 
@@ -107,3 +107,12 @@ def test_database_table_is_replaced_and_read_in_parallel(spark):
     table = database.read_table("replaced")
     assert table.rdd.getNumPartitions() > 1
     assert_same_rows(records(table), [ticket(9, **{HOURS: None})] * 2)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_export_reaches_a_data_folder_through_the_database(spark, tmp_path, line_end):
+    tickets = [ticket(1, initial_message='say "hi", C:\\'), ticket(2, **{HOURS: None})]
+    lines = [csv_record(fields) for fields in (TICKET_COLUMNS, *(row.values() for row in tickets))]
+    (tmp_path / "tickets.csv").write_bytes(line_end.join(lines).encode())
+    ingestion.csv_to_database(spark, str(tmp_path), EMBEDDED_URL, "exported")
+    assert_same_rows(records(ingestion.download_tickets(spark, str(tmp_path), EMBEDDED_URL, "exported")), tickets)
