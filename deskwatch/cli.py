@@ -51,7 +51,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
-    parser = argparse.ArgumentParser("deskwatch", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)
+    parser = argparse.ArgumentParser(
+        "deskwatch", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+    )
     parser.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("--workspace", help="folder for the tables and runs that the job writes")

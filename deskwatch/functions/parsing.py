@@ -33,7 +33,7 @@ def whole_number(text: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    return F.when(F.abs(number.cast("double")) < math.inf, number)
+    return F.when(F.abs(number.try_cast("double")) < math.inf, number)
 
 
 def nan_to_null(number: Column) -> Column:
@@ -49,4 +49,4 @@ def comparable(field: StructField) -> Column:
 
 def finite_doubles(names: tuple[str, ...]) -> dict[str, Column]:
     """The named numeric columns as doubles, with missing numbers as null."""
-    return {name: finite(F.col(name).cast("double")) for name in names}
+    return {name: finite(F.col(name).try_cast("double")) for name in names}

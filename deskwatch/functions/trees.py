@@ -111,7 +111,9 @@ def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
     """
     quadrature = cache(np.polynomial.legendre.leggauss)
 
-    def shapley(tree: list[Node], paths: list[tuple[int, ...]], goes_left: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    def shapley(
+        tree: list[Node], paths: list[tuple[int, ...]], goes_left: dict[int, np.ndarray]
+    ) -> dict[int, np.ndarray]:
         values = defaultdict(float)
         for path in paths:
             known, unknown = defaultdict(lambda: True), defaultdict(lambda: 1.0)

@@ -27,18 +27,19 @@ SMALLEST_SCALE = 0.001
 
 SIDES = ("reference", "current")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _UNREADABLE = -(2**52)
 _GRID_STEP = 0.005
 
 
 def _created_second() -> Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), created_time())
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), created_time())
 
 
 def _in_time_order(tickets: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The sort key of the time split: time (unreadable first), ticket, then the compared values."""
-    second = F.coalesce(_created_second(), F.lit(_UNREADABLE)).alias("second")
-    return tickets.select(second, "ticket_id", *(value.alias(name) for name, value in values.items()))
+    timed = with_computed(tickets, second=F.coalesce(_created_second(), F.lit(_UNREADABLE)))
+    return timed.select("second", "ticket_id", *(value.alias(name) for name, value in values.items()))
 
 
 def _reference_size(rows: int) -> int:
@@ -72,7 +73,7 @@ def counts_across_time(tickets: DataFrame, values: Mapping[str, Column]) -> Data
     """Side counts of exactly the earlier 80% and the later 20% of the rows. The table is never sorted."""
     keyed = _in_time_order(tickets, values)
     cut = find_cuts(keyed, F.lit(0), keyed.columns, REFERENCE_SHARE, _reference_size).get(0)
-    weighted = on_side(with_computed(keyed, second=F.col("second")), cut.covers() if cut else F.lit(False))
+    weighted = on_side(keyed, cut.covers() if cut else F.lit(False))
     if cut and cut.surplus:
         # The cut falls between copies of a row: move those beyond it to the current side.
         moved = (*cut.key.values(), -cut.surplus, cut.surplus)
@@ -248,7 +249,6 @@ def estimate_distances(tickets: DataFrame, names: tuple[str, ...]) -> DataFrame:
     Standardised values are rounded to a grid that is even near the mean and logarithmic far from it. The grid
     has under 300,000 points whatever the data, and moves the statistic by less than 0.01 plus 0.3%.
     """
-    spark = tickets.sparkSession
     dated = with_computed(tickets, second=_created_second()).where(F.col("second").isNotNull())
     cut = F.lit(dated.agg(F.percentile_approx("second", REFERENCE_SHARE, SKETCH_ACCURACY)).first()[0]).cast("long")
     values = stacked_values(on_side(dated, F.col("second") <= cut), finite_doubles(names), SIDES)
@@ -258,10 +258,9 @@ def estimate_distances(tickets: DataFrame, names: tuple[str, ...]) -> DataFrame:
         .agg(F.avg("value").alias("mean"), F.greatest(F.stddev_pop("value"), F.lit(SMALLEST_SCALE)).alias("scale"))
     )
     standardised = (F.col("value") - F.col("mean")) / F.col("scale")
-    gridded = (
-        values.join(F.broadcast(literal_frame(spark, moments.collect(), moments.schema)), "column_name", "left")
-        .withColumn("value", F.rint(F.signum(standardised) * F.asinh(F.abs(standardised)) / _GRID_STEP))
-    )
+    grid_point = F.rint(F.signum(standardised) * F.asinh(F.abs(standardised)) / _GRID_STEP)
+    # One row of moments per column.
+    gridded = values.join(F.broadcast(moments), "column_name", "left").withColumn("value", grid_point)
     column = Window.partitionBy("column_name")
     ranked = side_counts(gridded).select(
         "*",
@@ -269,7 +268,8 @@ def estimate_distances(tickets: DataFrame, names: tuple[str, ...]) -> DataFrame:
         *(F.sum(side).over(column).alias(f"total_{side}") for side in SIDES),
     )
     distance = _wasserstein(F.sinh(F.col("value") * _GRID_STEP))
-    report = complete_report(_judged(ranked.groupBy("column_name").agg(*_side_sizes(), distance.alias("statistic"))), names)
-    moment = F.timestamp_add("SECOND", cut, F.lit("1970-01-01").cast("timestamp_ntz"))
+    measured = ranked.groupBy("column_name").agg(*_side_sizes(), distance.alias("statistic"))
+    report = complete_report(_judged(measured), names)
+    moment = F.timestamp_add("SECOND", cut, F.expr(_EPOCH))
     cut_time = F.translate(moment.cast("string"), " ", "T").alias("cut_time")
     return report.select("column_name", cut_time, *report.columns[1:])

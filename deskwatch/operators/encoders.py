@@ -63,24 +63,28 @@ class HashingEncoder:
         return unit.select(*rows.columns, vector_to_array(F.col("_unit"), "float32").alias("embedding"))
 
 
-def _token_means(texts: pa.Array, tokens: pa.Array, vectors: np.ndarray, limit: int) -> pa.Array:
-    """Token count, known-token count and mean token vector of every text in a batch."""
+def _tokens(texts: pa.Array, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The first ``limit`` tokens of all texts in a batch, and the position of the text that each comes from."""
     _, offsets, content = texts.buffers()
-    blanked = pa.py_buffer(content.to_pybytes().translate(_TOKEN_BYTES))
-    plain = pc.ascii_trim_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, blanked], 0, texts.offset))
-    split = pc.ascii_split_whitespace(plain, max_splits=limit)
-    found, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    counts = (np.arange(len(found)) - split.offsets.to_numpy()[owner] < limit) & (pc.binary_length(found).to_numpy() > 0)
-    entry = pc.index_in(found, tokens.cast(found.type)).fill_null(-1).to_numpy()
-    known = counts & (entry >= 0)
-    token_count = np.bincount(owner[counts], minlength=len(texts))
-    owner, entry = owner[known], entry[known]
-    known_count = np.bincount(owner, minlength=len(texts))
-    sums = np.column_stack([np.bincount(owner, element.take(entry), len(texts)) for element in vectors.T])
+    buffers = [None, offsets, pa.py_buffer(content.to_pybytes().translate(_TOKEN_BYTES))]
+    blanked = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(blanked), max_splits=limit)
+    tokens, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    places = np.arange(len(tokens)) - split.offsets.to_numpy()[owners]
+    kept = (places < limit) & (pc.binary_length(tokens).to_numpy() > 0)
+    return tokens.filter(kept), owners[kept]
+
+
+def _token_means(texts: pa.Array, vocabulary: pa.Array, vectors: np.ndarray, limit: int) -> pa.Array:
+    """Token count, known-token count and mean token vector of every text in a batch."""
+    tokens, owners = _tokens(texts, limit)
+    token_count = np.bincount(owners, minlength=len(texts)).astype(np.int32)
+    entries = pc.index_in(tokens, vocabulary.cast(tokens.type)).fill_null(-1).to_numpy().astype(np.intp)
+    owners, entries = owners[entries >= 0], entries[entries >= 0]
+    known_count = np.bincount(owners, minlength=len(texts)).astype(np.int32)
+    sums = np.column_stack([np.bincount(owners, element[entries], len(texts)) for element in vectors.T])
     means = from_matrix(sums / np.maximum(known_count, 1)[:, None])
-    return pa.StructArray.from_arrays(
-        [token_count.astype(np.int32), known_count.astype(np.int32), means], ["token_count", "known_count", "embedding"]
-    )
+    return pa.StructArray.from_arrays([token_count, known_count, means], ["token_count", "known_count", "embedding"])
 
 
 @dataclass(frozen=True)

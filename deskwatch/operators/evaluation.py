@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskwatch.functions.arrays import literal_array
 from deskwatch.functions.labels import escalated
 from deskwatch.functions.risk import REQUIRED_RECALL, RISK_LEVELS, is_flagged, risk_level
 from deskwatch.functions.stats import ratio_or_zero, sum_where
@@ -78,7 +79,9 @@ def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     }
     rows = (
         F.struct(
-            F.lit(entry).alias("entry"), *(value.alias(name) for name, value in measures.items()), support.alias("support")
+            F.lit(entry).alias("entry"),
+            *(value.alias(name) for name, value in measures.items()),
+            support.alias("support"),
         )
         for entry, (measures, support) in entries.items()
     )
@@ -125,7 +128,9 @@ def rank_models(metrics: DataFrame, within: str) -> DataFrame:
     """Add ``rank`` and ``model_count``. A missed escalation costs most, so recall decides, then ROC AUC."""
     rivals = Window.partitionBy(within)
     order = rivals.orderBy(F.desc("recall"), F.desc_nulls_last("roc_auc"), "model")
-    return metrics.withColumns({"rank": F.row_number().over(order), "model_count": F.count("*").over(rivals).cast("int")})
+    return metrics.withColumns(
+        {"rank": F.row_number().over(order), "model_count": F.count("*").over(rivals).cast("int")}
+    )
 
 
 def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -228,7 +233,7 @@ def estimate_roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     A thousand evenly ranked scores stand for each class. The error is one of rank, so it does not depend on
     how the scores are spread or tied.
     """
-    shares = F.expr("array({})".format(", ".join(f"{(at + 0.5) / _SKETCH_POINTS}D" for at in range(_SKETCH_POINTS))))
+    shares = literal_array(((at + 0.5) / _SKETCH_POINTS for at in range(_SKETCH_POINTS)), "double")
     sketches = cases.groupBy(*by, "label").agg(
         F.count("*").alias("size"), F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("scores")
     )
@@ -244,7 +249,8 @@ def estimate_roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     # A group has at most two thousand points.
-    ranked = points.withColumn("running_positives", F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("score"))))
+    falling = Window.partitionBy(*by).orderBy(F.desc("score"))
+    ranked = points.withColumn("running_positives", F.sum("positives").over(falling))
     return ranked.groupBy(*by).agg(
         F.max("positive_cases").alias("positives"),
         F.max("negative_cases").alias("negatives"),

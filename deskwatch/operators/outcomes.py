@@ -55,7 +55,8 @@ def class_balance(tickets: DataFrame) -> DataFrame:
     """Size and share of both classes, with the two usual weightings that make them count alike."""
     totals = tickets.agg(F.count("*").alias("rows"), F.count_if(escalated() == 0).alias("negatives"))
     rows, negatives, count = F.col("rows"), F.col("negatives"), F.col("row_count")
-    return totals.select("*", F.posexplode(F.array(negatives, rows - negatives)).alias("escalated", "row_count")).select(
+    classes = F.posexplode(F.array(negatives, rows - negatives)).alias("escalated", "row_count")
+    return totals.select("*", classes).select(
         "escalated",
         count,
         F.try_divide(100 * count, rows).alias("percent"),

@@ -42,6 +42,10 @@ class ModelSpec:
     def with_params(self, **params: object) -> ModelSpec:
         return replace(self, params={**self.params, **params})
 
+    def settings(self) -> dict[str, object]:
+        """Everything needed to train the model again."""
+        return {"estimator": self.estimator.__name__, "seed": SEED, **self.params}
+
 
 # On a 0/1 label, variance picks the same splits as Gini impurity and a leaf's mean is its probability. The
 # regressors are used because Spark's tree classifiers merge leaves that vote alike, which blurs the scores.
@@ -131,10 +135,10 @@ class Result:
 
 
 def held_out_metrics(cases: DataFrame) -> dict[str, float | None]:
-    """Confusion counts and metrics of one model's cases. ROC AUC is None where it is undefined."""
+    """Confusion counts and metrics of one model's cases. Without cases, every metric is None."""
     measured = model_metrics(cases.select(F.lit("").alias("model"), "label", "score"), ["model"]).collect()
     if not measured:
-        return {**dict.fromkeys(CELLS, 0), **dict.fromkeys(METRICS, 0.0), "roc_auc": None}
+        return dict.fromkeys(CELLS, 0) | dict.fromkeys(METRICS)
     return {name: measured[0][name] for name in (*CELLS, *METRICS)}
 
 
@@ -154,9 +158,13 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Outcome], items: It
 
 def passes_gate(metrics: Mapping[str, float | None]) -> bool:
     """Whether a model catches enough escalations to be used."""
-    return metrics["recall"] >= REQUIRED_RECALL
+    return (metrics["recall"] or 0) >= REQUIRED_RECALL
 
 
 def best_result(results: Sequence[Result]) -> Result:
     """The highest recall; ties go to the higher ROC AUC, then to the first name."""
-    return min(results, key=lambda result: (-result.metrics["recall"], -(result.metrics["roc_auc"] or 0), result.spec.name))
+
+    def standing(result: Result) -> tuple:
+        return -(result.metrics["recall"] or 0), -(result.metrics["roc_auc"] or 0), result.spec.name
+
+    return min(results, key=standing)

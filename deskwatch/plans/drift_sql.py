@@ -65,7 +65,8 @@ tested AS (
         statistic * sqrt(reference_rows * current_rows / (reference_rows + current_rows)) AS x
     FROM counts WHERE reference_rows > 0 AND current_rows > 0 GROUP BY day, column_name, reference_rows, current_rows)
 SELECT * EXCLUDE (x),
-    CASE WHEN x < 0.1 THEN 1 ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 101)]) END AS p_value,
+    CASE WHEN x < 0.1 THEN 1
+        ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 101)]) END AS p_value,
     p_value < 0.05 AS drifted
 FROM tested"""
 
@@ -83,4 +84,5 @@ WITH {REQUESTS},
 together AS (SELECT *, true AS is_reference FROM tickets UNION ALL BY NAME SELECT *, false AS is_reference FROM valid)
 SELECT {_REPORT}
 FROM {listed(NUMERIC_COLUMNS + _MODEL_CATEGORIES)}
-LEFT JOIN (({_numeric("together")}) UNION ALL BY NAME ({_categorical("together", _MODEL_CATEGORIES)})) USING (column_name)"""
+LEFT JOIN (({_numeric("together")}) UNION ALL BY NAME ({_categorical("together", _MODEL_CATEGORIES)}))
+    USING (column_name)"""

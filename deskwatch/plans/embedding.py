@@ -23,7 +23,8 @@ def write_vectors(rows: DataFrame, encoder: TextEncoder, run: Run, folder: Folde
 
     A vector is stored in the row that it was made from, so repeated ticket ids cannot mix vectors up.
     """
-    written = OutputTable(folder).replace(encoder.encode(rows, F.col("combined_text")).select(*rows.columns, "embedding"))
+    encoded = encoder.encode(rows, F.col("combined_text"))
+    written = OutputTable(folder).replace(encoded.select(*rows.columns, "embedding"))
     fingerprint = F.sum(F.xxhash64("ticket_id").cast("decimal(28)"))
     expected = rows.agg(F.count("*"), fingerprint).first()
     found = written.read().where(is_sound(F.col("embedding"), encoder.width)).agg(F.count("*"), fingerprint).first()
@@ -53,7 +54,9 @@ def transformer_text_vectors(
     """``embed_ticket_text`` with the pretrained model in ``model_dir`` or ``spark.deskwatch.languageModel.dir``."""
     model_dir = model_dir or spark.conf.get(MODEL_SETTING, None)
     if not model_dir:
-        raise ConfigurationError(f"No language model: set {MODEL_SETTING} to a folder with model.onnx and tokenizer.json.")
+        raise ConfigurationError(
+            f"No language model: set {MODEL_SETTING} to a folder with model.onnx and tokenizer.json."
+        )
     return embed_ticket_text(spark, data_dir, workspace, transformer_encoder(model_dir))
 
 

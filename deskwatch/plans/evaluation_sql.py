@@ -5,9 +5,11 @@ from deskwatch.plans.shared_sql import ESCALATED, level
 _CASES = f"""
 cases AS (
     SELECT trial, model, ticket_id, score, label, (score > 0.5)::INT AS prediction
-    FROM model_scores JOIN (SELECT ticket_id, max({ESCALATED}) AS label FROM tickets GROUP BY ticket_id) USING (ticket_id)
+    FROM model_scores
+    JOIN (SELECT ticket_id, max({ESCALATED}) AS label FROM tickets GROUP BY ticket_id) USING (ticket_id)
     WHERE score BETWEEN 0 AND 1),
-models AS (SELECT trial, model, count(*) AS n, sum(label)::BIGINT AS n1, n - n1 AS n0 FROM cases GROUP BY trial, model)"""
+models AS (
+    SELECT trial, model, count(*) AS n, sum(label)::BIGINT AS n1, n - n1 AS n0 FROM cases GROUP BY trial, model)"""
 
 
 def _rounded(numerator: str, divisor: str) -> str:
@@ -56,7 +58,8 @@ FROM ranked QUALIFY rank = 1"""
 CLASSIFICATION_REPORT = f"""
 WITH {_CASES},
 classes AS (
-    SELECT trial, model, class, count(*) FILTER (label = class) AS support, count(*) FILTER (prediction = class) AS predicted,
+    SELECT trial, model, class, count(*) FILTER (label = class) AS support,
+        count(*) FILTER (prediction = class) AS predicted,
         count(*) FILTER (label = class AND prediction = class) AS hits
     FROM (SELECT *, unnest([0, 1]) AS class FROM cases) GROUP BY ALL),
 measured AS (
@@ -88,7 +91,8 @@ FROM cases GROUP BY trial, model"""
 
 THRESHOLD_FOR_RECALL = f"""
 WITH {_POINTS}
-SELECT trial, model, threshold, flagged, caught, caught / n1 AS recall, caught / flagged AS precision, flagged / n AS review_share
+SELECT trial, model, threshold, flagged, caught, caught / n1 AS recall, caught / flagged AS precision,
+    flagged / n AS review_share
 FROM points WHERE n1 > 0 AND 5 * caught >= 4 * n1
 QUALIFY row_number() OVER (PARTITION BY trial, model ORDER BY threshold DESC) = 1"""
 
@@ -97,7 +101,9 @@ WITH {_CASES},
 queue AS (
     SELECT trial, model, score, count(*) OVER so_far AS reviewed, (sum(label) OVER so_far)::BIGINT AS caught
     FROM cases WINDOW so_far AS (PARTITION BY trial, model ORDER BY score DESC, ticket_id ROWS UNBOUNDED PRECEDING)),
-deciles AS (SELECT *, ceil(decile * n / 10)::BIGINT AS reviewed FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM models))
+deciles AS (
+    SELECT *, ceil(decile * n / 10)::BIGINT AS reviewed
+    FROM (SELECT *, unnest(range(1, 11))::INT AS decile FROM models))
 SELECT trial, model, decile, reviewed, caught, caught / nullif(n1, 0) AS capture, caught / reviewed AS precision,
     score AS lowest_score
 FROM deciles JOIN queue USING (trial, model, reviewed)"""

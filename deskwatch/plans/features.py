@@ -105,7 +105,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str, workspace: str | N
     """Write labelled, encoded and scaled train and test sets with their texts, and keep the fitted state."""
     folder = open_workspace(spark, workspace)
     split = splitting.with_stratified_split(examples(dated_features(read_table(spark, data_dir, "tickets"), folder)))
-    return write_training_data(split, folder).read().select("ticket_id", "split", "escalated", *FEATURES, "combined_text")
+    prepared = write_training_data(split, folder).read()
+    return prepared.select("ticket_id", "split", "escalated", *FEATURES, "combined_text")
 
 
 def fuse_features(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

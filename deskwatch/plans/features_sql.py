@@ -8,12 +8,15 @@ _CODED = ("customer_segment", "product_area", "issue_type", "sla_plan", "created
 
 TICKET_FEATURES = f"""
 WITH {_FEATURED}
-SELECT ticket_id, {", ".join(FEATURES)}, created::DATE AS created_date, monthname(created) AS month_name FROM featured"""
+SELECT ticket_id, {", ".join(FEATURES)}, created::DATE AS created_date, monthname(created) AS month_name
+FROM featured"""
 
 TICKET_TEXTS = f"""
 SELECT ticket_id, combined_text, len(words)::INT AS word_count, array_to_string(words[:128], ' ') AS short_text,
     len(words) > 128 AS truncated
-FROM (SELECT ticket_id, {TICKET_TEXT} AS combined_text, regexp_extract_all(combined_text, '[^{SPACE}]+') AS words FROM tickets)"""
+FROM (
+    SELECT ticket_id, {TICKET_TEXT} AS combined_text, regexp_extract_all(combined_text, '[^{SPACE}]+') AS words
+    FROM tickets)"""
 
 CATEGORY_CODES = f"WITH {_FEATURED} " + union_all(
     f"""SELECT '{name}' AS feature, {name}::VARCHAR AS value, (row_number() OVER (ORDER BY {name}) - 1)::INT AS code,

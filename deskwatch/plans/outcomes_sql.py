@@ -12,7 +12,9 @@ _FLAGS = {
     "is_resolved": "status = 'resolved'",
     "is_open_or_hold": "status IN ('open', 'on_hold')",
 }
-_LABELS = f"{ESCALATED} AS escalated, " + ", ".join(f"coalesce({rule}, false)::INT AS {name}" for name, rule in _FLAGS.items())
+_LABELS = f"{ESCALATED} AS escalated, " + ", ".join(
+    f"coalesce({rule}, false)::INT AS {name}" for name, rule in _FLAGS.items()
+)
 _RULES = {
     "sentiment": NEGATIVE,
     "csat": DISSATISFIED,
@@ -29,12 +31,14 @@ LABEL_TICKETS = f"SELECT ticket_id, {_LABELS} FROM tickets"
 ESCALATION_BY_GROUP = f"""
 WITH {LABELLED}
 SELECT column_name, value, count(*) AS row_count, sum(escalated)::BIGINT AS escalated_count,
-    escalated_count / row_count AS rate, (row_number() OVER (PARTITION BY column_name ORDER BY rate DESC, value))::INT AS rank
+    escalated_count / row_count AS rate,
+    (row_number() OVER (PARTITION BY column_name ORDER BY rate DESC, value))::INT AS rank
 FROM ({texts("labelled", _GROUPS, "escalated,")}) GROUP BY column_name, value"""
 
 ESCALATION_BY_CUSTOMER = f"""
 SELECT customer_id, count(*) AS row_count, sum({ESCALATED})::BIGINT AS escalated_count,
-    count(DISTINCT ticket_id) AS ticket_count, escalated_count / row_count AS rate, median({finite(HOURS)}) AS median_hours
+    count(DISTINCT ticket_id) AS ticket_count, escalated_count / row_count AS rate,
+    median({finite(HOURS)}) AS median_hours
 FROM tickets WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 LABEL_BALANCE = f"WITH {LABELLED} " + union_all(
@@ -46,7 +50,8 @@ LABEL_BALANCE = f"WITH {LABELLED} " + union_all(
 )
 
 LABEL_RULE_COMPARISON = f"WITH {LABELLED} " + union_all(
-    f"""SELECT '{name}' AS rule, count(*) FILTER ({rule}) AS positives, 100 * positives / nullif(count(*), 0) AS percent,
+    f"""SELECT '{name}' AS rule, count(*) FILTER ({rule}) AS positives,
+        100 * positives / nullif(count(*), 0) AS percent,
         count(*) FILTER (({rule}) AND escalated = 1) AS overlap, overlap / nullif(positives, 0) AS precision
     FROM labelled"""
     for name, rule in _RULES.items()

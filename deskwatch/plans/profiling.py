@@ -39,7 +39,8 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, exact quartiles and skewness of the numeric columns."""
-    return one_row_per_column(distributions.describe(_numeric_values(spark, data_dir)), NUMERIC_COLUMNS, ["value_count"])
+    summary = distributions.describe(_numeric_values(spark, data_dir))
+    return one_row_per_column(summary, NUMERIC_COLUMNS, ["value_count"])
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ _NUMBERS = f"numbers AS ({numbers('tickets')})"
 _QUARTILES = "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3"
 
 _COLUMNS = union_all(
-    f"""SELECT '{name}' AS column_name, {position} AS position, '{"numeric" if name in NUMERIC_COLUMNS else "text"}' AS kind,
-        count(*) AS row_count, count(*) - count({name}) AS null_count, 100 * null_count / nullif(row_count, 0) AS null_percent,
+    f"""SELECT '{name}' AS column_name, {position} AS position,
+        '{"numeric" if name in NUMERIC_COLUMNS else "text"}' AS kind,
+        count(*) AS row_count, count(*) - count({name}) AS null_count,
+        100 * null_count / nullif(row_count, 0) AS null_percent,
         count({name}) = 0 AS all_null, count(DISTINCT {name}) AS distinct_count
     FROM cleaned"""
     for position, name in enumerate(TICKET_COLUMNS, 1)

@@ -27,14 +27,16 @@ CHECK_TICKET_COLUMNS = f"WITH {_CLEANED} " + union_all(
     f"""SELECT '{field.name}' AS column_name, '{"numeric" if field.name in NUMERIC_COLUMNS else "text"}' AS kind,
         column_name IN ('status', 'customer_sentiment', 'csat_score') AS defines_label,
         '{field.dataType.simpleString()}' AS declared_type,
-        replace(lower(typeof(min({field.name}))), 'varchar', 'string') AS stored_type, count({field.name}) AS value_count,
+        replace(lower(typeof(min({field.name}))), 'varchar', 'string') AS stored_type,
+        count({field.name}) AS value_count,
         CASE WHEN value_count > 0 AND stored_type = declared_type THEN 'PASS' ELSE 'WARN' END AS status
     FROM cleaned"""
     for field in TICKET_SCHEMA
 )
 
 CHECK_ACCEPTED_VALUES = f"WITH {_CLEANED} " + union_all(
-    f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count, count(*) FILTER ({accepted}) AS accepted_count,
+    f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count,
+        count(*) FILTER ({accepted}) AS accepted_count,
         count({name}) - accepted_count AS violation_count,
         count(DISTINCT {name}) FILTER (NOT ({accepted})) AS distinct_violations, violation_count = 0 AS ok
     FROM cleaned"""
@@ -53,7 +55,8 @@ GATE_UPLOAD_FILES = f"""
 WITH {UPLOADS},
 counted AS (
     SELECT file_name, missing, count(record_no) AS data_records, count(*) FILTER (fits) AS fitting_records,
-        [{", ".join(f"CASE WHEN count({name}) FILTER (fits) = 0 THEN '{name}' END" for name in TICKET_COLUMNS)}] AS empty
+        [{", ".join(f"CASE WHEN count({name}) FILTER (fits) = 0 THEN '{name}' END" for name in TICKET_COLUMNS)}]
+            AS empty
     FROM headers LEFT JOIN records USING (file_name) GROUP BY file_name, missing)
 SELECT file_name, data_records, fitting_records, missing AS missing_columns,
     [c FOR c IN missing IF c IN {NUMERIC_COLUMNS}] AS missing_numeric,
@@ -63,7 +66,8 @@ SELECT file_name, data_records, fitting_records, missing AS missing_columns,
 FROM counted"""
 
 _TYPED_FIELDS = union_all(
-    f"SELECT '{name}' AS column_name, file_name, {name} AS value, {conforms} AS conforms FROM records WHERE complete AND fits"
+    f"""SELECT '{name}' AS column_name, file_name, {name} AS value, {conforms} AS conforms
+    FROM records WHERE complete AND fits"""
     for name, conforms in _CONFORMS.items()
 )
 

@@ -5,7 +5,8 @@ from deskwatch.plans.shared_sql import LABELLED, level, scored
 _SCORED = f"RECURSIVE {LABELLED}, {scored('dated')}"
 
 _RANKED = f"""{_SCORED},
-daily AS (SELECT created::DATE AS day, ticket_id, max(score) AS score, max(escalated) AS label FROM scored GROUP BY ALL),
+daily AS (
+    SELECT created::DATE AS day, ticket_id, max(score) AS score, max(escalated) AS label FROM scored GROUP BY ALL),
 ranked AS (
     SELECT *, round(score, 4) AS risk_score, count(*) OVER (PARTITION BY day) AS day_tickets,
         (row_number() OVER (PARTITION BY day ORDER BY risk_score DESC, ticket_id))::INT AS rank

@@ -20,7 +20,8 @@ JOINED_TEXT = (
     "coalesce(initial_message, '') || ' ' || coalesce(agent_first_reply, '') || ' ' "
     "|| coalesce(resolution_summary, 'unresolved')"
 )
-TICKET_TEXT = f"coalesce(nullif(regexp_replace({JOINED_TEXT}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g'), ''), 'no text available')"
+_TRIMMED_TEXT = f"regexp_replace({JOINED_TEXT}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+TICKET_TEXT = f"coalesce(nullif({_TRIMMED_TEXT}, ''), 'no text available')"
 
 
 def finite(number: str) -> str:
@@ -29,11 +30,15 @@ def finite(number: str) -> str:
 
 def readable(text: str) -> str:
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN TRY_CAST({text} AS TIMESTAMP) END"
+    conforms = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {conforms} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 def level(score: str) -> str:
-    return f"CASE WHEN {score} > 0.75 THEN 'Critical' WHEN {score} > 0.5 THEN 'High' WHEN {score} > 0.2 THEN 'Medium' ELSE 'Low' END"
+    return (
+        f"CASE WHEN {score} > 0.75 THEN 'Critical' WHEN {score} > 0.5 THEN 'High' "
+        f"WHEN {score} > 0.2 THEN 'Medium' ELSE 'Low' END"
+    )
 
 
 def union_all(selects: Iterable[str]) -> str:
@@ -105,7 +110,8 @@ raw AS (
     FROM featured),
 coded AS (
     SELECT *, classes IS NOT NULL AND NOT coalesce(list_contains(classes, value), false) AS is_unseen,
-        CASE WHEN classes IS NULL THEN value::DOUBLE WHEN is_unseen THEN 0 ELSE list_position(classes, value) - 1 END AS code
+        CASE WHEN classes IS NULL THEN value::DOUBLE WHEN is_unseen THEN 0
+            ELSE list_position(classes, value) - 1 END AS code
     FROM raw JOIN fitted USING (name)),
 preprocessed AS (
     SELECT row_no, age, list(coalesce((code - mean) / coalesce(nullif(std, 0), 1), code) ORDER BY place) AS tabular,
@@ -240,7 +246,8 @@ def distances(by: str) -> str:
     return f"""{side_counts(by)},
 scales AS (SELECT {by}, greatest(stddev_pop(value) FILTER (is_reference), 0.001) AS scale FROM sided GROUP BY ALL),
 distances AS (
-    SELECT {by}, reference_rows, current_rows, CASE WHEN count(*) > 5 THEN 'wasserstein' ELSE 'jensenshannon' END AS method,
+    SELECT {by}, reference_rows, current_rows,
+        CASE WHEN count(*) > 5 THEN 'wasserstein' ELSE 'jensenshannon' END AS method,
         CASE WHEN count(*) > 5 THEN sum(gap * (next_value - value)) / scale ELSE {JENSEN_SHANNON} END AS statistic,
         coalesce(statistic >= 0.1, false) AS drifted
     FROM counts JOIN scales USING ({by}) GROUP BY {by}, reference_rows, current_rows, scale)"""

@@ -14,7 +14,7 @@ from deskwatch.operators.evaluation import CELLS, METRICS, class_report
 from deskwatch.operators.features import fit_codes, load_codes, with_features
 from deskwatch.operators.frames import literal_frame, materialize
 from deskwatch.operators.scoring import staged_losses
-from deskwatch.operators.splitting import SEED, with_stratified_split
+from deskwatch.operators.splitting import with_stratified_split
 from deskwatch.operators.training import Classifier, Dataset, ModelSpec, Result
 from deskwatch.operators.vectors import fused_inputs, misaligned_tickets, with_stored_vector
 from deskwatch.plans.features import dated_features, examples, write_training_data
@@ -47,12 +47,7 @@ def metrics_frame(spark: SparkSession, metrics: Mapping[str, Mapping[str, float
 
 def record_results(run: Run, folder: Folder, results: Sequence[Result]) -> dict[str, dict]:
     """Append parameters and metrics to the run log, write the classification reports, and return the metrics."""
-    run.log(
-        {
-            result.spec.name: ({"estimator": result.spec.estimator.__name__, "seed": SEED, **result.spec.params}, result.metrics)
-            for result in results
-        }
-    )
+    run.log({result.spec.name: (result.spec.settings(), result.metrics) for result in results})
     metrics = {result.spec.name: result.metrics for result in results}
     report = class_report(metrics_frame(folder.spark, metrics), ["model"])
     OutputTable(folder / "classification_report").replace(report.coalesce(1))
@@ -91,7 +86,7 @@ def select_tabular_model(
     return {
         "metrics": record_results(run, folder, results),
         "selected": best.spec.name if passed else None,
-        "message": f"The best model, {best.spec.name}, has recall {best.metrics['recall']}; {REQUIRED_RECALL} is required.",
+        "message": f"Best was {best.spec.name} with recall {best.metrics['recall']}; {REQUIRED_RECALL:.2f} is needed.",
     }
 
 
@@ -118,7 +113,9 @@ def _train_and_score(run: Run, spec: ModelSpec, rows: DataFrame) -> DataFrame:
     result.classifier.save(path)
     run.end(FINISHED, f"Saved {spec.name} to {path}.")
     scored = Classifier.load(rows.sparkSession, path).with_score(spread(rows))
-    return scored.select("ticket_id", "escalated", "split", "score", is_flagged(F.col("score")).cast("int").alias("prediction"))
+    return scored.select(
+        "ticket_id", "escalated", "split", "score", is_flagged(F.col("score")).cast("int").alias("prediction")
+    )
 
 
 def _train_tabular(spark: SparkSession, data_dir: str, workspace: str | None, spec: ModelSpec) -> DataFrame:
@@ -152,11 +149,15 @@ def train_fusion_model(
 ) -> DataFrame:
     """Train boosted trees on the features and the stored text vectors, and score train and test rows."""
     run = Run.start(open_workspace(spark, workspace))
-    return _train_and_score(run, spec, _data_with_stored_vectors(run, data_dir).read().withColumn("inputs", fused_inputs()))
+    prepared = _data_with_stored_vectors(run, data_dir).read()
+    return _train_and_score(run, spec, prepared.withColumn("inputs", fused_inputs()))
 
 
 def train_tabular_models(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, specs: Sequence[ModelSpec] = training.TABULAR_MODELS
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    specs: Sequence[ModelSpec] = training.TABULAR_MODELS,
 ) -> DataFrame:
     """Compare five tree models on the same held-out tickets, and keep the best if its recall is high enough."""
     run = Run.start(open_workspace(spark, workspace))
@@ -197,7 +198,8 @@ def feature_importance(
     run = Run.start(open_workspace(spark, workspace))
     result = training.train(spec, Dataset.of(with_tabular_inputs(_tabular_data(run, data_dir).read())))
     record_results(run, run.folder, [result])
-    shares = sorted(zip(FEATURES, result.classifier.model.featureImportances.toArray().tolist()), key=lambda pair: -pair[1])
+    importances = result.classifier.model.featureImportances.toArray().tolist()
+    shares = sorted(zip(FEATURES, importances), key=lambda pair: -pair[1])
     run.end(FINISHED, f"The most important feature is {shares[0][0]}.")
     ranked = [(name, share, rank) for rank, (name, share) in enumerate(shares, 1)]
     return literal_frame(spark, ranked, "feature string, importance double, rank int")
@@ -212,7 +214,8 @@ def fusion_gain(
     variants = {"tabular": F.array(*FEATURES), "fusion": fused_inputs()}
 
     def train(variant: str) -> Result:
-        return training.train(replace(spec, name=variant), Dataset.of(prepared.read().withColumn("inputs", variants[variant])))
+        rows = prepared.read().withColumn("inputs", variants[variant])
+        return training.train(replace(spec, name=variant), Dataset.of(rows))
 
     metrics = record_results(run, run.folder, training.side_by_side(spark, train, variants))
     run.end(FINISHED, "Compared the tabular and the fusion model.")

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from deskwatch.errors import ConfigurationError, StorageError
 from deskwatch.functions.parsing import finite
@@ -22,6 +21,8 @@ EMBEDDED_URL = "jdbc:derby:memory:deskwatch;create=true"
 _SLICE = "read_slice"
 _SLICES = 1024
 
+_UPLOAD_ATTEMPTS = 3
+
 log = logging.getLogger(__name__)
 
 
@@ -49,22 +50,19 @@ class Database:
     def replace_table(self, rows: DataFrame, table: str) -> int:
         """Replace a table and return its row count. NaN and infinities, which SQL lacks, become null.
 
-        Each task commits on its own, so one that is repeated after committing would double its rows. The
-        database's own count is therefore checked against the rows sent.
+        Each task commits on its own, so one that is lost just after committing would double its rows. The
+        database's own count is therefore checked against the rows sent, and the upload repeated if it differs.
         """
-        doubles = [column.name for column in rows.schema if column.dataType == DoubleType()]
+        doubles = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        sliced = rows.withColumns({**doubles, _SLICE: (F.monotonically_increasing_id() % _SLICES).cast("int")})
         sent = rows.count()
-        (
-            rows.withColumns({name: finite(F.col(name)) for name in doubles})
-            .withColumn(_SLICE, (F.monotonically_increasing_id() % _SLICES).cast("int"))
-            .write.options(numPartitions=self.connections, batchsize=5000)
-            .jdbc(self.url, table, mode="overwrite")
-        )
-        stored = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
-        if stored != sent:
-            raise StorageError(f"Sent {sent} rows but table {table} holds {stored}; repeat the upload.")
-        log.info("Wrote %d rows; table %s holds %d rows of %d columns", sent, table, stored, len(rows.columns))
-        return sent
+        for _ in range(_UPLOAD_ATTEMPTS):
+            sliced.write.options(numPartitions=self.connections, batchsize=5000).jdbc(self.url, table, mode="overwrite")
+            (stored,) = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()
+            log.info("Sent %d rows; table %s holds %d rows of %d columns", sent, table, stored, len(rows.columns))
+            if stored == sent:
+                return sent
+        raise StorageError(f"Sent {sent} rows, but table {table} holds {stored}.")
 
     def read_table(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A whole table. Give disjoint SQL ``predicates`` to read one that others wrote in parallel."""

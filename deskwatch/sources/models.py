@@ -1,6 +1,7 @@
 """Models for scoring: those in the ``model_runs`` and ``model_trees`` tables, and those that runs published."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,8 +22,8 @@ from deskwatch.sources.runs import Run, start_time
 from deskwatch.sources.workspace import Folder
 
 # A model is sent to every task, so tables beyond these sizes are refused instead of loaded.
-MAX_RUNS = 100_000
-MAX_TREES = 20_000
+MAX_RUNS = 10_000
+MAX_TREES = 5_000
 
 
 def input_names(width: int) -> tuple[str, ...]:
@@ -42,7 +43,9 @@ def load_forest(trees: DataFrame, inputs: Sequence[str], base_margin: float = 0.
         raise ModelError(f"A model may have at most {MAX_TREES} trees.")
     positions = {name: at for at, name in enumerate(inputs)} | {None: None}
 
-    def node(feature: str | None, threshold: float, left_child: int, right_child: int, leaf_value: float, cover: int) -> Node:
+    def node(
+        feature: str | None, threshold: float, left_child: int, right_child: int, leaf_value: float, cover: int
+    ) -> Node:
         if feature not in positions:
             raise ModelError(f"A tree splits on {feature}, which is not among the model's inputs.")
         return Node(positions[feature], threshold, left_child, right_child, leaf_value, cover)
@@ -79,11 +82,17 @@ def _stored_runs(spark: SparkSession, data_dir: str) -> list[Row]:
     return runs
 
 
+@dataclass(frozen=True)
 class StoredRun:
     """A row of ``model_runs`` with its trees in ``model_trees``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, row: Row):
-        self.spark, self.data_dir, self.row, self.name = spark, data_dir, row, row.run_name
+    spark: SparkSession
+    data_dir: str
+    row: Row
+
+    @property
+    def name(self) -> str:
+        return self.row.run_name
 
     def preprocessor(self) -> Preprocessor:
         features = self.row.features
@@ -98,30 +107,37 @@ class StoredRun:
         return Model(self.name, self.row.model_name, self.preprocessor(), encoder, forest)
 
 
+@dataclass(frozen=True)
 class PublishedRun:
     """A complete training run in a workspace. Give ``encoder`` if it was trained with one of your own."""
 
-    def __init__(self, run: Run, data_dir: str, encoder: TextEncoder | None = None):
-        self.run, self.data_dir, self.encoder, self.name = run, data_dir, encoder, run.name
+    run: Run
+    data_dir: str
+    encoder: TextEncoder | None = None
+
+    @property
+    def name(self) -> str:
+        return self.run.name
 
     def preprocessor(self) -> Preprocessor:
         folder = self.run.finished("prepare").folder
         return Preprocessor.load(OutputTable(folder / "encoders").read(), OutputTable(folder / "scaler").read())
 
     def load(self) -> Model:
-        used = self.run.finished("embed").report["encoder"]
-        offered = [self.encoder] if self.encoder else []
-        if used["name"] == HashingEncoder.name:
-            offered.append(HashingEncoder(**used))
-        elif used["name"] == TokenMeanEncoder.name:
-            offered.append(TokenMeanEncoder(read_table(self.run.workspace.spark, self.data_dir, "token_vectors"), **used))
-        encoder = next((encoder for encoder in offered if describe_encoder(encoder) == used), None)
-        if encoder is None:
-            raise ModelError(f"Run {self.name} was trained with the encoder {used}; supply it to score.")
-        fused = self.run.finished("fuse")
+        encoder, fused = self._encoder_of_training(), self.run.finished("fuse")
         forest = load_forest(OutputTable(fused.folder / "trees").read(), input_names(encoder.width))
         return Model(self.name, fused.report["model"], self.preprocessor(), encoder, forest)
 
+    def _encoder_of_training(self) -> TextEncoder:
+        used = self.run.finished("embed").report["encoder"]
+        if self.encoder and describe_encoder(self.encoder) == used:
+            return self.encoder
+        if used["name"] == HashingEncoder.name:
+            return HashingEncoder(**used)
+        if used["name"] == TokenMeanEncoder.name:
+            return replace(token_encoder(self.run.workspace.spark, self.data_dir), **used)
+        raise ModelError(f"Run {self.name} was trained with the encoder {used}; supply it to score.")
+
 
 def in_time_order(runs: Sequence[StoredRun | PublishedRun]) -> list[StoredRun | PublishedRun]:
     """Runs from oldest to newest. Having none is an error."""

@@ -84,7 +84,8 @@ def _backfill(
 def score_request_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score the logged requests as a stream, each exactly once, keeping predictions and rejects apart."""
     run = Run.start(open_workspace(spark, workspace))
-    return _backfill(run, RequestScoring(run.folder, newest_run(run.workspace, data_dir).load()), data_dir, "api_requests")
+    job = RequestScoring(run.folder, newest_run(run.workspace, data_dir).load())
+    return _backfill(run, job, data_dir, "api_requests")
 
 
 def latest_risk_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

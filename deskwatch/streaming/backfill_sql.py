@@ -1,6 +1,16 @@
 """What the streams hold once a whole table has gone through them, in DuckDB SQL."""
 
-from deskwatch.plans.shared_sql import LABELLED, PREPROCESSED, REQUESTS, UPLOADS, distances, featured, level, numbers, scored
+from deskwatch.plans.shared_sql import (
+    LABELLED,
+    PREPROCESSED,
+    REQUESTS,
+    UPLOADS,
+    distances,
+    featured,
+    level,
+    numbers,
+    scored,
+)
 
 SCORE_REQUEST_STREAM = f"""
 WITH RECURSIVE {REQUESTS}, {scored("valid")}
@@ -19,10 +29,11 @@ QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY received_at DESC, req
 
 REQUEST_HEALTH_STREAM = f"""
 WITH {REQUESTS}, {featured("valid")}, {PREPROCESSED},
-strange AS (SELECT request_id FROM coded JOIN featured USING (row_no) WHERE age = 1 AND is_unseen AND name <> 'created_month')
-SELECT received_at::DATE AS day, hour(received_at)::INT AS hour, count(*) AS deliveries, count(DISTINCT request_id) AS requests,
-    count(DISTINCT request_id) FILTER (is_rejected) AS rejected, count(DISTINCT request_id) FILTER (is_strange) AS unseen,
-    rejected / requests AS reject_share
+strange AS (
+    SELECT request_id FROM coded JOIN featured USING (row_no) WHERE age = 1 AND is_unseen AND name <> 'created_month')
+SELECT received_at::DATE AS day, hour(received_at)::INT AS hour, count(*) AS deliveries,
+    count(DISTINCT request_id) AS requests, count(DISTINCT request_id) FILTER (is_rejected) AS rejected,
+    count(DISTINCT request_id) FILTER (is_strange) AS unseen, rejected / requests AS reject_share
 FROM (
     SELECT *, request_id IN (SELECT request_id FROM faults) AS is_rejected, request_id IN (FROM strange) AS is_strange
     FROM api_requests)

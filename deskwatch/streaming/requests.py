@@ -61,7 +61,10 @@ class LatestRisk:
         latest = (
             first_deliveries(scored)
             .groupBy("ticket_id")
-            .agg(F.max(F.struct("received_at", "request_id", "score")).alias("latest"), F.count("*").alias("request_count"))
+            .agg(
+                F.max(F.struct("received_at", "request_id", "score")).alias("latest"),
+                F.count("*").alias("request_count"),
+            )
             .withColumns(verdict(F.col("latest.score")))
             .select("ticket_id", "latest.request_id", "risk_score", "risk_level", "request_count")
         )

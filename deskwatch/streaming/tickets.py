@@ -29,7 +29,8 @@ class EscalationRates:
 
     def start(self, tickets: DataFrame) -> StreamingQuery:
         dated = with_computed(tickets, day=F.to_date(created_time())).where(F.col("day").isNotNull())
-        labelled = dated.withColumns({"product_area": F.coalesce("product_area", F.lit(UNKNOWN_AREA)), "escalated": escalated()})
+        area = F.coalesce("product_area", F.lit(UNKNOWN_AREA))
+        labelled = dated.withColumns({"product_area": area, "escalated": escalated()})
         return start_stream(escalation_rates(labelled, self.rates.key), self.folder, "update", self.rates.upsert)
 
     def result(self) -> DataFrame:

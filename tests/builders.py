@@ -29,7 +29,9 @@ ARROW_SCHEMAS = {
     "ticket_vectors": pa.schema({"ticket_id": TEXT, "embedding": VECTOR}),
     "model_scores": pa.schema({"ticket_id": TEXT, "trial": TEXT, "model": TEXT, "score": DOUBLE}),
     "token_vectors": pa.schema({"token": TEXT, "embedding": VECTOR}),
-    "model_runs": pa.schema({"run_name": TEXT, "model_name": TEXT, "base_margin": DOUBLE, "features": pa.list_(FITTED)}),
+    "model_runs": pa.schema(
+        {"run_name": TEXT, "model_name": TEXT, "base_margin": DOUBLE, "features": pa.list_(FITTED)}
+    ),
     "model_trees": pa.schema({"tree_id": LONG, "run_name": TEXT, "round_no": INT, "nodes": pa.list_(NODE)}),
 }
 
@@ -55,7 +57,9 @@ UNREADABLE_TIMES = [
     "2024-01-01",
     "٢٠٢٤-01-01T10:00:00",
 ]
-RARE_TIMES = ["0001-01-01T00:00:00", "1582-10-10 12:00:00", "1970-01-01T00:00:00", "2024-09-29T02:30:00", "9999-12-31 23:59:59"]
+RARE_TIMES = [
+    "0001-01-01T00:00:00", "1582-10-10 12:00:00", "1970-01-01T00:00:00", "2024-09-29T02:30:00", "9999-12-31 23:59:59"
+]
 ODD_TEXTS = [
     None,
     "",
@@ -80,7 +84,9 @@ ODD_TEXTS = [
     "unknown " * 128 + "refund",
     "log line, " * 6000,
 ]
-VOCABULARY = ["invoice", "late", "login", "refund", "slow", "thanks", "unresolved", "again", "elvin", "kelvin", "caf", "no"]
+VOCABULARY = [
+    "invoice", "late", "login", "refund", "slow", "thanks", "unresolved", "again", "elvin", "kelvin", "caf", "no"
+]
 
 
 def ticket(number: int = 0, **changes) -> dict:
@@ -128,9 +134,8 @@ def csv_record(fields) -> str:
 def csv_file(name: str, rows: list[dict | str], header=TICKET_COLUMNS) -> list[dict]:
     """Records of a file. A row given as text is taken as it is."""
     lines = [row if isinstance(row, str) else csv_record(row.get(column) for column in header) for row in rows]
-    return [
-        {"file_name": name, "record_no": number, "csv_text": text} for number, text in enumerate([csv_record(header), *lines])
-    ]
+    records = enumerate([csv_record(header), *lines])
+    return [{"file_name": name, "record_no": number, "csv_text": text} for number, text in records]
 
 
 def dirty_ticket(chance: random.Random, number: int) -> dict:
@@ -142,7 +147,9 @@ def dirty_ticket(chance: random.Random, number: int) -> dict:
 
     moment = datetime(2024, 1, 24) + timedelta(minutes=chance.randrange(16 * 24 * 60))
     values = {
-        name: mostly(listed, [None, -1, 7] if isinstance(listed[0], int) else [None, "", listed[0].title(), "é", "ｚ", "😀"])
+        name: mostly(
+            listed, [None, -1, 7] if isinstance(listed[0], int) else [None, "", listed[0].title(), "é", "ｚ", "😀"]
+        )
         for name, listed in ACCEPTED_VALUES.items()
     }
     return ticket(
@@ -154,7 +161,9 @@ def dirty_ticket(chance: random.Random, number: int) -> dict:
         initial_message=mostly([sentence()], ODD_TEXTS),
         agent_first_reply=mostly([sentence()], ODD_TEXTS[:-1]),
         resolution_summary=mostly([sentence(), None], ODD_TEXTS[:-1]),
-        resolution_time_hours=mostly([round(chance.expovariate(0.05), 2)], [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 5e4]),
+        resolution_time_hours=mostly(
+            [round(chance.expovariate(0.05), 2)], [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 5e4]
+        ),
     )
 
 
@@ -192,7 +201,9 @@ def model_tables() -> dict[str, list[dict]]:
             }
             for name in FEATURES
         ]
-        runs.append({"run_name": run_name, "model_name": f"v{version}", "base_margin": -0.1 * version, "features": features})
+        runs.append(
+            {"run_name": run_name, "model_name": f"v{version}", "base_margin": -0.1 * version, "features": features}
+        )
         for round_no, depth in enumerate([3, 0, 3, 3, 2, 3, 3, 1, 3, 3], 1):
             nodes = random_tree(chance, INPUTS[:-1], depth)
             trees.append({"tree_id": len(trees), "run_name": run_name, "round_no": round_no, "nodes": nodes})
@@ -206,10 +217,20 @@ def _awkward_uploads(chance: random.Random) -> list[dict]:
 
     numbers = ["3.0", "3.5", "3,5", " 3", "+3", "3.", ".5", "1e3", "n/a", "-0", "9" * 15, "9" * 16, "3\n"]
     clean = csv_record(ticket(7).values())
-    broken = ["", ",", clean + ",", clean[:-3], clean + '"', clean.replace("email", '"email"x'), clean.replace("email", '"open')]
+    broken = [
+        "",
+        ",",
+        clean + ",",
+        clean[:-3],
+        clean + '"',
+        clean.replace("email", '"email"x'),
+        clean.replace("email", '"open'),
+    ]
     mixed = [ticket(5, **{name: text}) for text in numbers for name in (HOURS, "csat_score")]
     return [
-        *csv_file("a.csv", [*rows(60), *broken, *mixed, csv_record(TICKET_COLUMNS), ticket(ticket_id=None), clean, clean]),
+        *csv_file(
+            "a.csv", [*rows(60), *broken, *mixed, csv_record(TICKET_COLUMNS), ticket(ticket_id=None), clean, clean]
+        ),
         *csv_file("b.csv", rows(20), header=("note", *reversed(TICKET_COLUMNS), "note", "")),
         *csv_file("c.csv", rows(5), header=[name for name in TICKET_COLUMNS if name not in ("csat_score", "status")]),
         *csv_file("d.csv", rows(5), header=(*TICKET_COLUMNS, "region")),
@@ -223,12 +244,23 @@ def _awkward_uploads(chance: random.Random) -> list[dict]:
 
 
 def _awkward_requests(chance: random.Random) -> list[dict]:
-    bodies = [None, "", "null", "[]", "{}", request_body()[:-1], f"[{request_body()}]", request_body()[:-1] + ', "status": "open"}']
+    bodies = [
+        None,
+        "",
+        "null",
+        "[]",
+        "{}",
+        request_body()[:-1],
+        f"[{request_body()}]",
+        request_body()[:-1] + ', "status": "open"}',
+    ]
     for number in range(150):
         source = dirty_ticket(chance, number)
         source[HOURS] = chance.choice([None, "2.5", "soon", True, chance.random() * 50, round(chance.random() * 50, 1)])
         source["csat_score"] = chance.choice([0, 1, 2, 3.0, "4", "5.0", 9, 2.5, False, [1]])
-        bodies.append(request_body(source, without=tuple(chance.sample(FIELD_NAMES + ("",) * 30, 1)), extra={"priority": 1}))
+        bodies.append(
+            request_body(source, without=tuple(chance.sample(FIELD_NAMES + ("",) * 30, 1)), extra={"priority": 1})
+        )
     tickets = [None, "T1", "T1", "T1", "", *(f"T{number}" for number in range(12))]
     log = [logged(number, body, chance.choice(tickets), chance.randrange(80)) for number, body in enumerate(bodies)]
     log += chance.choices(log, k=15) + [logged(999, request_body(), hours=5.5)] * 80
@@ -242,7 +274,9 @@ def _awkward_vectors(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(20, 300):
         own = vector()
-        unsound = chance.choice([None, [], own[1:], own + [0.0], *([odd, *own[1:]] for odd in (None, math.nan, -math.inf))])
+        unsound = chance.choice(
+            [None, [], own[1:], own + [0.0], *([odd, *own[1:]] for odd in (None, math.nan, -math.inf))]
+        )
         versions = chance.choice([[own]] * 6 + [[own, own], [own, vector()], [unsound], [unsound, own]])
         rows += [{"ticket_id": f"T{number:05d}", "embedding": version} for version in versions]
     return rows
@@ -267,7 +301,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     """All tables, full of dirt. A third of the tickets are copies of one row, and the 80% cut falls among them."""
     chance = random.Random(7)
     tickets = [dirty_ticket(chance, number) for number in range(260)]
-    tickets += [ticket(300 + at, initial_message=text, agent_first_reply=None, resolution_summary="") for at, text in enumerate(ODD_TEXTS)]
+    tickets += [
+        ticket(300 + at, initial_message=text, agent_first_reply=None, resolution_summary="")
+        for at, text in enumerate(ODD_TEXTS)
+    ]
     tickets += [ticket(400 + at, created_at=text) for at, text in enumerate(UNREADABLE_TIMES + RARE_TIMES)]
     tickets += [ticket(ticket_id="calm"), ticket(ticket_id="angry"), ticket(ticket_id="angry", **ESCALATING)]
     tickets += [ticket(500, **{HOURS: hours}) for hours in (None, math.nan)]
@@ -296,4 +333,5 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def frame(spark, name: str, rows: list[dict]):
     """Rows of an input table as a DataFrame."""
-    return literal_frame(spark, [[row[column] for column in ARROW_SCHEMAS[name].names] for row in rows], TABLE_SCHEMAS[name])
+    values = [[row[column] for column in ARROW_SCHEMAS[name].names] for row in rows]
+    return literal_frame(spark, values, TABLE_SCHEMAS[name])

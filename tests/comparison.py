@@ -26,7 +26,9 @@ def keyed(result: DataFrame, *key: str) -> dict:
 
 def is_close(actual, expected, tolerance: float) -> bool:
     if isinstance(expected, dict) and isinstance(actual, dict):
-        return actual.keys() == expected.keys() and all(is_close(actual[name], expected[name], tolerance) for name in actual)
+        return actual.keys() == expected.keys() and all(
+            is_close(actual[name], expected[name], tolerance) for name in actual
+        )
     if isinstance(expected, (list, tuple)) and isinstance(actual, (list, tuple)):
         return len(actual) == len(expected) and all(is_close(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, (int, float)):
@@ -54,18 +56,26 @@ def assert_same_rows(actual: list, expected: list, tolerance: float = TOLERANCE)
     assert len(actual) == len(expected)
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:
+def _spark_type(sql_type: str) -> str:
+    if sql_type.endswith("[]"):
+        return f"array<{_spark_type(sql_type.removesuffix('[]'))}>"
+    return {"VARCHAR": "string", "INTEGER": "int"}.get(sql_type, sql_type.lower())
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[dict]]:
+    """The result's columns with their types as Spark names them, and its rows."""
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         result = database.sql(sql)
-        return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
+        columns = [(name, _spark_type(str(kind))) for name, kind in zip(result.columns, result.types)]
+        return columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns
     is_distance = "statistic" in columns and "p_value" not in columns
     assert_same_rows(records(result), expected, DISTANCE_TOLERANCE if is_distance else TOLERANCE)

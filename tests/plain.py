@@ -24,7 +24,9 @@ def readable(text: str | None) -> datetime | None:
 
 
 def dated_tickets(data_dir: str) -> list[dict]:
-    return [row | {"created": created} for row in read_rows(data_dir, "tickets") if (created := readable(row["created_at"]))]
+    return [
+        row | {"created": created} for row in read_rows(data_dir, "tickets") if (created := readable(row["created_at"]))
+    ]
 
 
 def escalated(row: dict) -> int:
@@ -37,7 +39,9 @@ def text(row: dict) -> str:
     summary = "unresolved" if row["resolution_summary"] is None else row["resolution_summary"]
     joined = f"{row['initial_message'] or ''} {row['agent_first_reply'] or ''} {summary}"
     # Python also counts the four information separators as space, which Unicode does not.
-    spaces = "".join(character for character in set(joined) if character.isspace() and character not in "\x1c\x1d\x1e\x1f")
+    spaces = "".join(
+        character for character in set(joined) if character.isspace() and character not in "\x1c\x1d\x1e\x1f"
+    )
     return joined.strip(spaces) or "no text available"
 
 

@@ -23,7 +23,15 @@ def vectors(spark, encoder, texts: list[str]) -> list[list[float]]:
 
 def test_hashed_vectors_ignore_case_spacing_and_words_beyond_the_limit(spark):
     filler = "word " * 127
-    texts = ["Invoice is late", "INVOICE   is\tLate", "Login fails", filler + "last one", filler + "last two", filler + "other", "?"]
+    texts = [
+        "Invoice is late",
+        "INVOICE   is\tLate",
+        "Login fails",
+        filler + "last one",
+        filler + "last two",
+        filler + "other",
+        "?",
+    ]
     found = vectors(spark, HashingEncoder(), texts)
     assert found[0] == found[1] != found[2]
     assert found[3] == found[4] != found[5]
@@ -34,7 +42,9 @@ def test_hashed_vectors_cover_every_row_and_tell_issue_types_apart(spark, sample
     tickets = read_rows(sample_dir, "tickets")
     table = embedding.embed_ticket_text(spark, sample_dir, workspace.path).toArrow()
     texts = table["combined_text"].to_pylist()
-    assert sorted(zip(table["ticket_id"].to_pylist(), texts)) == sorted((row["ticket_id"], plain.text(row)) for row in tickets)
+    assert sorted(zip(table["ticket_id"].to_pylist(), texts)) == sorted(
+        (row["ticket_id"], plain.text(row)) for row in tickets
+    )
 
     by_text = dict(zip(texts, table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, 768)))
     types = ACCEPTED_VALUES["issue_type"]
@@ -43,7 +53,9 @@ def test_hashed_vectors_cover_every_row_and_tell_issue_types_apart(spark, sample
     hits = np.concatenate([(group @ centres.T).argmax(axis=1) == at for at, group in enumerate(groups)])
     assert hits.mean() >= 0.4
     (entry,) = run_log(workspace).read().collect()
-    assert (entry.parameters, entry.metrics) == ({"name": "hashed_words", "width": "768", "token_limit": "128"}, {"rows": len(texts)})
+    assert (entry.parameters, entry.metrics) == (
+        {"name": "hashed_words", "width": "768", "token_limit": "128"}, {"rows": len(texts)}
+    )
 
 
 def test_a_token_table_too_large_to_ship_is_joined_with_the_same_result(spark, awkward_dir):

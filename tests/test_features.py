@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.features import CODED_FEATURES, FEATURES
 from deskwatch.operators import splitting
-from deskwatch.operators.features import LISTED_CODES, ListedCodes, Preprocessor, TableCodes, fit_codes, load_codes, with_features
+from deskwatch.operators.features import (
+    LISTED_CODES,
+    ListedCodes,
+    Preprocessor,
+    TableCodes,
+    fit_codes,
+    load_codes,
+    with_features,
+)
 from deskwatch.plans import features
 from deskwatch.sources.inputs import read_table
 from deskwatch.sources.outputs import OutputTable
@@ -24,7 +32,9 @@ def test_stratified_split_is_exact_and_ignores_row_order(request, spark, sliced_
     sides = keyed(features.stratified_split(spark, data_dir), "ticket_id")
 
     assert {key: side["row_count"] for key, side in sides.items()} == Counter(row["ticket_id"] for row in rows)
-    assert {key for key, side in sides.items() if side["escalated"]} == {row["ticket_id"] for row in rows if plain.escalated(row)}
+    assert {key for key, side in sides.items() if side["escalated"]} == {
+        row["ticket_id"] for row in rows if plain.escalated(row)
+    }
     for label in (0, 1):
         splits = [side["split"] for side in sides.values() if side["escalated"] == label]
         assert splits.count("test") == math.floor(0.2 * len(splits) + 0.5)
@@ -52,7 +62,9 @@ def test_random_split_is_even_and_keeps_sides_as_the_table_grows(spark, tmp_path
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
-def test_training_data_is_encoded_on_all_rows_and_scaled_on_train_rows(request, sliced_spark, tmp_path, workspace, tables):
+def test_training_data_is_encoded_on_all_rows_and_scaled_on_train_rows(
+    request, sliced_spark, tmp_path, workspace, tables
+):
     data_dir = request.getfixturevalue(tables)
     prepared = features.prepare_training_data(sliced_spark, data_dir, workspace.path).collect()
 
@@ -86,14 +98,20 @@ def test_no_tickets_give_no_training_data(spark, empty_dir):
 
 
 def test_codes_too_many_to_list_are_joined_with_the_same_result(spark):
-    known = with_features(frame(spark, "tickets", [ticket(n * 9, product_area=f"area {n}") for n in range(LISTED_CODES + 50)]))
+    known = with_features(
+        frame(spark, "tickets", [ticket(n * 9, product_area=f"area {n}") for n in range(LISTED_CODES + 50)])
+    )
     table = fit_codes(known)
-    listed = ListedCodes({name: [row.value for row in table.orderBy("code").collect() if row.feature == name] for name in CODED_FEATURES})
+    listed = ListedCodes(
+        {name: [row.value for row in table.orderBy("code").collect() if row.feature == name] for name in CODED_FEATURES}
+    )
     rows = known.unionByName(with_features(frame(spark, "tickets", [ticket(8000, product_area="new", sla_plan=None)])))
 
     joined = load_codes(table)
 
     assert isinstance(joined, TableCodes)
-    by_join, by_list = (codes.encode(rows).select("ticket_id", *FEATURES, "unseen").collect() for codes in (joined, listed))
+    by_join, by_list = (
+        codes.encode(rows).select("ticket_id", *FEATURES, "unseen").collect() for codes in (joined, listed)
+    )
     assert sorted(by_join) == sorted(by_list)
     assert max(by_join).unseen == [("product_area", "new"), ("sla_plan", None), ("created_month", "11")]

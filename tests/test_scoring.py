@@ -16,7 +16,16 @@ from deskwatch.plans.scoring_sql import RISK_WORKLIST, WORKLIST_CAPTURE
 from deskwatch.sources.models import load_forest
 from deskwatch.sources.outputs import OutputTable
 from tests import plain
-from tests.builders import ARROW_SCHEMAS, INPUTS, NEWEST_RUN, dirty_ticket, model_tables, random_tree, ticket, write_tables
+from tests.builders import (
+    ARROW_SCHEMAS,
+    INPUTS,
+    NEWEST_RUN,
+    dirty_ticket,
+    model_tables,
+    random_tree,
+    ticket,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows, records, run_sql
 
 
@@ -57,7 +66,9 @@ def test_deep_trees_and_inputs_tested_twice_on_a_path(spark, inputs, depth):
     rows = [{name: chance.choice([0.0, 1.0, chance.gauss(0, 1)]) for name in names} for _ in range(4)]
     batch = pa.array([list(row.values()) for row in rows])
     assert trees.margins(forest, batch) == pytest.approx([plain.expected_leaf(nodes, row) for row in rows])
-    assert trees.explainer(forest)(batch) == pytest.approx(np.array([plain.shapley_values([nodes], row) for row in rows]), abs=1e-12)
+    assert trees.explainer(forest)(batch) == pytest.approx(
+        np.array([plain.shapley_values([nodes], row) for row in rows]), abs=1e-12
+    )
 
 
 def test_contributions_of_a_full_size_model_add_up_to_its_margin(spark, tiny_dir):
@@ -68,7 +79,9 @@ def test_contributions_of_a_full_size_model_add_up_to_its_margin(spark, tiny_dir
 
 def test_reasons_of_flagged_tickets(spark, awkward_dir, tickets):
     flagged = [row for row in tickets if row["margin"] > 0]
-    expected = [{"ticket_id": row["ticket_id"], **reason} for row in flagged for reason in plain.reasons(row["contributions"])]
+    expected = [
+        {"ticket_id": row["ticket_id"], **reason} for row in flagged for reason in plain.reasons(row["contributions"])
+    ]
     assert 0 < len(flagged) < len(tickets)
     assert_same_rows(records(scoring.flagged_ticket_reasons(spark, awkward_dir)), expected)
 
@@ -102,7 +115,9 @@ def test_requests_are_scored_and_explained_once_each(sliced_spark, awkward_dir,
     for row in requests:
         score = 1 / (1 + math.exp(-row["margin"]))
         level = ["Low", "Medium", "High", "Critical"][sum(score > bound for bound in (0.2, 0.5, 0.75))]
-        reasons = [(reason["feature"], reason["impact"], reason["direction"]) for reason in plain.reasons(row["contributions"])]
+        reasons = [
+            (reason["feature"], reason["impact"], reason["direction"]) for reason in plain.reasons(row["contributions"])
+        ]
         expected.append((row["request_id"], round(score, 4), level, score > 0.5, reasons, "v2"))
     assert_same_rows(scoring.score_requests(sliced_spark, awkward_dir, workspace.path).collect(), expected)
     assert all(OutputTable(workspace / name).read().count() for name in ("rejected_requests", "unseen_categories"))
@@ -120,7 +135,13 @@ def test_contribution_summary(spark, awkward_dir, requests):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.score_requests, scoring.feature_contributions, scoring.flagged_ticket_reasons, scoring.contribution_summary]
+    "job",
+    [
+        scoring.score_requests,
+        scoring.feature_contributions,
+        scoring.flagged_ticket_reasons,
+        scoring.contribution_summary,
+    ],
 )
 def test_no_rows_give_no_explanations(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
@@ -145,7 +166,9 @@ def test_worklist_cuts_a_busy_day_and_one_day_can_be_replaced(spark, tmp_path, w
     assert_matches_sql(scoring.risk_worklist(spark, data_dir, workspace.path), RISK_WORKLIST, data_dir)
     assert_matches_sql(scoring.worklist_capture(spark, data_dir), WORKLIST_CAPTURE, data_dir)
 
-    scoring.risk_worklist(spark, write_tables(tmp_path / "after", tickets=rows[-4:], **model_tables()), workspace.path, busy)
+    scoring.risk_worklist(
+        spark, write_tables(tmp_path / "after", tickets=rows[-4:], **model_tables()), workspace.path, busy
+    )
 
     table = OutputTable(workspace / "worklist")
     assert [table.read_partition("day", day).count() for day in (busy, quiet)] == [2, 90]

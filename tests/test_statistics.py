@@ -56,7 +56,8 @@ def test_daily_count_tests(request, sliced_spark, tables):
     for (day, name), current in counts.items():
         if reference := counts.get((day - 7, name)):
             *test, p_value = count_test(reference, current)
-            expected.append((datetime.fromordinal(day).date(), name, reference.total(), current.total(), *test, p_value, p_value < 0.05))
+            key = datetime.fromordinal(day).date(), name
+            expected.append((*key, reference.total(), current.total(), *test, p_value, p_value < 0.05))
     assert_same_rows(drift.drift_count_tests(sliced_spark, data_dir).collect(), expected)
 
 
@@ -70,7 +71,11 @@ def wasserstein(reference: np.ndarray, current: np.ndarray) -> float:
 def heavy_tailed_dir(tmp_path_factory):
     chance = random.Random(2)
     rows = [
-        ticket(number, csat_score=3 if number < 25_000 else 4, **{HOURS: 1e6 + chance.paretovariate(3 if number < 24_000 else 0.7)})
+        ticket(
+            number,
+            csat_score=3 if number < 25_000 else 4,
+            **{HOURS: 1e6 + chance.paretovariate(3 if number < 24_000 else 0.7)},
+        )
         for number in range(30_000)
     ]
     return write_tables(tmp_path_factory.mktemp("heavy"), tickets=rows)
@@ -96,7 +101,8 @@ def test_estimated_drift_is_within_its_stated_error(request, sliced_spark, table
 @pytest.mark.parametrize("tables", ["awkward_dir", "heavy_tailed_dir"])
 def test_sketched_quartiles_are_close_in_rank(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    tickets, summary = read_rows(data_dir, "tickets"), keyed(profiling.approx_numeric_summary(spark, data_dir), "column_name")
+    tickets = read_rows(data_dir, "tickets")
+    summary = keyed(profiling.approx_numeric_summary(spark, data_dir), "column_name")
     for name in NUMERIC_COLUMNS:
         values, found = np.array([row[name] for row in tickets if is_number(row[name])]), summary[name]
         assert (found["value_count"], found["minimum"], found["maximum"]) == (len(values), values.min(), values.max())
@@ -108,7 +114,8 @@ def test_sketched_quartiles_are_close_in_rank(request, spark, tables):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_sketched_distinct_counts_are_within_three_percent(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    tickets, found = read_rows(data_dir, "tickets"), keyed(profiling.approx_distinct_counts(spark, data_dir), "column_name")
+    tickets = read_rows(data_dir, "tickets")
+    found = keyed(profiling.approx_distinct_counts(spark, data_dir), "column_name")
     for name in TEXT_COLUMNS:
         values = [row[name] for row in tickets if row[name] is not None]
         assert found[name]["value_count"] == len(values)

@@ -43,7 +43,10 @@ def learnable_tickets(drifting: bool = False) -> list[dict]:
     """Every fourth ticket escalates, and both its hours and its text give it away."""
     troubled = {**ESCALATING, HOURS: None, "initial_message": "slow login again"}
     late = {"reopened": 1, "has_attachment": 1} if drifting else {}
-    return [ticket(number, **(troubled if number % 4 == 0 else {}), **(late if number >= 320 else {})) for number in range(400)]
+    return [
+        ticket(number, **(troubled if number % 4 == 0 else {}), **(late if number >= 320 else {}))
+        for number in range(400)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +56,8 @@ def learnable_dir(tmp_path_factory):
 
 
 def test_the_models_have_their_documented_settings():
-    settings = {spec.name: spec.params for spec in (*models.TABULAR_MODELS, models.LATE_FUSION)}
-    assert {name: [params.get(key) for key in ("numTrees", "maxIter", "maxDepth", "stepSize")] for name, params in settings.items()} == {
+    keys, specs = ("numTrees", "maxIter", "maxDepth", "stepSize"), (*models.TABULAR_MODELS, models.LATE_FUSION)
+    assert {spec.name: [spec.params.get(key) for key in keys] for spec in specs} == {
         "decision_tree": [None, None, 10, None],
         "random_forest": [200, None, 10, None],
         "boosted_baseline": [None, 100, 6, 0.1],
@@ -81,7 +84,9 @@ def test_best_model_goes_by_recall_then_roc_auc_then_name():
 
 def test_decision_tree_is_accurate_on_held_out_tickets(spark, sample_dir, workspace):
     rows = training.train_decision_tree(spark, sample_dir, workspace.path).collect()
-    assert sorted(row[:2] for row in rows) == sorted((row["ticket_id"], plain.escalated(row)) for row in plain.dated_tickets(sample_dir))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (row["ticket_id"], plain.escalated(row)) for row in plain.dated_tickets(sample_dir)
+    )
     assert all(row.prediction == (row.score > 0.5) for row in rows)
     assert min(Counter(row.score for row in rows if row.split == "train").values()) >= 50
 
@@ -129,29 +134,42 @@ def test_learning_curve_matches_the_loss_that_spark_reports(spark, tiny_dir, wor
 
 def test_fusion_uses_exactly_the_rows_with_a_usable_vector(spark, awkward_dir, workspace):
     rows = training.train_fusion_model(spark, awkward_dir, workspace.path, FEW_TREES).collect()
-    assert sorted(row[:2] for row in rows) == sorted((row["ticket_id"], row["escalated"]) for row in run_sql(FUSE_FEATURES, awkward_dir)[1])
-    left_out = sum(OutputTable(only_run(workspace).folder / name).read().count() for name in ("undated", "without_vector"))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (row["ticket_id"], row["escalated"]) for row in run_sql(FUSE_FEATURES, awkward_dir)[1]
+    )
+    left_out = sum(
+        OutputTable(only_run(workspace).folder / name).read().count() for name in ("undated", "without_vector")
+    )
     assert len(rows) + left_out == len(read_rows(awkward_dir, "tickets"))
 
 
 def test_text_vectors_add_to_the_tabular_model(spark, tmp_path):
     tickets = [ticket(number, **(ESCALATING if number % 4 == 0 else {})) for number in range(400)]
-    vectors = [{"ticket_id": row["ticket_id"], "embedding": [0.0] * 31 + [plain.escalated(row)]} for row in reversed(tickets)]
-    found = keyed(training.fusion_gain(spark, write_tables(tmp_path, tickets=tickets, ticket_vectors=vectors), spec=FEW_TREES), "variant")
+    vectors = [
+        {"ticket_id": row["ticket_id"], "embedding": [0.0] * 31 + [plain.escalated(row)]} for row in reversed(tickets)
+    ]
+    found = keyed(
+        training.fusion_gain(spark, write_tables(tmp_path, tickets=tickets, ticket_vectors=vectors), spec=FEW_TREES),
+        "variant",
+    )
     assert (found["tabular"]["input_count"], found["fusion"]["input_count"]) == (12, 44)
     assert found["tabular"]["roc_auc"] < 0.7 and found["fusion"]["roc_auc"] == 1
 
 
 def test_leaked_label_columns_make_any_rule_look_solved(spark, sample_dir):
-    found = {key: row["roc_auc"] for key, row in keyed(training.label_leakage_study(spark, sample_dir), "rule", "leaked").items()}
+    found = {
+        key: row["roc_auc"]
+        for key, row in keyed(training.label_leakage_study(spark, sample_dir), "rule", "leaked").items()
+    }
     assert min(found[rule, True] for rule in ("all", "any", "reopened")) > 0.97
-    assert 0.75 <= found["all", False] <= 0.95 and 0.65 <= found["any", False] <= 0.9 and found["reopened", False] < 0.65
+    assert 0.75 <= found["all", False] <= 0.95
+    assert 0.65 <= found["any", False] <= 0.9
+    assert found["reopened", False] < 0.65
 
 
 def test_end_to_end_run_publishes_a_model_that_scoring_then_uses(spark, learnable_dir, workspace):
-    results = lifecycle.train_end_to_end(
-        spark, learnable_dir, workspace.path, encoder=HashingEncoder(), tabular=[STUMP, models.DECISION_TREE], fusion=FEW_TREES
-    )
+    settings = {"encoder": HashingEncoder(), "tabular": [STUMP, models.DECISION_TREE], "fusion": FEW_TREES}
+    results = lifecycle.train_end_to_end(spark, learnable_dir, workspace.path, **settings)
     assert sorted(results.collect()) == [
         ("boosted_baseline", 400, 100, 0, 0, 60, 20, 0, 0.5),
         ("decision_tree", 400, 100, 20, 0, 60, 0, 1, 1),
@@ -159,7 +177,9 @@ def test_end_to_end_run_publishes_a_model_that_scoring_then_uses(spark, learnabl
     ]
     run = only_run(workspace)
     assert run.finished("tabular").report["selected"] == "decision_tree"
-    assert {row.subject for row in run_log(workspace).read().collect()} == {"text_vectors", *(row.model for row in results.collect())}
+    assert {row.subject for row in run_log(workspace).read().collect()} == {
+        "text_vectors", *(row.model for row in results.collect())
+    }
 
     predictions = scoring.score_tickets(spark, learnable_dir, workspace.path).collect()
     assert {row.run_name for row in predictions} == {run.name}
@@ -225,7 +245,9 @@ def test_without_drift_nothing_is_retrained(spark, learnable_dir, workspace):
 
 
 def test_after_drift_a_rival_is_judged_on_the_same_rows_and_needs_its_encoder_to_score(spark, tmp_path, workspace):
-    encoder = BatchEncoder("lengths", lambda: lambda texts: np.array([[len(text), 1] for text in texts], np.float32), width=2)
+    encoder = BatchEncoder(
+        "lengths", lambda: lambda texts: np.array([[len(text), 1] for text in texts], np.float32), width=2
+    )
     data_dir = write_tables(tmp_path / "data", tickets=learnable_tickets(drifting=True), **model_tables())
     rows = lifecycle.retrain_on_drift(spark, data_dir, workspace.path, encoder, FEW_TREES).collect()
     assert [(row.candidate, row.dataset_drift, row.tp + row.fn, row.fp + row.tn, row.published) for row in rows] == [
