@@ -24,6 +24,8 @@ from deskwatch.plans import (
     training,
 )
 from deskwatch.session import local_session
+from deskwatch.sources.runs import FAILED, Run
+from deskwatch.sources.workspace import open_workspace
 from deskwatch.streaming import backfill
 
 _MODULES = (
@@ -68,17 +70,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
+    """Run the job that the command line names. A failed check or gate gives a non-zero exit status."""
     parser = _parser()
     given = parser.parse_args(arguments)
     job = jobs()[given.job]
     options = {name: getattr(given, name) for name in _JOB_OPTIONS if getattr(given, name) is not None}
-    if unsupported := options.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if unsupported := options.keys() - parameters.keys():
         parser.error(f"{given.job} takes no {', '.join(sorted(unsupported))}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deskwatch").setLevel(logging.INFO)
     spark = local_session() if given.local else SparkSession.builder.getOrCreate()
     try:
+        workspace = open_workspace(spark, given.workspace)
+        failed_before = Run.ended(workspace, FAILED)
+        if "workspace" in parameters:
+            options["workspace"] = workspace.path
         result = job(spark, given.data_dir, **options)
     except DeskwatchError as error:
         raise SystemExit(f"{given.job} failed: {error}") from error
@@ -86,3 +93,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(given.output)
     else:
         result.show(given.show, truncate=60)
+    for run in Run.ended(workspace, FAILED):
+        if run not in failed_before or run.name == given.resume:
+            raise SystemExit(f"{given.job} failed: {run.outcome()['message']}")

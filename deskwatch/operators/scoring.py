@@ -40,8 +40,9 @@ def margin(forest: Forest, inputs: Column) -> Column:
     """The forest's log-odds for an array of inputs."""
 
     @F.arrow_udf("double")
-    def forest_margin(rows: pa.Array) -> pa.Array:
-        return pa.array(trees.margins(forest, rows))
+    def forest_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            yield pa.array(trees.margins(forest, rows))
 
     return forest_margin(inputs)
 
@@ -73,19 +74,20 @@ class Model:
         embedded = self.encoder.encode(self.preprocessor.transform(featured), ticket_text())
         return embedded.withColumn("inputs", fused_inputs()).drop("embedding")
 
-    def with_score(self, featured: DataFrame) -> DataFrame:
-        """``with_inputs``, plus ``margin`` and the unrounded ``score``."""
-        scored = with_computed(self.with_inputs(featured), margin=margin(self.forest, F.col("inputs")))
-        return scored.withColumn("score", probability(F.col("margin")))
+    def with_score(self, featured: DataFrame, explain: bool = False) -> DataFrame:
+        """``with_inputs``, plus ``margin``, the unrounded ``score`` and, to ``explain`` it, ``contributions``."""
+        results = {"margin": margin(self.forest, F.col("inputs"))}
+        if explain:
+            results["contributions"] = contributions(self.forest, F.col("inputs"))
+        return with_computed(self.with_inputs(featured), **results).withColumn("score", probability(F.col("margin")))
 
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``contributions`` to rows that have ``inputs``."""
         return with_computed(rows, contributions=contributions(self.forest, F.col("inputs")))
 
-    def with_reasons(self, rows: DataFrame) -> DataFrame:
-        """Add ``reasons``, the readable ones among the five strongest contributions, to rows with ``inputs``."""
-        reasons = ranked_reasons(F.col("contributions"), self.forest.inputs)
-        ranked = with_computed(self.with_contributions(rows), reasons=reasons)
+    def with_reasons(self, explained: DataFrame) -> DataFrame:
+        """Add ``reasons``: the readable ones among the five strongest ``contributions``."""
+        ranked = with_computed(explained, reasons=ranked_reasons(F.col("contributions"), self.forest.inputs))
         return with_computed(ranked, reasons=readable_reasons(F.col("reasons")))
 
 
@@ -149,15 +151,17 @@ def summarise_contributions(explained: DataFrame, inputs: Sequence[str]) -> Data
 
 
 def _scores_of_all(featured: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """``scores``, one per model, in a single pass. Models that share an encoder share its vectors."""
-    raw = {name: F.col(f"_raw.{name}") for name in FEATURES}
-    rows, encoded_by = featured.withColumn("_raw", F.struct(*FEATURES)), None
-    for at, model in enumerate(models):
+    """``scores``, one per model, in a single pass. Successive models with the same encoder share its vectors."""
+    rows = featured.select(F.struct(*FEATURES).alias("raw"), ticket_text().alias("text"))
+    encoded_by, inputs = None, []
+    for model in models:
         if describe_encoder(model.encoder) != encoded_by:
-            kept = [name for name in rows.columns if name in featured.columns or name.startswith("_")]
-            rows, encoded_by = model.encoder.encode(rows.select(*kept), ticket_text()), describe_encoder(model.encoder)
-        rows = model.preprocessor.transform(rows).withColumn(f"_inputs_{at}", fused_inputs()).withColumns(raw)
-    scores = (probability(margin(model.forest, F.col(f"_inputs_{at}"))) for at, model in enumerate(models))
+            encoded_by = describe_encoder(model.encoder)
+            rows = model.encoder.encode(rows.select("raw", "text", *inputs), F.col("text"))
+        prepared = model.preprocessor.transform(rows.select("raw", "text", "embedding", *inputs, "raw.*"))
+        inputs.append(f"inputs_{len(inputs)}")
+        rows = prepared.withColumn(inputs[-1], fused_inputs())
+    scores = (probability(margin(model.forest, F.col(name))) for model, name in zip(models, inputs))
     return with_computed(rows, scores=F.array(*scores)).select("scores")
 
 

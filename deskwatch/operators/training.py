@@ -26,9 +26,9 @@ from deskwatch.operators.splitting import SEED, is_train
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-# Training rows per task: enough to outweigh a task's start, few enough to stay cached.
-_FEWEST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# Input numbers per training task: enough to outweigh a task's start, few enough to stay cached.
+_FEWEST_PER_TASK = 250_000
+_MOST_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -103,12 +103,12 @@ class Dataset:
         """
         labelled = rows.select("inputs", "split", F.col(label).alias("label"))
         train = labelled.where(is_train())
-        size, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        size, positives, numbers = train.agg(F.count("*"), F.sum("label"), F.sum(F.size("inputs"))).first()
         if size == 0:
             raise ModelError("There are no usable rows to train on.")
         weight = (size - positives) / positives if 0 < positives < size else 1.0
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, math.ceil(size / _FEWEST_ROWS_PER_TASK)), math.ceil(size / _MOST_ROWS_PER_TASK))
+        tasks = max(2, min(cores, math.ceil(numbers / _FEWEST_PER_TASK)), math.ceil(numbers / _MOST_PER_TASK))
         vectors = (
             train.repartition(tasks)
             .sortWithinPartitions(F.xxhash64("inputs", "label"))

@@ -10,10 +10,10 @@ from deskwatch.errors import ConfigurationError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g", attempts: int = 1) -> SparkSession:
     """A session on this machine, for tests and trials. On a cluster, pass your own session to the jobs."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(f"local[{cores},{attempts}]")
         .appName("deskwatch")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", partitions)

@@ -67,11 +67,16 @@ class Run:
         log.info("Run %s, attempt %d", (runs / name).path, attempt)
         return cls(workspace, name, attempt)
 
+    @classmethod
+    def ended(cls, workspace: Folder, status: str) -> list[Run]:
+        """The workspace's runs that ended with a status."""
+        runs = (cls(workspace, folder.name) for folder in (workspace / "runs").children())
+        return [run for run in runs if run.outcome().get("status") == status]
+
     @classmethod
     def published(cls, workspace: Folder) -> list[Run]:
         """The workspace's runs that are complete and may be used for scoring."""
-        runs = (cls(workspace, folder.name) for folder in (workspace / "runs").children())
-        return [run for run in runs if run.outcome().get("status") == PUBLISHED]
+        return cls.ended(workspace, PUBLISHED)
 
     @property
     def folder(self) -> Folder:

@@ -31,9 +31,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _located(self):
         """The Hadoop file system and path objects."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -48,8 +51,12 @@ class Folder:
     def children(self) -> list[Folder]:
         """What the folder holds, by name; nothing if it doesn't exist."""
         files, path = self._located()
-        entries = files.listStatus(path) if files.exists(path) else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        if not files.exists(path):
+            return []
+        # Joined in the JVM, because a long-running stream's table has thousands of entries.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(entries).mkString("\n")
+        return [self / entry.rpartition("/")[2] for entry in sorted(listing.splitlines())]
 
     def move_to(self, target: Folder) -> None:
         """Make finished output visible under its final name. Never replaces anything."""

@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    session = local_session(attempts=2)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -25,3 +25,12 @@ def test_failures_end_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["label_balance", data_dir, "--resume", "x"])
     assert "takes no resume" in capsys.readouterr().err
+
+
+def test_a_failed_check_prints_its_result_and_exits_with_an_error(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", tickets=[ticket()], ticket_vectors=[])
+    workspace = ["--workspace", str(tmp_path / "workspace")]
+    with pytest.raises(SystemExit, match="1 ticket ids don't pair up"):
+        main(["check_vector_alignment", data_dir, *workspace])
+    assert "no_vector" in capsys.readouterr().out
+    main(["ticket_features", data_dir, *workspace])

@@ -30,8 +30,8 @@ def shuffles(plan: str) -> int:
 
 def test_scoring_and_explaining_shuffle_nothing(spark, awkward_dir, workspace, plan):
     model = newest_run(workspace, awkward_dir).load()
-    explained = model.with_reasons(model.with_score(with_features(read_table(spark, awkward_dir, "tickets"))))
-    text = plan(explained.select("ticket_id", "score", "reasons"))
+    explained = model.with_score(with_features(read_table(spark, awkward_dir, "tickets")), explain=True)
+    text = plan(model.with_reasons(explained).select("ticket_id", "score", "reasons"))
     assert shuffles(text) == 0
     assert "BatchEvalPython" not in text and "customer_sentiment" not in text
 
