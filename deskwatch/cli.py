@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.errors import DeskwatchError
@@ -87,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "workspace" in parameters:
             options["workspace"] = workspace.path
         result = job(spark, given.data_dir, **options)
-    except DeskwatchError as error:
+    except (DeskwatchError, AnalysisException) as error:
         raise SystemExit(f"{given.job} failed: {error}") from error
     if given.output:
         result.write.parquet(given.output)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.parsing import created_time, finite_doubles
 from deskwatch.functions.stats import chi_square_tail, kolmogorov_tail
-from deskwatch.operators.frames import literal_frame, one_row_per_column, stacked_values, with_computed
+from deskwatch.operators.frames import literal_frame, materialize, one_row_per_column, stacked_values, with_computed
 from deskwatch.operators.ordering import SKETCH_ACCURACY, find_cuts, running_totals, with_position
 
 # The earlier four fifths of the tickets are the reference set.
@@ -243,6 +243,15 @@ def count_tests(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def significance_tests(counts: DataFrame) -> DataFrame:
+    """Per numeric column, the test that suits it: Kolmogorov-Smirnov for many values, a count test for few."""
+    counts, by = materialize(counts), ["column_name"]
+    graded = [name for name, values in counts.groupBy(*by).count().collect() if values > FEW_VALUES]
+    is_graded = F.col("column_name").isin(graded)
+    many = kolmogorov_smirnov_tests(counts.where(is_graded), by).withColumn("method", F.lit("ks"))
+    return count_tests(counts.where(~is_graded), by).unionByName(many)
+
+
 def estimate_distances(tickets: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Wasserstein drift across a sketched 80% time cut, with no shuffle that grows with the table.
 

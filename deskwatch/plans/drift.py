@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.functions.parsing import created_time, finite, finite_doubles
@@ -20,6 +20,7 @@ __all__ = [
     "drift_split",
     "drift_report",
     "drift_categories",
+    "drift_significance",
     "drift_ks_test",
     "drift_count_tests",
     "drift_by_month",
@@ -47,13 +48,19 @@ def drift_report(spark: SparkSession, data_dir: str, workspace: str | None = Non
 
 
 def drift_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison for the categorical columns, with the number of values that are new."""
+    """How far each categorical column has moved across the 80% time cut, and how many of its values are new."""
     counts = drift.counts_across_time(read_table(spark, data_dir, "tickets"), as_text(CATEGORY_COLUMNS))
     report = drift.complete_report(drift.category_distances(counts), CATEGORY_COLUMNS)
     return report.select("column_name", "reference_rows", "current_rows", "statistic", "drifted", "new_values")
 
 
-def _week_over_week(spark: SparkSession, data_dir: str, values: dict) -> DataFrame:
+def drift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the numeric columns across the 80% time cut, for tables so small that distances are mostly noise."""
+    counts = drift.counts_across_time(read_table(spark, data_dir, "tickets"), finite_doubles(NUMERIC_COLUMNS))
+    return drift.significance_tests(counts)
+
+
+def _week_over_week(spark: SparkSession, data_dir: str, values: dict[str, Column]) -> DataFrame:
     daily = drift.counts_per_period(read_table(spark, data_dir, "tickets"), "day", F.to_date(created_time()), values)
     return drift.counts_week_over_week(daily)
 

@@ -43,7 +43,7 @@ def write_training_data(split: DataFrame, folder: Folder) -> Written:
     codes = load_codes(store(fit_codes(split), folder / "encoders"))
     scaler = store(fit_scaler(codes.encode(split.where(splitting.is_train()))), folder / "scaler")
     prepared = Preprocessor.with_scaler(codes, scaler).transform(split).select(*split.columns)
-    return OutputTable(folder / "training_data").replace(prepared, partition_by=["split"])
+    return OutputTable(folder / "training_data").replace(prepared, partition_by="split")
 
 
 def fused_tickets(workspace: Folder, data_dir: str) -> DataFrame:

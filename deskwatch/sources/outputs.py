@@ -6,14 +6,15 @@ leaves the table as it was, and nothing is ever overwritten or deleted. A table
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskwatch.errors import StorageError
+from deskwatch.operators.frames import union_all
 from deskwatch.sources.workspace import Folder
 
 # An upserted table is rewritten in full once readers have to merge this many writes.
@@ -32,10 +33,19 @@ class Written:
     number: int
     rows: int
     replaces: bool
+    partition_by: str | None
     schema: dict
 
+    def reader(self) -> DataFrameReader:
+        return self.folder.spark.read.schema(StructType.fromJson(self.schema))
+
     def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(StructType.fromJson(self.schema)).parquet(self.folder.path)
+        return self.reader().parquet(self.folder.path)
+
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """Only the partition folders of these names."""
+        paths = [(self.folder / name).path for name in names]
+        return self.reader().option("basePath", self.folder.path).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -45,20 +55,24 @@ class OutputTable:
     folder: Folder
     key: tuple[str, ...] = ()
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make ``rows`` the table's whole content."""
-        return self._write(rows, None, True, partition_by)
+        return self._write(rows, replaces=True, partition_by=partition_by)
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str) -> Written:
+        """Replace the partitions that ``rows`` fall in, and keep the others."""
+        return self._write(rows, replaces=False, partition_by=partition_by)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> Written:
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Add rows. Repeating the latest ``batch_id``, as a restarted stream does, changes nothing."""
-        return self._write(rows, batch_id, False, partition_by)
+        return self._write(rows, replaces=False, number=batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Insert or update rows by key. Only the changes are written, except for a periodic compaction."""
         if len(self._current()) < COMPACT_AFTER:
             return self.append(rows, batch_id)
         unchanged = self.read().join(rows, list(self.key), "left_anti")
-        return self._write(rows.unionByName(unchanged), batch_id, True, ())
+        return self._write(rows.unionByName(unchanged), replaces=True, number=batch_id)
 
     def exists(self) -> bool:
         return next(self._newest_first(), None) is not None
@@ -68,21 +82,24 @@ class OutputTable:
         writes = self._current()
         if not writes:
             raise StorageError(f"Nothing has been written to {self.folder.path}.")
-        schema = StructType.fromJson(writes[0].schema)
-        rows = self.folder.spark.read.schema(schema).parquet(*(write.folder.path for write in writes))
-        if not self.key or len(writes) == 1:
+        if len(writes) == 1:
+            return writes[0].read()
+        if writes[0].partition_by:
+            return union_all(_latest_partitions(writes))
+        rows = writes[0].reader().parquet(*(write.folder.path for write in writes))
+        if not self.key:
             return rows
-        others = [name for name in schema.names if name not in self.key]
-        latest = F.max_by(F.struct(*others), F.col("_metadata.file_path")).alias("latest")
-        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(*schema.names)
+        # Folder names start with the write's number, so the latest row is in the file with the greatest path.
+        others = F.struct(*(name for name in rows.columns if name not in self.key))
+        latest = F.max_by(others, F.col("_metadata.file_path")).alias("latest")
+        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(*rows.columns)
 
     def read_partition(self, column: str, value: object) -> DataFrame:
         """One partition, from the latest write that holds it, without listing the others."""
+        name = f"{column}={value}"
         for write in self._current():
-            part = write.folder / f"{column}={value}"
-            if part.exists():
-                reader = self.folder.spark.read.schema(StructType.fromJson(write.schema))
-                return reader.option("basePath", write.folder.path).parquet(part.path)
+            if (write.folder / name).exists():
+                return write.read_partitions([name])
         raise StorageError(f"{self.folder.path} holds no rows for {column} {value}.")
 
     def _newest_first(self) -> Iterator[Written]:
@@ -99,7 +116,9 @@ class OutputTable:
                 break
         return writes
 
-    def _write(self, rows: DataFrame, number: int | None, replaces: bool, partition_by: Sequence[str]) -> Written:
+    def _write(
+        self, rows: DataFrame, replaces: bool, number: int | None = None, partition_by: str | None = None
+    ) -> Written:
         last = next(self._newest_first(), None)
         if number is None:
             number = last.number + 1 if last else 0
@@ -107,15 +126,28 @@ class OutputTable:
             return last
         elif last and number < last.number:
             raise StorageError(f"{self.folder.path} is past batch {number}; it belongs to another checkpoint.")
-        folder = self.folder / f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        counted = Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
-        note = {"number": number, "rows": counted.get["rows"], "replaces": replaces, "schema": rows.schema.jsonValue()}
+        folder, counted = self.folder / f"{number:010d}-{uuid.uuid4().hex[:8]}", Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder.path, partitionBy=partition_by)
+        note = {
+            "number": number,
+            "rows": counted.get["rows"],
+            "replaces": replaces,
+            "partition_by": partition_by,
+            "schema": rows.schema.jsonValue(),
+        }
         folder.write_note(_NOTE, note)
         log.info("Wrote %d rows to %s", note["rows"], self.folder.path)
         return Written(folder, **note)
 
 
+def _latest_partitions(newest_first: list[Written]) -> Iterator[DataFrame]:
+    seen = set()
+    for write in newest_first:
+        held = {part.name for part in write.folder.children() if part.name.startswith(f"{write.partition_by}=")}
+        yield write.read_partitions(held - seen)
+        seen |= held
+
+
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Replace the table in ``folder`` and return its rows as read back."""
     return OutputTable(folder).replace(rows).read()

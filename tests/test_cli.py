@@ -22,6 +22,8 @@ def test_failures_end_with_a_plain_message(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, tickets=[ticket()])
     with pytest.raises(SystemExit, match="score_tickets failed: There is no trained run"):
         main(["score_tickets", data_dir])
+    with pytest.raises(SystemExit, match="log_loss failed: .*model_scores.parquet"):
+        main(["log_loss", data_dir])
     with pytest.raises(SystemExit):
         main(["label_balance", data_dir, "--resume", "x"])
     assert "takes no resume" in capsys.readouterr().err

@@ -16,7 +16,7 @@ from deskwatch.plans import drift, evaluation, profiling
 from deskwatch.schema import HOURS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from tests.builders import read_rows, ticket, write_tables
 from tests.comparison import assert_same_rows, keyed
-from tests.plain import dated_tickets, is_number, roc_auc
+from tests.plain import dated_tickets, is_number, readable, roc_auc
 
 
 def integrated_chi_square_tail(statistic: float, degrees: int) -> float:
@@ -61,6 +61,33 @@ def test_daily_count_tests(request, sliced_spark, tables):
     assert_same_rows(drift.drift_count_tests(sliced_spark, data_dir).collect(), expected)
 
 
+def kolmogorov_smirnov_test(reference: list, current: list) -> tuple:
+    gaps = (
+        np.mean(np.array(reference) <= value) - np.mean(np.array(current) <= value) for value in reference + current
+    )
+    statistic = float(max(map(abs, gaps)))
+    square = statistic**2 * len(reference) * len(current) / (len(reference) + len(current))
+    return "ks", statistic, 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * square) for k in range(1, 1000))
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
+def test_significance_across_the_time_cut(request, sliced_spark, tables):
+    def order(row: dict) -> tuple:
+        created = readable(row["created_at"])
+        numbers = [row[name] if is_number(row[name]) else -math.inf for name in NUMERIC_COLUMNS]
+        return created is not None, created or datetime.min, row["ticket_id"], numbers
+
+    data_dir, expected = request.getfixturevalue(tables), []
+    tickets = sorted(read_rows(data_dir, "tickets"), key=order)
+    sides = tickets[: len(tickets) * 4 // 5], tickets[len(tickets) * 4 // 5 :]
+    for name in NUMERIC_COLUMNS if tickets else []:
+        early, late = ([row[name] for row in side if is_number(row[name])] for side in sides)
+        few_values = len({*early, *late}) <= 5
+        test = count_test(Counter(early), Counter(late)) if few_values else kolmogorov_smirnov_test(early, late)
+        expected.append((name, len(early), len(late), *test, test[-1] < 0.05))
+    assert_same_rows(drift.drift_significance(sliced_spark, data_dir).collect(), expected)
+
+
 def wasserstein(reference: np.ndarray, current: np.ndarray) -> float:
     points = np.sort(np.concatenate([reference, current]))
     shares = [np.searchsorted(np.sort(side), points[:-1], "right") / len(side) for side in (reference, current)]

@@ -1,6 +1,8 @@
 import math
+import random
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +13,7 @@ from deskwatch.operators.frames import literal_frame
 from deskwatch.plans import ingestion
 from deskwatch.schema import HOURS, TICKET_COLUMNS
 from deskwatch.session import shared_folder
+from deskwatch.sources.csv_files import write_snapshot
 from deskwatch.sources.database import EMBEDDED_URL, Database
 from deskwatch.sources.outputs import COMPACT_AFTER, OutputTable
 from deskwatch.sources.runs import PUBLISHED, Run, run_log, start_time
@@ -32,6 +35,14 @@ def test_workspace_comes_from_argument_then_setting_then_shared_folder(spark):
     assert open_workspace(session, "/given").path == "/given"
 
 
+def test_a_cluster_never_falls_back_to_what_only_one_machine_sees():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    with pytest.raises(ConfigurationError, match="database"):
+        Database.configured(cluster, allow_embedded=True)
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, workspace):
     table = OutputTable(workspace / "table")
     with pytest.raises(StorageError):
@@ -66,10 +77,13 @@ def test_upserts_keep_the_latest_row_per_key_across_a_compaction(spark, workspac
 def test_one_partition_is_replaced_alone(spark, workspace):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
     table = OutputTable(workspace / "table")
-    table.replace(literal_frame(spark, [(1, first), (2, first), (3, second)], "n int, day date"), partition_by=["day"])
-    table.append(literal_frame(spark, [(9, first)], "n int, day date"), partition_by=["day"])
+    table.replace(literal_frame(spark, [(1, first), (2, first), (3, second)], "n int, day date"), partition_by="day")
+    table.replace_partitions(literal_frame(spark, [(9, first)], "n int, day date"), partition_by="day")
     assert table.read_partition("day", first).collect() == [(9, first)]
     assert table.read_partition("day", second).collect() == [(3, second)]
+    assert sorted(table.read().collect()) == [(3, second), (9, first)]
+    table.replace_partitions(literal_frame(spark, [(7, first)], "n int, day date"), partition_by="day")
+    assert sorted(table.read().collect()) == [(3, second), (7, first)]
 
 
 def test_runs_get_distinct_names_in_time_order_and_share_a_log(workspace):
@@ -95,6 +109,17 @@ def test_snapshots_record_their_shape_and_leave_earlier_ones_alone(spark, tiny_d
     assert not set(first.inputFiles()) & set(second.inputFiles())
 
 
+def test_any_text_survives_a_snapshot(spark, tmp_path):
+    chance, characters = random.Random(6), "a,\"'\\\r\n\t #\x00\x1aé\N{BYTE ORDER MARK}"
+
+    def text() -> str:
+        return "".join(chance.choices(characters, k=chance.randint(1, 5)))
+
+    rows = [ticket(number, ticket_id=text(), initial_message=text(), region=text()) for number in range(10_000)]
+    snapshot = write_snapshot(frame(spark, "tickets", rows), str(tmp_path / "snapshot"))
+    assert_same_rows(records(snapshot.read(spark)), rows)
+
+
 def test_database_needs_an_address(spark):
     with pytest.raises(ConfigurationError, match="spark.deskwatch.database.url"):
         Database.configured(spark)
