@@ -12,8 +12,9 @@ ROWS_PER_SALT = 50_000
 MAX_SALTS = 8192
 # Keys beyond this many each hold under a thousandth of the rows, and join without salt.
 SALTED_KEYS = 1000
-# Lookups of narrow rows are broadcast up to this many rows.
-BROADCAST_ROWS = 250_000
+# A lookup is broadcast up to this size, counting its keys and a fixed allowance per row.
+BROADCAST_BYTES = 64 * 2**20
+_ROW_ALLOWANCE = 256
 
 _PROBED_ROWS_PER_SALT = 100
 
@@ -48,10 +49,11 @@ def salted_join(
 
 
 def small_lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join to a narrow lookup that is usually small: broadcast it if a count says so, else ``salted_join``."""
+    """Join to a lookup of keys and a few fixed-size values: broadcast if it measures small, else salted."""
     lookup = materialize(lookup)
-    if lookup.count() <= broadcast_rows:
+    (size,) = lookup.agg(F.sum(_ROW_ALLOWANCE + F.octet_length(F.concat_ws("", key)))).first()
+    if (size or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)

@@ -2,7 +2,7 @@
 
 from deskwatch.plans.shared_sql import LABELLED, level, scored
 
-_SCORED = f"RECURSIVE {LABELLED}, {scored('dated')}"
+_SCORED = f"{LABELLED}, {scored('dated')}"
 
 _RANKED = f"""{_SCORED},
 daily AS (
@@ -30,7 +30,7 @@ SELECT round_no, count(*) AS row_count,
 FROM staged JOIN featured USING (row_no) GROUP BY round_no"""
 
 COMPARE_RUNS = f"""
-WITH RECURSIVE {LABELLED}, {scored("dated", ages="true")}
+WITH {LABELLED}, {scored("dated", ages="true")}
 SELECT earlier.run_name AS old_run, {level("earlier.score")} AS old_level, {level("newest.score")} AS new_level,
     count(*) AS row_count, avg(newest.score - earlier.score) AS mean_change
 FROM scored earlier JOIN scored newest USING (row_no) WHERE earlier.age > 1 AND newest.age = 1 GROUP BY ALL"""

@@ -119,22 +119,28 @@ preprocessed AS (
     FROM coded GROUP BY ALL)"""
 
 
-def scored(source: str, ages: str = "age = 1") -> str:
-    """``scored``: the rows of ``source`` with the margin and score of the chosen runs."""
+def scored(source: str, ages: str = "age = 1", depth: int = 8) -> str:
+    """``scored``: the rows of ``source`` with the margin and score of the chosen runs.
+
+    Trees are walked by one join per level, because a recursive query would hold every step of every row.
+    """
     inputs = [*_RAW_FEATURES, *(f"emb_{at}" for at in range(16))]
+    walk = "SELECT row_no, x, tree_id, 0 AS place FROM inputs JOIN runs USING (age) JOIN model_trees USING (run_name)"
+    for _ in range(depth):
+        walk = f"""
+    SELECT row_no, x, tree_id,
+        coalesce(CASE WHEN x[input] <= threshold THEN left_child ELSE right_child END, place) AS place
+    FROM ({walk}) LEFT JOIN nodes USING (tree_id, place)"""
     return f"""{featured(source)}, {embedded("featured")}, {PREPROCESSED},
 inputs AS MATERIALIZED (
-    SELECT row_no, age, unnest({inputs}) AS feature, unnest(tabular || embedding) AS x
-    FROM preprocessed JOIN embedded USING (row_no) WHERE {ages}),
-nodes AS MATERIALIZED (
+    SELECT row_no, age, tabular || embedding AS x FROM preprocessed JOIN embedded USING (row_no) WHERE {ages}),
+stored_nodes AS (
     SELECT age, tree_id, round_no, (generate_subscripts(nodes, 1) - 1)::INT AS place, unnest(nodes, recursive := true)
     FROM model_trees JOIN runs USING (run_name)),
-walk(row_no, tree_id, place) AS (
-    SELECT row_no, tree_id, place FROM (SELECT DISTINCT row_no, age FROM inputs) JOIN nodes USING (age) WHERE place = 0
-    UNION ALL
-    SELECT row_no, tree_id, CASE WHEN x <= threshold THEN left_child ELSE right_child END
-    FROM walk JOIN nodes USING (tree_id, place) JOIN inputs USING (row_no, age, feature)),
-leaves AS (SELECT row_no, age, round_no, leaf_value FROM walk JOIN nodes USING (tree_id, place) WHERE feature IS NULL),
+nodes AS MATERIALIZED (SELECT *, list_position({inputs}, feature) AS input FROM stored_nodes),
+leaves AS (
+    SELECT row_no, age, round_no, coalesce(leaf_value, error('A tree is deeper than {depth}')) AS leaf_value
+    FROM ({walk}) LEFT JOIN nodes USING (tree_id, place)),
 scored AS (
     SELECT featured.*, age, run_name, model_name, base_margin + total AS margin, 1 / (1 + exp(-margin)) AS score
     FROM (SELECT row_no, age, fsum(leaf_value) AS total FROM leaves GROUP BY ALL)

@@ -23,7 +23,7 @@ from deskwatch.sources.workspace import Folder
 
 # A model is sent to every task, so tables beyond these sizes are refused instead of loaded.
 MAX_RUNS = 10_000
-MAX_TREES = 5_000
+MAX_NODES = 500_000
 
 
 def input_names(width: int) -> tuple[str, ...]:
@@ -38,9 +38,10 @@ def token_encoder(spark: SparkSession, data_dir: str) -> TokenMeanEncoder:
 
 def load_forest(trees: DataFrame, inputs: Sequence[str], base_margin: float = 0.0) -> Forest:
     """A forest from rows ``(round_no, nodes)``."""
-    table = trees.select("round_no", "nodes").limit(MAX_TREES + 1).toArrow().sort_by("round_no")
-    if len(table) > MAX_TREES:
-        raise ModelError(f"A model may have at most {MAX_TREES} trees.")
+    (size,) = trees.agg(F.sum(F.size("nodes"))).first()
+    if (size or 0) > MAX_NODES:
+        raise ModelError(f"The model has {size} nodes; at most {MAX_NODES} can be sent to the tasks.")
+    table = trees.select("round_no", "nodes").toArrow().sort_by("round_no")
     positions = {name: at for at, name in enumerate(inputs)} | {None: None}
 
     def node(

@@ -13,7 +13,7 @@ from deskwatch.plans.shared_sql import (
 )
 
 SCORE_REQUEST_STREAM = f"""
-WITH RECURSIVE {REQUESTS}, {scored("valid")}
+WITH {REQUESTS}, {scored("valid")}
 SELECT request_id, true AS accepted, round(score, 4) AS risk_score, {level("score")} AS risk_level,
     score > 0.5 AS escalated, model_name AS model_used
 FROM scored
@@ -21,7 +21,7 @@ UNION ALL BY NAME
 SELECT DISTINCT request_id, false AS accepted FROM faults"""
 
 LATEST_RISK_STREAM = f"""
-WITH RECURSIVE {REQUESTS}, {scored("valid")}
+WITH {REQUESTS}, {scored("valid")}
 SELECT ticket_id, request_id, round(score, 4) AS risk_score, {level("score")} AS risk_level,
     count(*) OVER (PARTITION BY ticket_id) AS request_count
 FROM scored WHERE ticket_id IS NOT NULL

@@ -88,6 +88,7 @@ class RequestHealth:
         marked = encoded.select(
             "request_id", "received_at", flag(~is_valid()).alias("rejected"), flag(is_valid() & unknown).alias("unseen")
         )
+        # Every delivery adds a row without a request id, so that one aggregation counts both kinds.
         events = first_deliveries(marked).unionByName(requests.select("received_at"), allowMissingColumns=True)
         counts = (
             events.groupBy(F.to_date("received_at").alias("day"), F.hour("received_at").alias("hour"))
