@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.operators.frames import literal_frame, materialize
@@ -49,11 +49,20 @@ def salted_join(
 
 
 def small_lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    broadcast_bytes: int | None = None,
+    value_bytes: Column | int = 0,
 ) -> DataFrame:
-    """Join to a lookup of keys and a few fixed-size values: broadcast if it measures small, else salted."""
+    """Join to a lookup: broadcast if it measures at most ``broadcast_bytes``, else salted.
+
+    Keys and a few fixed-size values are always counted; give ``value_bytes`` for anything larger. A stream
+    cannot be sampled for hot keys, so it joins a large lookup plainly, one bounded batch at a time.
+    """
     lookup = materialize(lookup)
-    (size,) = lookup.agg(F.sum(_ROW_ALLOWANCE + F.octet_length(F.concat_ws("", key)))).first()
-    if (size or 0) <= broadcast_bytes:
+    (size,) = lookup.agg(F.sum(_ROW_ALLOWANCE + F.octet_length(F.concat_ws("", key)) + value_bytes)).first()
+    if (size or 0) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return rows.join(lookup, key, how) if rows.isStreaming else salted_join(rows, lookup, key, how)

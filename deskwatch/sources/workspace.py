@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -97,3 +99,14 @@ def open_workspace(spark: SparkSession, path: str | None = None) -> Folder:
         path = f"{shared_folder(spark).rstrip('/')}/deskwatch-{uuid.uuid4().hex}"
         log.info("No workspace given; writing to %s", path)
     return Folder(spark, str(path).rstrip("/"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder inside the shared one, removed when the block ends."""
+    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}").create()
+    try:
+        yield folder
+    finally:
+        files, path = folder._located()
+        files.delete(path, True)
