@@ -67,14 +67,17 @@ class Normalizer:
     collapse_blanks: bool
     mark_blanks: bool
 
-    def _replace(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes after applying the longest rule at each place from left to right, and where each rule began."""
+    def _replace(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Apply the longest rule at each place, from left to right; a character without one stands for itself.
+
+        Gives the new bytes and, for each step, where it began in the text and how many bytes it made.
+        """
         source = np.frombuffer(text, np.uint8)
         starts = np.flatnonzero(source & 0xC0 != 0x80)
         widths = np.diff(starts, append=len(source))
         consumed, places, sizes = self.rules.longest_prefixes(source, starts)
         if not consumed.any() and not self.protected:
-            return source, np.repeat(starts, widths)
+            return source, starts, widths
         unchanged = consumed == 0
         places = np.where(unchanged, starts, len(source) + places)
         consumed, sizes = np.where(unchanged, widths, consumed), np.where(unchanged, widths, sizes)
@@ -82,12 +85,13 @@ class Normalizer:
             at = np.searchsorted(starts, symbol.start())
             consumed[at], places[at], sizes[at] = len(symbol[1]), symbol.start(), len(symbol[1])
         # Only a match of several characters hides the matches that begin inside it.
-        resume = 0
+        resume, applied = 0, np.ones(len(starts), bool)
         for at in np.flatnonzero(consumed > widths).tolist():
             if at >= resume:
                 resume = np.searchsorted(starts, starts[at] + consumed[at])
-                sizes[at + 1 : resume] = 0
-        return np.append(source, self.rules.replacements)[expand_ranges(places, sizes)], np.repeat(starts, sizes)
+                applied[at + 1 : resume] = False
+        output = np.append(source, self.rules.replacements)[expand_ranges(places[applied], sizes[applied])]
+        return output, starts[applied], sizes[applied]
 
     def _collapse(self, output: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Drop the blanks that open a replacement at the start of the text or after another blank."""
@@ -97,11 +101,12 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised form of UTF-8 text, and for each of its bytes and its end an offset in ``text``."""
-        output, origins = self._replace(text)
-        first, end = 0, len(text)
+        output, starts, sizes = self._replace(text)
+        origins, first, end = np.repeat(starts, sizes), 0, len(text)
         if self.collapse_blanks:
+            is_lone_blank = (sizes == 1) & np.isin(starts, origins[output == _BLANK])
+            first = starts[~is_lone_blank].min(initial=end)
             output, origins = self._collapse(output, origins)
-            first = origins[0] if len(origins) else end
         if first == end:
             return b"", np.array([end])
         blank = _BLANK_MARK if self.mark_blanks else b" "
