@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ def salted_join(
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def is_broadcastable(
+    lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None, value_bytes: Column | int = 0
+) -> bool:
+    """Measure a materialized lookup against ``broadcast_bytes``, by default ``BROADCAST_BYTES``."""
+    (size,) = lookup.agg(F.sum(_ROW_ALLOWANCE + F.octet_length(F.concat_ws("", *keys)) + value_bytes)).first()
+    return (size or 0) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
+
+
 def small_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -62,7 +71,6 @@ def small_lookup_join(
     cannot be sampled for hot keys, so it joins a large lookup plainly, one bounded batch at a time.
     """
     lookup = materialize(lookup)
-    (size,) = lookup.agg(F.sum(_ROW_ALLOWANCE + F.octet_length(F.concat_ws("", key)) + value_bytes)).first()
-    if (size or 0) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+    if is_broadcastable(lookup, [key], broadcast_bytes, value_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return rows.join(lookup, key, how) if rows.isStreaming else salted_join(rows, lookup, key, how)

@@ -4,15 +4,19 @@ A plain window sends each group to a single task. Here the rows are cut into ran
 range is summed on its own, and only the subtotals of the ranges meet.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskwatch.operators.frames import literal_frame, materialize
+from deskwatch.operators.joins import is_broadcastable
 
 SLICE = "_slice"
 
@@ -21,11 +25,12 @@ SKETCH_ACCURACY = 10_000
 
 
 def in_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add the number of the row's slice: one of several even ranges of ``order``, numbered in that order.
+    """Add the number of the row's slice: one of several even, sorted ranges of ``order``, numbered in that order.
 
     Range bounds are sampled, so the rows are checkpointed before anything depends on where they fell.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
@@ -33,38 +38,51 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` within each group.
 
-    ``by`` must be non-null, and ``order`` should tell a group's rows apart: count equal rows first.
+    ``by`` and the amounts must be non-null, and ``order`` should tell a group's rows apart: count equal rows first.
+    The rows are shuffled once, into slices, and summed where they then lie.
     """
     sliced = in_slices(rows, [*by, *order])
-    ordered = Window.partitionBy(SLICE, *by).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
-    sums |= {f"total_{name}": F.sum(name).over(whole) for name in amounts}
-    summed = sliced.withColumns(sums)
     if sliced.rdd.getNumPartitions() <= 1:
-        return summed.drop(SLICE)
-    # Only the first and last group of a slice can continue elsewhere: at most two rows per slice.
-    elsewhere = F.broadcast(_sums_in_other_slices(sliced, by, amounts))
-    return summed.join(elsewhere, [SLICE, *by], "left").select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"other_{name}", F.lit(0))).alias(name) for name in sums),
-    )
+        ordered = Window.partitionBy(*by).orderBy(*order)
+        return sliced.coalesce(1).withColumns(_window_sums(amounts, ordered, "running", Window.currentRow)).drop(SLICE)
+    subtotals = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in amounts))
+    sums = _window_sums(amounts, Window.partitionBy(*by).orderBy(SLICE), "earlier", -1)
+    around = materialize(subtotals.withColumns(sums).drop(*amounts))
+    if is_broadcastable(around, by):
+        around = F.broadcast(around)
+    sum_types = dict(subtotals.dtypes)
+    within = sliced.withColumns({f"running_{name}": F.col(name).cast(sum_types[name]) for name in amounts})
+    running = {f"running_{name}": F.col(f"running_{name}") + F.nvl(f"earlier_{name}", F.lit(0)) for name in amounts}
+    summed = _cumulate(within, by, list(running)).join(around, [SLICE, *by]).withColumns(running)
+    return summed.select(*rows.columns, *running, *(f"total_{name}" for name in amounts))
+
+
+def _window_sums(amounts: Sequence[str], ordered: WindowSpec, prefix: str, last_row: int) -> dict[str, Column]:
+    """Each amount's sum up to ``last_row`` under ``prefix``, and its ``total``."""
+    return {
+        f"{kind}_{name}": F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+        for kind, end in ((prefix, last_row), ("total", Window.unboundedFollowing))
+        for name in amounts
+    }
 
 
-def _sums_in_other_slices(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For groups that span slices: what the earlier slices hold, and what all the other slices hold."""
-    subtotals = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in amounts))
-    ordered = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return subtotals.select(
-        SLICE,
-        *by,
-        *(F.sum(name).over(earlier).alias(f"other_running_{name}") for name in amounts),
-        *((F.sum(name).over(whole) - F.col(name)).alias(f"other_total_{name}") for name in amounts),
-        F.count("*").over(whole).alias("slices"),
-    ).where(F.col("slices") > 1)
+def _cumulate(rows: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace columns by their running sums over each partition's runs of equal ``by``. A window would shuffle."""
+
+    def cumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            changes = reduce(or_, (np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1])) for name in by))
+            runs = np.append(0, np.cumsum(changes))
+            continues = last is not None and all(last[name][0] == batch[name][0] for name in by)
+            for name in names:
+                carried = last[name][0].as_py() if continues else 0
+                sums = batch[name].to_pandas().groupby(runs).cumsum() + np.where(runs == 0, carried, 0)
+                batch = batch.set_column(batch.schema.get_field_index(name), batch.field(name), pa.array(sums))
+            last = batch[-1:]
+            yield batch
+
+    return rows.mapInArrow(cumulate, rows.schema)
 
 
 def with_rank(

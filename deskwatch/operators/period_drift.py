@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskwatch.operators.drift import numeric_report
@@ -53,23 +53,39 @@ def _parts(values: np.ndarray, reference: _Side, current: _Side) -> tuple:
     return reference.rows, current.rows, np.count_nonzero(middle), area, (offsets**2 * shares[0]).sum(), divergence
 
 
+def _totals_by_range(sliced: DataFrame) -> DataFrame:
+    """For every range and every period of its column: the period's rows ``below`` the range, and its totals."""
+    number = F.col(SLICE)
+    sums = F.sum("count").alias("rows"), F.sum(F.col("count") * F.col("value")).alias("mass")
+    subtotals = sliced.groupBy("column_name", "day", SLICE).agg(*sums)
+    # One row per column.
+    extents = F.broadcast(sliced.groupBy("column_name").agg(F.min(number).alias("first"), F.max(number).alias("last")))
+    period = Window.partitionBy("column_name", "day")
+    rising = period.orderBy(SLICE)
+    # A subtotal speaks for its own range and for those after it in which its period has no value.
+    spans = subtotals.join(extents, "column_name").select(
+        "*",
+        F.when(F.row_number().over(rising) == 1, F.col("first")).otherwise(number).alias("start"),
+        F.coalesce(F.lead(number).over(rising) - 1, "last").alias("end"),
+        F.sum("rows").over(rising).alias("through"),
+        *(F.sum(name).over(period).alias(f"total_{name}") for name in ("rows", "mass")),
+    )
+    below = F.col("through") - F.when(F.col("range") <= number, F.col("rows")).otherwise(0)
+    return (
+        spans.withColumn("range", F.explode(F.sequence("start", "end")))
+        .select("column_name", "range", "day", below, "total_rows", "total_mass")
+        .toDF("column", "range", "period", "below", "rows", "mass")
+    )
+
+
 def _distances(counts: DataFrame, period: str, reference_grows: bool) -> DataFrame:
     sliced = in_slices(counts.select("column_name", "value", "day", "count"), ["column_name", "value"])
-    # One row per range and period, however many values there are.
-    subtotals = (
-        sliced.groupBy("column_name", SLICE, "day")
-        .agg(F.sum("count").alias("rows"), F.sum(F.col("count") * F.col("value")).alias("mass"))
-        .toArrow()
-        .to_pandas()
-    )
 
-    def periods(column: str, number: int, rows: pd.DataFrame) -> Iterator[tuple]:
-        own = subtotals[subtotals["column_name"] == column]
-        totals = own.assign(below=own["rows"] * (own[SLICE] < number)).groupby("day")[["below", "rows", "mass"]].sum()
+    def periods(column: str, rows: pd.DataFrame, totals: pd.DataFrame) -> Iterator[tuple]:
         values, places = np.unique(rows["value"], return_inverse=True)
         copies, members = rows["count"].to_numpy(), rows.groupby("day").indices
         reference = _Side(np.zeros(len(values)), 0, 0, 0.0)
-        for day, *sums in totals.itertuples():
+        for day, *sums in totals.set_index("period").sort_index()[["below", "rows", "mass"]].itertuples():
             chosen = members.get(day, [])
             current = _Side(np.bincount(places[chosen], copies[chosen], len(values)), *sums)
             if reference.rows:
@@ -77,12 +93,13 @@ def _distances(counts: DataFrame, period: str, reference_grows: bool) -> DataFra
             if reference_grows or day == _FIXED:
                 reference = _Side(*(held + added for held, added in zip(reference, current)))
 
-    def measure_range(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(periods(*key, rows), columns=list(_PARTS))
+    def measure_range(key: tuple, rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(periods(key[0], rows, totals), columns=list(_PARTS))
 
     sizes, sums = list(_PARTS)[2:4], list(_PARTS)[4:]
     return numeric_report(
         sliced.groupBy("column_name", SLICE)
+        .cogroup(_totals_by_range(sliced).groupBy("column", "range"))
         .applyInPandas(measure_range, ", ".join(f"{name} {kind}" for name, kind in _PARTS.items()))
         .groupBy(F.date_from_unix_date("day").alias(period), "column_name", *sizes)
         .agg(*(F.sum(name).alias(name) for name in sums))
