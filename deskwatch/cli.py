@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deskwatch.errors import DeskwatchError
+from deskwatch.operators.encoders import HashingEncoder, TextEncoder, transformer_encoder
 from deskwatch.plans import (
     drift,
     embedding,
@@ -21,6 +22,7 @@ from deskwatch.plans import (
     profiling,
     quality,
     requests,
+    rescoring,
     scoring,
     training,
 )
@@ -42,9 +44,10 @@ _MODULES = (
     evaluation,
     requests,
     scoring,
+    rescoring,
     backfill,
 )
-_JOB_OPTIONS = ("workspace", "resume", "day", "table", "model_dir")
+_JOB_OPTIONS = ("workspace", "resume", "run", "day", "table", "load", "encoder", "model_dir")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,6 +55,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in _MODULES for name in module.__all__}
 
 
+def _encoder(choice: str) -> TextEncoder:
+    return HashingEncoder() if choice == "hashed" else transformer_encoder(choice)
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     parser = argparse.ArgumentParser(
@@ -61,8 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("--workspace", help="folder for the tables and runs that the job writes")
     parser.add_argument("--resume", metavar="RUN", help="name of a stopped training run to finish")
+    parser.add_argument("--run", help="name of the run to score with, or whose held-out scores to evaluate")
     parser.add_argument("--day", type=date.fromisoformat, help="the one day of the worklist to replace")
     parser.add_argument("--table", help="name of the database table")
+    parser.add_argument("--no-load", dest="load", action="store_false", default=None, help="use the table as it is")
+    parser.add_argument("--encoder", type=_encoder, help="to train with: 'hashed', or a language model's folder")
     parser.add_argument("--model-dir", help="folder of a pretrained language model")
     parser.add_argument("--output", help="new folder to write the job's result to as Parquet, instead of printing it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
@@ -84,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = local_session() if given.local else SparkSession.builder.getOrCreate()
     try:
         workspace = open_workspace(spark, given.workspace)
-        failed_before = Run.ended(workspace, FAILED)
+        failed_before = list(Run.ended(workspace, FAILED))
         if "workspace" in parameters:
             options["workspace"] = workspace.path
         result = job(spark, given.data_dir, **options)

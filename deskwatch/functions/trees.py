@@ -5,8 +5,8 @@ for one generated SQL expression. Each split is therefore one array comparison o
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ from deskwatch.functions.arrays import to_matrix
 
 # Neighbouring leaves that depend on at most this many splits share one table over all their outcomes.
 _TABULATED_SPLITS = 8
+# Those tables are held for about this many nodes at a time. A larger forest is explained one group of trees at a time.
+NODES_PER_GROUP = 100_000
 
 
 class Node(NamedTuple):
@@ -30,12 +32,27 @@ class Node(NamedTuple):
     cover: int
 
 
+class PackedTrees(Sequence[list[Node]]):
+    """Trees as one flat Arrow array of their nodes' fields, 36 bytes a node. A tree is unpacked only while in use."""
+
+    def __init__(self, nodes: pa.StructArray, offsets: np.ndarray):
+        self.nodes, self.offsets = nodes, offsets
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, number: int) -> list[Node]:
+        start, end = self.offsets[:-1][number], self.offsets[1:][number]
+        fields = (field.to_numpy(zero_copy_only=False).tolist() for field in self.nodes[start:end].flatten())
+        return [Node(None if feature < 0 else feature, *rest) for feature, *rest in zip(*fields)]
+
+
 class Forest(NamedTuple):
     """Trees in boosting order. The margin, in log-odds, is ``base_margin`` plus one leaf of every tree."""
 
     inputs: tuple[str, ...]
     base_margin: float
-    trees: list[list[Node]]
+    trees: Sequence[list[Node]]
     round_numbers: list[int]
 
 
@@ -102,8 +119,23 @@ def _path_groups(tree: list[Node]) -> Iterator[tuple[list[int], list[tuple[int,
         yield sorted(splits), paths
 
 
-def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
-    """A function from a batch of rows to their path-dependent Shapley values (Lundberg et al., 2020).
+def explainer(forest: Forest, nodes_per_group: int = NODES_PER_GROUP) -> Callable[[pa.Array], np.ndarray]:
+    """A function from a batch of rows to their path-dependent Shapley values (Lundberg et al., 2020)."""
+    group_of_tree = np.cumsum([len(tree) for tree in forest.trees]) // nodes_per_group
+
+    @lru_cache(maxsize=1)
+    def of_group(group: int) -> Callable[[np.ndarray], np.ndarray]:
+        return _group_explainer(forest.trees[number] for number in np.flatnonzero(group_of_tree == group))
+
+    def contributions(rows: pa.Array) -> np.ndarray:
+        columns = _columns(forest, rows)
+        return sum((of_group(group)(columns) for group in np.unique(group_of_tree)), np.zeros_like(columns)).T
+
+    return contributions
+
+
+def _group_explainer(trees: Iterable[list[Node]]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from input columns to what some trees contribute through each.
 
     A leaf's weight is a product with one factor per input on its path: 1 or 0 if the input is known, its
     cover share if not. The Shapley value of such a product is the integral from 0 to 1 of a polynomial
@@ -131,7 +163,7 @@ def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
         return values
 
     groups = []
-    for tree in forest.trees:
+    for tree in trees:
         for splits, paths in _path_groups(tree):
             table = None
             if len(splits) <= _TABULATED_SPLITS:
@@ -139,8 +171,7 @@ def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
                 table = shapley(tree, paths, {split: outcomes >> bit & 1 for bit, split in enumerate(splits)})
             groups.append((tree, splits, paths, table))
 
-    def contributions(rows: pa.Array) -> np.ndarray:
-        columns = _columns(forest, rows)
+    def contributions(columns: np.ndarray) -> np.ndarray:
         totals = np.zeros_like(columns)
         for tree, splits, paths, table in groups:
             goes_left = {split: _goes_left(tree[split], columns) for split in splits}
@@ -151,6 +182,6 @@ def explainer(forest: Forest) -> Callable[[pa.Array], np.ndarray]:
                 outcome = sum(goes_left[split] * (1 << bit) for bit, split in enumerate(splits)).astype(np.intp)
                 for feature, values in table.items():
                     totals[feature] += values[outcome]
-        return totals.T
+        return totals
 
     return contributions

@@ -43,7 +43,7 @@ class TextEncoder(Protocol):
 
 
 def describe_encoder(encoder: TextEncoder) -> dict[str, object]:
-    """What is recorded about an encoder, so that scoring can insist on the one that training used."""
+    """What runs and their log record about an encoder."""
     return {"name": encoder.name, "width": encoder.width, "token_limit": encoder.token_limit}
 
 
@@ -138,6 +138,14 @@ class TokenMeanEncoder:
         )
 
 
+def encode_alike(first: TextEncoder, second: TextEncoder) -> bool:
+    """Whether two encoders are known to give the same vectors."""
+    if type(first) is type(second) is TokenMeanEncoder:
+        same_settings = describe_encoder(first) == describe_encoder(second)
+        return same_settings and first.token_vectors.sameSemantics(second.token_vectors)
+    return first == second
+
+
 @dataclass(frozen=True)
 class BatchEncoder:
     """Any model that turns a batch of texts into a matrix. ``load`` runs once in each Python worker."""

@@ -88,12 +88,15 @@ def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     return confusion.select(*by, F.inline(F.array(*rows)))
 
 
-def _by_falling_score(cases: DataFrame, by: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """``positives`` and ``negatives`` per distinct score, with running totals from the highest score down."""
-    counts = cases.groupBy(*by, "score", *ties).agg(
+def _score_counts(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    return cases.groupBy(*by, "score").agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
-    return running_totals(counts, by, [F.desc("score"), *ties], ["positives", "negatives"])
+
+
+def _by_falling_score(cases: DataFrame, by: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """``positives`` and ``negatives`` per distinct score, with running totals from the highest score down."""
+    return running_totals(_score_counts(cases, [*by, *ties]), by, [F.desc("score"), *ties], ["positives", "negatives"])
 
 
 def _area_under_curve() -> Column:
@@ -135,8 +138,15 @@ def rank_models(metrics: DataFrame, within: str) -> DataFrame:
 
 def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point per distinct score: the cases at or above it, as counts and as rates."""
-    return _by_falling_score(cases, by).select(
+    return numbered_roc_points(cases, by).drop("position")
+
+
+def numbered_roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_points`` with their ``position``, from 1 at the highest score."""
+    counts = _score_counts(cases, by).withColumn("points", F.lit(1))
+    return running_totals(counts, by, [F.desc("score")], ["points", "positives", "negatives"]).select(
         *by,
+        F.col("running_points").alias("position"),
         F.col("score").alias("threshold"),
         F.col("running_positives").alias("true_positives"),
         F.col("running_negatives").alias("false_positives"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from deskwatch.session import shared_folder
 
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few known rows as a local relation, which takes no Python task to read."""
@@ -28,7 +31,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and pin them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (made := _TEMPORARY.get()) is not None:
+        made.append(pinned)
+    return pinned
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove what this thread materializes inside the block when it ends. Those rows cannot be read afterwards."""
+    made: list[DataFrame] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for pinned in made:
+            spark, location = pinned.sparkSession, pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

@@ -3,8 +3,9 @@
 Scoring is a narrow transformation. The model travels to the tasks and no row is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,18 @@ from deskwatch.functions.risk import (
 )
 from deskwatch.functions.text import ticket_text
 from deskwatch.functions.trees import Forest
-from deskwatch.operators.encoders import TextEncoder, describe_encoder
+from deskwatch.operators.encoders import TextEncoder, encode_alike
 from deskwatch.operators.evaluation import SMALLEST_PROBABILITY
 from deskwatch.operators.features import Preprocessor
-from deskwatch.operators.frames import literal_frame, with_computed
+from deskwatch.operators.frames import cached, literal_frame, materialize, with_computed
 from deskwatch.operators.vectors import fused_inputs
 
 # Tickets that agents can review in a day.
 WORKLIST_SIZE = 100
+# Bounds how many models are loaded and travel to a task at once.
+MODELS_PER_PASS = 8
+
+_MOVES = "old_run string, old_level string, new_level string, row_count bigint, mean_change double"
 
 
 def margin(forest: Forest, inputs: Column) -> Column:
@@ -71,8 +76,14 @@ class Model:
 
     def with_inputs(self, featured: DataFrame) -> DataFrame:
         """Preprocess the raw features and add ``inputs``: the features followed by the text vector."""
-        embedded = self.encoder.encode(self.preprocessor.transform(featured), ticket_text())
-        return embedded.withColumn("inputs", fused_inputs()).drop("embedding")
+        return self._fused(self.encoder.encode(featured, ticket_text())).drop("embedding")
+
+    def _fused(self, embedded: DataFrame) -> DataFrame:
+        return self.preprocessor.transform(embedded).withColumn("inputs", fused_inputs())
+
+    def with_margin(self, embedded: DataFrame) -> DataFrame:
+        """Add ``margin`` to rows with raw features that already have this model's ``embedding``."""
+        return with_computed(self._fused(embedded), margin=margin(self.forest, F.col("inputs")))
 
     def with_score(self, featured: DataFrame, explain: bool = False) -> DataFrame:
         """``with_inputs``, plus ``margin``, the unrounded ``score`` and, to ``explain`` it, ``contributions``."""
@@ -150,34 +161,43 @@ def summarise_contributions(explained: DataFrame, inputs: Sequence[str]) -> Data
     )
 
 
-def _scores_of_all(featured: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """``scores``, one per model, in a single pass. Successive models with the same encoder share its vectors."""
-    rows = featured.select(F.struct(*FEATURES).alias("raw"), ticket_text().alias("text"))
-    encoded_by, inputs = None, []
+def _with_scores(rows: DataFrame, encoder: TextEncoder, models: Sequence[Model]) -> DataFrame:
+    """Add ``scores``, one per model, in one pass. Models share the ``vector`` that ``encoder`` made if they can."""
+    kept, inputs = rows.columns, []
     for model in models:
-        if describe_encoder(model.encoder) != encoded_by:
-            encoded_by = describe_encoder(model.encoder)
-            rows = model.encoder.encode(rows.select("raw", "text", *inputs), F.col("text"))
-        prepared = model.preprocessor.transform(rows.select("raw", "text", "embedding", *inputs, "raw.*"))
+        rows = rows.select(*kept, *inputs, "raw.*")
+        if encode_alike(model.encoder, encoder):
+            rows = rows.withColumn("embedding", F.col("vector"))
+        else:
+            rows = model.encoder.encode(rows, F.col("text"))
         inputs.append(f"inputs_{len(inputs)}")
-        rows = prepared.withColumn(inputs[-1], fused_inputs())
+        rows = model.preprocessor.transform(rows).withColumn(inputs[-1], fused_inputs())
     scores = (probability(margin(model.forest, F.col(name))) for model, name in zip(models, inputs))
-    return with_computed(rows, scores=F.array(*scores)).select("scores")
+    return with_computed(rows, scores=F.array(*scores)).select(*kept, "scores")
 
 
-def level_moves(featured: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """How rows move between risk levels from each earlier model to the last."""
-    scored = _scores_of_all(featured, models)
-    old, new = F.col("col"), F.element_at("scores", -1)
-    return (
-        scored.select("scores", F.posexplode(F.slice("scores", 1, len(models) - 1)))
-        .groupBy(
-            F.lit([model.run_name for model in models])[F.col("pos")].alias("old_run"),
-            risk_level(old).alias("old_level"),
-            risk_level(new).alias("new_level"),
-        )
-        .agg(F.count("*").alias("row_count"), F.avg(new - old).alias("mean_change"))
-    )
+def level_moves(
+    featured: DataFrame, newest: Model, earlier: Iterable[Model], models_per_pass: int = MODELS_PER_PASS
+) -> DataFrame:
+    """How rows move between risk levels from each earlier model to the newest.
+
+    Texts are encoded and scored by the newest model once. The earlier models are taken a few at a time, so they
+    need not be loaded together.
+    """
+    rows = featured.select(F.struct(*FEATURES).alias("raw"), ticket_text().alias("text"))
+    rows = newest.encoder.encode(rows, F.col("text")).select("raw", "text", F.col("embedding").alias("vector"))
+    old, new = F.col("col"), F.col("new_score")
+    moves = literal_frame(featured.sparkSession, [], _MOVES)
+    with cached(_with_scores(rows, newest.encoder, [newest]).selectExpr(*rows.columns, "scores[0] new_score")) as base:
+        for group in batched(earlier, models_per_pass):
+            of_group = (
+                _with_scores(base, newest.encoder, group)
+                .select(new, F.posexplode("scores"))
+                .groupBy(F.lit([model.run_name for model in group])[F.col("pos")], risk_level(old), risk_level(new))
+                .agg(F.count("*"), F.avg(new - old))
+            )
+            moves = materialize(moves.union(of_group))
+    return moves
 
 
 def quality_by_month(scored: DataFrame, label: Column) -> DataFrame:

@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ModelError
+from deskwatch.functions.features import FEATURES
 from deskwatch.functions.risk import REQUIRED_RECALL
 from deskwatch.operators.evaluation import CELLS, METRICS, model_metrics
 from deskwatch.operators.frames import materialize
 from deskwatch.operators.splitting import SEED, is_train
+from deskwatch.operators.vectors import input_names
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-# Input numbers per training task: enough to outweigh a task's start, few enough to stay cached.
-_FEWEST_PER_TASK = 250_000
-_MOST_PER_TASK = 16_000_000
+PARTITIONS_SETTING = "spark.deskwatch.training.partitions"
+
+# Without the setting, every so many input numbers get so many partitions: few enough numbers to stay cached.
+_NUMBERS_PER_STEP, _PARTITIONS_PER_STEP = 32_000_000, 4
 
 
 @dataclass(frozen=True)
@@ -42,10 +45,6 @@ class ModelSpec:
     def with_params(self, **params: object) -> ModelSpec:
         return replace(self, params={**self.params, **params})
 
-    def settings(self) -> dict[str, object]:
-        """Everything needed to train the model again."""
-        return {"estimator": self.estimator.__name__, "seed": SEED, **self.params}
-
 
 # On a 0/1 label, variance picks the same splits as Gini impurity and a leaf's mean is its probability. The
 # regressors are used because Spark's tree classifiers merge leaves that vote alike, which blurs the scores.
@@ -87,38 +86,54 @@ class Classifier:
         return predicted.select(*rows.columns, F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)).alias("score"))
 
 
+def _laid_out(train: DataFrame, partitions: int) -> DataFrame:
+    """Every row in a partition and place that depend on the rows alone. Copies of a row are dealt out in turn."""
+    copies, share = F.col("count"), F.col("share")
+    # Scaled features can differ in their last bits between clusters, so only rounded ones choose the partition.
+    rounded = F.transform(F.slice("inputs", 1, len(FEATURES)), lambda value: F.rint(value * 1000))
+    home = F.pmod(F.xxhash64("ticket_id", rounded), F.lit(partitions))
+    shares = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(partitions)) - 1))
+    return (
+        train.groupBy("ticket_id", "inputs", "label")
+        .count()
+        .withColumn("share", shares)
+        .repartitionById(partitions, ((home + share) % partitions).cast("int"))
+        .sortWithinPartitions("ticket_id", "inputs", "label")
+        .withColumn("copy", F.explode(F.sequence(share, copies - 1, F.lit(partitions))))
+    )
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """The weighted training vectors, and the held-out rows with ``inputs`` and ``label``."""
+    """The weighted training vectors in ``partitions``, and the held-out ``ticket_id``, ``inputs`` and ``label``."""
 
     train: DataFrame
     test: DataFrame
+    partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "escalated") -> Dataset:
         """From rows with ``inputs`` and ``split``. A positive weighs negatives / positives, which evens the classes.
 
-        The vectors are checkpointed, so the hundreds of passes that follow never reach back to the source, and
-        a lost executor's bootstrap samples are redrawn from the same rows in the same order.
+        Spark ML draws its samples per partition, so the layout is part of a model's recipe. It follows from the
+        rows and ``spark.deskwatch.training.partitions``, never from the cluster or the files. The vectors are
+        checkpointed, so the hundreds of passes that follow never reach back to the source, and a lost executor's
+        samples are redrawn from the same rows in the same order.
         """
-        labelled = rows.select("inputs", "split", F.col(label).alias("label"))
+        labelled = rows.select("ticket_id", "inputs", "split", F.col(label).alias("label"))
         train = labelled.where(is_train())
         size, positives, numbers = train.agg(F.count("*"), F.sum("label"), F.sum(F.size("inputs"))).first()
         if size == 0:
             raise ModelError("There are no usable rows to train on.")
         weight = (size - positives) / positives if 0 < positives < size else 1.0
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, math.ceil(numbers / _FEWEST_PER_TASK)), math.ceil(numbers / _MOST_PER_TASK))
-        vectors = (
-            train.repartition(tasks)
-            .sortWithinPartitions(F.xxhash64("inputs", "label"))
-            .select(
-                array_to_vector(F.col("inputs")).alias("features"),
-                F.col("label").cast("double"),
-                F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"),
-            )
+        by_size = _PARTITIONS_PER_STEP * math.ceil(numbers / _NUMBERS_PER_STEP)
+        partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, str(by_size)))
+        vectors = _laid_out(train, partitions).select(
+            array_to_vector(F.col("inputs")).alias("features"),
+            F.col("label").cast("double"),
+            F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"),
         )
-        return cls(materialize(vectors), labelled.where(~is_train()))
+        return cls(materialize(vectors), labelled.where(~is_train()), partitions)
 
     def train_inputs(self) -> DataFrame:
         """The training rows with ``inputs``, ``label`` and ``weight``."""
@@ -127,11 +142,24 @@ class Dataset:
 
 @dataclass(frozen=True)
 class Result:
-    """A trained model with its held-out confusion counts and metrics."""
+    """A trained model with its held-out confusion counts and metrics, and the ``cases`` that they come from."""
 
     spec: ModelSpec
     classifier: Classifier
     metrics: dict[str, float | None]
+    cases: DataFrame
+    partitions: int
+
+    def settings(self) -> dict[str, object]:
+        """Everything needed to train the model again."""
+        recipe = {"estimator": self.spec.estimator.__name__, "seed": SEED, "partitions": self.partitions}
+        return recipe | dict(self.spec.params)
+
+    def importances(self) -> list[tuple[str, float, int]]:
+        """Each input's name, share of the impurity decrease and rank. Ties keep the order of the inputs."""
+        shares = self.classifier.model.featureImportances.toArray().tolist()
+        ranked = sorted(zip(input_names(len(shares) - len(FEATURES)), shares), key=lambda pair: -pair[1])
+        return [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)]
 
 
 def held_out_metrics(cases: DataFrame) -> dict[str, float | None]:
@@ -145,7 +173,8 @@ def held_out_metrics(cases: DataFrame) -> dict[str, float | None]:
 def train(spec: ModelSpec, data: Dataset) -> Result:
     """Fit one model and judge it."""
     classifier = Classifier(spec.estimator(weightCol="weight", seed=SEED, **spec.params).fit(data.train))
-    return Result(spec, classifier, held_out_metrics(classifier.with_score(data.test)))
+    cases = materialize(classifier.with_score(data.test).select("ticket_id", "label", "score"))
+    return Result(spec, classifier, held_out_metrics(cases), cases, data.partitions)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from deskwatch.functions.arrays import is_sound
 from deskwatch.functions.features import FEATURES
+from deskwatch.functions.risk import TEXT_INPUT_PREFIX
 from deskwatch.operators.joins import salted_join
 from deskwatch.schema import STORED_VECTOR_WIDTH
 
 
 def _per_ticket(vectors: DataFrame, width: int) -> DataFrame:
-    """A ticket's sound vectors all agree exactly if the least equals the greatest, so none are collected."""
+    """A ticket's sound vectors agree if their least digest is their greatest, so only one of them is shuffled."""
     sound = F.when(is_sound(F.col("embedding"), width), F.col("embedding"))
+    digest = F.when(F.col("sound").isNotNull(), F.xxhash64("sound"))
     return vectors.select("ticket_id", sound.alias("sound")).groupBy("ticket_id").agg(
         F.count("*").alias("vector_rows"),
-        F.min("sound").alias("embedding"),
-        (F.min("sound") == F.max("sound")).alias("agreed"),
+        F.first("sound", ignorenulls=True).alias("embedding"),
+        (F.min(digest) == F.max(digest)).alias("agreed"),
     )
 
 
@@ -42,6 +44,11 @@ def misaligned_tickets(tickets: DataFrame, vectors: DataFrame, width: int = STOR
     )
 
 
+def input_names(width: int) -> tuple[str, ...]:
+    """The inputs of a fusion model whose text vector has ``width`` elements."""
+    return (*FEATURES, *(f"{TEXT_INPUT_PREFIX}{at}" for at in range(width)))
+
+
 def fused_inputs() -> Column:
     """The twelve preprocessed features followed by ``embedding``, as one array of doubles."""
     return F.concat(F.array(*FEATURES), F.col("embedding").cast("array<double>"))

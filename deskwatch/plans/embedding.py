@@ -18,13 +18,13 @@ __all__ = ["embed_ticket_text", "transformer_text_vectors", "text_vectors"]
 MODEL_SETTING = "spark.deskwatch.languageModel.dir"
 
 
-def write_vectors(rows: DataFrame, encoder: TextEncoder, run: Run, folder: Folder) -> Written:
+def write_vectors(rows: DataFrame, encoder: TextEncoder, run: Run, folder: Folder, keep_text: bool = True) -> Written:
     """Write rows with the ``embedding`` of their ``combined_text``, check them as read back, and log the encoder.
 
     A vector is stored in the row that it was made from, so repeated ticket ids cannot mix vectors up.
     """
-    encoded = encoder.encode(rows, F.col("combined_text"))
-    written = OutputTable(folder).replace(encoded.select(*rows.columns, "embedding"))
+    encoded = encoder.encode(rows, F.col("combined_text")).select(*rows.columns, "embedding")
+    written = OutputTable(folder).replace(encoded if keep_text else encoded.drop("combined_text"))
     fingerprint = F.sum(F.xxhash64("ticket_id").cast("decimal(28)"))
     expected = rows.agg(F.count("*"), fingerprint).first()
     found = written.read().where(is_sound(F.col("embedding"), encoder.width)).agg(F.count("*"), fingerprint).first()

@@ -1,4 +1,7 @@
-"""Jobs that judge the logged scores of earlier models against what became of the tickets."""
+"""Jobs that judge scores against what became of the tickets.
+
+They read the logged ``model_scores``, or with ``run`` the held-out scores of that training run in the workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,79 +30,102 @@ __all__ = [
 MODEL_KEY = ("trial", "model")
 
 
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.logged_cases(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "tickets"))
+def _cases(spark: SparkSession, data_dir: str, workspace: str | None, run: str | None) -> DataFrame:
+    if run is None:
+        scores = read_table(spark, data_dir, "model_scores")
+    else:
+        scores = Run(open_workspace(spark, workspace), run).held_out_scores.read()
+    return evaluation.logged_cases(scores, read_table(spark, data_dir, "tickets"))
 
 
-def _ranked_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(evaluation.rank_models(evaluation.model_metrics(_cases(spark, data_dir), MODEL_KEY), "trial"))
+def _ranked_metrics(spark: SparkSession, data_dir: str, workspace: str | None, run: str | None) -> DataFrame:
+    metrics = evaluation.model_metrics(_cases(spark, data_dir, workspace, run), MODEL_KEY)
+    return materialize(evaluation.rank_models(metrics, "trial"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """Each model's cases by label and prediction."""
-    return evaluation.confusion_cells(evaluation.confusion_counts(_cases(spark, data_dir), MODEL_KEY), MODEL_KEY)
+    counts = evaluation.confusion_counts(_cases(spark, data_dir, workspace, run), MODEL_KEY)
+    return evaluation.confusion_cells(counts, MODEL_KEY)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """Rank each trial's models by recall, and append their five metrics to the run log."""
-    run = Run.start(open_workspace(spark, workspace))
-    ranked = _ranked_metrics(spark, data_dir)
-    run.log_entries(
+    review = Run.start(open_workspace(spark, workspace))
+    ranked = _ranked_metrics(spark, data_dir, workspace, run)
+    review.log_entries(
         ranked.select(
             F.col("model").alias("subject"),
             F.create_map(F.lit("trial"), "trial").alias("parameters"),
             F.map_from_arrays(F.lit(list(evaluation.METRICS)), F.array(*evaluation.METRICS)).alias("metrics"),
         )
     )
-    run.end(FINISHED, "Compared the logged models.")
+    review.end(FINISHED, "Compared the logged models.")
     return ranked.select(*MODEL_KEY, "case_count", *evaluation.METRICS, "rank")
 
 
-def select_best_model(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def select_best_model(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """Each trial's best model and whether it reaches the required recall. Failures go to ``failed_trials``."""
-    run = Run.start(open_workspace(spark, workspace))
+    review = Run.start(open_workspace(spark, workspace))
     best = (
-        _ranked_metrics(spark, data_dir)
+        _ranked_metrics(spark, data_dir, workspace, run)
         .where(F.col("rank") == 1)
         .select(*MODEL_KEY, "recall", "roc_auc", (F.col("recall") >= REQUIRED_RECALL).alias("passed"), "model_count")
     )
     failures = best.where("NOT passed").select(*MODEL_KEY, "recall", F.lit(REQUIRED_RECALL).alias("required_recall"))
-    failed = OutputTable(run.folder / "failed_trials").replace(failures)
+    failed = OutputTable(review.folder / "failed_trials").replace(failures)
     message = f"{failed.rows} trials have no model with a recall of {REQUIRED_RECALL:.2f}; see {failed.folder.path}."
-    run.end(FAILED if failed.rows else FINISHED, message)
+    review.end(FAILED if failed.rows else FINISHED, message)
     return best
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """Each model's precision, recall, F1 and support per class, with their averages."""
-    return evaluation.class_report(evaluation.confusion_counts(_cases(spark, data_dir), MODEL_KEY), MODEL_KEY)
+    counts = evaluation.confusion_counts(_cases(spark, data_dir, workspace, run), MODEL_KEY)
+    return evaluation.class_report(counts, MODEL_KEY)
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None) -> DataFrame:
     """Every point of each model's ROC curve."""
-    return evaluation.roc_points(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.roc_points(_cases(spark, data_dir, workspace, run), MODEL_KEY)
 
 
-def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_loss(spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None) -> DataFrame:
     """How well each model's probabilities fit the labels."""
-    return evaluation.mean_log_loss(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.mean_log_loss(_cases(spark, data_dir, workspace, run), MODEL_KEY)
 
 
-def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_for_recall(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """The highest threshold at which each model still catches four fifths of the escalations."""
-    return evaluation.recall_thresholds(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.recall_thresholds(_cases(spark, data_dir, workspace, run), MODEL_KEY)
 
 
-def capture_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_by_decile(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """The escalations caught by reviewing only each model's riskiest tenth, fifth and so on."""
-    return evaluation.decile_capture(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.decile_capture(_cases(spark, data_dir, workspace, run), MODEL_KEY)
 
 
-def risk_level_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_level_outcomes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """How often each of a model's four risk levels really escalated."""
-    return evaluation.level_outcomes(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.level_outcomes(_cases(spark, data_dir, workspace, run), MODEL_KEY)
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_roc_auc(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, run: str | None = None
+) -> DataFrame:
     """Each model's ROC AUC within 0.002, from sketches."""
-    return evaluation.estimate_roc_auc(_cases(spark, data_dir), MODEL_KEY)
+    return evaluation.estimate_roc_auc(_cases(spark, data_dir, workspace, run), MODEL_KEY)

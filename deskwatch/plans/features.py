@@ -40,8 +40,9 @@ def examples(featured: DataFrame) -> DataFrame:
 
 def write_training_data(split: DataFrame, folder: Folder) -> Written:
     """Fit and save ``encoders`` on all rows and ``scaler`` on the train rows, then write both sides with them."""
-    codes = load_codes(store(fit_codes(split), folder / "encoders"))
-    scaler = store(fit_scaler(codes.encode(split.where(splitting.is_train()))), folder / "scaler")
+    with cached(split.select(*FEATURES, "split")) as narrow:
+        codes = load_codes(store(fit_codes(narrow), folder / "encoders"))
+        scaler = store(fit_scaler(codes.encode(narrow.where(splitting.is_train()))), folder / "scaler")
     prepared = Preprocessor.with_scaler(codes, scaler).transform(split).select(*split.columns)
     return OutputTable(folder / "training_data").replace(prepared, partition_by="split")
 

@@ -10,9 +10,9 @@ from deskwatch.functions.features import CODED_FEATURES, FEATURES
 from deskwatch.functions.labels import LOW_SATISFACTION, RULE_COLUMNS, label_rules
 from deskwatch.functions.risk import REQUIRED_RECALL, is_flagged
 from deskwatch.operators import training
-from deskwatch.operators.evaluation import CELLS, METRICS, class_report
+from deskwatch.operators.evaluation import CELLS, METRICS, class_report, numbered_roc_points
 from deskwatch.operators.features import fit_codes, load_codes, with_features
-from deskwatch.operators.frames import literal_frame, materialize
+from deskwatch.operators.frames import literal_frame, materialize, union_all
 from deskwatch.operators.scoring import staged_losses
 from deskwatch.operators.splitting import with_stratified_split
 from deskwatch.operators.training import Classifier, Dataset, ModelSpec, Result
@@ -21,7 +21,7 @@ from deskwatch.plans.features import dated_features, examples, write_training_da
 from deskwatch.schema import STORED_VECTOR_WIDTH
 from deskwatch.sources.inputs import read_table, spread
 from deskwatch.sources.models import load_forest, save_boosted
-from deskwatch.sources.outputs import OutputTable, Written, set_aside
+from deskwatch.sources.outputs import OutputTable, Written, set_aside, store
 from deskwatch.sources.runs import FAILED, FINISHED, Run
 from deskwatch.sources.workspace import Folder, open_workspace
 
@@ -33,6 +33,7 @@ __all__ = [
     "train_tabular_models",
     "boosting_learning_curve",
     "feature_importance",
+    "trained_model_report",
     "fusion_gain",
     "label_leakage_study",
 ]
@@ -45,12 +46,27 @@ def metrics_frame(spark: SparkSession, metrics: Mapping[str, Mapping[str, float
     return literal_frame(spark, rows, schema)
 
 
-def record_results(run: Run, folder: Folder, results: Sequence[Result]) -> dict[str, dict]:
-    """Append parameters and metrics to the run log, write the classification reports, and return the metrics."""
-    run.log({result.spec.name: (result.spec.settings(), result.metrics) for result in results})
+def _cases(results: Sequence[Result]) -> DataFrame:
+    return union_all(result.cases.withColumn("model", F.lit(result.spec.name)) for result in results)
+
+
+def record_results(
+    run: Run, folder: Folder, results: Sequence[Result], parameters: Mapping[str, object] | None = None
+) -> dict[str, dict]:
+    """Log the models' settings, any further ``parameters`` and the metrics, and return the metrics.
+
+    Writes ``importances`` and, if rows were held out, the ``classification_report`` and the run's ``model_scores``.
+    """
+    run.log({result.spec.name: (result.settings() | dict(parameters or {}), result.metrics) for result in results})
     metrics = {result.spec.name: result.metrics for result in results}
-    report = class_report(metrics_frame(folder.spark, metrics), ["model"])
-    OutputTable(folder / "classification_report").replace(report.coalesce(1))
+    ranked = [(result.spec.name, *entry) for result in results for entry in result.importances()]
+    importances = literal_frame(folder.spark, ranked, "model string, feature string, importance double, rank int")
+    OutputTable(folder / "importances").replace(importances.coalesce(1))
+    if any(result.metrics[cell] for result in results for cell in CELLS):
+        report = class_report(metrics_frame(folder.spark, metrics), ["model"])
+        OutputTable(folder / "classification_report").replace(report.coalesce(1))
+        scores = _cases(results).select("ticket_id", F.lit(run.name).alias("trial"), "model", "score")
+        run.held_out_scores.replace_partitions(scores, "model", metrics)
     return metrics
 
 
@@ -198,13 +214,34 @@ def feature_importance(
     run = Run.start(open_workspace(spark, workspace))
     result = training.train(spec, Dataset.of(with_tabular_inputs(_tabular_data(run, data_dir).read())))
     record_results(run, run.folder, [result])
-    importances = result.classifier.model.featureImportances.toArray().tolist()
-    shares = sorted(zip(FEATURES, importances), key=lambda pair: -pair[1])
-    run.end(FINISHED, f"The most important feature is {shares[0][0]}.")
-    ranked = [(name, share, rank) for rank, (name, share) in enumerate(shares, 1)]
+    ranked = result.importances()
+    run.end(FINISHED, f"The most important feature is {ranked[0][0]}.")
     return literal_frame(spark, ranked, "feature string, importance double, rank int")
 
 
+def trained_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    specs: Sequence[ModelSpec] = training.TABULAR_MODELS,
+) -> DataFrame:
+    """Train the five tabular models, and report each one's held-out ROC curve and its feature importances.
+
+    Rows of the section ``roc`` are numbered by falling threshold, those of ``importance`` by falling importance.
+    The held-out scores stay with the run: give its name to any evaluation job to judge them further.
+    """
+    run = Run.start(open_workspace(spark, workspace))
+    data = Dataset.of(with_tabular_inputs(_tabular_data(run, data_dir).read()))
+    results = training.side_by_side(spark, lambda spec: training.train(spec, data), specs)
+    record_results(run, run.folder, results)
+    curves = store(numbered_roc_points(_cases(results), ["model"]), run.folder / "roc_curves")
+    run.end(FINISHED, f"Reported on {len(results)} models.")
+    importances = OutputTable(run.folder / "importances").read().withColumnRenamed("rank", "position")
+    return curves.select("model", F.lit("roc").alias("section"), *curves.columns[1:]).unionByName(
+        importances.withColumn("section", F.lit("importance")), allowMissingColumns=True
+    )
+
+
 def fusion_gain(
     spark: SparkSession, data_dir: str, workspace: str | None = None, spec: ModelSpec = training.LATE_FUSION
 ) -> DataFrame:

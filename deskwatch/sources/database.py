@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from deskwatch.errors import ConfigurationError, StorageError
 from deskwatch.functions.parsing import finite
-from deskwatch.session import is_single_process
 
 URL_SETTING = "spark.deskwatch.database.url"
 
-# The in-memory database that ships with Spark. Only the process that opened it can see it.
-EMBEDDED_URL = "jdbc:derby:memory:deskwatch;create=true"
-
-# Tickets have no numeric key to divide a download by, so uploads add this column.
-_SLICE = "read_slice"
-_SLICES = 1024
+# Downloads are divided by this column; text by its first characters, which for a time are its day.
+SPLIT_COLUMN = "created_at"
+_PREFIX_LENGTH = 10
+_PREFIXES = 10_000
+_ORDERED_TYPES = (StringType, NumericType, DateType, TimestampType)
 
 _UPLOAD_ATTEMPTS = 3
 
@@ -35,14 +36,9 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession, url: str | None = None, allow_embedded: bool = False) -> Database:
-        """The database at ``url`` or in ``spark.deskwatch.database.url``.
-
-        ``allow_embedded`` lets a local session without either use an in-memory database. A cluster never can.
-        """
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url`` or in ``spark.deskwatch.database.url``. Having neither is an error."""
         url = url or spark.conf.get(URL_SETTING, None)
-        if not url and allow_embedded and is_single_process(spark):
-            url = EMBEDDED_URL
         if not url:
             raise ConfigurationError(f"No database address: set {URL_SETTING} to a JDBC URL.")
         return cls(spark, url)
@@ -54,19 +50,53 @@ class Database:
         database's own count is therefore checked against the rows sent, and the upload repeated if it differs.
         """
         doubles = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        sliced = rows.withColumns({**doubles, _SLICE: (F.monotonically_increasing_id() % _SLICES).cast("int")})
+        writer = rows.withColumns(doubles).write.options(numPartitions=self.connections, batchsize=5000)
         sent = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
-            sliced.write.options(numPartitions=self.connections, batchsize=5000).jdbc(self.url, table, mode="overwrite")
-            (stored,) = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()
+            writer.jdbc(self.url, table, mode="overwrite")
+            (stored,) = self._query(f"SELECT COUNT(*) AS row_total FROM {table}").first()
             log.info("Sent %d rows; table %s holds %d rows of %d columns", sent, table, stored, len(rows.columns))
             if stored == sent:
                 return sent
         raise StorageError(f"Sent {sent} rows, but table {table} holds {stored}.")
 
-    def read_table(self, table: str, predicates: list[str] | None = None) -> DataFrame:
-        """A whole table. Give disjoint SQL ``predicates`` to read one that others wrote in parallel."""
+    def read_table(self, table: str, predicates: list[str] | None = None, split_by: str = SPLIT_COLUMN) -> DataFrame:
+        """A whole table, whoever wrote it, read over several connections.
+
+        Rows are divided by ranges of ``split_by``, or without that column by the first that holds text, numbers or
+        times. To use an index of your own instead, give SQL ``predicates`` of which each row meets exactly one.
+        """
         whole = self.spark.read.jdbc(self.url, table, predicates=predicates)
-        if not predicates and _SLICE in whole.columns:
-            whole = self.spark.read.jdbc(self.url, table, _SLICE, 0, _SLICES, self.connections)
-        return whole.drop(_SLICE)
+        ordered = [column for column in whole.schema if isinstance(column.dataType, _ORDERED_TYPES)]
+        if predicates or not ordered:
+            return whole
+        column = next((column for column in ordered if column.name == split_by), ordered[0])
+        name = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column.name)
+        if isinstance(column.dataType, StringType):
+            return self.spark.read.jdbc(self.url, table, predicates=self._text_ranges(table, name))
+        extremes = self._query(f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}")
+        bound_type = "long" if isinstance(column.dataType, NumericType) else "string"
+        low, high = extremes.select(*(F.col(extreme).try_cast(bound_type) for extreme in extremes.columns)).first()
+        if low is None or high is None:
+            return whole
+        ranges = {"partitionColumn": column.name, "lowerBound": low, "upperBound": high}
+        return self.spark.read.options(**ranges, numPartitions=self.connections).jdbc(self.url, table)
+
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({sql}) answer")
+
+    def _text_ranges(self, table: str, column: str) -> list[str] | None:
+        """Predicates for even ranges of a text column, from the database's own counts of its prefixes."""
+        prefix = f"CAST({column} AS CHAR({_PREFIX_LENGTH}))"
+        prefixes = f"(SELECT {prefix} AS opening FROM {table}) openings"
+        counts = self._query(f"SELECT opening, COUNT(*) AS total FROM {prefixes} GROUP BY opening").toDF("text", "rows")
+        # Bounds are written into SQL, so only harmless ones qualify.
+        frequent = counts.where(F.col("text").rlike(r"\A[\w :.-]+\z")).orderBy(F.desc("rows")).take(_PREFIXES)
+        if not frequent:
+            return None
+        texts, sizes = zip(*sorted(frequent))
+        through = list(accumulate(sizes))
+        bounds = {texts[bisect(through, through[-1] * part // self.connections)] for part in range(1, self.connections)}
+        # A CASE gives every row exactly one number, nulls included, however the database sorts text.
+        cases = " ".join(f"WHEN {prefix} < '{bound}' THEN {number}" for number, bound in enumerate(sorted(bounds), 1))
+        return [f"CASE {cases} ELSE 0 END = {number}" for number in range(len(bounds) + 1)]

@@ -1,34 +1,34 @@
 """Models for scoring: those in the ``model_runs`` and ``model_trees`` tables, and those that runs published."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ModelError
 from deskwatch.functions.arrays import literal_array
-from deskwatch.functions.features import FEATURES
-from deskwatch.functions.risk import TEXT_INPUT_PREFIX
-from deskwatch.functions.trees import Forest, Node
-from deskwatch.operators.encoders import HashingEncoder, TextEncoder, TokenMeanEncoder, describe_encoder
+from deskwatch.functions.trees import Forest, Node, PackedTrees
+from deskwatch.operators.encoders import TokenMeanEncoder
 from deskwatch.operators.features import ListedCodes, Preprocessor
-from deskwatch.operators.frames import collect_if_small
+from deskwatch.operators.frames import literal_frame
 from deskwatch.operators.scoring import Model
+from deskwatch.operators.vectors import input_names
+from deskwatch.schema import TABLE_SCHEMAS
+from deskwatch.sources.encoders import restore_encoder, save_encoder
 from deskwatch.sources.inputs import read_table, table_path
 from deskwatch.sources.outputs import OutputTable
-from deskwatch.sources.runs import Run, start_time
+from deskwatch.sources.runs import PUBLISHED, RUN_NAME_PATTERN, Run, start_time
 from deskwatch.sources.workspace import Folder
 
-# A model is sent to every task, so tables beyond these sizes are refused instead of loaded.
-MAX_RUNS = 10_000
-MAX_NODES = 500_000
-
-
-def input_names(width: int) -> tuple[str, ...]:
-    """The inputs of a fusion model whose text vector has ``width`` elements."""
-    return (*FEATURES, *(f"{TEXT_INPUT_PREFIX}{at}" for at in range(width)))
+_NODE_NUMBERS = ("threshold", "left_child", "right_child", "leaf_value", "cover")
 
 
 def token_encoder(spark: SparkSession, data_dir: str) -> TokenMeanEncoder:
@@ -38,21 +38,16 @@ def token_encoder(spark: SparkSession, data_dir: str) -> TokenMeanEncoder:
 
 def load_forest(trees: DataFrame, inputs: Sequence[str], base_margin: float = 0.0) -> Forest:
     """A forest from rows ``(round_no, nodes)``."""
-    (size,) = trees.agg(F.sum(F.size("nodes"))).first()
-    if (size or 0) > MAX_NODES:
-        raise ModelError(f"The model has {size} nodes; at most {MAX_NODES} can be sent to the tasks.")
     table = trees.select("round_no", "nodes").toArrow().sort_by("round_no")
-    positions = {name: at for at, name in enumerate(inputs)} | {None: None}
-
-    def node(
-        feature: str | None, threshold: float, left_child: int, right_child: int, leaf_value: float, cover: int
-    ) -> Node:
-        if feature not in positions:
-            raise ModelError(f"A tree splits on {feature}, which is not among the model's inputs.")
-        return Node(positions[feature], threshold, left_child, right_child, leaf_value, cover)
-
-    forest = [[node(**stored) for stored in nodes] for nodes in table["nodes"].to_pylist()]
-    return Forest(tuple(inputs), base_margin, forest, table["round_no"].to_pylist())
+    lists = table["nodes"].combine_chunks()
+    nodes = lists.flatten()
+    if strangers := set(nodes.field("feature").unique().to_pylist()) - {*inputs, None}:
+        raise ModelError(f"A tree splits on {min(strangers)}, which is not among the model's inputs.")
+    positions = pc.index_in(nodes.field("feature"), pa.array(inputs)).fill_null(-1)
+    fields = [positions, *(nodes.field(name).fill_null(0) for name in _NODE_NUMBERS)]
+    offsets = np.append(0, np.cumsum(lists.value_lengths()))
+    packed = PackedTrees(pa.StructArray.from_arrays(fields, Node._fields), offsets)
+    return Forest(tuple(inputs), base_margin, packed, table["round_no"].to_pylist())
 
 
 def save_boosted(model: GBTClassificationModel, inputs: Sequence[str], folder: Folder) -> DataFrame:
@@ -74,15 +69,6 @@ def save_boosted(model: GBTClassificationModel, inputs: Sequence[str], folder: F
     return saved.groupBy((F.col("treeID") + 1).alias("round_no")).agg(nodes.alias("nodes"))
 
 
-def _stored_runs(spark: SparkSession, data_dir: str) -> list[Row]:
-    if not Folder(spark, table_path(data_dir, "model_runs")).exists():
-        return []
-    runs = collect_if_small(read_table(spark, data_dir, "model_runs"), MAX_RUNS)
-    if runs is None:
-        raise ModelError(f"model_runs may hold at most {MAX_RUNS} runs.")
-    return runs
-
-
 @dataclass(frozen=True)
 class StoredRun:
     """A row of ``model_runs`` with its trees in ``model_trees``."""
@@ -101,20 +87,47 @@ class StoredRun:
         scaling = {feature.name: (feature.mean, feature.std) for feature in features if feature.mean is not None}
         return Preprocessor(ListedCodes(classes), scaling)
 
+    def _trees(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "model_trees").where(F.col("run_name") == self.name)
+
     def load(self) -> Model:
         encoder = token_encoder(self.spark, self.data_dir)
-        trees = read_table(self.spark, self.data_dir, "model_trees").where(F.col("run_name") == self.name)
-        forest = load_forest(trees, input_names(encoder.width), self.row.base_margin)
+        forest = load_forest(self._trees(), input_names(encoder.width), self.row.base_margin)
         return Model(self.name, self.row.model_name, self.preprocessor(), encoder, forest)
 
+    def publish(self, workspace: Folder) -> PublishedRun:
+        """Copy the run and its encoder into a workspace under its own name, to be used without the data folder."""
+        fitted = self.preprocessor()
+
+        def prepare(folder: Folder) -> dict:
+            classes = fitted.codes.classes.items()
+            codes = [(name, value, code) for name, values in classes for code, value in enumerate(values)]
+            scaler = [(name, *moments) for name, moments in fitted.scaling.items()]
+            for table, rows, schema in (
+                ("encoders", codes, "feature string, value string, code int"),
+                ("scaler", scaler, "feature string, mean double, std double"),
+            ):
+                OutputTable(folder / table).replace(literal_frame(self.spark, rows, schema).coalesce(1))
+            return {}
+
+        def fuse(folder: Folder) -> dict:
+            OutputTable(folder / "trees").replace(self._trees().select("round_no", "nodes"))
+            return {"model": self.row.model_name, "base_margin": self.row.base_margin}
+
+        (workspace / "runs" / self.name).create()
+        run = Run.start(workspace, resume=self.name)
+        run.stage("prepare", prepare)
+        run.stage("embed", lambda folder: {"encoder": save_encoder(token_encoder(self.spark, self.data_dir), folder)})
+        run.stage("fuse", fuse)
+        run.end(PUBLISHED, f"Copied from {self.data_dir}.")
+        return PublishedRun(run)
+
 
 @dataclass(frozen=True)
 class PublishedRun:
-    """A complete training run in a workspace. Give ``encoder`` if it was trained with one of your own."""
+    """A complete run in a workspace, which holds everything that scoring needs."""
 
     run: Run
-    data_dir: str
-    encoder: TextEncoder | None = None
 
     @property
     def name(self) -> str:
@@ -125,39 +138,54 @@ class PublishedRun:
         return Preprocessor.load(OutputTable(folder / "encoders").read(), OutputTable(folder / "scaler").read())
 
     def load(self) -> Model:
-        encoder, fused = self._encoder_of_training(), self.run.finished("fuse")
-        forest = load_forest(OutputTable(fused.folder / "trees").read(), input_names(encoder.width))
+        encoder, fused = restore_encoder(self.run.finished("embed").folder), self.run.finished("fuse")
+        trees = OutputTable(fused.folder / "trees").read()
+        forest = load_forest(trees, input_names(encoder.width), fused.report["base_margin"])
         return Model(self.name, fused.report["model"], self.preprocessor(), encoder, forest)
 
-    def _encoder_of_training(self) -> TextEncoder:
-        used = self.run.finished("embed").report["encoder"]
-        if self.encoder and describe_encoder(self.encoder) == used:
-            return self.encoder
-        if used["name"] == HashingEncoder.name:
-            return HashingEncoder(**used)
-        if used["name"] == TokenMeanEncoder.name:
-            return replace(token_encoder(self.run.workspace.spark, self.data_dir), **used)
-        raise ModelError(f"Run {self.name} was trained with the encoder {used}; supply it to score.")
 
-
-def in_time_order(runs: Sequence[StoredRun | PublishedRun]) -> list[StoredRun | PublishedRun]:
-    """Runs from oldest to newest. Having none is an error."""
-    if not runs:
-        raise ModelError("There is no trained run to score with; run a training job first.")
-    return sorted(runs, key=lambda run: start_time(run.name))
+def _stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``model_runs``, newest first. A data folder need not have the table."""
+    if not Folder(spark, table_path(data_dir, "model_runs")).exists():
+        return literal_frame(spark, [], TABLE_SCHEMAS["model_runs"])
+    started = F.to_timestamp_ntz("run_name", F.lit(RUN_NAME_PATTERN))
+    return read_table(spark, data_dir, "model_runs").orderBy(started.desc())
 
 
-def published_runs(workspace: Folder, data_dir: str, encoder: TextEncoder | None = None) -> list[PublishedRun]:
-    """The complete runs of a workspace."""
-    return [PublishedRun(run, data_dir, encoder) for run in Run.published(workspace)]
+def all_runs(workspace: Folder, data_dir: str) -> Iterator[StoredRun | PublishedRun]:
+    """The workspace's published runs, then the other stored ones. They are fetched as they are used."""
+    published = set()
+    for run in Run.published(workspace):
+        published.add(run.name)
+        yield PublishedRun(run)
+    for row in _stored_runs(workspace.spark, data_dir).toLocalIterator():
+        if row.run_name not in published:
+            yield StoredRun(workspace.spark, data_dir, row)
 
 
-def all_runs(workspace: Folder, data_dir: str, encoder: TextEncoder | None = None) -> list[StoredRun | PublishedRun]:
-    """The stored runs and the workspace's published ones, oldest first."""
-    stored = [StoredRun(workspace.spark, data_dir, row) for row in _stored_runs(workspace.spark, data_dir)]
-    return in_time_order([*stored, *published_runs(workspace, data_dir, encoder)])
+def newest_stored_run(spark: SparkSession, data_dir: str) -> StoredRun | None:
+    """The row of ``model_runs`` that started last, if there is any."""
+    row = _stored_runs(spark, data_dir).first()
+    return row and StoredRun(spark, data_dir, row)
 
 
-def newest_run(workspace: Folder, data_dir: str, encoder: TextEncoder | None = None) -> StoredRun | PublishedRun:
-    """The run that started last."""
-    return all_runs(workspace, data_dir, encoder)[-1]
+def newest_run(workspace: Folder, data_dir: str) -> StoredRun | PublishedRun:
+    """The run that started last, among the stored ones and the workspace's published ones."""
+    runs = [PublishedRun(run) for run in islice(Run.ended(workspace, PUBLISHED), 1)]
+    if stored := newest_stored_run(workspace.spark, data_dir):
+        runs.append(stored)
+    if not runs:
+        raise ModelError("There is no trained run to score with; run a training job first.")
+    return max(runs, key=lambda run: start_time(run.name))
+
+
+def chosen_run(workspace: Folder, data_dir: str, name: str | None = None) -> StoredRun | PublishedRun:
+    """The published or stored run of that name, or without a name the newest."""
+    if name is None:
+        return newest_run(workspace, data_dir)
+    if Run(workspace, name).outcome().get("status") == PUBLISHED:
+        return PublishedRun(Run(workspace, name))
+    row = _stored_runs(workspace.spark, data_dir).where(F.col("run_name") == name).first()
+    if row is None:
+        raise ModelError(f"No run {name} is stored in {data_dir} or published in {workspace.path}.")
+    return StoredRun(workspace.spark, data_dir, row)

@@ -1,13 +1,19 @@
 """Output tables in plain Parquet that readers never see half written.
 
-Every write goes to a new numbered folder and counts only once its note is in place. A job that stops midway
-leaves the table as it was, and nothing is ever overwritten or deleted. A table has one writer at a time.
+Every write goes to a new folder and counts only once a numbered note lists it. The latest note lists all the
+writes that make up the table, so neither readers nor writers go through its history. A job that stops midway leaves
+the table as it was, and nothing is ever overwritten or deleted. One application writes to a table at a time.
 """
 
+from __future__ import annotations
+
 import logging
+import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
@@ -17,24 +23,26 @@ from deskwatch.errors import StorageError
 from deskwatch.operators.frames import union_all
 from deskwatch.sources.workspace import Folder
 
-# An upserted table is rewritten in full once readers have to merge this many writes.
+# So many writes are merged into one: all of an upserted table, or the latest small ones of a table that is added to.
 COMPACT_AFTER = 16
+SMALL_WRITE_ROWS = 100_000
 
-_NOTE = "_written"
+# Models that are trained side by side report to the same tables.
+_COMMITTING = threading.Lock()
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Written:
-    """One finished write. ``replaces`` tells whether it supersedes all earlier ones."""
+    """One finished write. ``partitions`` names those that it replaced, whether or not it has rows for them."""
 
     folder: Folder
-    number: int
     rows: int
-    replaces: bool
-    partition_by: str | None
     schema: dict
+    batch_id: int | None = None
+    partition_by: str | None = None
+    partitions: list[str] | None = None
 
     def reader(self) -> DataFrameReader:
         return self.folder.spark.read.schema(StructType.fromJson(self.schema))
@@ -43,9 +51,10 @@ class Written:
         return self.reader().parquet(self.folder.path)
 
     def read_partitions(self, names: Iterable[str]) -> DataFrame:
-        """Only the partition folders of these names."""
+        """Only the partition folders of these names, with the columns in the order in which they were written."""
         paths = [(self.folder / name).path for name in names]
-        return self.reader().option("basePath", self.folder.path).parquet(*paths)
+        rows = self.reader().option("basePath", self.folder.path).parquet(*paths)
+        return rows.select(*StructType.fromJson(self.schema).names)
 
 
 @dataclass(frozen=True)
@@ -57,87 +66,97 @@ class OutputTable:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make ``rows`` the table's whole content."""
-        return self._write(rows, replaces=True, partition_by=partition_by)
+        return self._write(rows, lambda _: True, partition_by=partition_by)
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[object]) -> Written:
+        """Make ``rows`` the whole content of the partitions with these values, and keep the others."""
+        names = {self._partition_name(partition_by, value) for value in values}
+
+        def is_superseded(write: Written) -> bool:
+            return write.partitions is not None and names.issuperset(write.partitions)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> Written:
-        """Replace the partitions that ``rows`` fall in, and keep the others."""
-        return self._write(rows, replaces=False, partition_by=partition_by)
+        return self._write(rows, is_superseded, partition_by=partition_by, partitions=sorted(names))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Add rows. Repeating the latest ``batch_id``, as a restarted stream does, changes nothing."""
-        return self._write(rows, replaces=False, number=batch_id)
+        writes = self._current()
+        latest = writes[0].batch_id if writes and batch_id is not None else None
+        if latest is not None and batch_id <= latest:
+            if batch_id < latest:
+                raise StorageError(f"{self.folder.path} is past batch {batch_id}; it belongs to another checkpoint.")
+            return writes[0]
+        merged = writes if self.key else list(takewhile(lambda write: write.rows < SMALL_WRITE_ROWS, writes))
+        if len(merged) < COMPACT_AFTER:
+            return self._write(rows, lambda _: False, batch_id=batch_id)
+        earlier = self._read(merged).join(rows, list(self.key), "left_anti") if self.key else self._read(merged)
+        return self._write(rows.unionByName(earlier).hint("rebalance"), merged.__contains__, batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Insert or update rows by key. Only the changes are written, except for a periodic compaction."""
-        if len(self._current()) < COMPACT_AFTER:
-            return self.append(rows, batch_id)
-        unchanged = self.read().join(rows, list(self.key), "left_anti")
-        return self._write(rows.unionByName(unchanged), replaces=True, number=batch_id)
+        return self.append(rows, batch_id)
+
+    def version(self) -> int:
+        """The number of writes so far, found by doubling and halving rather than by listing them."""
+        bound = 1
+        while self._notes.has_note(str(bound)):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=lambda at: not self._notes.has_note(str(at))) - 1
 
     def exists(self) -> bool:
-        return next(self._newest_first(), None) is not None
+        return self.version() > 0
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         writes = self._current()
         if not writes:
             raise StorageError(f"Nothing has been written to {self.folder.path}.")
-        if len(writes) == 1:
-            return writes[0].read()
-        if writes[0].partition_by:
-            return union_all(_latest_partitions(writes))
-        rows = writes[0].reader().parquet(*(write.folder.path for write in writes))
-        if not self.key:
-            return rows
-        # Folder names start with the write's number, so the latest row is in the file with the greatest path.
-        others = F.struct(*(name for name in rows.columns if name not in self.key))
-        latest = F.max_by(others, F.col("_metadata.file_path")).alias("latest")
-        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(*rows.columns)
+        return self._read(writes)
 
     def read_partition(self, column: str, value: object) -> DataFrame:
-        """One partition, from the latest write that holds it, without listing the others."""
-        name = f"{column}={value}"
+        """One partition, from the latest write that holds or replaced it, without listing the others."""
+        name = self._partition_name(column, value)
         for write in self._current():
             if (write.folder / name).exists():
                 return write.read_partitions([name])
+            if name in (write.partitions or ()):
+                return write.read_partitions([])
         raise StorageError(f"{self.folder.path} holds no rows for {column} {value}.")
 
-    def _newest_first(self) -> Iterator[Written]:
-        for folder in reversed(self.folder.children()):
-            note = folder.read_note(_NOTE)
-            if note is not None:
-                yield Written(folder, **note)
+    @property
+    def _notes(self) -> Folder:
+        return self.folder / "_versions"
+
+    def _partition_name(self, column: str, value: object) -> str:
+        naming = self.folder.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return naming.getPartitionPathString(column, str(value))
 
     def _current(self) -> list[Written]:
-        writes = []
-        for write in self._newest_first():
-            writes.append(write)
-            if write.replaces:
-                break
-        return writes
-
-    def _write(
-        self, rows: DataFrame, replaces: bool, number: int | None = None, partition_by: str | None = None
-    ) -> Written:
-        last = next(self._newest_first(), None)
-        if number is None:
-            number = last.number + 1 if last else 0
-        elif last and number == last.number:
-            return last
-        elif last and number < last.number:
-            raise StorageError(f"{self.folder.path} is past batch {number}; it belongs to another checkpoint.")
-        folder, counted = self.folder / f"{number:010d}-{uuid.uuid4().hex[:8]}", Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder.path, partitionBy=partition_by)
-        note = {
-            "number": number,
-            "rows": counted.get["rows"],
-            "replaces": replaces,
-            "partition_by": partition_by,
-            "schema": rows.schema.jsonValue(),
-        }
-        folder.write_note(_NOTE, note)
-        log.info("Wrote %d rows to %s", note["rows"], self.folder.path)
-        return Written(folder, **note)
+        """The writes that make up the table, newest first."""
+        note = self._notes.read_note(str(self.version())) or {"writes": []}
+        return [Written(**write | {"folder": self.folder / write["folder"]}) for write in note["writes"]]
+
+    def _read(self, writes: list[Written]) -> DataFrame:
+        if writes[0].partitions is not None:
+            return union_all(_latest_partitions(writes))
+        rows = writes[0].reader().parquet(*(write.folder.path for write in writes))
+        if len(writes) == 1 or not self.key:
+            return rows
+        # Folder names start with the write's number, so the latest row is in the file with the greatest path.
+        others = F.struct(*(name for name in rows.columns if name not in self.key))
+        latest = F.max_by(others, F.col("_metadata.file_path")).alias("latest")
+        return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(*rows.columns)
+
+    def _write(self, rows: DataFrame, is_superseded: Callable[[Written], bool], **details: object) -> Written:
+        folder, counted = self.folder / f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}", Observation()
+        observed = rows.observe(counted, F.count("*").alias("rows"))
+        observed.write.parquet(folder.path, partitionBy=details.get("partition_by"))
+        written = Written(folder, counted.get["rows"], rows.schema.jsonValue(), **details)
+        with _COMMITTING:
+            writes = [written, *(write for write in self._current() if not is_superseded(write))]
+            note = {"writes": [vars(write) | {"folder": write.folder.name} for write in writes]}
+            self._notes.write_note(str(self.version() + 1), note)
+        log.info("Wrote %d rows to %s", written.rows, self.folder.path)
+        return written
 
 
 def _latest_partitions(newest_first: list[Written]) -> Iterator[DataFrame]:
@@ -145,7 +164,7 @@ def _latest_partitions(newest_first: list[Written]) -> Iterator[DataFrame]:
     for write in newest_first:
         held = {part.name for part in write.folder.children() if part.name.startswith(f"{write.partition_by}=")}
         yield write.read_partitions(held - seen)
-        seen |= held
+        seen.update(held, write.partitions or ())
 
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:

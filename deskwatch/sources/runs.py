@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -17,11 +18,13 @@ from deskwatch.sources.workspace import Folder
 
 # A run is named by its start time. The day comes first, so names do not sort in time order.
 RUN_NAME_FORMAT = "%d_%m_%Y_%H_%M_%S"
+RUN_NAME_PATTERN = "dd_MM_yyyy_HH_mm_ss"
 
 # How a run can end. Only a published run is offered for scoring.
 PUBLISHED, FINISHED, FAILED = "published", "finished", "failed"
 
 _OUTCOME = "outcome"
+_RUN_NAME = re.compile(r"\d+(_\d+){5}")
 
 log = logging.getLogger(__name__)
 
@@ -68,20 +71,26 @@ class Run:
         return cls(workspace, name, attempt)
 
     @classmethod
-    def ended(cls, workspace: Folder, status: str) -> list[Run]:
-        """The workspace's runs that ended with a status."""
-        runs = (cls(workspace, folder.name) for folder in (workspace / "runs").children())
-        return [run for run in runs if run.outcome().get("status") == status]
+    def ended(cls, workspace: Folder, status: str) -> Iterator[Run]:
+        """The workspace's runs that ended with a status, newest first. Outcomes are read only as far as needed."""
+        names = [folder.name for folder in (workspace / "runs").children() if _RUN_NAME.fullmatch(folder.name)]
+        runs = (cls(workspace, name) for name in sorted(names, key=start_time, reverse=True))
+        return (run for run in runs if run.outcome().get("status") == status)
 
     @classmethod
     def published(cls, workspace: Folder) -> list[Run]:
         """The workspace's runs that are complete and may be used for scoring."""
-        return cls.ended(workspace, PUBLISHED)
+        return list(cls.ended(workspace, PUBLISHED))
 
     @property
     def folder(self) -> Folder:
         return self.workspace / "runs" / self.name
 
+    @property
+    def held_out_scores(self) -> OutputTable:
+        """What the run's models gave the held-out rows, in the layout of ``model_scores``."""
+        return OutputTable(self.folder / "model_scores")
+
     def finished(self, stage: str) -> Stage | None:
         """A stage's record, or None if no attempt has finished it."""
         note = (self.folder / stage).read_note("finished")

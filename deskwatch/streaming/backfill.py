@@ -1,9 +1,11 @@
 """Jobs that feed a stored table through a stream in several batches, to backfill its outputs and its state.
 
-Afterwards the same stream can go on from its checkpoint, reading what is delivered to its ``inbox``.
+A batch holds about ``spark.deskwatch.stream.batchBytes`` of input at most. A table of many files is streamed where it
+lies. Only one whose files are too large for that, or divide a CSV file, is first copied to the stream's ``inbox``.
+Afterwards the same stream can go on from its checkpoint, reading what is added to that same folder.
 """
 
-from collections.abc import Callable
+import math
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskwatch.schema import TABLE_SCHEMAS
-from deskwatch.sources.inputs import read_table, spread
+from deskwatch.sources.inputs import read_table, spread, table_path
 from deskwatch.sources.models import newest_run
 from deskwatch.sources.runs import FINISHED, Run
 from deskwatch.sources.workspace import Folder, open_workspace
@@ -27,7 +29,12 @@ __all__ = [
     "upload_file_stream",
 ]
 
-BATCHES = 3
+BATCH_BYTES_SETTING = "spark.deskwatch.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 4 * 2**30
+FEWEST_BATCHES = 3
+
+# For these tables, all rows with the same value of the column must come in one batch.
+_WHOLE = {"upload_records": "file_name"}
 
 
 class StreamJob(Protocol):
@@ -42,42 +49,68 @@ class StreamJob(Protocol):
         """What the stream has written so far."""
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
+def _read_files(source: Folder, table: str, batch_bytes: int | None) -> DataFrame:
+    reader = source.spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(source.path)
+
+
 def read_inbox(folder: Folder, table: str) -> DataFrame:
-    """A stream of the deliveries in ``inbox``. A delivery is a folder of Parquet files, moved in when complete."""
-    inbox = (folder / "inbox").create()
-    return folder.spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(inbox.path)
+    """A stream of the deliveries in ``inbox``. A delivery is a folder of Parquet files, moved in when complete.
+
+    A batch takes at most ``spark.deskwatch.stream.batchBytes`` of them, except where that could divide a CSV file.
+    """
+    return _read_files((folder / "inbox").create(), table, None if table in _WHOLE else _batch_bytes(folder.spark))
 
 
-def _by_arrival(rows: DataFrame) -> Column:
+def _by_arrival(rows: DataFrame, batches: int) -> Column:
     """Stored order is arrival order; the files of a table count as feeds that run side by side."""
     place = F.col("_metadata.row_index")
-    return F.floor(place * BATCHES / (1 + (rows.agg(F.max(place)).first()[0] or 0)))
+    return F.floor(place * batches / (1 + (rows.agg(F.max(place)).first()[0] or 0)))
 
 
-def _by_file(_: DataFrame) -> Column:
-    return F.pmod(F.xxhash64("file_name"), F.lit(BATCHES))
+def _spans_files(rows: DataFrame, column: str) -> bool:
+    """Whether the rows of some value lie in more than one Parquet file."""
+    places = rows.select(column, "_metadata.file_path").distinct()
+    return not places.groupBy(column).count().where(F.col("count") > 1).isEmpty()
 
 
-def _backfill(
-    run: Run, job: StreamJob, data_dir: str, table: str, batch_of: Callable[[DataFrame], Column] = _by_arrival
-) -> DataFrame:
-    rows = read_table(job.folder.spark, data_dir, table)
-    waiting = job.folder / "waiting"
-    divided = spread(rows.withColumn("delivery", batch_of(rows)), splits_per_core=BATCHES)
+def _stage(rows: DataFrame, table: str, waiting: Folder, batches: int) -> list[Folder]:
+    """Copy the rows into deliveries of about equal size."""
+    delivery = F.pmod(F.xxhash64(_WHOLE[table]), F.lit(batches)) if table in _WHOLE else _by_arrival(rows, batches)
+    divided = spread(rows.withColumn("delivery", delivery), splits_per_core=FEWEST_BATCHES)
     divided.write.partitionBy("delivery").parquet(waiting.path)
     deliveries = [child for child in waiting.children() if child.name.startswith("delivery=")]
     if not deliveries:
         # One empty batch still creates the outputs.
         deliveries = [waiting / "delivery=0"]
         rows.write.parquet(deliveries[0].path)
-    query = job.start(read_inbox(job.folder, table))
+    return deliveries
+
+
+def _backfill(run: Run, job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    spark = job.folder.spark
+    rows, limit = read_table(spark, data_dir, table), _batch_bytes(spark)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size, largest = files.agg(F.sum("file_size"), F.max("file_size")).fillna(0).first()
+    divisible = 0 < largest <= min(limit, size // 2) and not (table in _WHOLE and _spans_files(rows, _WHOLE[table]))
+    if divisible:
+        source, deliveries = Folder(spark, table_path(data_dir, table)), []
+        query = job.start(_read_files(source, table, min(limit, size // FEWEST_BATCHES)))
+    else:
+        deliveries = _stage(rows, table, job.folder / "waiting", max(FEWEST_BATCHES, math.ceil(size / limit)))
+        query = job.start(_read_files((job.folder / "inbox").create(), table, batch_bytes=None))
     try:
         for number, delivery in enumerate(deliveries):
             delivery.move_to(job.folder / "inbox" / f"backfill-{number}")
             query.processAllAvailable()
+        query.processAllAvailable()
     finally:
         query.stop()
-    run.end(FINISHED, f"Fed {table} through the stream in {len(deliveries)} batches.")
+    run.end(FINISHED, f"Fed {table} through the stream {'in place' if divisible else 'from a copy'}.")
     return job.result()
 
 
@@ -116,4 +149,4 @@ def escalation_rate_stream(spark: SparkSession, data_dir: str, workspace: str |
 def upload_file_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Load the delivered files as a stream, and return the ledger of what each contributed."""
     run = Run.start(open_workspace(spark, workspace))
-    return _backfill(run, FileLoading(run.folder), data_dir, "upload_records", _by_file)
+    return _backfill(run, FileLoading(run.folder), data_dir, "upload_records")

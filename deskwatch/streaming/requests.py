@@ -13,8 +13,9 @@ from deskwatch.functions.risk import verdict
 from deskwatch.operators.drift import counts_per_period
 from deskwatch.operators.features import Preprocessor, with_features
 from deskwatch.operators.frames import materialize, stacked_values
+from deskwatch.operators.joins import small_lookup_join
 from deskwatch.operators.period_drift import distances_from_reference
-from deskwatch.operators.requests import is_valid, judge_requests, rejected_requests, valid_requests
+from deskwatch.operators.requests import FIELD_NAMES, is_valid, judge_requests, rejected_requests, valid_requests
 from deskwatch.operators.scoring import Model
 from deskwatch.schema import NUMERIC_COLUMNS
 from deskwatch.sources.outputs import OutputTable
@@ -57,18 +58,15 @@ class LatestRisk:
 
     def start(self, requests: DataFrame) -> StreamingQuery:
         valid = valid_requests(judge_requests(requests.where(F.col("ticket_id").isNotNull())))
-        scored = self.model.with_score(with_features(valid)).select("ticket_id", "received_at", "request_id", "score")
-        latest = (
-            first_deliveries(scored)
-            .groupBy("ticket_id")
-            .agg(
-                F.max(F.struct("received_at", "request_id", "score")).alias("latest"),
-                F.count("*").alias("request_count"),
-            )
-            .withColumns(verdict(F.col("latest.score")))
-            .select("ticket_id", "latest.request_id", "risk_score", "risk_level", "request_count")
-        )
-        return start_stream(latest, self.folder, "update", self.risks.upsert)
+        latest = F.max(F.struct("received_at", "request_id", *FIELD_NAMES)).alias("latest")
+        tickets = first_deliveries(valid).groupBy("ticket_id").agg(latest, F.count("*").alias("request_count"))
+        return start_stream(tickets, self.folder, "update", self._write)
+
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        # The state holds each ticket's latest request, so only that is scored, and by any encoder.
+        scored = self.model.with_score(with_features(changed.select("ticket_id", "request_count", "latest.*")))
+        columns = "ticket_id", "request_id", "risk_score", "risk_level", "request_count"
+        self.risks.upsert(scored.withColumns(verdict(F.col("score"))).select(*columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.risks.read()
@@ -125,13 +123,11 @@ class RequestDrift:
 
     def _write(self, changed: DataFrame, batch_id: int) -> None:
         self.counts.upsert(changed, batch_id)
-        # Only the days that this batch spans are measured again, so the calendar bounds the report.
-        first, last = changed.agg(F.min("day"), F.max("day")).first()
-        current = self.counts.read().where(F.col("day").between(first, last))
+        current = small_lookup_join(self.counts.read(), changed.select("day").distinct(), "day", "left_semi")
         report = materialize(distances_from_reference(current, "day", self.reference.read()).drop("reference_rows"))
         self.report.upsert(report, batch_id)
-        for row in report.where("drifted").collect():
-            log.warning("The requests of %s have drifted in %s.", row.day, row.column_name)
+        if drifted := report.where("drifted").count():
+            log.warning("Requests have drifted in %d daily figures; see %s.", drifted, self.report.folder.path)
 
     def result(self) -> DataFrame:
         return self.report.read()

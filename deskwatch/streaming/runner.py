@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deskwatch.operators.frames import cached
+from deskwatch.operators.frames import cached, temporary_checkpoints
 from deskwatch.sources.workspace import Folder
 
 # Rows may arrive however late, so state has no watermark to expire it. RocksDB keeps it off the heap.
@@ -29,7 +29,7 @@ def start_stream(
     spark = stream.sparkSession
 
     def write_once_computed(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), temporary_checkpoints():
             # State is committed only if the whole batch is consumed, even when all its writes are repeats.
             batch.count()
             write_batch(batch, batch_id)

@@ -44,19 +44,21 @@ class FileLoading:
         self.folder = folder
         self.tickets = OutputTable(folder / "tickets")
         self.quarantine = OutputTable(folder / "quarantine")
-        self.ledger = OutputTable(folder / "ledger", key=("file_name",))
+        self.ledger = OutputTable(folder / "ledger")
 
     def start(self, records: DataFrame) -> StreamingQuery:
         return start_stream(records, self.folder, "append", self._write)
 
     def _write(self, records: DataFrame, batch_id: int) -> None:
         if self.ledger.exists():
-            records = small_lookup_join(records, self.ledger.read().select("file_name"), "file_name", "left_anti")
+            arrived = records.select("file_name").distinct()
+            loaded = small_lookup_join(self.ledger.read().select("file_name"), arrived, "file_name", "left_semi")
+            records = small_lookup_join(records, loaded, "file_name", "left_anti")
         with cached(uploads.judge_records(records)) as judged:
             self.tickets.append(uploads.good_records(judged), batch_id)
             self.quarantine.append(uploads.bad_records(judged), batch_id)
             # Written last: a file in the ledger is fully loaded.
-            self.ledger.upsert(uploads.file_ledger(judged), batch_id)
+            self.ledger.append(uploads.file_ledger(judged), batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -38,6 +38,9 @@ ARROW_SCHEMAS = {
 INPUTS = (*FEATURES, *(f"emb_{at}" for at in range(16)))
 OLDER_RUN, NEWEST_RUN = "31_01_2025_09_00_00", "01_02_2025_08_00_00"
 
+# The in-memory database that ships with Spark.
+EMBEDDED_URL = "jdbc:derby:memory:tests;create=true"
+
 ESCALATING = {"customer_sentiment": "negative", "csat_score": 2, "status": "open"}
 
 UNREADABLE_TIMES = [

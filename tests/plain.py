@@ -128,3 +128,19 @@ class StoredModel:
 
     def margin(self, known: dict) -> float:
         return self.run["base_margin"] + sum(expected_leaf(nodes, known) for nodes in self.trees)
+
+
+def drift(reference: list, current: list, categorical: bool = False) -> tuple[str, float | None, bool]:
+    """Method, statistic and verdict for two lists of values."""
+    values = sorted({*reference, *current})
+    method = "wasserstein" if len(values) > 5 and not categorical else "jensenshannon"
+    if not reference or not current:
+        return method, None, False
+    first, second = (np.array([side.count(value) / len(side) for value in values]) for side in (reference, current))
+    if method == "wasserstein":
+        area = (np.abs(first.cumsum() - second.cumsum())[:-1] * np.diff(values)).sum()
+        statistic = float(area / max(np.std(reference), 0.001))
+    else:
+        terms = [p * math.log(2 * p / (p + q)) for a, b in zip(first, second) for p, q in ((a, b), (b, a)) if p]
+        statistic = math.sqrt(max(sum(terms) / 2, 0))
+    return method, statistic, statistic >= 0.1

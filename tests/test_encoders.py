@@ -3,16 +3,19 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from deskwatch.errors import ConfigurationError, ValidationError
+from deskwatch.errors import ConfigurationError, ModelError, ValidationError
 from deskwatch.functions.text import ticket_text
 from deskwatch.operators.encoders import BatchEncoder, HashingEncoder, TokenMeanEncoder, transformer_encoder
 from deskwatch.operators.frames import literal_frame
-from deskwatch.plans import embedding
+from deskwatch.operators.training import LATE_FUSION
+from deskwatch.plans import embedding, lifecycle, scoring
 from deskwatch.schema import ACCEPTED_VALUES
+from deskwatch.sources.encoders import restore_encoder, save_encoder
 from deskwatch.sources.inputs import read_table
 from deskwatch.sources.runs import run_log
+from deskwatch.streaming import backfill
 from tests import plain
-from tests.builders import read_rows
+from tests.builders import logged, read_rows, request_body, ticket, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -122,7 +125,8 @@ def summing_model(table: np.ndarray) -> bytes:
     return message((1, 8), (7, graph), (8, message((2, 14))))
 
 
-def test_transformer_gives_the_first_token_state_over_128_pieces(spark, tmp_path):
+@pytest.fixture
+def transformer(tmp_path):
     pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "log", "##in", "late"]
     tokenizer = Tokenizer(models.WordPiece({piece: at for at, piece in enumerate(pieces)}, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
@@ -130,9 +134,42 @@ def test_transformer_gives_the_first_token_state_over_128_pieces(spark, tmp_path
     tokenizer.post_processor = processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(summing_model(np.eye(len(pieces), dtype=np.float32)))
+    return transformer_encoder(str(tmp_path), len(pieces))
 
-    found = vectors(spark, transformer_encoder(str(tmp_path), len(pieces)), ["LOGIN late?", "late " * 500] * 40)
 
+def test_every_scoring_job_restores_the_transformer_of_its_run(spark, awkward_dir, workspace, tmp_path, transformer):
+    one_tree = LATE_FUSION.with_params(maxIter=1)
+    lifecycle.train_wide_fusion(spark, awkward_dir, workspace.path, transformer, one_tree)
+    data_dir = write_tables(tmp_path / "new", tickets=[ticket()], api_requests=[logged(1, request_body())])
+
+    (explained,) = scoring.feature_contributions(spark, data_dir, workspace.path).collect()
+    assert len(explained.contributions) == 12 + transformer.width
+    for job in (scoring.risk_worklist, backfill.score_request_stream, backfill.latest_risk_stream):
+        (row,) = job(spark, data_dir, workspace.path).collect()
+        assert row.risk_score == round(1 / (1 + np.exp(-explained.margin)), 4)
+
+
+def test_an_encoder_that_is_gone_or_has_changed_is_never_replaced(workspace, tmp_path):
+    weight = tmp_path / "weight.txt"
+    weight.write_text("1")
+
+    def load():
+        return lambda texts: np.full((len(texts), 2), float(weight.read_text()), np.float32)
+
+    save_encoder(BatchEncoder("weighted", load, width=2), workspace)
+    assert restore_encoder(workspace).name == "weighted"
+    weight.write_text("2")
+    with pytest.raises(ModelError, match="weighted cannot be restored.*no longer gives"):
+        restore_encoder(workspace)
+    weight.write_text("unreadable")
+    with pytest.raises(ModelError, match="weighted cannot be restored"):
+        restore_encoder(workspace)
+    with pytest.raises(ModelError, match="none was saved"):
+        restore_encoder(workspace / "elsewhere")
+
+
+def test_transformer_gives_the_first_token_state_over_128_pieces(spark, transformer):
+    found = vectors(spark, transformer, ["LOGIN late?", "late " * 500] * 40)
     assert found == [[0, 1, 1, 1, 1, 1, 1], [0, 0, 1, 1, 0, 0, 126]] * 40
 
 

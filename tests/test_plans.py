@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from deskwatch.operators.features import with_features
+from deskwatch.operators.ordering import running_totals
 from deskwatch.operators.requests import judge_requests, valid_requests
 from deskwatch.operators.splitting import with_stratified_split
 from deskwatch.operators.uploads import good_records, judge_records
@@ -68,3 +70,15 @@ def test_reports_leave_the_free_text_unread(spark, awkward_dir, plan, job):
 
 def test_the_score_range_reaches_the_scan(spark, awkward_dir, plan):
     assert "LessThanOrEqual(score,1.0)" in plan(evaluation.confusion_matrix(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("session", ["spark", "sliced_spark"])
+def test_running_totals_do_not_shuffle_the_sorted_ranges_again(request, session, plan):
+    rows = request.getfixturevalue(session).range(1000).selectExpr("id", "id % 3 AS name", "1 AS amount")
+    assert shuffles(plan(running_totals(rows, ["name"], ["id"], ["amount"]))) == 0
+
+
+def test_the_day_of_a_worklist_reaches_the_scan(spark, awkward_dir, plan, monkeypatch):
+    monkeypatch.setattr(scoring, "materialize", lambda rows: rows)
+    worklist = scoring.risk_worklist(spark, awkward_dir, day=date(2024, 2, 7))
+    assert "StringStartsWith(created_at,2024-02-07)" in plan(worklist)

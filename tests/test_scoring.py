@@ -1,6 +1,8 @@
 import math
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 from deskwatch.errors import ModelError
 from deskwatch.functions import risk, trees
 from deskwatch.operators.frames import literal_frame
+from deskwatch.operators.scoring import MODELS_PER_PASS
 from deskwatch.plans import scoring
 from deskwatch.plans.requests_sql import PARSE_REQUESTS
 from deskwatch.plans.scoring_sql import RISK_WORKLIST, WORKLIST_CAPTURE
-from deskwatch.sources.models import load_forest
+from deskwatch.sources.models import load_forest, newest_run
 from deskwatch.sources.outputs import OutputTable
+from deskwatch.sources.runs import RUN_NAME_FORMAT
 from tests import plain
 from tests.builders import (
     ARROW_SCHEMAS,
     INPUTS,
     NEWEST_RUN,
+    OLDER_RUN,
     dirty_ticket,
     model_tables,
     random_tree,
@@ -114,11 +119,10 @@ def test_requests_are_scored_and_explained_once_each(sliced_spark, awkward_dir,
     expected = []
     for row in requests:
         score = 1 / (1 + math.exp(-row["margin"]))
-        level = ["Low", "Medium", "High", "Critical"][sum(score > bound for bound in (0.2, 0.5, 0.75))]
         reasons = [
             (reason["feature"], reason["impact"], reason["direction"]) for reason in plain.reasons(row["contributions"])
         ]
-        expected.append((row["request_id"], round(score, 4), level, score > 0.5, reasons, "v2"))
+        expected.append((row["request_id"], round(score, 4), level(score), score > 0.5, reasons, "v2"))
     assert_same_rows(scoring.score_requests(sliced_spark, awkward_dir, workspace.path).collect(), expected)
     assert all(OutputTable(workspace / name).read().count() for name in ("rejected_requests", "unseen_categories"))
 
@@ -172,3 +176,82 @@ def test_worklist_cuts_a_busy_day_and_one_day_can_be_replaced(spark, tmp_path, w
 
     table = OutputTable(workspace / "worklist")
     assert [table.read_partition("day", day).count() for day in (busy, quiet)] == [2, 90]
+
+    emptied = write_tables(tmp_path / "emptied", tickets=rows[-1:], **model_tables())
+    assert scoring.risk_worklist(spark, emptied, workspace.path, busy).collect() == []
+    assert table.read_partition("day", busy).count() == 0 and table.read().count() == 90
+
+
+def test_the_newest_of_very_many_runs_is_found_and_any_other_by_name(spark, tmp_path):
+    tables = model_tables()
+    moments = (datetime(2024, 1, 31) + timedelta(minutes=minutes) for minutes in range(10_001))
+    tables["model_runs"] += [tables["model_runs"][0] | {"run_name": f"{at:{RUN_NAME_FORMAT}}"} for at in moments]
+    data_dir = write_tables(tmp_path, tickets=[ticket()], **tables)
+    assert scoring.score_tickets(spark, data_dir).first().run_name == NEWEST_RUN
+    assert scoring.score_tickets(spark, data_dir, run=OLDER_RUN).first().run_name == OLDER_RUN
+    with pytest.raises(ModelError, match="No run 01_01_2000_00_00_00"):
+        scoring.score_tickets(spark, data_dir, run="01_01_2000_00_00_00")
+
+
+def test_a_forest_of_over_half_a_million_nodes_is_applied(spark, tmp_path):
+    nodes = random_tree(random.Random(4), INPUTS, 9)
+    tree = {"tree_id": 0, "run_name": NEWEST_RUN, "round_no": 1, "nodes": nodes}
+    copies = 500_000 // len(nodes) + 1
+    single = write_tables(tmp_path / "single", **model_tables() | {"model_trees": [tree]})
+    large = write_tables(tmp_path / "large", tickets=[ticket()], **model_tables() | {"model_trees": [tree] * copies})
+    model = plain.StoredModel(single, NEWEST_RUN)
+    expected = model.run["base_margin"] + copies * plain.expected_leaf(nodes, model.inputs(ticket()))
+    assert scoring.score_tickets(spark, large).first().margin == pytest.approx(expected)
+
+
+def test_contributions_add_up_over_groups_of_trees(workspace, awkward_dir):
+    forest = newest_run(workspace, awkward_dir).load().forest
+    rows = pa.array(np.random.default_rng(0).normal(size=(20, len(INPUTS))).tolist())
+    assert trees.explainer(forest, nodes_per_group=10)(rows) == pytest.approx(trees.explainer(forest)(rows))
+
+
+def level(score: float) -> str:
+    return ["Low", "Medium", "High", "Critical"][sum(score > bound for bound in (0.2, 0.5, 0.75))]
+
+
+def scores_by(run_name: str, data_dir: str) -> list[float]:
+    model = plain.StoredModel(data_dir, run_name)
+    return [1 / (1 + math.exp(-model.margin(model.inputs(row)))) for row in plain.dated_tickets(data_dir)]
+
+
+def test_more_runs_than_fit_in_one_pass_are_compared(spark, tmp_path):
+    chance, tables = random.Random(2), model_tables()
+    for day in range(1, MODELS_PER_PASS + 1):
+        treeless = {"run_name": f"{day:02d}_06_2024_00_00_00", "base_margin": day / 2 - 2.2}
+        tables["model_runs"].append(tables["model_runs"][0] | treeless)
+    data_dir = write_tables(tmp_path, tickets=[dirty_ticket(chance, number) for number in range(60)], **tables)
+    changes = defaultdict(list)
+    for name in {run["run_name"] for run in tables["model_runs"]} - {NEWEST_RUN}:
+        for old, new in zip(scores_by(name, data_dir), scores_by(NEWEST_RUN, data_dir)):
+            changes[name, level(old), level(new)].append(new - old)
+    expected = [(*move, len(found), sum(found) / len(found)) for move, found in changes.items()]
+    assert_same_rows(scoring.compare_runs(spark, data_dir).collect(), expected)
+
+
+def test_monthly_quality_and_daily_capture(spark, awkward_dir):
+    months, days = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for row, score in zip(plain.dated_tickets(awkward_dir), scores_by(NEWEST_RUN, awkward_dir)):
+        months[row["created"].date().replace(day=1)].append((score, plain.escalated(row)))
+        days[row["created"].date()][row["ticket_id"]].append((score, plain.escalated(row)))
+
+    def quality(month, cases):
+        positives, flagged = sum(label for _, label in cases), [label for score, label in cases if score > 0.5]
+        recall, precision = (sum(flagged) / count if count else None for count in (positives, len(flagged)))
+        mean = sum(score for score, _ in cases) / len(cases)
+        counts = len(cases), positives, len(flagged), sum(flagged)
+        return month, *counts, recall, precision, mean, recall is not None and recall < 0.8
+
+    def capture(day, tickets):
+        order = sorted(tickets, key=lambda name: (-round(max(tickets[name])[0], 4), name))
+        labels = [max(label for _, label in tickets[name]) for name in order]
+        reviewed, caught = len(labels[:100]), sum(labels[:100])
+        shares = reviewed / len(labels), caught / sum(labels) if any(labels) else None
+        return day, len(labels), sum(labels), reviewed, caught, *shares
+
+    assert_same_rows(scoring.monthly_model_quality(spark, awkward_dir).collect(), [*starmap(quality, months.items())])
+    assert_same_rows(scoring.worklist_capture(spark, awkward_dir).collect(), [*starmap(capture, days.items())])

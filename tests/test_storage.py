@@ -9,16 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ConfigurationError, StorageError
-from deskwatch.operators.frames import literal_frame
-from deskwatch.plans import ingestion
+from deskwatch.operators.frames import literal_frame, materialize, temporary_checkpoints
+from deskwatch.plans import ingestion, lifecycle
 from deskwatch.schema import HOURS, TICKET_COLUMNS
 from deskwatch.session import shared_folder
 from deskwatch.sources.csv_files import write_snapshot
-from deskwatch.sources.database import EMBEDDED_URL, Database
+from deskwatch.sources.database import Database
 from deskwatch.sources.outputs import COMPACT_AFTER, OutputTable
 from deskwatch.sources.runs import PUBLISHED, Run, run_log, start_time
-from deskwatch.sources.workspace import WORKSPACE_SETTING, open_workspace
-from tests.builders import csv_record, frame, ticket
+from deskwatch.sources.workspace import WORKSPACE_SETTING, Folder, open_workspace, scratch_folder
+from tests.builders import EMBEDDED_URL, csv_record, frame, ticket
 from tests.comparison import assert_same_rows, records
 
 
@@ -39,8 +39,6 @@ def test_a_cluster_never_falls_back_to_what_only_one_machine_sees():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-    with pytest.raises(ConfigurationError, match="database"):
-        Database.configured(cluster, allow_embedded=True)
 
 
 def test_a_failed_replacement_leaves_the_old_table(spark, workspace):
@@ -78,12 +76,37 @@ def test_one_partition_is_replaced_alone(spark, workspace):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
     table = OutputTable(workspace / "table")
     table.replace(literal_frame(spark, [(1, first), (2, first), (3, second)], "n int, day date"), partition_by="day")
-    table.replace_partitions(literal_frame(spark, [(9, first)], "n int, day date"), partition_by="day")
+    table.replace_partitions(literal_frame(spark, [(9, first)], "n int, day date"), "day", [first])
     assert table.read_partition("day", first).collect() == [(9, first)]
     assert table.read_partition("day", second).collect() == [(3, second)]
     assert sorted(table.read().collect()) == [(3, second), (9, first)]
-    table.replace_partitions(literal_frame(spark, [(7, first)], "n int, day date"), partition_by="day")
+    table.replace_partitions(literal_frame(spark, [(7, first)], "n int, day date"), "day", [first])
     assert sorted(table.read().collect()) == [(3, second), (7, first)]
+    table.replace_partitions(literal_frame(spark, [], "n int, day date"), "day", [second])
+    assert table.read_partition("day", second).collect() == []
+    assert table.read().collect() == [(7, first)]
+
+
+def test_appending_neither_lists_nor_reads_the_history(spark, workspace, monkeypatch):
+    table = OutputTable(workspace / "table")
+    monkeypatch.setattr(Folder, "children", None)
+    for batch_id in range(COMPACT_AFTER + 2):
+        table.append(pairs(spark, ("same", batch_id % 3)), batch_id)
+        assert table.version() == batch_id + 1
+    assert sorted(row.amount for row in table.read().collect()) == sorted(at % 3 for at in range(COMPACT_AFTER + 2))
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+
+
+def test_temporary_checkpoints_and_scratch_folders_are_removed_and_nothing_else(spark):
+    def location(rows):
+        return Folder(spark, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+    lasting = materialize(spark.range(3))
+    with temporary_checkpoints(), scratch_folder(spark) as scratch:
+        passing = materialize(lasting.where("id > 0"))
+        assert passing.count() == 2 and location(passing).exists() and scratch.exists()
+    assert not location(passing).exists() and not scratch.exists()
+    assert lasting.count() == 3
 
 
 def test_runs_get_distinct_names_in_time_order_and_share_a_log(workspace):
@@ -120,9 +143,26 @@ def test_any_text_survives_a_snapshot(spark, tmp_path):
     assert_same_rows(records(snapshot.read(spark)), rows)
 
 
-def test_database_needs_an_address(spark):
+@pytest.mark.parametrize("job", [ingestion.database_round_trip, lifecycle.train_from_database])
+def test_database_needs_an_address(spark, tiny_dir, job):
     with pytest.raises(ConfigurationError, match="spark.deskwatch.database.url"):
-        Database.configured(spark)
+        job(spark, tiny_dir)
+
+
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("string", [None, "", "it's", "é", "2024", *(f"2024-01-{day:02d} 10:00:00" for day in range(1, 30))]),
+        ("date", [None, *(date(2024, 1, day) for day in range(1, 30))]),
+        ("double", [None, -2.5, *(float(number) for number in range(30))]),
+    ],
+)
+def test_a_table_that_others_wrote_is_read_whole_and_in_parallel(spark, kind, values):
+    rows = [(True, value) for value in values] * 2
+    literal_frame(spark, rows, f"flag boolean, created_at {kind}").write.jdbc(EMBEDDED_URL, "others", mode="overwrite")
+    table = Database.configured(spark, EMBEDDED_URL).read_table("others")
+    assert_same_rows(table.collect(), rows)
+    assert table.select(F.spark_partition_id()).distinct().count() >= 6
 
 
 def test_database_table_is_replaced_and_read_in_parallel(spark):
@@ -131,6 +171,7 @@ def test_database_table_is_replaced_and_read_in_parallel(spark):
     assert database.replace_table(frame(spark, "tickets", [ticket(9, **{HOURS: math.inf})] * 2), "replaced") == 2
     table = database.read_table("replaced")
     assert table.rdd.getNumPartitions() > 1
+    assert spark.read.jdbc(EMBEDDED_URL, "replaced").columns == list(TICKET_COLUMNS)
     assert_same_rows(records(table), [ticket(9, **{HOURS: None})] * 2)
 
 

@@ -4,8 +4,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from deskwatch.operators.ordering import running_totals, with_position
-from deskwatch.sources.database import EMBEDDED_URL, Database
+from deskwatch.sources.database import Database
 from deskwatch.sources.outputs import OutputTable
+from tests.builders import EMBEDDED_URL
 
 ROWS = 30_000
 

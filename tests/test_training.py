@@ -1,10 +1,13 @@
 """Training jobs. The ensembles are given a few trees: what is tested is the data they see and what is saved."""
 
+import random
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from deskwatch.operators.features import with_features
 from deskwatch.operators.frames import literal_frame
 from deskwatch.operators.training import Classifier, Dataset, ModelSpec, Result
 from deskwatch.operators.vectors import fused_inputs
-from deskwatch.plans import lifecycle, scoring, training
+from deskwatch.plans import evaluation, lifecycle, scoring, training
 from deskwatch.plans.features_sql import FUSE_FEATURES
 from deskwatch.plans.requests_sql import PARSE_REQUESTS
 from deskwatch.schema import HOURS
@@ -24,8 +27,19 @@ from deskwatch.sources.inputs import read_table
 from deskwatch.sources.models import newest_run
 from deskwatch.sources.outputs import OutputTable
 from deskwatch.sources.runs import Run, run_log
+from deskwatch.sources.workspace import Folder
 from tests import plain
-from tests.builders import ESCALATING, model_tables, read_rows, ticket, write_tables
+from tests.builders import (
+    EMBEDDED_URL,
+    ESCALATING,
+    NEWEST_RUN,
+    csv_file,
+    frame,
+    model_tables,
+    read_rows,
+    ticket,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, keyed, run_sql
 
 FEW_TREES = models.LATE_FUSION.with_params(maxIter=4)
@@ -68,15 +82,15 @@ def test_the_models_have_their_documented_settings():
 
 
 def test_classes_weigh_alike_and_held_out_rows_are_not_learned_from(spark):
-    rows = [([float(number)], int(number < 3), "train" if number < 12 else "test") for number in range(20)]
-    data = Dataset.of(literal_frame(spark, rows, "inputs array<double>, escalated int, split string"))
+    rows = [(f"T{at}", [float(at)], int(at < 3), "train" if at < 12 else "test") for at in range(20)]
+    data = Dataset.of(literal_frame(spark, rows, "ticket_id string, inputs array<double>, escalated int, split string"))
     assert sorted(data.train.groupBy("label").sum("weight").collect()) == [(0, 9), (1, 9)]
     assert (data.train.count(), data.test.count()) == (12, 8)
 
 
 def test_best_model_goes_by_recall_then_roc_auc_then_name():
     def result(name, recall, roc_auc):
-        return Result(ModelSpec(name, None, {}), None, {"recall": recall, "roc_auc": roc_auc})
+        return Result(ModelSpec(name, None, {}), None, {"recall": recall, "roc_auc": roc_auc}, None, 1)
 
     results = [result("a", 0.8, 0.99), result("b", 0.9, None), result("d", 0.9, 0.7), result("c", 0.9, 0.7)]
     assert models.best_result(results).spec.name == "c"
@@ -232,6 +246,7 @@ def test_a_saved_run_scores_raw_rows_as_the_trained_model_scored_its_inputs(spar
     assert sorted(row[:2] for row in scores) == sorted((row["request_id"], plain.escalated(row)) for row in requests)
 
     run = only_run(workspace)
+    assert not (run.finished("fuse").folder / "classification_report").exists()
     inputs = OutputTable(run.finished("embed").folder / "vectors").read().withColumn("inputs", fused_inputs())
     trained = Classifier.load(spark, (run.finished("fuse").folder / "model").path).with_score(inputs)
     served = newest_run(workspace, tiny_dir).load().with_score(with_features(read_table(spark, tiny_dir, "tickets")))
@@ -244,7 +259,7 @@ def test_without_drift_nothing_is_retrained(spark, learnable_dir, workspace):
     assert only_run(workspace).finished("prepare") is None
 
 
-def test_after_drift_a_rival_is_judged_on_the_same_rows_and_needs_its_encoder_to_score(spark, tmp_path, workspace):
+def test_after_drift_a_rival_is_judged_on_the_same_rows_and_keeps_its_encoder(spark, tmp_path, workspace):
     encoder = BatchEncoder(
         "lengths", lambda: lambda texts: np.array([[len(text), 1] for text in texts], np.float32), width=2
     )
@@ -254,6 +269,91 @@ def test_after_drift_a_rival_is_judged_on_the_same_rows_and_needs_its_encoder_to
         ("stored", True, 20, 60, False),
         ("retrained", True, 20, 60, True),
     ]
-    with pytest.raises(ModelError, match="lengths"):
-        newest_run(workspace, data_dir).load()
-    assert newest_run(workspace, data_dir, encoder).load().run_name == only_run(workspace).name
+    model = newest_run(workspace, data_dir).load()
+    assert (model.run_name, model.encoder.name) == (only_run(workspace).name, "lengths")
+
+
+def test_models_depend_neither_on_the_cores_nor_on_the_files(spark, tmp_path, monkeypatch):
+    chance = random.Random(5)
+
+    def noisy(number):
+        hours = chance.expovariate(0.05)
+        return ticket(number, **{HOURS: hours}, **(ESCALATING if chance.random() < hours / 100 else {}))
+
+    # Spark samples its split points only above 10,000 training rows.
+    tickets = [noisy(number) for number in range(14_000)] + [ticket(7)] * 500
+    whole, pieces = write_tables(tmp_path / "whole", tickets=tickets), str(tmp_path / "pieces")
+    read_table(spark, whole, "tickets").repartition(5).write.parquet(f"{pieces}/tickets.parquet")
+    specs = [models.DECISION_TREE, SMALL_FOREST.with_params(numTrees=3), models.BOOSTED_TUNED.with_params(maxIter=3)]
+
+    def held_out_scores(data_dir, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        workspace = Folder(spark, str(tmp_path / f"on-{cores}"))
+        training.train_tabular_models(spark, data_dir, workspace.path, specs)
+        return only_run(workspace).held_out_scores.read().drop("trial").collect()
+
+    assert_same_rows(held_out_scores(whole, 2), held_out_scores(pieces, 7))
+
+
+def test_the_partitions_are_a_setting_and_share_the_copies_of_a_row(spark):
+    session = spark.newSession()
+    session.conf.set(models.PARTITIONS_SETTING, "3")
+    rows = session.range(100).selectExpr("'T1' ticket_id", "array(1D) inputs", "1 escalated", "'train' split")
+    sizes = Dataset.of(rows).train.groupBy(F.spark_partition_id()).count()
+    assert sorted(row["count"] for row in sizes.collect()) == [33, 33, 34]
+
+
+def test_the_report_and_the_evaluation_jobs_read_the_same_held_out_scores(spark, tiny_dir, workspace):
+    specs = [models.DECISION_TREE, models.BOOSTED_BASELINE.with_params(maxIter=3)]
+    report = sorted(training.trained_model_report(spark, tiny_dir, workspace.path, specs).collect())
+    run = only_run(workspace)
+    scores = run.held_out_scores.read()
+    assert scores.dtypes == read_table(spark, tiny_dir, "model_scores").dtypes
+    evaluated = evaluation.roc_curve(spark, tiny_dir, workspace.path, run.name).collect()
+    for spec in specs:
+        own = [row.score for row in scores.collect() if (row.trial, row.model) == (run.name, spec.name)]
+        curve = [row for row in report if row[:2] == (spec.name, "roc")]
+        assert [(row.position, row.threshold) for row in curve] == list(enumerate(sorted(set(own), reverse=True), 1))
+        for row in (*curve, *(row for row in evaluated if row.model == spec.name)):
+            assert row.true_positives + row.false_positives == sum(score >= row.threshold for score in own)
+        assert (curve[-1].tpr, curve[-1].fpr, curve[-1].feature) == (1, 1, None)
+        shares = [row.importance for row in report if row[:2] == (spec.name, "importance")]
+        assert len(shares) == 12 and shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
+    assert len(evaluated) == sum(row.section == "roc" for row in report)
+
+
+def test_every_run_pulls_the_database_table_afresh(spark, tmp_path, workspace):
+    delivery = csv_file("a.csv", [ticket(1, created_at="soon"), ticket(500), "broken"])
+    data_dir = write_tables(tmp_path / "data", tickets=learnable_tickets(), upload_records=delivery, **model_tables())
+    train = partial(lifecycle.train_from_database, spark, data_dir, EMBEDDED_URL, "pulled", workspace=workspace.path)
+
+    first = train(tabular=[models.DECISION_TREE], fusion=FEW_TREES).collect()
+    frame(spark, "tickets", [ticket(501)]).write.jdbc(EMBEDDED_URL, "pulled", mode="append")
+    second = train(load=False, tabular=[STUMP]).collect()
+
+    assert sorted(row[:4] for row in first) == [("decision_tree", 401, 400, 100), ("late_fusion", 401, 400, 100)]
+    assert [row[:4] for row in second] == [(STUMP.name, 402, 401, 100)]
+    (published,) = Run.published(workspace)
+    assert published.finished("ingest").report == {"rows": 401, "columns": 20}
+
+
+def test_the_wide_model_learns_from_all_780_inputs(spark, tmp_path, workspace):
+    troubled = {**ESCALATING, "initial_message": "slow login again"}
+    data_dir = write_tables(tmp_path / "data", tickets=[ticket(n, **({} if n % 4 else troubled)) for n in range(400)])
+    rows = lifecycle.train_wide_fusion(spark, data_dir, workspace.path, fusion=FEW_TREES).collect()
+    assert Counter((row.split, row.input_count) for row in rows) == {("train", 780): 320, ("test", 780): 80}
+    assert all(row.prediction == row.escalated for row in rows)
+    logged = keyed(run_log(workspace).read(), "subject")["late_fusion"]["parameters"]
+    assert (logged["encoder"], logged["width"], logged["partitions"]) == ("hashed_words", "768", "4")
+
+
+def test_two_published_runs_score_with_their_own_encoders(spark, awkward_dir, workspace):
+    both = lifecycle.score_with_run_encoder(spark, awkward_dir, workspace.path, fusion=FEW_TREES)
+    found = keyed(both, "run", "request_id")
+    expected = keyed(scoring.score_requests(spark, awkward_dir), "request_id")
+    assert found.keys() == {(run, request_id) for run in ("stored", "fresh") for request_id in expected}
+    for request_id, wanted in expected.items():
+        stored, fresh = found["stored", request_id], found["fresh", request_id]
+        assert (stored["input_count"], fresh["input_count"]) == (28, 780)
+        assert (round(stored["score"], 4), stored["top_reasons"]) == (wanted["risk_score"], wanted["top_reasons"])
+    assert [run.name for run in Run.published(workspace)][1:] == [NEWEST_RUN]
