@@ -325,16 +325,17 @@ def test_the_report_and_the_evaluation_jobs_read_the_same_held_out_scores(spark,
 def test_every_run_pulls_the_database_table_afresh(spark, tmp_path, workspace):
     delivery = csv_file("a.csv", [ticket(1, created_at="soon"), ticket(500), "broken"])
     data_dir = write_tables(tmp_path / "data", tickets=learnable_tickets(), upload_records=delivery, **model_tables())
-    train = partial(lifecycle.train_from_database, spark, data_dir, EMBEDDED_URL, "pulled", workspace=workspace.path)
+    settings = {"workspace": workspace.path, "tabular": [models.DECISION_TREE], "fusion": STUMP}
+    train = partial(lifecycle.train_from_database, spark, data_dir, EMBEDDED_URL, "pulled", **settings)
 
-    first = train(tabular=[models.DECISION_TREE], fusion=FEW_TREES).collect()
+    first = train().collect()
     frame(spark, "tickets", [ticket(501)]).write.jdbc(EMBEDDED_URL, "pulled", mode="append")
-    second = train(load=False, tabular=[STUMP]).collect()
+    second = train(load=False).collect()
 
-    assert sorted(row[:4] for row in first) == [("decision_tree", 401, 400, 100), ("late_fusion", 401, 400, 100)]
-    assert [row[:4] for row in second] == [(STUMP.name, 402, 401, 100)]
-    (published,) = Run.published(workspace)
-    assert published.finished("ingest").report == {"rows": 401, "columns": 20}
+    assert [row[:4] for row in first] == [("decision_tree", 401, 400, 100), (STUMP.name, 401, 400, 100)]
+    assert [row[1:4] for row in second] == [(402, 401, 100)] * 2
+    shapes = [run.finished("ingest").report for run in Run.published(workspace)]
+    assert shapes == [{"rows": 402, "columns": 20}, {"rows": 401, "columns": 20}]
 
 
 def test_the_wide_model_learns_from_all_780_inputs(spark, tmp_path, workspace):
