@@ -1,8 +1,9 @@
 """Output tables in plain Parquet that readers never see half written.
 
-Every write goes to a new folder and counts only once a numbered note lists it. The latest note lists all the
-writes that make up the table, so neither readers nor writers go through its history. A job that stops midway leaves
-the table as it was, and nothing is ever overwritten or deleted. One application writes to a table at a time.
+Every write goes to a new folder and counts only once a numbered note lists it. The latest note lists the writes
+that make up the table, or the recent ones and the note to go on with, so a writer never reads the history. A job
+that stops midway leaves the table as it was, and nothing is ever overwritten or deleted. One application writes to
+a table at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import takewhile
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
@@ -26,9 +28,11 @@ from deskwatch.sources.workspace import Folder
 # So many writes are merged into one: all of an upserted table, or the latest small ones of a table that is added to.
 COMPACT_AFTER = 16
 SMALL_WRITE_ROWS = 100_000
+WRITES_PER_NOTE = 64
 
-# Models that are trained side by side report to the same tables.
-_COMMITTING = threading.Lock()
+# By table. Models that are trained side by side report to the same ones.
+_LOCKS: WeakValueDictionary[str, threading.Lock] = WeakValueDictionary()
+_FINDING_LOCK = threading.Lock()
 
 log = logging.getLogger(__name__)
 
@@ -66,30 +70,33 @@ class OutputTable:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make ``rows`` the table's whole content."""
-        return self._write(rows, lambda _: True, partition_by=partition_by)
+        with self._lock():
+            return self._write(rows, partition_by=partition_by)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Iterable[object]) -> Written:
         """Make ``rows`` the whole content of the partitions with these values, and keep the others."""
         names = {self._partition_name(partition_by, value) for value in values}
-
-        def is_superseded(write: Written) -> bool:
-            return write.partitions is not None and names.issuperset(write.partitions)
-
-        return self._write(rows, is_superseded, partition_by=partition_by, partitions=sorted(names))
+        with self._lock():
+            kept = [write for write in self._current() if write.partitions is None or set(write.partitions) - names]
+            return self._write(rows, kept, partition_by=partition_by, partitions=sorted(names))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Add rows. Repeating the latest ``batch_id``, as a restarted stream does, changes nothing."""
-        writes = self._current()
-        latest = writes[0].batch_id if writes and batch_id is not None else None
-        if latest is not None and batch_id <= latest:
-            if batch_id < latest:
+        with self._lock():
+            version = self.version()
+            recent, earlier = self._note(version)
+            latest = recent[0].batch_id if recent and batch_id is not None else None
+            if latest is not None and batch_id < latest:
                 raise StorageError(f"{self.folder.path} is past batch {batch_id}; it belongs to another checkpoint.")
-            return writes[0]
-        merged = writes if self.key else list(takewhile(lambda write: write.rows < SMALL_WRITE_ROWS, writes))
-        if len(merged) < COMPACT_AFTER:
-            return self._write(rows, lambda _: False, batch_id=batch_id)
-        earlier = self._read(merged).join(rows, list(self.key), "left_anti") if self.key else self._read(merged)
-        return self._write(rows.unionByName(earlier).hint("rebalance"), merged.__contains__, batch_id=batch_id)
+            if latest is not None and batch_id == latest:
+                return recent[0]
+            merged = recent if self.key else list(takewhile(lambda write: write.rows < SMALL_WRITE_ROWS, recent))
+            if len(merged) >= COMPACT_AFTER:
+                old = self._read(merged).join(rows, list(self.key), "left_anti") if self.key else self._read(merged)
+                rows, recent = rows.unionByName(old).hint("rebalance"), recent[len(merged) :]
+            elif len(recent) >= WRITES_PER_NOTE:
+                recent, earlier = [], version
+            return self._write(rows, recent, earlier, batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Written:
         """Insert or update rows by key. Only the changes are written, except for a periodic compaction."""
@@ -130,10 +137,23 @@ class OutputTable:
         naming = self.folder.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         return naming.getPartitionPathString(column, str(value))
 
+    def _lock(self) -> threading.Lock:
+        with _FINDING_LOCK:
+            return _LOCKS.setdefault(self.folder.path, threading.Lock())
+
+    def _note(self, version: int) -> tuple[list[Written], int]:
+        """The writes that a version lists, and the version that lists the rest, or 0."""
+        note = self._notes.read_note(str(version)) or {"writes": [], "earlier": 0}
+        writes = [Written(**write | {"folder": self.folder / write["folder"]}) for write in note["writes"]]
+        return writes, note["earlier"]
+
     def _current(self) -> list[Written]:
         """The writes that make up the table, newest first."""
-        note = self._notes.read_note(str(self.version())) or {"writes": []}
-        return [Written(**write | {"folder": self.folder / write["folder"]}) for write in note["writes"]]
+        writes, version = [], self.version()
+        while version:
+            listed, version = self._note(version)
+            writes += listed
+        return writes
 
     def _read(self, writes: list[Written]) -> DataFrame:
         if writes[0].partitions is not None:
@@ -146,15 +166,14 @@ class OutputTable:
         latest = F.max_by(others, F.col("_metadata.file_path")).alias("latest")
         return rows.groupBy(*self.key).agg(latest).select(*self.key, "latest.*").select(*rows.columns)
 
-    def _write(self, rows: DataFrame, is_superseded: Callable[[Written], bool], **details: object) -> Written:
-        folder, counted = self.folder / f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}", Observation()
+    def _write(self, rows: DataFrame, kept: Iterable[Written] = (), earlier: int = 0, **details: object) -> Written:
+        version = self.version() + 1
+        folder, counted = self.folder / f"{version:010d}-{uuid.uuid4().hex[:8]}", Observation()
         observed = rows.observe(counted, F.count("*").alias("rows"))
         observed.write.parquet(folder.path, partitionBy=details.get("partition_by"))
         written = Written(folder, counted.get["rows"], rows.schema.jsonValue(), **details)
-        with _COMMITTING:
-            writes = [written, *(write for write in self._current() if not is_superseded(write))]
-            note = {"writes": [vars(write) | {"folder": write.folder.name} for write in writes]}
-            self._notes.write_note(str(self.version() + 1), note)
+        writes = [vars(write) | {"folder": write.folder.name} for write in (written, *kept)]
+        self._notes.write_note(str(version), {"writes": writes, "earlier": earlier})
         log.info("Wrote %d rows to %s", written.rows, self.folder.path)
         return written
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from deskwatch.errors import ConfigurationError, StorageError
 from deskwatch.operators.frames import literal_frame, materialize, temporary_checkpoints
+from deskwatch.operators.training import side_by_side
 from deskwatch.plans import ingestion, lifecycle
 from deskwatch.schema import HOURS, TICKET_COLUMNS
 from deskwatch.session import shared_folder
+from deskwatch.sources import outputs
 from deskwatch.sources.csv_files import write_snapshot
 from deskwatch.sources.database import Database
 from deskwatch.sources.outputs import COMPACT_AFTER, OutputTable
@@ -97,6 +99,15 @@ def test_appending_neither_lists_nor_reads_the_history(spark, workspace, monkeyp
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_notes_stay_short_when_large_writes_come_from_several_threads(spark, workspace, monkeypatch):
+    monkeypatch.setattr(outputs, "SMALL_WRITE_ROWS", 0)
+    monkeypatch.setattr(outputs, "WRITES_PER_NOTE", 2)
+    table = OutputTable(workspace / "table")
+    side_by_side(spark, lambda amount: table.append(pairs(spark, ("a", amount))), range(5))
+    assert sorted(row.amount for row in table.read().collect()) == list(range(5))
+    assert len((table.folder / "_versions").read_note("5")["writes"]) == 1
+
+
 def test_temporary_checkpoints_and_scratch_folders_are_removed_and_nothing_else(spark):
     def location(rows):
         return Folder(spark, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
