@@ -16,6 +16,18 @@ from deskwatch.llm.tables import read_corpus_table, read_documents
 from deskwatch.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from deskwatch.operators.frames import literal_frame
 
+__all__ = [
+    "url_verdicts",
+    "document_languages",
+    "quality_verdicts",
+    "deduplicated_lines",
+    "near_copy_groups",
+    "benchmark_contamination",
+    "document_likelihoods",
+    "token_digests",
+    "chat_examples",
+]
+
 # The crawl's allow and block list: host, path and verdict.
 URL_RULES = (
     ("org", "/", ALLOW),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ConfigurationError
-from deskwatch.llm.jobs import URL_RULES, url_verdicts
+from deskwatch.llm.__main__ import main
+from deskwatch.llm.jobs import URL_RULES
 from deskwatch.llm.url_filter import RULE_SCHEMA, TRIE_BYTES, judge_urls
 from deskwatch.operators.frames import literal_frame
 from tests.comparison import assert_same_rows, records
@@ -19,10 +20,11 @@ def judged(spark, urls, rules, **settings):
     return records(judge_urls(pages, literal_frame(spark, rules, RULE_SCHEMA), **settings))
 
 
-def test_sample_pages(spark, sample_dir):
+def test_sample_pages_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, str(tmp_path / "verdicts")])
     pages = sample_rows(sample_dir, "pages")
     expected = [{"page_id": page["page_id"]} | plain.url_verdict(page["url"], URL_RULES) for page in pages]
-    assert_same_rows(records(url_verdicts(spark, sample_dir)), expected)
+    assert_same_rows(records(spark.read.parquet(str(tmp_path / "verdicts"))), expected)
 
 
 def test_the_longest_rule_wins_and_hosts_match_by_whole_labels(spark):
