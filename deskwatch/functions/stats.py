@@ -25,11 +25,6 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: the correlation of two non-null columns, or null if either is constant."""
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-
-
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate over counted values: the non-null value with the highest count, ties to the smallest."""
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("key"), value.alias("value"))))["value"]

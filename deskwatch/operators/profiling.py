@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from deskwatch.functions.parsing import comparable
-from deskwatch.functions.stats import most_frequent, pearson
+from deskwatch.functions.stats import most_frequent
 from deskwatch.operators.frames import as_text, literal_frame, stacked, stacked_values
 
 # A column with fewer distinct values than this is treated as a category.
@@ -107,19 +107,39 @@ def category_shares(rows: DataFrame, names: Sequence[str], limit: int = CATEGORY
     )
 
 
+def _moments_by_presence(numbers: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair and combination of present variables: ``rows``, ``covariance`` and the moments of ``x`` and ``y``."""
+
+    def moments(name: str) -> str:
+        value = f"`{name}`"
+        return f"struct(avg({value}) mean, covar_pop({value}, {value}) variance, min({value}) low, max({value}) high)"
+
+    cells = (f"struct({moments(a)} x, {moments(b)} y, covar_pop(`{a}`, `{b}`) covariance)" for a, b in pairs)
+    grouped = numbers.groupBy(*map(F.isnull, numbers.columns))
+    measured = grouped.agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(cells)})").alias("cells"))
+    return measured.select("rows", F.posexplode("cells")).select("pos", "rows", "col.*").dropna(subset="covariance")
+
+
 def pairwise_correlations(rows: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
-    """Pearson's correlation of every ordered pair of variables, each over the rows where both are present."""
-    names = list(variables)
-    pairs = list(combinations_with_replacement(names, 2))
-    x, y = F.col("col.x"), F.col("col.y")
-    cells = F.expr("array({})".format(", ".join(f"struct(`{a}` AS x, `{b}` AS y)" for a, b in pairs)))
-    measured = (
-        rows.select(*(value.cast("double").alias(name) for name, value in variables.items()))
-        .select(F.posexplode(cells))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("pos")
-        .agg(F.count("*").alias("pair_count"), pearson(x, y).alias("correlation"))
-    )
+    """Pearson's correlation of every ordered pair of variables, each over the rows where both are present.
+
+    One aggregation reduces the rows that have the same variables to their co-moments, which are then pooled per pair.
+    """
+    pairs = list(combinations_with_replacement(variables, 2))
+    numbers = rows.select(*(value.cast("double").alias(name) for name, value in variables.items()))
+    size, pair = F.col("rows"), Window.partitionBy("pos")
+    means = {f"d{side}": F.col(f"{side}.mean") for side in "xy"}
+    offsets = {name: mean - F.sum(size * mean).over(pair) / F.sum(size).over(pair) for name, mean in means.items()}
+
+    def pooled(within: str, first: str, second: str) -> Column:
+        return F.sum(size * (F.col(within) + F.col(first) * F.col(second)))
+
+    # A computed variance can be rounding noise; the extremes tell a constant exactly.
+    both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    spread = F.sqrt(pooled("x.variance", "dx", "dx")) * F.sqrt(pooled("y.variance", "dy", "dy"))
+    correlation = F.when(both_vary, F.try_divide(pooled("covariance", "dx", "dy"), spread))
+    parts = _moments_by_presence(numbers, pairs).withColumns(offsets)
+    measured = parts.groupBy("pos").agg(F.sum(size).alias("pair_count"), correlation.alias("correlation"))
     both_ways = {(position, *ordered) for position, pair in enumerate(pairs) for ordered in (pair, pair[::-1])}
     listed = literal_frame(rows.sparkSession, sorted(both_ways), "pos int, column_a string, column_b string")
     # One row per pair of variables.
