@@ -87,7 +87,8 @@ class Database:
 
     def _text_ranges(self, table: str, column: str) -> list[str] | None:
         """Predicates for even ranges of a text column, from the database's own counts of its prefixes."""
-        prefix = f"CAST({column} AS CHAR({_PREFIX_LENGTH}))"
+        # Large objects compare only after a cast. It is wide because one that cuts text costs a warning per row.
+        prefix = f"SUBSTR(CAST({column} AS CHAR(250)), 1, {_PREFIX_LENGTH})"
         prefixes = f"(SELECT {prefix} AS opening FROM {table}) openings"
         counts = self._query(f"SELECT opening, COUNT(*) AS total FROM {prefixes} GROUP BY opening").toDF("text", "rows")
         # Bounds are written into SQL, so only harmless ones qualify.
