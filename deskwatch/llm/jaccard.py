@@ -74,12 +74,16 @@ def _with_representative(profiles: DataFrame) -> DataFrame:
 
 
 def _members(representatives: DataFrame) -> DataFrame:
-    """``(key, node)`` for the keys that several sets have. Of keys with the very same sets, one is enough."""
-    postings = representatives.select(F.explode("keys").alias("key"), "node")
-    holders = F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")
+    """``(key, node)``: the sets that have to be compared with each other.
+
+    Near copies share many band keys, each held by nearly the same sets. Those with the very same sets count once,
+    and those whose first set in a random order is the same are united, so a crowd is not compared again per key.
+    """
+    postings, drawn = representatives.select(F.explode("keys").alias("key"), "node"), F.xxhash64("node")
+    holders = F.count("*").alias("size"), F.min(drawn).alias("first"), F.bit_xor(drawn).alias("all")
     shared = postings.groupBy("key").agg(*holders).where(F.col("size") > 1)
-    distinct = shared.groupBy("size", "first", "all").agg(F.min("key").alias("key")).select("key")
-    return materialize(small_lookup_join(postings, distinct, "key", "left_semi"))
+    distinct = shared.groupBy("size", "first", "all").agg(F.min("key").alias("key")).select("key", "first")
+    return materialize(small_lookup_join(postings, distinct, "key").selectExpr("first AS key", "node").distinct())
 
 
 def _signatures(docs: DataFrame, profiles: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
