@@ -173,8 +173,10 @@ def _links(candidates: DataFrame, signatures: DataFrame, similarity: Similarity)
         yield {"a": a.filter(linked), "b": b.filter(linked)}
 
     pairs = materialize(candidates)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = small_lookup_join(signatures.select("node", "shingles"), ends, "node", "left_semi")
     for end in "ab":
-        pairs = salted_join(pairs, signatures.select("node", "shingles").toDF(end, f"{end}_shingles"), end)
+        pairs = salted_join(pairs, needed.toDF(end, f"{end}_shingles"), end)
     return generate(pairs.select("a", "b", "a_shingles", "b_shingles"), intersect, "a long, b long")
 
 
