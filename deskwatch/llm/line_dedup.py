@@ -1,8 +1,11 @@
 """Removing runs of lines that repeat across a corpus, with DataFrame functions alone.
 
-Texts are cut into chunks where a rolling hash over their lines' hashes has a local minimum (Bjørner, Blass and
-Gurevich, 2010). A cut depends only on the lines around it, so a passage is cut alike wherever it is pasted, and
-its inner chunks are equal. The chunks at its two ends may take in neighbouring lines, and then stay.
+Texts are cut into *chunks* where a rolling hash over their lines' hashes has a local minimum (Bjørner, Blass and
+Gurevich, 2010). A cut depends only on the lines around it, so pasted text is cut alike wherever it stands, and its
+inner chunks are equal. The chunks at its two ends may take in neighbouring lines. What they leave behind is found
+through *passages*: the lines that some 50 consecutive words touch, which are also the same wherever they stand.
+
+Both kinds of *span* travel as fingerprints. Only those that are to go are fetched and compared byte for byte.
 """
 
 from collections.abc import Callable
@@ -20,6 +23,8 @@ from deskwatch.operators.joins import small_lookup_join
 
 # A line break before a line that is not blank. Blank lines thus travel with the line above them.
 _LINE_START = r"\n(?=[ \t\x0B\f\r]*+[^\n])"
+# What a span adds to the size of a lookup.
+_SPAN_BYTES = 48
 
 
 def _using(value: Column, build: Callable[[Column], Column]) -> Column:
@@ -31,6 +36,27 @@ def _rotated(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))
 
 
+def _lines(text: Column | str) -> Column:
+    return F.split(text, _LINE_START)
+
+
+def _bare(lines: Column) -> Column:
+    """The lines without the blank ones that travel with them."""
+    return F.transform(lines, lambda line: F.substring_index(line, "\n", 1))
+
+
+def _hashes(lines: Column) -> Column:
+    return F.transform(_bare(lines), lambda line: F.xxhash64(line))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _within(by_line: Column, span: Column) -> Column:
+    return F.transform(F.sequence(span["start"], span["end"] - 1), lambda line: by_line[line])
+
+
 @dataclass(frozen=True)
 class Chunking:
     """Where texts are cut.
@@ -39,15 +65,20 @@ class Chunking:
     smaller than at the ``horizon`` breaks on either side. Chunks so have more than ``horizon`` lines, and
     ``2 * horizon + 1`` on average. Equal lines give equal hashes and no minimum; there, and in any other long
     stretch, a cut is made every ``max_lines`` lines.
+
+    A repeated run of lines with at least ``passage_words`` words is found whole, wherever the cuts fall.
     """
 
     window: int = 2
     horizon: int = 1
     max_lines: int = 12
+    passage_words: int = 50
 
     def __post_init__(self):
         if not (1 <= self.window <= 64 and 1 <= self.horizon < self.max_lines):
             raise ConfigurationError("Chunking needs a window of 1 to 64 lines and 1 <= horizon < max_lines.")
+        if self.passage_words < 1:
+            raise ConfigurationError("A passage needs at least one word.")
 
     def _rolling_hashes(self, line_hashes: Column) -> Column:
         """At position ``i``, the hash of the break before line ``i``."""
@@ -70,73 +101,138 @@ class Chunking:
 
         return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), begins_chunk)
 
-    def _chunks_of_lines(self, lines: Column) -> Column:
+    def chunk_spans(self, line_hashes: Column) -> Column:
+        """The ``start`` and exclusive ``end`` of each chunk, from the hashes of a text's lines."""
+        n_lines = F.size(line_hashes)
+
         def between(starts: Column, build: Callable[[Column, Column], Column]) -> Column:
             def stretches(known: Column) -> Column:
-                return F.transform(known, lambda start, at: build(start, F.nvl(F.get(known, at + 1), F.size(lines))))
+                return F.transform(known, lambda start, at: build(start, F.nvl(F.get(known, at + 1), n_lines)))
 
             return _using(starts, stretches)
 
         def regular_cuts(start: Column, end: Column) -> Column:
             return F.sequence(start, F.greatest(start, end - self.horizon - 1), F.lit(self.max_lines))
 
-        hashes = _using(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-        starts = F.flatten(between(_using(hashes, self._minima), regular_cuts))
-        return between(starts, lambda start, end: F.slice(lines, start + 1, end - start))
+        minima = _using(self._rolling_hashes(line_hashes), self._minima)
+        return between(F.flatten(between(minima, regular_cuts)), _span)
+
+    def passage_spans(self, line_words: Column) -> Column:
+        """The ``start`` and exclusive ``end`` of each passage, at most two per line, from the lines' word counts."""
+        reach = self.passage_words - 1
+
+        def touched(line_of: Column) -> Column:
+            def moves_on(word: Column) -> Column:
+                return ~line_of[word].eqNullSafe(F.get(line_of, word - 1))
+
+            words = F.sequence(F.lit(0), F.size(line_of) - self.passage_words)
+            openers = F.filter(words, lambda word: moves_on(word) | moves_on(word + reach))
+            spans = F.transform(openers, lambda word: _span(line_of[word], line_of[word + reach] + 1))
+            return F.when(F.size(line_of) > reach, spans).otherwise(F.array())
+
+        # Once a line fills a passage, its further words give no other spans.
+        numbered = F.transform(line_words, lambda words, line: F.array_repeat(line, F.least(words, F.lit(reach + 1))))
+        return _using(F.flatten(numbered), touched)
 
     def chunks(self, text: Column | str) -> Column:
         """A text as an array of chunks, each an array of lines. Joining all by line breaks restores the text."""
-        return _using(F.split(text, _LINE_START), self._chunks_of_lines)
 
+        def cut(lines: Column) -> Column:
+            return F.transform(_using(_hashes(lines), self.chunk_spans), lambda span: _within(lines, span))
+
+        return _using(_lines(text), cut)
+
+
+def _span_table(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``(owner, start, end, is_passage, fingerprint)`` of every passage, and of every chunk of several lines."""
+    hashes, words = F.col("hashes"), F.col("words")
+
+    def measures(lines: Column) -> Column:
+        counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+        return F.struct(_hashes(lines).alias("hashes"), counts.alias("words"))
+
+    def fingerprinted(spans: Column, is_passage: bool) -> Column:
+        def describe(span: Column) -> Column:
+            fingerprint = F.xxhash64(F.lit(is_passage), _within(hashes, span))
+            return span.withField("is_passage", F.lit(is_passage)).withField("fingerprint", fingerprint)
+
+        return F.transform(spans, describe)
 
-def _chunk_table(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """One row per chunk of several lines."""
+    def without_opening(span: Column) -> Column:
+        """Blank lines that open a text have no line above them, and belong to no span."""
+        return _span(F.greatest(span["start"], (words[0] == 0).cast("int")), span["end"])
+
+    chunks = F.transform(chunking.chunk_spans(hashes), without_opening)
+    chunks = F.filter(chunks, lambda span: span["end"] - span["start"] > 1)
+    spans = F.concat(fingerprinted(chunks, False), fingerprinted(chunking.passage_spans(words), True))
     owned = docs.select(precedence(document_key()).alias("owner"), "text")
-    numbered = owned.select("owner", F.posexplode(chunking.chunks("text")).alias("number", "lines"))
-    # Blank lines that open a text have no line above them, and don't make a chunk one of several lines.
-    opens_blank = (F.col("number") == 0) & ~F.col("lines")[0].rlike(r"\S")
-    return numbered.where(F.size("lines") - opens_blank.cast("int") > 1).select(
-        "owner", "number", F.array_join("lines", "\n").alias("chunk"), F.xxhash64("lines").alias("fingerprint")
-    )
+    return owned.select("owner", F.inline(F.array(_using(_lines("text"), measures)))).select("owner", F.inline(spans))
+
+
+def _place() -> Column:
+    """Where a span stands, in the order that decides which occurrence is the first."""
+    return F.struct("owner", "start", "end")
 
 
-def _later_copies(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """``(document, number)`` of the chunks that equal an earlier chunk byte for byte."""
-    chunks = _chunk_table(docs, chunking)
-    repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = materialize(small_lookup_join(chunks, repeated, "fingerprint", "left_semi"))
+def _suspects(spans: DataFrame) -> DataFrame:
+    """``(fingerprint, document, start, end)`` of the spans that are to go, and of their first occurrences.
+
+    A line goes with its chunk if it can, and otherwise with one passage. Though passages overlap, the bytes to
+    compare are thus about those that are removed.
+    """
+    repeated = spans.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
+    alike = materialize(small_lookup_join(spans, repeated, "fingerprint", "left_semi"))
+    firsts = alike.groupBy("fingerprint").agg(F.min(_place()).alias("first"))
+    later = small_lookup_join(alike, firsts, "fingerprint").where(_place() != F.col("first"))
+    claim = F.struct("is_passage", _place().alias("copy"), "fingerprint", "first").alias("claim")
+    claims = later.select("owner.document", claim, F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    chosen = claims.groupBy("document", "line").agg(F.min("claim").alias("claim")).select("claim.*")
+    both = chosen.select("fingerprint", F.inline(F.array("copy", "first")))
+    return materialize(both.select("fingerprint", "owner.document", "start", "end").distinct())
+
+
+def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects that equal an earlier one byte for byte."""
+
+    def with_bytes(lines: Column) -> Column:
+        return F.transform("spans", lambda span: span.withField("bytes", F.array_join(_within(lines, span), "\n")))
+
+    wanted = suspects.groupBy("document").agg(F.collect_list(F.struct("fingerprint", "start", "end")).alias("spans"))
+    holders = join_by_document(docs.select("doc_id", "text"), wanted, "inner", _SPAN_BYTES * F.size("spans"))
+    owned = holders.select(precedence(document_key()).alias("owner"), "text", "spans")
+    fetched = owned.select("owner", F.inline(_using(_bare(_lines("text")), with_bytes)))
     # Grouping by the bytes is the comparison. It is pre-aggregated, so a chunk found everywhere burdens no task.
-    originals = suspects.groupBy("fingerprint", "chunk").agg(F.min(F.struct("owner", "number")).alias("first"))
-    return suspects.select("owner.document", "number").subtract(
-        originals.select("first.owner.document", "first.number")
-    )
+    originals = fetched.groupBy("fingerprint", "bytes").agg(F.min(_place()).alias("first"))
+    return suspects.subtract(originals.select("fingerprint", "first.owner.document", "first.start", "first.end"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Remove from ``text`` each multi-line chunk that occurred before; add ``n_chunks_removed``, ``n_chars_removed``.
+    """Remove from ``text`` the chunks and passages that occurred before; add ``n_lines_removed``, ``n_chars_removed``.
 
-    The first occurrence stays: the one with the smallest ``doc_id`` (nulls last), then the earliest in its text.
-    Different texts under one id are put in order by a hash. Repeated rows are one document and get the same
-    result. A single line is never removed by itself, so null, empty and one-line texts stay as they are. A text
-    that loses all its chunks becomes empty.
+    The first occurrence stays: the one with the smallest ``doc_id`` (nulls last), then the earliest in its text. No
+    line thus vanishes from the corpus. Different texts under one id are put in order by a hash. Repeated rows are
+    one document and get the same result. Blank lines are neither compared nor counted, and go with the line above.
+    A single line goes by itself only if it is as long as a passage. Null and empty texts stay as they are, and a
+    text that loses all its lines becomes empty, but for blank lines that opened it.
     """
     name = unused_name(docs, "removed")
-    findings = _later_copies(docs, chunking).groupBy("document").agg(F.collect_list("number").alias(name))
-    removed = F.col(name)
+    copies = _later_copies(docs, _suspects(_span_table(docs, chunking)))
+    numbered = copies.select("document", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    findings, removed = numbered.groupBy("document").agg(F.collect_set("line").alias(name)), F.col(name)
 
-    def remainder(chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-        return F.array_join(F.flatten(F.transform(kept, lambda number: chunks[number])), "\n")
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     marked = join_by_document(docs, findings, "left", value_bytes=4 * F.size(removed))
-    text = F.when(removed.isNull(), F.col("text")).otherwise(_using(chunking.chunks("text"), remainder))
+    text = F.when(removed.isNull(), F.col("text")).otherwise(_using(_lines("text"), remainder))
     length = F.when(removed.isNull(), 0).otherwise(F.length("text")).cast("long")
     result = F.struct(
         text.alias("text"),
-        F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_chunks_removed"),
+        F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_lines_removed"),
         length.alias("n_chars_removed"),
     )
     # As the output of a generator, the text is not rebuilt for each filter that uses it.
-    others = columns_except(marked, "text", "n_chunks_removed", "n_chars_removed")
+    others = columns_except(marked, "text", "n_lines_removed", "n_chars_removed")
     rewritten = marked.select(*others, F.inline(F.array(result)))
     return rewritten.withColumn("n_chars_removed", F.col("n_chars_removed") - length).drop(name)

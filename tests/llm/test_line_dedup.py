@@ -1,4 +1,5 @@
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,23 +8,32 @@ from deskwatch.llm import line_dedup
 from deskwatch.llm.jobs import deduplicated_lines
 from deskwatch.llm.line_dedup import Chunking, remove_repeated_chunks
 from deskwatch.operators import joins
-from tests.llm.builders import ODD_TEXTS, documents, lines, sample_rows
+from tests.llm import plain
+from tests.llm.builders import ODD_TEXTS, documents, lines, prose, sample_rows
 
 
 def chunks_of(spark, texts, chunking=Chunking()):
     return [chunks for _, chunks in sorted(documents(spark, texts).select("doc_id", chunking.chunks("text")).collect())]
 
 
-def plainly_deduplicated(spark, texts):
+def plainly_deduplicated(spark, texts, chunking=Chunking()):
     seen = set()
-    for doc_id, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts))):
-        kept = []
-        for chunk in map(tuple, chunks or ()):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        rest = text and "\n".join(line for chunk in kept for line in chunk)
-        yield doc_id, rest, len(chunks or ()) - len(kept), len(text or "") - len(rest or "")
+    for doc_id, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts, chunking))):
+        whole = [line for chunk in chunks or () for line in chunk]
+        line_of = [at for at, line in enumerate(whole) for _ in plain.words(line)]
+        cuts = pairwise([0, *accumulate(map(len, chunks or ()))])
+        filled = ([at for at in range(*cut) if plain.words(whole[at])] for cut in cuts)
+        spans = [("chunk", numbers) for numbers in filled if len(numbers) > 1]
+        touched = sorted(set(zip(line_of, line_of[chunking.passage_words - 1 :])))
+        spans += [("passage", range(first, last + 1)) for first, last in touched]
+        gone = set()
+        for kind, numbers in spans:
+            content = kind, *(whole[at].partition("\n")[0] for at in numbers)
+            if content in seen:
+                gone.update(numbers)
+            seen.add(content)
+        rest = text and "\n".join(line for at, line in enumerate(whole) if at not in gone)
+        yield doc_id, rest, len(gone), len(text or "") - len(rest or "")
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, horizon=2, max_lines=8)])
@@ -40,20 +50,47 @@ def test_a_passage_is_cut_alike_wherever_it_is_pasted(spark):
     chance = random.Random(1)
     passage = lines(chance, 60)
     texts = ["\n".join([*lines(chance, shift), *passage, *lines(chance, 3)]) for shift in range(8)]
-    first, *later = sorted(remove_repeated_chunks(documents(spark, texts)).collect())
+    chunks_alone = Chunking(passage_words=10_000)
+    first, *later = sorted(remove_repeated_chunks(documents(spark, texts), chunks_alone).collect())
     assert first.text == texts[0]
     for row in later:
         left = row.text.split("\n")
         assert len(set(left) & set(passage)) <= 10 and len(set(left) - set(passage)) == row.doc_id + 3
 
 
+def test_a_passage_of_50_words_goes_whole_however_few_lines_it_has(spark):
+    chance, texts, expected = random.Random(3), [], []
+    for lengths in ([50], [49], [200], [49, 1], [1, 70, 1], [20, 20, 20], [1] * 50, [9] * 40):
+        passage = [" ".join(prose(chance, length)) for length in lengths]
+        for copy, (above, below, gap) in enumerate([(2, 2, "\n"), (0, 3, "\n\n"), (5, 0, "\n"), (1, 1, "\n")]):
+            before, after = lines(chance, above), lines(chance, below)
+            texts.append(gap.join([*before, *passage, *after]))
+            expected.append(gap.join([*before, *after]) if copy and sum(lengths) >= 50 else texts[-1])
+    assert [row.text for row in sorted(remove_repeated_chunks(documents(spark, texts)).collect())] == expected
+
+
+def test_overlapping_passages_go_and_every_line_stays_somewhere(sliced_spark):
+    chance, chunking = random.Random(4), Chunking(passage_words=6)
+    pool = ["", " ", *(" ".join(prose(chance, length)) for length in (1, 1, 1, 2, 2, 3, 3, 4, 5, 6, 9))]
+    texts = [*ODD_TEXTS, *("\n".join(chance.choices(pool, k=chance.randrange(14))) for _ in range(200))]
+    found = sorted(remove_repeated_chunks(documents(sliced_spark, texts), chunking).collect())
+    assert found == list(plainly_deduplicated(sliced_spark, texts, chunking))
+    assert set(pool) <= {line for row in found for line in (row.text or "").split("\n")}
+
+
+def test_a_long_copy_of_short_lines_is_compared_only_once(spark):
+    text = "\n".join(f"word{at}" for at in range(5000))
+    suspects = line_dedup._suspects(line_dedup._span_table(documents(spark, [text, text]), Chunking()))
+    assert sum(row.end - row.start for row in suspects.collect()) == 2 * 5000
+
+
 @pytest.mark.parametrize("strain", ["none", "no broadcasts", "colliding fingerprints"])
 def test_only_later_byte_for_byte_copies_go(sliced_spark, monkeypatch, strain):
-    table = line_dedup._chunk_table
+    table = line_dedup._span_table
     if strain == "no broadcasts":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     if strain == "colliding fingerprints":
-        monkeypatch.setattr(line_dedup, "_chunk_table", lambda *of: table(*of).withColumn("fingerprint", F.lit(1)))
+        monkeypatch.setattr(line_dedup, "_span_table", lambda *of: table(*of).withColumn("fingerprint", F.lit(1)))
     chance = random.Random(2)
     pool = ["a", "A", "a ", "b\r", "é", "", " ", "c"]
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(pool, k=chance.randrange(14))) for _ in range(300))]

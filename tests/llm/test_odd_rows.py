@@ -27,7 +27,7 @@ OPERATORS = {
     "n_tokens": lambda docs: encode_texts(docs, PieceModel.load(), packed=True),
     "spans": lambda docs: find_personal_data(docs, SpanModel.untrained()),
     "score": lambda docs: score_texts(docs, train_language_model(docs, classes=4, hash_rows=64, steps=1)),
-    "n_chunks_removed": remove_repeated_chunks,
+    "n_lines_removed": remove_repeated_chunks,
     "kept": lambda docs: judge_quality(docs, DecisionList()),
 }
 
