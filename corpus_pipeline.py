@@ -41,7 +41,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     A shortened text gets its new ``n_chars``. All other rows, null and empty texts among them, pass unchanged.
     """
     rewritten = remove_repeated_chunks(spread(docs).select("doc_id", "text", F.struct("*").alias("row")))
-    is_untouched = F.col("n_chunks_removed") == 0
+    is_untouched = F.col("n_lines_removed") == 0
     shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     remaining = rewritten.where(is_untouched | F.col("text").rlike(r"\S"))
     return remaining.select(F.when(is_untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
