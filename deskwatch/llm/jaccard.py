@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join over word shingles, reduced to the groups that its links form.
+"""An exact Jaccard self-join over word shingles: all its links, or just the groups that they form.
 
 1. Documents with equal sets are represented by one of them.
 2. Representatives meet under *band keys*, which similar sets are certain to share (``Similarity.band_keys``).
@@ -6,22 +6,24 @@
    compatible size, and the bit count of their bitmaps bounds the overlap from above.
 4. Pairs that could still be similar are decided by intersecting their sorted arrays.
 
-Only links between groups that are still apart matter. So each set first proposes just its nearest partner, which
-joins a crowd of near copies in linear time, and a last round compares every pair that is not yet connected.
+For groups, only links between those that are still apart matter. So each set first proposes just its nearest partner,
+which joins a crowd of near copies in linear time, and a last round compares every pair that is not yet connected.
 """
 
 from collections.abc import Iterator
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.llm.components import connected_components
 from deskwatch.llm.rows import document_key, join_by_document, precedence, unused_name
-from deskwatch.llm.shingles import BITMAP_BITS, Similarity, bitmap
+from deskwatch.llm.shingles import BITMAP_BITS, Similarity, bitmap, overlap
 from deskwatch.llm.tasks import Columns, accumulate, annotate, generate, ship
 from deskwatch.operators.frames import literal_frame, materialize
 from deskwatch.operators.joins import salted_join, small_lookup_join
@@ -167,17 +169,22 @@ def _candidates(placed: DataFrame, signatures: DataFrame, similarity: Similarity
 
 
 def _links(candidates: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(a, b, n_shared, jaccard)`` for the candidates that are similar."""
+
     def intersect(a: pa.Array, b: pa.Array, *sides: pa.Array) -> Iterator[Columns]:
         sets = ((np.frombuffer(packed.as_buffer(), np.uint64) for packed in side) for side in sides)
-        linked = np.fromiter(map(similarity.holds, *sets), bool)
-        yield {"a": a.filter(linked), "b": b.filter(linked)}
+        shared = np.fromiter(map(overlap, *sets), np.int64)
+        sizes = [pc.binary_length(side).to_numpy().astype(np.int64) // np.uint64().itemsize for side in sides]
+        linked, jaccard = similarity.is_enough(shared, *sizes), shared / (sum(sizes) - shared)
+        yield {"a": a.filter(linked), "b": b.filter(linked), "n_shared": shared[linked], "jaccard": jaccard[linked]}
 
     pairs = materialize(candidates)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = small_lookup_join(signatures.select("node", "shingles"), ends, "node", "left_semi")
     for end in "ab":
         pairs = salted_join(pairs, needed.toDF(end, f"{end}_shingles"), end)
-    return generate(pairs.select("a", "b", "a_shingles", "b_shingles"), intersect, "a long, b long")
+    schema = "a long, b long, n_shared long, jaccard double"
+    return generate(pairs.select("a", "b", "a_shingles", "b_shingles"), intersect, schema)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -198,12 +205,66 @@ def _components(members: DataFrame, signatures: DataFrame, similarity: Similarit
         tiling = _covering_tiles if is_last else _diagonal_tiles
         placed = tiling(small_lookup_join(labelled, open_keys, "key"), tile_rows, attempt)
         links = _links(_candidates(placed, signatures, similarity, not is_last), signatures, similarity)
-        components = connected_components(links.union(components))
+        components = connected_components(links.select("a", "b").union(components))
         if is_last:
             break
     return components
 
 
+class SimilarityJoin(NamedTuple):
+    """Every link of a corpus. Rows with equal sets form a *class*, named after the ``document_key`` of its first row.
+
+    ``members`` has ``doc_id``, ``class_key``, ``class_size`` and ``n_shingles`` for every input row. ``pairs`` has each
+    two similar classes once: ``a`` and ``b``, each with its first ``doc_id``, its ``class_key`` and its
+    ``class_size``, then ``n_shared`` shingles and their ``jaccard`` index. ``a`` has the smaller id, nulls last.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: how many other rows each is similar to, its copies included."""
+        ends = (F.struct(F.col(f"{own}.class_key"), F.col(f"{other}.class_size")) for own, other in ("ab", "ba"))
+        partners = self.pairs.select(F.inline(F.array(*ends))).groupBy("class_key")
+        counts = partners.agg(F.sum("class_size").alias("n_links"))
+        counted = small_lookup_join(self.members, counts, "class_key", "left")
+        return counted.withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("class_size") - 1)
+
+
+def similarity_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+) -> SimilarityJoin:
+    """All links between different texts, with their exact similarity. Copies are listed, not paired.
+
+    Rows are linked by their texts alone, whether their ids are null, repeated or neither. A row without words has
+    a null ``class_key``, a ``class_size`` of 1 and no link. Other columns are ignored. Different texts that are all
+    near copies of each other have a link for every pair, found in bounded tiles; where it is enough to know what
+    belongs together, ``similarity_groups`` takes linear time for them.
+    """
+    profiles = _profiles(docs, similarity)
+    represented = _with_representative(profiles)
+    members = _members(represented.where(F.col("node") == F.col("representative")))
+    signatures, apart = _signatures(docs, profiles, members, similarity), members.withColumn("component", F.col("node"))
+    placed = _covering_tiles(small_lookup_join(apart, _open_keys(apart), "key"), tile_rows, attempt=0)
+    links = materialize(_links(_candidates(placed, signatures, similarity, False), signatures, similarity))
+
+    summary = F.struct(F.min(precedence()).alias("first"), F.count("*").alias("size")).alias("class")
+    classes = materialize(represented.where(F.col("size") > 0).groupBy("representative").agg(summary))
+    for end in "ab":
+        links = salted_join(links, classes.toDF(end, f"{end}_class"), end)
+
+    def named(found: Column) -> tuple[Column, Column]:
+        return found["first"]["document"].alias("class_key"), F.coalesce(found["size"], F.lit(1)).alias("class_size")
+
+    ordered = {"a": F.least("a_class", "b_class"), "b": F.greatest("a_class", "b_class")}
+    sides = (F.struct(one["first"]["doc_id"].alias("doc_id"), *named(one)).alias(end) for end, one in ordered.items())
+    rows = salted_join(represented.select("doc_id", "size", "representative"), classes, "representative", "left")
+    return SimilarityJoin(
+        members=rows.select("doc_id", *named(F.col("class")), F.col("size").alias("n_shingles")),
+        pairs=links.select(*sides, "n_shared", "jaccard"),
+    )
+
+
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``group_size``, ``is_first`` and ``document``.
 

@@ -30,6 +30,11 @@ def _sorted_set(hashes: np.ndarray) -> np.ndarray:
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
 
+def overlap(first: np.ndarray, second: np.ndarray) -> int:
+    """The size of the intersection of two sorted, non-empty sets."""
+    return np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
+
+
 def _band(size: int) -> int:
     return (size.bit_length() - 1) // _BITS_PER_BAND
 
@@ -80,10 +85,13 @@ class Similarity:
         shared, whole = self._ratio
         return (size + other_size) * (whole - shared) // (whole + shared)
 
+    def is_enough(self, shared: int | np.ndarray, size: int | np.ndarray, other_size: int | np.ndarray):
+        """Whether sets of these sizes are similar if they have ``shared`` shingles in common."""
+        return size + other_size - 2 * shared <= self.max_distance(size, other_size)
+
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sorted, non-empty sets are similar, by their exact intersection."""
-        overlap = np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
-        return len(first) + len(second) - 2 * overlap <= self.max_distance(len(first), len(second))
+        return self.is_enough(overlap(first, second), len(first), len(second))
 
     def band_keys(self, shingles: np.ndarray, is_rare: np.ndarray) -> np.ndarray:
         """Keys of which two different but similar sets share at least one, in the size band of the smaller.

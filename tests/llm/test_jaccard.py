@@ -1,12 +1,13 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from deskwatch.llm import jaccard
 from deskwatch.llm.components import connected_components
-from deskwatch.llm.jaccard import drop_near_duplicates, similarity_groups
+from deskwatch.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
 from deskwatch.llm.jobs import near_copy_groups
 from deskwatch.llm.shingles import Similarity, bitmap
 from deskwatch.operators import joins
@@ -60,6 +61,36 @@ def test_groups_are_those_of_comparing_all_pairs(sliced_spark, monkeypatch, widt
     assert_groups(found, texts, width, threshold)
 
 
+def test_the_join_has_every_link_of_comparing_all_pairs(sliced_spark):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *drifting_texts(random.Random(4))]
+    sets = [plain.shingles(text, 5) for text in texts]
+    first, pairs, links = [*map(sets.index, sets)], [], Counter()
+    for a, b in combinations(range(len(texts)), 2):
+        shared, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if shared and 5 * shared >= 4 * union:
+            links.update((a, b))
+            if (first[a], first[b]) == (a, b):
+                pairs.append((a, b, shared, shared / union))
+
+    joined = similarity_join(with_clashing_columns(documents(sliced_spark, texts)), tile_rows=3)
+
+    assert len(pairs) > 100
+    assert sorted(joined.pairs.select("a.doc_id", "b.doc_id", "n_shared", "jaccard").collect()) == pairs
+    rows = sorted(joined.link_counts().select("doc_id", "n_links", "class_key").collect())
+    assert [row[:2] for row in rows] == [(at, links[at]) for at in range(len(texts))]
+    keys = [row.class_key for row in rows]
+    assert [*map(keys.index, keys)] == first
+
+
+def test_the_join_takes_null_and_repeated_ids_and_no_rows(spark):
+    text = " ".join(prose(random.Random(5), 60))
+    joined = similarity_join(documents(spark, [(None, f"{text} more"), (3, text), (3, text), (3, "other"), (4, None)]))
+    assert joined.pairs.select("a.doc_id", "a.class_size", "b.doc_id", "n_shared").collect() == [(3, 2, None, 56)]
+    counts = sorted(joined.link_counts().select("doc_id", "n_links").collect(), key=str)
+    assert counts == [(3, 0), (3, 2), (3, 2), (4, 0), (None, 2)]
+    assert similarity_join(documents(spark, [])).link_counts().collect() == []
+
+
 def test_sample_groups(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir)}
     assert_groups(near_copy_groups(spark, sample_dir), texts, 3, 0.9)
