@@ -36,6 +36,16 @@ def _rotated(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by))
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Each number plus all before it, in steps that double their reach (Hillis and Steele, 1986)."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), numbers, widened)
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, _LINE_START)
 
@@ -119,20 +129,24 @@ class Chunking:
 
     def passage_spans(self, line_words: Column) -> Column:
         """The ``start`` and exclusive ``end`` of each passage, at most two per line, from the lines' word counts."""
-        reach = self.passage_words - 1
+        width = self.passage_words
+
+        def touched(counts: Column) -> Column:
+            line_of_word = F.flatten(F.transform(counts, lambda words, line: F.array_repeat(line, words)))
+            # Sliding along the words, a passage changes its lines only where its first or last word opens one.
+            openers = _using(
+                _running_sums(counts),
+                lambda ends: F.array_union(F.array_prepend(ends, 0), F.transform(ends, lambda end: end - width + 1)),
+            )
 
-        def touched(line_of: Column) -> Column:
-            def moves_on(word: Column) -> Column:
-                return ~line_of[word].eqNullSafe(F.get(line_of, word - 1))
+            def spans(line_of: Column) -> Column:
+                fitting = F.filter(openers, lambda word: word.between(0, F.size(line_of) - width))
+                return F.transform(fitting, lambda word: _span(line_of[word], line_of[word + width - 1] + 1))
 
-            words = F.sequence(F.lit(0), F.size(line_of) - self.passage_words)
-            openers = F.filter(words, lambda word: moves_on(word) | moves_on(word + reach))
-            spans = F.transform(openers, lambda word: _span(line_of[word], line_of[word + reach] + 1))
-            return F.when(F.size(line_of) > reach, spans).otherwise(F.array())
+            return _using(line_of_word, spans)
 
         # Once a line fills a passage, its further words give no other spans.
-        numbered = F.transform(line_words, lambda words, line: F.array_repeat(line, F.least(words, F.lit(reach + 1))))
-        return _using(F.flatten(numbered), touched)
+        return _using(F.transform(line_words, lambda words: F.least(words, F.lit(width))), touched)
 
     def chunks(self, text: Column | str) -> Column:
         """A text as an array of chunks, each an array of lines. Joining all by line breaks restores the text."""
@@ -166,7 +180,8 @@ def _span_table(docs: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = F.filter(chunks, lambda span: span["end"] - span["start"] > 1)
     spans = F.concat(fingerprinted(chunks, False), fingerprinted(chunking.passage_spans(words), True))
     owned = docs.select(precedence(document_key()).alias("owner"), "text")
-    return owned.select("owner", F.inline(F.array(_using(_lines("text"), measures)))).select("owner", F.inline(spans))
+    measured = owned.select("owner", F.inline(F.array(_using(_lines("text"), measures))))
+    return materialize(measured.select("owner", spans.alias("spans"))).select("owner", F.inline("spans"))
 
 
 def _place() -> Column:
