@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ConfigurationError
-from deskwatch.llm.rows import columns_except, document_key, join_by_document, precedence, unused_name
+from deskwatch.llm.rows import columns_except, document_key, join_by_document, unused_name
 from deskwatch.operators.frames import materialize
-from deskwatch.operators.joins import small_lookup_join
+from deskwatch.operators.joins import salted_join
 
 # A line break before a line that is not blank. Blank lines thus travel with the line above them.
 _LINE_START = r"\n(?=[ \t\x0B\f\r]*+[^\n])"
@@ -157,6 +157,17 @@ class Chunking:
         return _using(_lines(text), cut)
 
 
+def _owner() -> Column:
+    """A document in few bytes, since each of its spans carries it. Sorts by id with nulls last, then by hash."""
+    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("hash")).alias("owner")
+
+
+def _per_document(rows: DataFrame, finding: Column) -> DataFrame:
+    """Aggregate the rows of each ``owner`` under its ``document`` key."""
+    found = rows.groupBy("owner.doc_id", "owner.hash").agg(finding)
+    return found.withColumn("document", document_key(F.col("hash"))).drop("doc_id", "hash")
+
+
 def _span_table(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """``(owner, start, end, is_passage, fingerprint)`` of every passage, and of every chunk of several lines."""
     hashes, words = F.col("hashes"), F.col("words")
@@ -179,7 +190,7 @@ def _span_table(docs: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = F.transform(chunking.chunk_spans(hashes), without_opening)
     chunks = F.filter(chunks, lambda span: span["end"] - span["start"] > 1)
     spans = F.concat(fingerprinted(chunks, False), fingerprinted(chunking.passage_spans(words), True))
-    owned = docs.select(precedence(document_key()).alias("owner"), "text")
+    owned = docs.select(_owner(), "text")
     measured = owned.select("owner", F.inline(F.array(_using(_lines("text"), measures))))
     return materialize(measured.select("owner", spans.alias("spans"))).select("owner", F.inline("spans"))
 
@@ -189,21 +200,23 @@ def _place() -> Column:
     return F.struct("owner", "start", "end")
 
 
+def _each_line() -> Column:
+    return F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+
+
 def _suspects(spans: DataFrame) -> DataFrame:
-    """``(fingerprint, document, start, end)`` of the spans that are to go, and of their first occurrences.
+    """``(fingerprint, owner, start, end)`` of the spans that are to go, and of their first occurrences.
 
     A line goes with its chunk if it can, and otherwise with one passage. Though passages overlap, the bytes to
     compare are thus about those that are removed.
     """
-    repeated = spans.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    alike = materialize(small_lookup_join(spans, repeated, "fingerprint", "left_semi"))
-    firsts = alike.groupBy("fingerprint").agg(F.min(_place()).alias("first"))
-    later = small_lookup_join(alike, firsts, "fingerprint").where(_place() != F.col("first"))
-    claim = F.struct("is_passage", _place().alias("copy"), "fingerprint", "first").alias("claim")
-    claims = later.select("owner.document", claim, F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
-    chosen = claims.groupBy("document", "line").agg(F.min("claim").alias("claim")).select("claim.*")
-    both = chosen.select("fingerprint", F.inline(F.array("copy", "first")))
-    return materialize(both.select("fingerprint", "owner.document", "start", "end").distinct())
+    tallies = spans.groupBy("fingerprint").agg(F.min(_place()).alias("first"), F.count("*").alias("uses"))
+    repeated = tallies.where(F.col("uses") > 1).drop("uses")
+    later = salted_join(spans, repeated, "fingerprint").where(_place() != F.col("first"))
+    claim = F.struct("is_passage", "start", "end", "fingerprint", "first").alias("claim")
+    claims = later.select("owner", claim, _each_line())
+    chosen = claims.groupBy("owner", "line").agg(F.min("claim").alias("claim")).select("owner", "claim.*")
+    return materialize(chosen.select("fingerprint", F.inline(F.array(_place(), "first"))).distinct())
 
 
 def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -212,13 +225,13 @@ def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     def with_bytes(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("bytes", F.array_join(_within(lines, span), "\n")))
 
-    wanted = suspects.groupBy("document").agg(F.collect_list(F.struct("fingerprint", "start", "end")).alias("spans"))
+    wanted = _per_document(suspects, F.collect_list(F.struct("fingerprint", "start", "end")).alias("spans"))
     holders = join_by_document(docs.select("doc_id", "text"), wanted, "inner", _SPAN_BYTES * F.size("spans"))
-    owned = holders.select(precedence(document_key()).alias("owner"), "text", "spans")
+    owned = holders.select(_owner(), "text", "spans")
     fetched = owned.select("owner", F.inline(_using(_bare(_lines("text")), with_bytes)))
     # Grouping by the bytes is the comparison. It is pre-aggregated, so a chunk found everywhere burdens no task.
     originals = fetched.groupBy("fingerprint", "bytes").agg(F.min(_place()).alias("first"))
-    return suspects.subtract(originals.select("fingerprint", "first.owner.document", "first.start", "first.end"))
+    return suspects.subtract(originals.select("fingerprint", "first.*"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -232,8 +245,8 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     name = unused_name(docs, "removed")
     copies = _later_copies(docs, _suspects(_span_table(docs, chunking)))
-    numbered = copies.select("document", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
-    findings, removed = numbered.groupBy("document").agg(F.collect_set("line").alias(name)), F.col(name)
+    findings = _per_document(copies.select("owner", _each_line()), F.collect_set("line").alias(name))
+    removed = F.col(name)
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

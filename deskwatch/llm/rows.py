@@ -22,9 +22,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def document_key() -> Column:
-    """Identifies a document by its id and text. It is never null, and only repeated rows share it."""
-    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text")))
+def document_key(text_hash: Column | None = None) -> Column:
+    """Identifies a document by its id and the ``xxhash64`` of its text. Never null; only repeated rows share it."""
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text") if text_hash is None else text_hash))
 
 
 def precedence(key: Column | str = "document") -> Column:
