@@ -115,8 +115,7 @@ def with_loss_mask(dialogues: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode(texts: pa.Array, spans: pa.Array) -> Columns:
         columns = {"ids": [], "loss_mask": []}
-        for text, learned in zip(texts.to_pylist(), spans.to_pylist()):
-            ids, bounds = shipped.value.encode((text or "").encode())
+        for (ids, bounds), learned in zip(shipped.value.encode_batch(texts), spans.to_pylist()):
             edges = [edge for span in learned or () for edge in (span["start"], span["end"])]
             columns["ids"].append(ids)
             columns["loss_mask"].append(np.searchsorted(edges, bounds[:-1], side="right") % 2 == 1)

@@ -10,7 +10,7 @@ import numpy as np
 from deskwatch.llm.words import expand_ranges
 
 _BLANK = ord(" ")
-_BLANK_MARK = "▁".encode()
+BLANK_MARK = "▁".encode()
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ class Normalizer:
             output, origins = self._collapse(output, origins)
         if first == end:
             return b"", np.array([end])
-        blank = _BLANK_MARK if self.mark_blanks else b" "
+        blank = BLANK_MARK if self.mark_blanks else b" "
         normal = output.tobytes().replace(b" ", blank)
         origins = np.repeat(origins, np.where(output == _BLANK, len(blank), 1))
         if self.add_blank and not self.blank_as_suffix:

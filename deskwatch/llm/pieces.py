@@ -9,19 +9,22 @@ from __future__ import annotations
 import io
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 from sentencepiece import SentencePieceProcessor
 
 from deskwatch.errors import ConfigurationError, ModelError
-from deskwatch.llm.normalizer import CharacterMap, Normalizer
+from deskwatch.llm.normalizer import BLANK_MARK, CharacterMap, Normalizer
 from deskwatch.llm.tasks import Columns, annotate, ship
+from deskwatch.llm.words import Words
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -29,10 +32,11 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Field numbers of the SentencePiece model format: of the model, a piece, the trainer's and the normaliser's settings.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE = 1, 3
-_BLANK_AS_SUFFIX = 24
+_MODEL_TYPE, _BLANK_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _ADD_BLANK, _COLLAPSE_BLANKS, _MARK_BLANKS = 2, 3, 4, 5
-# Values of a piece's type.
-_UNKNOWN, _USER_DEFINED, _BYTE = 2, 4, 6
+# Values of a piece's type, and of a model's.
+_UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 2, 4, 5, 6
+_BPE = 2
 
 # Appended to a model, this overrides its normaliser: no character map, no added blank, no collapsing.
 _SWITCHED_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_BLANK << 3, 0, _COLLAPSE_BLANKS << 3, 0])
@@ -79,6 +83,13 @@ class PieceModel:
             collapse_blanks=bool(settings[_NORMALIZER].get(_COLLAPSE_BLANKS, True)),
             mark_blanks=bool(settings[_NORMALIZER].get(_MARK_BLANKS, True)),
         )
+        # Whether a word has the same pieces wherever it stands. Unknown and unused pieces depend on their surroundings.
+        self.divides_by_word = (
+            settings[_TRAINER].get(_MODEL_TYPE) == _BPE
+            and bool(settings[_TRAINER].get(_BYTE_FALLBACK))
+            and self.normalizer.mark_blanks
+            and not any(kind == _UNUSED or "▁" in text.decode().lstrip("▁") for text, kind in pieces)
+        )
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -95,14 +106,19 @@ class PieceModel:
     def _decoder(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 text, and their bounds: piece ``i`` came from ``text[bounds[i]:bounds[i + 1]]``.
-
-        The begin and end ids, if the model has them, span whatever normalisation trimmed from the two ends. If
-        several pieces come from one character or rule, the last spans it and the others are empty.
-        """
-        normal, origins = self.normalizer.normalize(text)
-        ids = np.array(self._segmenter.encode(normal), np.int32)
+    def _segment(self, normals: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of normalised texts. If the model allows it, each distinct word among them is divided only once."""
+        if not self.divides_by_word:
+            return [np.array(self._segmenter.encode(normal), np.int32) for normal in normals]
+        # Normalised text has no blank of its own, so one can be put before each run of marks to show where words begin.
+        spaced = [one.replace(BLANK_MARK, b" " + BLANK_MARK).replace(BLANK_MARK + b" ", BLANK_MARK) for one in normals]
+        words = Words.of_lists(pc.split_pattern(pa.array(spaced, pa.large_binary()), " "))
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        divided = pa.array(self._segmenter.encode(distinct, num_threads=1), pa.list_(pa.int32()))
+        ids, ends = divided.take(words.codes).flatten().to_numpy(), np.cumsum(words.totals(divided.value_lengths()))
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _aligned(self, ids: np.ndarray, normal: bytes, origins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         sizes = self.piece_bytes[ids]
         if not sizes.all():
             sizes = np.array([len(piece.encode()) for piece in self._segmenter.encode(normal.decode(), out_type=str)])
@@ -110,9 +126,24 @@ class PieceModel:
         if self._segmenter.bos_id() >= 0:
             ids, bounds = np.append(self._segmenter.bos_id(), ids), np.append(0, bounds)
         if self._segmenter.eos_id() >= 0:
-            ids, bounds = np.append(ids, self._segmenter.eos_id()), np.append(bounds, len(text))
+            ids, bounds = np.append(ids, self._segmenter.eos_id()), np.append(bounds, size)
         return ids.astype("<i4"), bounds.astype("<i4")
 
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 text, and their bounds: piece ``i`` came from ``text[bounds[i]:bounds[i + 1]]``.
+
+        The begin and end ids, if the model has them, span whatever normalisation trimmed from the two ends. If
+        several pieces come from one character or rule, the last spans it and the others are empty.
+        """
+        return self.encode_batch(pa.array([text], pa.large_binary()))[0]
+
+    def encode_batch(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``encode`` for each text, at less cost than one by one. A null text is empty."""
+        sources = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        normalized = [*map(self.normalizer.normalize, sources)]
+        segmented = self._segment([normal for normal, _ in normalized])
+        return [self._aligned(ids, *normal, len(text)) for ids, normal, text in zip(segmented, normalized, sources)]
+
     def decode(self, ids: np.ndarray) -> str | None:
         """The text of the ids, or None if one of them is not in the vocabulary."""
         if not ((ids >= 0) & (ids < len(self.piece_bytes))).all():
@@ -131,8 +162,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, packed: bool = False, decod
     stored = np.ndarray.tobytes if packed else np.asarray
 
     def encode(texts: pa.Array) -> Columns:
-        sources = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids, bounds = zip(*(shipped.value.encode(source or b"") for source in sources))
+        ids, bounds = zip(*shipped.value.encode_batch(texts))
         encoded = {"n_tokens": [*map(len, ids)], "ids": [*map(stored, ids)], "byte_bounds": [*map(stored, bounds)]}
         return encoded | ({"decoded": [*map(shipped.value.decode, ids)]} if decode else {})
 

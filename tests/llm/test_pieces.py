@@ -3,6 +3,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
@@ -41,6 +42,28 @@ def test_ids_and_byte_spans_are_those_of_the_library(settings):
         assert (bounds[0], bounds[-1]) == (0, len(text))
 
 
+@pytest.mark.parametrize(
+    "change, by_word",
+    [
+        pytest.param(b"", True, id="stock"),
+        pytest.param(message((3, message((3, 0)))), True, id="no added blank"),
+        pytest.param(message((1, message((1, "a▁b"), (3, 4)))), False, id="a piece of two words"),
+        pytest.param(message((2, message((3, 1)))), False, id="unigram"),
+    ],
+)
+def test_a_batch_is_divided_by_word_only_where_that_changes_nothing(change, by_word):
+    serialized, chance = PieceModel.load().serialized + change, random.Random(7)
+    ours, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
+    atoms = [*AWKWARD, "a b", " the", "ing ", " " * 19]
+    texts = [*ODD_TEXTS, *("".join(chance.choices(atoms, k=chance.randrange(30))) for _ in range(1500))]
+    assert ours.divides_by_word == by_word
+    for text, (ids, bounds) in zip(texts, ours.encode_batch(pa.array(texts)), strict=True):
+        expected = library.encode_as_offset_mapping((text or "").encode())
+        assert ids.tolist() == [1, *expected["ids"], 2], text
+        assert list(pairwise(bounds.tolist()))[1:-1] == expected["offsets"], text
+    assert ours.encode_batch(pa.array([], pa.string())) == []
+
+
 def test_a_piece_leads_back_to_the_characters_it_was_normalised_from():
     text = "  ﬁne   ｄay ".encode()
     _, bounds = PieceModel(variant("nmt_nfkc", 1)).encode(text)
