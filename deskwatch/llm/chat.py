@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskwatch.llm.pieces import PieceModel
 from deskwatch.llm.tasks import Columns, annotate, ship
-from deskwatch.operators.joins import small_lookup_join
+from deskwatch.operators.joins import salted_join, small_lookup_join
 from deskwatch.operators.ordering import running_totals
 
 SYSTEM = "system"
@@ -22,6 +22,8 @@ PART_BYTES = 2**17
 
 # What a turn adds to a part besides its text and speaker.
 _TURN_ALLOWANCE = 64
+# A long conversation is spread over one task per this many parts.
+_PARTS_PER_TASK = 16
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -52,16 +54,42 @@ class ChatTemplate:
         )
 
 
-def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``. Only conversations too long for one are sorted, in ranges that no task has to hold whole."""
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    """One row per conversation and ``part``, with its distinct ``turns`` in order."""
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
+    return turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+
+def _conversation() -> Column:
+    """``conv_id`` as a key that is never null."""
+    return F.to_json(F.struct("conv_id"))
+
+
+def _short_views(turns: DataFrame) -> DataFrame:
+    """Conversations that fit one part, which therefore names all their participants."""
+    participants = F.filter(F.array_distinct(F.col("turns")["speaker"]), lambda name: name != SYSTEM)
+    return _gathered(turns, F.lit(0).cast("long")).withColumn("perspective", F.explode(participants))
+
+
+def _long_views(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Conversations that have to be cut. They are sorted in ranges, so that no task has to hold one whole."""
+    order = [F.asc_nulls_last("turn"), "speaker", "text"]
+    summed = running_totals(turns.distinct(), ["conversation"], order, ["size"])
+    part = F.floor((F.col("running_size") - F.col("size")) / part_bytes)
+    parts = _gathered(summed, part).withColumn("conversation", _conversation())
+    spoken = turns.where(F.col("speaker") != SYSTEM)
+    participants = spoken.select("conversation", F.col("speaker").alias("perspective")).distinct()
+    return salted_join(parts, participants, "conversation", rows_per_salt=_PARTS_PER_TASK).drop("conversation")
+
+
+def _views(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Every ``part`` of a conversation with its ``turns``, once for each ``perspective`` of the whole conversation."""
     size = F.octet_length(F.concat_ws("", "speaker", "text")) + _TURN_ALLOWANCE
-    sized = turns.withColumns({"conversation": F.to_json(F.struct("conv_id")), "size": size})
+    sized = turns.withColumns({"conversation": _conversation(), "size": size})
     totals = sized.groupBy("conversation").agg(F.sum("size").alias("total"))
     marked = small_lookup_join(sized, totals.where(F.col("total") > part_bytes), "conversation", "left")
-    short, long = marked.where(F.isnull("total")), marked.where(F.isnotnull("total")).distinct()
-    summed = running_totals(long, ["conversation"], [F.asc_nulls_last("turn"), "speaker", "text"], ["size"])
-    part = F.floor((F.col("running_size") - F.col("size")) / part_bytes)
-    return short.select(*turns.columns, F.lit(0).alias("part")).union(summed.select(*turns.columns, part))
+    short, long = marked.where(F.isnull("total")), marked.where(F.isnotnull("total"))
+    return _short_views(short).unionByName(_long_views(long, part_bytes))
 
 
 def _learned_spans(messages: Column) -> Column:
@@ -85,18 +113,15 @@ def rotate_perspectives(
     UTF-8 byte ranges of the participant's own contents with their closing markers.
 
     A conversation is cut between turns into parts of about ``part_bytes``, numbered in rising order, so that none
-    has to fit in a task. No turn is cut or lost. A part is rendered for those who speak in it.
+    has to fit in a task. No turn is cut. Every part is rendered for every participant of the conversation, without
+    loss spans where they are silent, so a participant's texts joined by rising ``part`` are their whole dialogue.
 
     Turns are ordered by number (nulls last), speaker and text; repeated rows count once. A null text is empty.
     ``system`` turns stay system messages, and a null speaker is the user ``unknown``; neither has a perspective, so
-    a part with no other speaker gives no row. Rows without ``conv_id`` form one conversation.
+    a conversation with no other speaker gives no row. Rows without ``conv_id`` form one conversation.
     """
     plain = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), F.nvl("text", F.lit("")).alias("text"))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "text")
-    in_order = F.sort_array(F.collect_set(turn)).alias("turns")
-    parts = _in_parts(plain, part_bytes).groupBy("conv_id", "part").agg(in_order)
-    participants = F.filter(F.array_distinct(F.col("turns")["speaker"]), lambda name: name != SYSTEM)
-    views = parts.withColumn("perspective", F.explode(participants))
+    views = _views(plain, part_bytes)
     views = views.withColumn("messages", F.transform("turns", lambda one: template.message(one, F.col("perspective"))))
     lines = F.transform("messages", lambda message: F.concat(message["header"], message["body"], F.lit("\n")))
     return views.select(
