@@ -7,6 +7,7 @@ calibrated probability reaches their kind's threshold are added.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -43,6 +44,8 @@ _CANDIDATES_AT_ONCE = 4096
 _CALIBRATION_STRIDE = 4
 _TRAINING_PARTITIONS = 2
 
+log = logging.getLogger(__name__)
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
@@ -149,7 +152,7 @@ def fit_span_model(
     A candidate is positive if it equals an annotated span; null spans mean that the text has none. Three quarters
     of the texts grow the trees. The rest calibrate them and set each kind's threshold, for which a missed span
     costs as much as ``miss_cost`` needless ones. A kind without a positive example is never added, and without
-    both positive and negative examples the model is ``untrained``.
+    both positive and negative examples the model is ``untrained``, with a warning.
     """
     spans = F.transform("spans", lambda span: F.struct(*(span[field].alias(field) for field in Span._fields)))
     fold = F.pmod(F.crc32("text"), F.lit(_CALIBRATION_STRIDE))
@@ -161,6 +164,7 @@ def fit_span_model(
     growing, calibrating = examples.where(F.col("fold") > 0), examples.where(F.col("fold") == 0)
     seen = growing.select("kind", "label").distinct().collect()
     if {row.label for row in seen} != {0, 1}:
+        log.warning("The span model is untrained for lack of positive or negative examples; only strict formats count")
         return SpanModel.untrained()
     forest = _boost(growing, trees, depth)
     judged = annotate(calibrating, lambda inputs: {"margin": margins(forest, inputs)}, ["inputs"], "margin double")
