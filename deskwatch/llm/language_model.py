@@ -3,7 +3,8 @@
 Tokens are the runs between ASCII white space with A-Z lower-cased, and one end token per text. The most frequent
 tokens have a slot of the ``MaxentModel`` each. All others share slots by their first letters, and divide a slot's
 probability by their training counts plus one, leaving one count for unseen words. So every word of the corpus has
-its own probability, and the probabilities of all tokens add up to 1 in any context.
+its own probability, and the probabilities of all tokens add up to 1 in any context. Slots are shared only as
+outputs: as context, every word is a hash of all its characters.
 
 The vocabulary grows with the corpus and stays a table. Only its bounded head is broadcast; the rest is joined.
 """
@@ -102,14 +103,15 @@ def _lexicon(head: DataFrame, tail: DataFrame, slots: int) -> Lexicon:
     return lexicon
 
 
-def _gradient_step(batch: DataFrame, model: MaxentModel) -> MaxentModel:
+def _gradient_step(batch: DataFrame, lexicon: Broadcast, model: MaxentModel) -> MaxentModel:
     shipped = ship(batch.sparkSession, model)
 
-    def add(statistics: np.ndarray, packed: pa.Array) -> None:
-        slots = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint16)
+    def add(statistics: np.ndarray, texts: pa.Array) -> None:
+        tokens = _tokens(texts)
+        slots = lexicon.value.look_up(tokens.vocabulary)[0][tokens.codes]
         # Single precision is fast and exact enough for one slice, but not for a task's running total.
         of_slice = np.zeros(len(statistics), np.float32)
-        shipped.value.add_statistics(of_slice, slots, pc.binary_length(packed).to_numpy() // slots.itemsize)
+        shipped.value.add_statistics(of_slice, slots, tokens.counts(), tokens.hashes())
         statistics += of_slice
 
     try:
@@ -119,21 +121,15 @@ def _gradient_step(batch: DataFrame, model: MaxentModel) -> MaxentModel:
 
 
 def _fit(docs: DataFrame, lexicon: Broadcast, model: MaxentModel, steps: int) -> MaxentModel:
-    """One pass over the corpus in ``steps`` batches. Texts are encoded once, and each step reads only its own."""
-
-    def encode(texts: pa.Array) -> Columns:
-        tokens = _tokens(texts)
-        slots = lexicon.value.look_up(tokens.vocabulary)[0].astype(np.uint16)[tokens.codes]
-        return {"slots": [text.tobytes() for text in np.split(slots, tokens.offsets[1:-1])]}
-
+    """One pass over the corpus in ``steps`` batches. Texts are dealt out once, and each step reads only its own."""
     spark = docs.sparkSession
     batched = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps)).alias("step"), "text")
     with scratch_folder(spark) as folder:
-        path = (folder / "slots").path
-        annotate(batched, encode, ["text"], "slots binary").drop("text").write.partitionBy("step").parquet(path)
-        encoded = spark.read.schema("slots binary, step long").parquet(path)
+        path = (folder / "batches").path
+        batched.write.partitionBy("step").parquet(path)
+        dealt = spark.read.schema("text string, step long").parquet(path)
         for step in range(steps):
-            model = _gradient_step(encoded.where(F.col("step") == step).select("slots"), model)
+            model = _gradient_step(dealt.where(F.col("step") == step).select("text"), lexicon, model)
     return model
 
 
@@ -162,7 +158,7 @@ def _score_with_head(texts: pa.Array, lexicon: Lexicon, maxent: MaxentModel) ->
     """The scores as if the words outside the head were unseen, and those words."""
     tokens = _tokens(texts)
     slots, counts = lexicon.look_up(tokens.vocabulary)
-    of_slots = tokens.sums(maxent.log10_probabilities(slots[tokens.codes], tokens.counts()))
+    of_slots = tokens.sums(maxent.log10_probabilities(slots[tokens.codes], tokens.counts(), tokens.hashes()))
     rare = tokens.where(counts == 0)
     rare_words = pa.ListArray.from_arrays(rare.offsets.astype(np.int32), rare.vocabulary.take(rare.codes))
     return {

@@ -3,6 +3,9 @@
 Tokens are *slots*: numbers below ``classes ** 2``, whose quotient by ``classes`` is their class. A slot's probability
 is that of its class times its own within the class, so a token costs two short softmaxes (Goodman, 2001). Each
 feature of the context is hashed to a row of one weight table and adds that row to the logits (Mikolov et al., 2011).
+
+Where several words share a slot, ``words`` gives each token's word as a 64-bit number. The context is then made of
+those, and slots are only what is predicted.
 """
 
 from __future__ import annotations
@@ -48,17 +51,17 @@ class MaxentModel:
         priors = np.log(np.maximum(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1), 1e-20))
         return cls(priors.astype(np.float32), np.zeros((hash_rows, classes), np.float32))
 
-    def _features(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One hash per context and token. Before the start of a text stands a token that is no slot."""
-        places = np.arange(len(slots)) + np.repeat(np.arange(len(lengths)) + 1, lengths) * _REACH
-        history = np.zeros(len(slots) + len(lengths) * _REACH, np.uint64)
-        history[places] = slots.astype(np.uint64) + 1
+    def _features(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """One hash per context and token. Before the start of a text stands a token that is no word."""
+        places = np.arange(len(words)) + np.repeat(np.arange(len(lengths)) + 1, lengths) * _REACH
+        history = np.zeros(len(words) + len(lengths) * _REACH, np.uint64)
+        history[places] = words.astype(np.uint64) + 1
         masks = ([_REACH - distance for distance in distances] for distances in CONTEXTS)
         return np.array([window_hashes(history, mask)[places - _REACH] for mask in masks])
 
-    def _decisions(self, slots: np.ndarray, lengths: np.ndarray) -> Iterator[_Decision]:
+    def _decisions(self, slots: np.ndarray, lengths: np.ndarray, words: np.ndarray | None) -> Iterator[_Decision]:
         hash_rows, classes = self.weights.shape
-        features, ones = self._features(slots, lengths), np.ones(classes, np.float32)
+        features, ones = self._features(slots if words is None else words, lengths), np.ones(classes, np.float32)
         salts = mix(np.arange(classes + 1, dtype=np.uint64))
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             tokens = slice(start, start + _TOKENS_AT_ONCE)
@@ -72,21 +75,25 @@ class MaxentModel:
                 odds *= 1 / np.einsum("tc,c->t", odds, ones)[:, None]
                 yield _Decision(tokens, rows, odds, outcomes)
 
-    def log10_probabilities(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_probabilities(
+        self, slots: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """For texts of the given ``lengths`` laid end to end, each token's log10 probability in its context."""
         scores = np.zeros(len(slots))
-        for tokens, _, probabilities, outcomes in self._decisions(slots, lengths):
+        for tokens, _, probabilities, outcomes in self._decisions(slots, lengths, words):
             scores[tokens] += np.log10(probabilities[np.arange(len(outcomes)), outcomes], dtype=float)
         return scores
 
-    def add_statistics(self, statistics: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> None:
+    def add_statistics(
+        self, statistics: np.ndarray, slots: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> None:
         """Add each weight's observed and expected count to the two halves of a flat float32 array.
 
         Their difference is the gradient of the log-likelihood.
         """
         observed, expected = statistics.reshape(2, -1)
         classes = self.weights.shape[1]
-        for _, rows, probabilities, outcomes in self._decisions(slots, lengths):
+        for _, rows, probabilities, outcomes in self._decisions(slots, lengths, words):
             np.add.at(observed, (rows * classes + outcomes).ravel(), np.float32(1))
             # Seen as complex numbers, two neighbouring cells are added in one step.
             pairs = probabilities.view(np.complex64)

@@ -79,6 +79,16 @@ def test_skip_features_learn_what_stands_two_words_apart(spark):
     assert right.score > wrong.score + 0.3
 
 
+def test_words_that_share_a_slot_are_different_contexts(spark):
+    frequent = " ".join(prose(random.Random(12), 30))
+    texts = [frequent] * 400 + ["preheat oven", "prepay bill"] * 300 + ["oven", "bill"] * 200
+    model = train_language_model(documents(spark, texts), **SMALL)
+    assert len(set(model.lexicon.look_up(pa.array(["preheat", "prepay"]))[0])) == 1
+    asked = documents(spark, ["preheat oven", "prepay oven", "prepay bill", "preheat bill"])
+    scores = [row.score for row in sorted(score_texts(asked, model).collect())]
+    assert scores[0] > scores[1] + 0.3 and scores[2] > scores[3] + 0.3
+
+
 def test_the_words_of_a_shared_slot_divide_it_and_leave_one_count_for_unseen_ones(spark):
     words = prose(random.Random(11), 300, "abc")
     lexicon = train_language_model(documents(spark, [" ".join(words)]), classes=4, steps=0, head_words=150).lexicon
