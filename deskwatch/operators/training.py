@@ -1,4 +1,4 @@
-"""Class-weighted tree models, trained with Spark ML on all training rows and judged on the held-out ones."""
+"""Class-weighted Spark ML tree models, trained on all training rows and judged on the held-out ones."""
 
 from __future__ import annotations
 
@@ -14,12 +14,13 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ModelError
 from deskwatch.functions.features import FEATURES
 from deskwatch.functions.risk import REQUIRED_RECALL
+from deskwatch.operators import binned
 from deskwatch.operators.evaluation import CELLS, METRICS, model_metrics
 from deskwatch.operators.frames import materialize
 from deskwatch.operators.splitting import SEED, is_train
@@ -29,9 +30,13 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 PARTITIONS_SETTING = "spark.deskwatch.training.partitions"
+BINNING_SETTING = "spark.deskwatch.training.binnedAbove"
 
 # Without the setting, every so many input numbers get so many partitions: few enough numbers to stay cached.
 _NUMBERS_PER_STEP, _PARTITIONS_PER_STEP = 32_000_000, 4
+# Up to this many input numbers, a pass is mostly the cost of starting it, which is lower within Spark ML.
+_BINNED_ABOVE = 8_000_000
+_BINNED_NUMBERS_PER_PARTITION = 512_000_000
 
 
 @dataclass(frozen=True)
@@ -86,12 +91,16 @@ class Classifier:
         return predicted.select(*rows.columns, F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)).alias("score"))
 
 
+def _row_hash() -> Column:
+    """Scaled features can differ in their last bits between clusters, so only rounded ones are hashed."""
+    rounded = F.transform(F.slice("inputs", 1, len(FEATURES)), lambda value: F.rint(value * 1000))
+    return F.xxhash64("ticket_id", rounded)
+
+
 def _laid_out(train: DataFrame, partitions: int) -> DataFrame:
     """Every row in a partition and place that depend on the rows alone. Copies of a row are dealt out in turn."""
     copies, share = F.col("count"), F.col("share")
-    # Scaled features can differ in their last bits between clusters, so only rounded ones choose the partition.
-    rounded = F.transform(F.slice("inputs", 1, len(FEATURES)), lambda value: F.rint(value * 1000))
-    home = F.pmod(F.xxhash64("ticket_id", rounded), F.lit(partitions))
+    home = F.pmod(_row_hash(), F.lit(partitions))
     shares = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(partitions)) - 1))
     return (
         train.groupBy("ticket_id", "inputs", "label")
@@ -105,11 +114,16 @@ def _laid_out(train: DataFrame, partitions: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The weighted training vectors in ``partitions``, and the held-out ``ticket_id``, ``inputs`` and ``label``."""
+    """The weighted training vectors in ``partitions``, and the held-out ``ticket_id``, ``inputs`` and ``label``.
+
+    A large set is learned from as ``binned_rows``; its vectors are made only for a model that cannot use those.
+    """
 
     train: DataFrame
     test: DataFrame
     partitions: int
+    weighted: DataFrame
+    binned_rows: binned.BinnedRows | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, label: str = "escalated") -> Dataset:
@@ -122,22 +136,36 @@ class Dataset:
         """
         labelled = rows.select("ticket_id", "inputs", "split", F.col(label).alias("label"))
         train = labelled.where(is_train())
-        size, positives, numbers = train.agg(F.count("*"), F.sum("label"), F.sum(F.size("inputs"))).first()
+        size, positives = train.agg(F.count("*"), F.sum("label")).first()
         if size == 0:
             raise ModelError("There are no usable rows to train on.")
+        numbers = size * train.select(F.size("inputs")).first()[0]
         weight = (size - positives) / positives if 0 < positives < size else 1.0
         by_size = _PARTITIONS_PER_STEP * math.ceil(numbers / _NUMBERS_PER_STEP)
         partitions = int(rows.sparkSession.conf.get(PARTITIONS_SETTING, str(by_size)))
-        vectors = _laid_out(train, partitions).select(
-            array_to_vector(F.col("inputs")).alias("features"),
-            F.col("label").cast("double"),
-            F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight"),
-        )
-        return cls(materialize(vectors), labelled.where(~is_train()), partitions)
+        targets = F.col("label").cast("double"), F.when(F.col("label") == 1, weight).otherwise(1.0).alias("weight")
+        vectors = _laid_out(train, partitions).select(array_to_vector(F.col("inputs")).alias("features"), *targets)
+        test = labelled.where(~is_train())
+        if numbers <= int(rows.sparkSession.conf.get(BINNING_SETTING, str(_BINNED_ABOVE))):
+            vectors = materialize(vectors)
+            return cls(vectors, test, partitions, vectors.withColumn("inputs", vector_to_array(F.col("features"))))
+        # Binned rows are small, and more tasks than cores would only lengthen each of the many passes.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(partitions, cores * math.ceil(numbers / cores / _BINNED_NUMBERS_PER_PARTITION))
+        binned_rows = binned.BinnedRows.of(train, _row_hash(), weight, tasks)
+        return cls(vectors, test, partitions, train.select("inputs", *targets), binned_rows)
 
     def train_inputs(self) -> DataFrame:
         """The training rows with ``inputs``, ``label`` and ``weight``."""
-        return self.train.withColumn("inputs", vector_to_array(F.col("features")))
+        return self.weighted
+
+    def fit(self, estimator: Estimator) -> Transformer:
+        """An estimator's model of all training rows."""
+        if self.binned_rows is None:
+            return estimator.fit(self.train)
+        if binned.can_fit(estimator):
+            return binned.fit(estimator, self.binned_rows)
+        return estimator.fit(materialize(self.train))
 
 
 @dataclass(frozen=True)
@@ -172,7 +200,7 @@ def held_out_metrics(cases: DataFrame) -> dict[str, float | None]:
 
 def train(spec: ModelSpec, data: Dataset) -> Result:
     """Fit one model and judge it."""
-    classifier = Classifier(spec.estimator(weightCol="weight", seed=SEED, **spec.params).fit(data.train))
+    classifier = Classifier(data.fit(spec.estimator(weightCol="weight", seed=SEED, **spec.params)))
     cases = materialize(classifier.with_score(data.test).select("ticket_id", "label", "score"))
     return Result(spec, classifier, held_out_metrics(cases), cases, data.partitions)
 
