@@ -181,22 +181,21 @@ def level_moves(
 ) -> DataFrame:
     """How rows move between risk levels from each earlier model to the newest.
 
-    Texts are encoded and scored by the newest model once. The earlier models are taken a few at a time, so they
-    need not be loaded together.
+    The earlier models are taken a few at a time, so they need not be loaded together. Each pass encodes the texts
+    and scores them by the newest model again: texts and vectors kept between passes are many times the table's size.
     """
     rows = featured.select(F.struct(*FEATURES).alias("raw"), ticket_text().alias("text"))
     rows = newest.encoder.encode(rows, F.col("text")).select("raw", "text", F.col("embedding").alias("vector"))
     old, new = F.col("col"), F.col("new_score")
     moves = literal_frame(featured.sparkSession, [], _MOVES)
-    with cached(_with_scores(rows, newest.encoder, [newest]).selectExpr(*rows.columns, "scores[0] new_score")) as base:
-        for group in batched(earlier, models_per_pass):
-            of_group = (
-                _with_scores(base, newest.encoder, group)
-                .select(new, F.posexplode("scores"))
-                .groupBy(F.lit([model.run_name for model in group])[F.col("pos")], risk_level(old), risk_level(new))
-                .agg(F.count("*"), F.avg(new - old))
-            )
-            moves = materialize(moves.union(of_group))
+    for group in batched(earlier, models_per_pass):
+        of_group = (
+            _with_scores(rows, newest.encoder, [newest, *group])
+            .select(F.col("scores")[0].alias("new_score"), F.posexplode(F.slice("scores", 2, len(group))))
+            .groupBy(F.lit([model.run_name for model in group])[F.col("pos")], risk_level(old), risk_level(new))
+            .agg(F.count("*"), F.avg(new - old))
+        )
+        moves = materialize(moves.union(of_group))
     return moves
 
 

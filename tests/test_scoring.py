@@ -233,6 +233,12 @@ def test_more_runs_than_fit_in_one_pass_are_compared(spark, tmp_path):
     assert_same_rows(scoring.compare_runs(spark, data_dir).collect(), expected)
 
 
+def test_comparing_runs_keeps_no_copy_of_the_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("The rows were cached."))
+    moves = scoring.compare_runs(spark, awkward_dir).where(F.col("old_run") == OLDER_RUN).collect()
+    assert sum(move.row_count for move in moves) == len(plain.dated_tickets(awkward_dir))
+
+
 def test_monthly_quality_and_daily_capture(spark, awkward_dir):
     months, days = defaultdict(list), defaultdict(lambda: defaultdict(list))
     for row, score in zip(plain.dated_tickets(awkward_dir), scores_by(NEWEST_RUN, awkward_dir)):
