@@ -9,7 +9,7 @@ from deskwatch.functions.risk import probability, verdict
 from deskwatch.functions.text import ticket_text
 from deskwatch.operators.features import with_features
 from deskwatch.operators.frames import materialize
-from deskwatch.operators.joins import small_lookup_join
+from deskwatch.operators.joins import selective_join, small_lookup_join
 from deskwatch.operators.scoring import Model
 
 _VECTOR = ("ticket_id", "text_digest", "embedding")
@@ -44,12 +44,12 @@ def updated_scores(model: Model, old: TicketScores, changed: DataFrame) -> Ticke
     """Replace all rows of the ``changed`` tickets, which have one row each and an ``origin``.
 
     Only those tickets are scored, and only those of them encoded whose text none of their old rows has: the ones
-    with ``text_changed``. ``previous_score`` is the highest risk score among a ticket's old rows. Few changes leave
-    the old tables unshuffled.
+    with ``text_changed``. ``previous_score`` is the highest risk score among a ticket's old rows. Nearly all vectors
+    of untouched tickets are carried over without a shuffle.
     """
-    replaced = materialize(changed.select("ticket_id"))
-    old_vectors, old_predictions = (small_lookup_join(rows, replaced, "ticket_id", "left_semi") for rows in old)
-    vectors, predictions = (small_lookup_join(rows, replaced, "ticket_id", "left_anti") for rows in old)
+    join_replaced = selective_join(changed.select("ticket_id"), "ticket_id")
+    old_vectors, old_predictions = (join_replaced(rows, "left_semi") for rows in old)
+    vectors, predictions = (join_replaced(rows, "left_anti") for rows in old)
 
     known_texts = old_vectors.dropDuplicates(["ticket_id", "text_digest"])
     paired = _featured(changed).join(known_texts, ["ticket_id", "text_digest"], "left")

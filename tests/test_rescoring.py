@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from deskwatch.operators import joins
 from deskwatch.operators.rescoring import first_scores, updated_scores
 from deskwatch.plans.ingestion import upsert_uploads
 from deskwatch.plans.rescoring import rescore_changed_tickets
@@ -70,5 +71,24 @@ def test_files_applied_one_at_a_time_leave_the_same_margins(spark, tmp_path, wor
     assert OutputTable(workspace / "current_predictions").version() == 3
 
 
+def test_a_delivery_too_large_to_broadcast_shuffles_few_untouched_rows(spark, awkward_dir, workspace, monkeypatch):
+    model, shuffled = newest_run(workspace, awkward_dir).load(), []
+    old = first_scores(model, frame(spark, "tickets", [ticket(number) for number in (*range(400), 3, 399)]))
+    changes = [ticket(number, initial_message="slow login") for number in (*range(20), 500)]
+    changed = frame(spark, "tickets", [*changes, ticket(30)]).withColumn("origin", F.lit("updated"))
+    expected = [rows.collect() for rows in updated_scores(model, old, changed)]
+
+    def counting_join(rows, lookup, key, how):
+        if "embedding" in rows.columns:
+            shuffled.append(rows.count())
+        return rows.join(lookup, key, how)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", counting_join)
+    for rows, wanted in zip(updated_scores(model, old, changed), expected):
+        assert_same_rows(rows.collect(), wanted)
+    assert 22 <= max(shuffled) < 60
+
+
 def test_no_tickets_give_no_predictions(spark, empty_dir):
     assert rescore_changed_tickets(spark, empty_dir).collect() == []
