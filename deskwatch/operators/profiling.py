@@ -1,10 +1,11 @@
 """Column profiles, value counts, distinct counts and correlations of any flat table."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,30 @@ CATEGORY_LIMIT = 200
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _BITMAP_SIZE = 32_768
+# A task merges the values of about this many rows.
+ROWS_PER_COUNTING_TASK = 200_000
+
+
+def _value_counts(texts: DataFrame) -> DataFrame:
+    """``(column_name, value, count)`` for text columns, null included.
+
+    Values are counted per batch first. Spark's own first count would hold all ids and free text of a split at once.
+    """
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(batch.column_names, batch.columns):
+                values, counts = column.value_counts().flatten()
+                names = pa.repeat(pa.scalar(name, values.type), len(values))
+                yield pa.RecordBatch.from_pydict({"column_name": names, "value": values, "count": counts})
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return (
+        texts.mapInArrow(of_batches, "column_name string, value string, count long")
+        .repartition(max(cores, math.ceil(texts.count() / ROWS_PER_COUNTING_TASK)), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -33,9 +58,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
     value, count = F.col("value"), F.col("count")
     found = (
-        stacked(rows, {field.name: comparable(field).cast("string") for field in rows.schema})
-        .groupBy("column_name", "value")
-        .count()
+        _value_counts(rows.select(*(comparable(field).cast("string").alias(field.name) for field in rows.schema)))
         .groupBy("column_name")
         .agg(
             F.sum(count).alias("row_count"),

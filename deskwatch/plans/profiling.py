@@ -28,7 +28,7 @@ def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, nulls, distinct values and most common value of every ticket column."""
-    return profiling.profile_columns(read_spread(spark, data_dir, "tickets"))
+    return profiling.profile_columns(read_table(spark, data_dir, "tickets"))
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:

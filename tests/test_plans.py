@@ -7,6 +7,7 @@ import pytest
 
 from deskwatch.operators.features import with_features
 from deskwatch.operators.ordering import running_totals
+from deskwatch.operators.profiling import ROWS_PER_COUNTING_TASK, profile_columns
 from deskwatch.operators.requests import judge_requests, valid_requests
 from deskwatch.operators.splitting import with_stratified_split
 from deskwatch.operators.uploads import good_records, judge_records
@@ -68,6 +69,13 @@ def test_reports_leave_the_free_text_unread(spark, awkward_dir, plan, job):
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+def test_profiles_group_values_only_in_tasks_of_bounded_size(spark, plan):
+    rows = spark.range(50 * ROWS_PER_COUNTING_TASK).selectExpr("string(id) AS message")
+    text = plan(profile_columns(rows))
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate)", text, re.MULTILINE)
+    assert steps[0] == "Exchange" and re.search(r"hashpartitioning\(column_name#\d+, value#\d+, 50\)", text)
+
+
 def test_the_score_range_reaches_the_scan(spark, awkward_dir, plan):
     assert "LessThanOrEqual(score,1.0)" in plan(evaluation.confusion_matrix(spark, awkward_dir))
 
