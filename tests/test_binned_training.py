@@ -70,3 +70,16 @@ def test_a_binned_tree_is_the_tree_of_spark_ml(spark, binning):
 
 def test_mostly_zero_inputs_give_the_model_of_spark_ml(spark, binning):
     assert_same_model(spark, binning, FEW_TREES.with_params(minInstancesPerNode=100), noisy_rows(sparse_inputs=100))
+
+
+def test_a_binned_forest_draws_a_sample_per_tree_and_loads_as_saved(spark, binning, tmp_path):
+    spec, rows = models.RANDOM_FOREST.with_params(numTrees=60, maxDepth=4), spark.createDataFrame(noisy_rows())
+    forest = fitted(spec, binning.createDataFrame(noisy_rows()))
+    forest.save(str(tmp_path / "model"))
+    roots = spark.read.parquet(str(tmp_path / "model/data")).select("nodeData.*").where("id = 0").collect()
+    sizes = [root.rawCount for root in roots]
+    assert len(sizes) == 60 and np.mean(sizes) == pytest.approx(2400, abs=25) and 30 < np.std(sizes) < 70
+    assert len({root.split.featureIndex for root in roots}) > 3
+    found = scores(forest, rows)
+    assert (found == scores(Classifier.load(spark, str(tmp_path / "model")), rows)).all()
+    assert np.corrcoef(found, scores(fitted(spec, rows), rows))[0, 1] > 0.98
