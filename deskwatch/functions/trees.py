@@ -56,6 +56,28 @@ class Forest(NamedTuple):
     round_numbers: list[int]
 
 
+class DeepTree(NamedTuple):
+    """A tree as one array per field. ``children`` holds each node's right and left child; a leaf is its own child."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    value: np.ndarray
+
+
+def mean_leaves(trees: Sequence[DeepTree], depth: int, inputs: np.ndarray) -> np.ndarray:
+    """The mean of the leaves that each row reaches. All rows descend one tree together, while it is in the cache."""
+    numbers, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+    total = np.zeros(len(inputs))
+    for tree in trees:
+        node = np.zeros(1, np.intp)
+        for _ in range(depth):
+            goes_left = numbers.take(starts + tree.feature.take(node)) <= tree.threshold.take(node)
+            node = tree.children.take(node + node + goes_left)
+        total += tree.value.take(node)
+    return total / len(trees)
+
+
 def _columns(forest: Forest, rows: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(rows, len(forest.inputs)).T)
 

@@ -5,26 +5,30 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskwatch.errors import ModelError
+from deskwatch.functions.arrays import to_matrix
 from deskwatch.functions.features import FEATURES
 from deskwatch.functions.risk import REQUIRED_RECALL
+from deskwatch.functions.trees import DeepTree, mean_leaves
 from deskwatch.operators import binned
 from deskwatch.operators.evaluation import CELLS, METRICS, model_metrics
 from deskwatch.operators.frames import materialize
 from deskwatch.operators.splitting import SEED, is_train
 from deskwatch.operators.vectors import input_names
+from deskwatch.sources.tree_models import forest_trees, saved_forest_trees
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -72,24 +76,39 @@ TABULAR_MODELS = (DECISION_TREE, RANDOM_FOREST, BOOSTED_BASELINE, BOOSTED_BALANC
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted Spark ML model that gives the probability of escalation."""
+    """A fitted Spark ML model that gives the probability of escalation. A loaded forest comes with its ``trees``."""
 
     model: Transformer
+    trees: Sequence[DeepTree] = field(default=(), repr=False, compare=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        return cls(DefaultParamsReader.loadParamsInstance(path, spark))
+        model = DefaultParamsReader.loadParamsInstance(path, spark)
+        return cls(model, saved_forest_trees(spark, path) if isinstance(model, RandomForestRegressionModel) else ())
 
     def save(self, path: str) -> None:
         self.model.save(path)
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` to rows with an ``inputs`` array."""
+        if isinstance(self.model, RandomForestRegressionModel):
+            return rows.select("*", self._forest_score(rows.sparkSession).alias("score"))
         predicted = self.model.transform(rows.withColumn("features", array_to_vector(F.col("inputs"))))
         is_boosted = isinstance(self.model, GBTClassificationModel)
         score = vector_to_array(F.col("probability"))[1] if is_boosted else F.col("prediction")
         return predicted.select(*rows.columns, F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)).alias("score"))
 
+    def _forest_score(self, spark: SparkSession) -> Column:
+        """Spark ML's score, by batch. Row by row, a large forest misses the processor's cache at most nodes."""
+        trees = self.trees or forest_trees(spark, self.model)
+        depth, width = self.model.getMaxDepth(), self.model.numFeatures
+
+        @F.arrow_udf("double")
+        def forest_score(rows: pa.Array) -> pa.Array:
+            return pa.array(mean_leaves(trees, depth, to_matrix(rows, width)).clip(0.0, 1.0))
+
+        return forest_score(F.col("inputs").cast("array<double>"))
+
 
 def _row_hash() -> Column:
     """Scaled features can differ in their last bits between clusters, so only rounded ones are hashed."""

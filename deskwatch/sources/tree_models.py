@@ -1,9 +1,10 @@
-"""Spark ML models from tables of tree nodes. Spark ML takes finished trees only by loading them."""
+"""Spark ML models from and as tables of tree nodes. Spark ML takes and gives whole trees only as saved files."""
 
 import json
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,6 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from deskwatch.functions.trees import DeepTree
 from deskwatch.operators.frames import literal_frame
 from deskwatch.sources.workspace import scratch_folder
 
@@ -81,3 +83,29 @@ def tree_model(
             literal_frame(spark, listed, schema).coalesce(1).write.parquet((folder / "treesMetadata").path)
         nodes.write.parquet((folder / "data").path)
         return model_class.load(folder.path)
+
+
+def saved_forest_trees(spark: SparkSession, path: str) -> list[DeepTree]:
+    """The trees of a saved regression forest over continuous inputs, in the forest's order."""
+    is_split = F.col("leftChild") >= 0
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.select(
+        "treeID",
+        "id",
+        F.when(is_split, F.col("split.featureIndex")).otherwise(0).cast("long").alias("feature"),
+        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).otherwise(0.0).alias("threshold"),
+        F.when(is_split, F.col("rightChild")).otherwise(F.col("id")).cast("long").alias("right"),
+        F.when(is_split, F.col("leftChild")).otherwise(F.col("id")).cast("long").alias("left"),
+        "prediction",
+    )
+    ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    _, ids, feature, threshold, right, left, value = (column.to_numpy() for column in ordered.columns)
+    fields, roots = (feature, threshold, np.column_stack([right, left]), value), np.flatnonzero(ids == 0)
+    return [DeepTree(*parts) for parts in zip(*(np.split(field, roots[1:]) for field in fields))]
+
+
+def forest_trees(spark: SparkSession, model: RandomForestRegressionModel) -> list[DeepTree]:
+    """``saved_forest_trees`` for a forest that has not been saved."""
+    with scratch_folder(spark) as folder:
+        model.save((folder / "model").path)
+        return saved_forest_trees(spark, (folder / "model").path)

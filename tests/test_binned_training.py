@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from deskwatch.functions.arrays import from_matrix
 from deskwatch.operators import training as models
@@ -83,3 +84,12 @@ def test_a_binned_forest_draws_a_sample_per_tree_and_loads_as_saved(spark, binni
     found = scores(forest, rows)
     assert (found == scores(Classifier.load(spark, str(tmp_path / "model")), rows)).all()
     assert np.corrcoef(found, scores(fitted(spec, rows), rows))[0, 1] > 0.98
+
+
+def test_a_forest_is_scored_by_batch_exactly_as_by_spark_ml(spark, monkeypatch):
+    rows = spark.createDataFrame(noisy_rows())
+    forest = fitted(models.RANDOM_FOREST.with_params(numTrees=7), rows)
+    by_row = forest.model.transform(rows.withColumn("features", array_to_vector(rows.inputs)))
+    expected = by_row.select("ticket_id", "prediction").toArrow().sort_by("ticket_id")["prediction"].to_numpy()
+    monkeypatch.setattr(forest.model, "transform", lambda rows: pytest.fail("The forest was walked row by row."))
+    assert (scores(forest, rows) == expected.clip(0, 1)).all()
