@@ -19,6 +19,13 @@ _CODE_BITS = 11
 _FEW_INPUTS, _SPARSE_SHARE = 64, 0.8
 # Residuals are multiples of this, which doubles add exactly, so their sums don't depend on the order of the rows.
 _RESIDUAL_STEP = 2.0**-24
+# Down to this level, a bitmap of the rows per node is cheaper than looking up each row's split.
+_BITMAP_LEVELS = 7
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``take`` for places known to be in range. It is twice as fast in this mode."""
+    return values.take(places, mode="wrap")
 
 
 class Block(NamedTuple):
@@ -193,6 +200,20 @@ def next_margins(
     return values.take(packing.node_reached(block, splits)) + (0.0 if margins is None else margins)
 
 
+def _descended(above: np.ndarray, splits: Splits, levels: int) -> np.ndarray:
+    """Each row's node after at most 7 levels, from bitmaps of the rows above each bin of each input."""
+    reached, members = np.ones(8 * above.shape[2], np.uint8), np.full((1, above.shape[2]), 255, np.uint8)
+    nodes = np.array([1])
+    for level in range(1, levels + 1):
+        right = above[splits.feature[nodes], np.minimum(splits.cut[nodes], BINS - 1)]
+        right &= members
+        reached += reached
+        reached += np.unpackbits(np.bitwise_or.reduce(right))
+        if level < levels:
+            nodes, members = np.append(2 * nodes, 2 * nodes + 1), np.concatenate([members ^ right, right])
+    return reached
+
+
 def class_histograms(
     blocks: Iterable[tuple], packing: Packing, trees: dict[int, tuple[Splits, np.ndarray, int | None]]
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -202,24 +223,33 @@ def class_histograms(
     """
     # How often a bootstrap sample holds a row follows the Poisson distribution with mean 1.
     poisson = (np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]) * 2**32).astype(np.uint32)
-    sums = {number: np.zeros((2, *candidates.shape, BINS)) for number, (_, candidates, _) in trees.items()}
-    width = len(packing.code)
+    sums = {number: np.zeros((2, *candidates.T.shape, BINS)) for number, (_, candidates, _) in trees.items()}
     for block in starmap(Block, blocks):
-        bins = np.column_stack([packing.column(block, at) for at in range(width)]).ravel()
+        size, bins = len(block.keys), np.array([packing.column(block, at) for at in range(len(packing.code))])
+        above = np.stack([np.packbits(bins > cut, axis=1) for cut in range(BINS)], axis=1)
         for number, (splits, candidates, salt) in trees.items():
-            times = np.ones(len(block.keys), np.uint8)
+            rows, times = np.arange(size), None
             if salt is not None:
                 draws = block.draws(salt)
-                times = sum((draws >= bound).view(np.uint8) for bound in poisson)
-            rows = np.flatnonzero(times > 0)
-            times, starts, node = times.take(rows).astype(float), rows * width, np.ones_like(rows)
-            for _ in range(len(candidates).bit_length() - 1):
-                goes_right = bins.take(starts + splits.feature.take(node)) > splits.cut.take(node)
+                rows = np.flatnonzero(draws >= poisson[0])
+                draws = _at(draws, rows)
+                passed = poisson[1 : np.searchsorted(poisson, draws.max(initial=0), "right")]
+                once = np.ones(len(rows), np.uint8)
+                times = sum(((draws >= bound).view(np.uint8) for bound in passed), once).astype(float)
+            level = len(candidates).bit_length() - 1
+            node = _at(_descended(above, splits, min(level, _BITMAP_LEVELS)), rows).astype(np.intp)
+            for _ in range(_BITMAP_LEVELS, level):
+                places = _at(splits.feature * size, node)
+                places += rows
+                goes_right = _at(bins, places) > _at(splits.cut, node)
                 node += node
                 node += goes_right
             node -= len(candidates)
-            places = node * BINS
-            for at, inputs in enumerate(candidates.T):
-                found = np.bincount(places + bins.take(starts + inputs.take(node)), times, len(inputs) * BINS)
-                sums[number][block.label, :, at] += found.reshape(-1, BINS)
-    yield from sums.items()
+            firsts = (node * BINS).astype(np.min_scalar_type(len(candidates) * BINS))
+            for inputs, counts in zip(candidates.T, sums[number][block.label]):
+                places = _at(inputs * size, node)
+                places += rows
+                places[:] = firsts + _at(bins, places)
+                counts += np.bincount(places, times, counts.size).reshape(counts.shape)
+    for number, counts in sums.items():
+        yield number, counts.swapaxes(1, 2)
