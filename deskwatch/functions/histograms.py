@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import starmap
+from operator import ior
 from typing import NamedTuple
 
 import numpy as np
@@ -96,12 +98,22 @@ class Packing(NamedTuple):
         bins[block.holders[firsts[0] : firsts[-1]]] = np.repeat(np.arange(BINS), np.diff(firsts))
         return bins
 
+    def goes_left(self, block: Block, at: int, cut: int) -> np.ndarray:
+        """Whether each row's bin of one input is at most ``cut``, without unpacking the bins."""
+        if self.code[at] >= 0:
+            shift = int(self.shift[at])
+            return block.codes[self.code[at]] & (((1 << int(self.bits[at])) - 1) << shift) <= (cut << shift)
+        return self.column(block, at) <= cut
+
     def node_reached(self, block: Block, splits: Splits, node: int = 1) -> np.ndarray:
         """Where each row ends in a tree of at most 255 nodes."""
         if splits.cut[node] == UNSPLIT:
             return np.ones(len(block.keys), np.uint8) if node == 1 else np.uint8(node)
         left, right = (self.node_reached(block, splits, child) for child in (2 * node, 2 * node + 1))
-        return right ^ ((self.column(block, splits.feature[node]) <= splits.cut[node]).view(np.uint8) * (left ^ right))
+        reached = self.goes_left(block, splits.feature[node], int(splits.cut[node])).view(np.uint8)
+        reached *= left ^ right
+        reached ^= right
+        return reached
 
 
 def split_points(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -146,41 +158,48 @@ def residual_histograms(
     Yields the flat positions and the values of the sums that aren't zero.
     """
     width = len(packing.code)
-    by_code = np.zeros((3, len(nodes), packing.code.max() + 1, 1 << _CODE_BITS))
-    by_slot, totals = np.zeros((3, len(nodes), width * BINS)), np.zeros((3, len(nodes), 1))
+    by_code = np.zeros((packing.code.max() + 1, 3, len(nodes) << _CODE_BITS))
+    by_slot, totals = np.zeros((3, len(nodes) * width * BINS)), np.zeros((3, len(nodes)))
+    sparse, place_of = np.flatnonzero(packing.code < 0), np.zeros(len(splits.cut), np.intp)
+    place_of[nodes] = np.arange(len(nodes))
 
     def add(sums: np.ndarray, label: int, places: np.ndarray, amounts: np.ndarray) -> None:
-        places = places.astype(np.intp)
         sums[label] += np.bincount(places, minlength=sums.shape[1])
         sums[2] += np.bincount(places, amounts, sums.shape[1])
 
     for parts, margins in blocks:
         block = Block(*parts)
         reached = packing.node_reached(block, splits)
+        is_counted = reduce(ior, (reached == node for node in nodes.tolist()))
         if row_share < 1:
-            reached *= block.draws(salt) < int(row_share * 2**32)
+            is_counted &= block.draws(salt) < int(row_share * 2**32)
+        rows = np.flatnonzero(is_counted)
+        is_whole = len(rows) == len(reached) and len(nodes) == 1
+        chosen = np.asarray if is_whole else partial(_at, places=rows)
         sign, weight = (1, positive_weight) if block.label else (-1, 1.0)
-        for at, node in enumerate(nodes.tolist()):
-            rows = np.flatnonzero(reached == node)
-            # The first tree learns the labels as -1 and 1, the later ones the slope of the log loss.
-            misses = np.ones(len(rows)) if margins is None else 4 / (1 + np.exp(2 * sign * margins.take(rows)))
-            residuals = np.rint(misses * (sign * weight / _RESIDUAL_STEP)) * _RESIDUAL_STEP
-            totals[[block.label, 2], at, 0] += len(rows), residuals.sum()
-            for code, column in enumerate(block.codes):
-                chosen = column if len(rows) == len(column) else column.take(rows)
-                add(by_code[:, at, code], block.label, chosen, residuals)
-            if len(block.slots):
-                ends = block.starts[1:].take(rows)
-                lengths = ends - block.starts.take(rows)
-                entries = np.repeat(ends - lengths.cumsum(), lengths)
-                entries += np.arange(len(entries))
-                add(by_slot[:, at], block.label, block.slots.take(entries), np.repeat(residuals, lengths))
-
-    sums, sparse = by_slot.reshape(3, len(nodes), width, BINS), np.flatnonzero(packing.code < 0)
-    sums[:, :, sparse, packing.usual[sparse]] = totals - sums.sum(axis=3)[:, :, sparse]
+        # The first tree learns the labels as -1 and 1, the later ones the slope of the log loss.
+        misses = np.ones(len(rows)) if margins is None else 4 / (1 + np.exp(2 * sign * chosen(margins)))
+        residuals = np.rint(misses * (sign * weight / _RESIDUAL_STEP)) * _RESIDUAL_STEP
+        place = _at(place_of, chosen(reached))
+        offsets = (place << _CODE_BITS).astype(np.min_scalar_type(by_code.shape[2]))
+        for sums, column in zip(by_code, block.codes):
+            add(sums, block.label, (offsets + chosen(column)).astype(np.intp), residuals)
+        if len(sparse):
+            add(totals, block.label, place, residuals)
+        if len(block.slots):
+            ends = _at(block.starts[1:], rows)
+            lengths = ends - _at(block.starts, rows)
+            entries = np.repeat(ends - lengths.cumsum(), lengths)
+            entries += np.arange(len(entries))
+            places = np.repeat(place * (width * BINS), lengths)
+            places += _at(block.slots, entries)
+            add(by_slot, block.label, places, np.repeat(residuals, lengths))
+
+    sums = by_slot.reshape(3, len(nodes), width, BINS)
+    sums[:, :, sparse, packing.usual[sparse]] = totals[:, :, None] - sums.sum(axis=3)[:, :, sparse]
     for at in np.flatnonzero(packing.code >= 0):
         bins, below = 1 << int(packing.bits[at]), 1 << int(packing.shift[at])
-        shared = by_code[:, :, packing.code[at]].reshape(3, len(nodes), -1, bins, below)
+        shared = by_code[packing.code[at]].reshape(3, len(nodes), -1, bins, below)
         sums[:, :, at, :bins] = np.einsum("snabc->snb", shared)
     filled = np.flatnonzero(sums != 0)
     yield filled.astype(np.int32), sums.take(filled)
@@ -197,7 +216,7 @@ def next_margins(
 ) -> np.ndarray:
     """A block's margins after one more tree, whose nodes have these values."""
     block, margins = Block(*pair[0]), pair[1]
-    return values.take(packing.node_reached(block, splits)) + (0.0 if margins is None else margins)
+    return _at(values, packing.node_reached(block, splits)) + (0.0 if margins is None else margins)
 
 
 def _descended(above: np.ndarray, splits: Splits, levels: int) -> np.ndarray:
