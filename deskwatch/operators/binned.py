@@ -6,9 +6,10 @@ only sums per node, input and bin leave a task. The method is Spark ML's, and th
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -40,6 +41,8 @@ _TREES_PER_CHECKPOINT = 10
 _DIRECT_SUMS = 32
 # Less than this is rounding noise in a node whose rows all agree.
 _SMALLEST_GAIN = 1e-18
+# A worker that tracks more objects than this has modules loaded that its garbage collector still searches.
+_TRACKED_OBJECTS = 20_000
 _FIXED_SETTINGS = {"maxBins": BINS, "minInfoGain": 0, "minWeightFractionPerNode": 0, "validationIndicatorCol": None}
 
 
@@ -48,6 +51,22 @@ def _kept(rows: RDD) -> RDD:
     return rows._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def _pass_over(blocks: RDD, work: Callable[[Iterator], Iterator]) -> RDD:
+    """``mapPartitions`` for one of thousands of short passes.
+
+    A worker collects its garbage after every task, and searching the loaded modules for it takes longer than such a
+    pass. They stay loaded anyway, so the first pass in a worker exempts them.
+    """
+
+    def task(held: Iterator) -> Iterator:
+        if len(gc.get_objects()) > _TRACKED_OBJECTS:
+            gc.collect()
+            gc.freeze()
+        return work(held)
+
+    return blocks.mapPartitions(task)
+
+
 def _packed(batches: Iterator[pa.RecordBatch], packing: Packing) -> Iterator[pa.RecordBatch]:
     width, waiting = len(packing.code), {0: [], 1: []}
 
@@ -198,10 +217,9 @@ def _grow_on_residuals(tree: _Tree, data: BinnedRows, paired: RDD, settings: Map
     """One pass per level. Only the smaller child of a split is counted; the other holds the rest of its parent."""
     counted, parents = np.array([1]), None
     shared = {"positive_weight": data.weight, "row_share": settings["subsamplingRate"], "salt": tree.salt}
+    shared |= {"packing": data.packing, "splits": tree.splits}
     for _ in range(settings["maxDepth"]):
-        parts = paired.mapPartitions(
-            partial(histograms.residual_histograms, packing=data.packing, splits=tree.splits, nodes=counted, **shared)
-        )
+        parts = _pass_over(paired, partial(histograms.residual_histograms, nodes=counted, **shared))
         nodes, sums = counted, _total(parts, len(counted), len(data.bounds))
         if parents is not None:
             nodes, sums = np.append(counted, counted ^ 1), np.concatenate([sums, parents - sums], axis=1)
@@ -237,7 +255,7 @@ def _boost(data: BinnedRows, settings: Mapping, steps: list[float]) -> list[_Tre
                 checkpoint = margins.getCheckpointFile()
             values = step * tree.weight_and_mean(tree.sums)[1]
             advance = partial(histograms.next_margins, packing=data.packing, splits=tree.splits, values=values)
-            earlier, margins = margins, _kept(paired.map(advance))
+            earlier, margins = margins, _kept(_pass_over(paired, partial(map, advance)))
     finally:
         for held in filter(None, (earlier, margins)):
             held.unpersist()
@@ -258,7 +276,7 @@ def _deepened(data: BinnedRows, trees: dict[int, _Tree], level: int, bootstrap:
         tree.split((1 << level) + reached, candidates[number][reached], sums[:, reached])
         return number, tuple(tree.splits), tree.gains, tree.sums
 
-    parts = data.blocks.mapPartitions(partial(histograms.class_histograms, packing=data.packing, trees=asked))
+    parts = _pass_over(data.blocks, partial(histograms.class_histograms, packing=data.packing, trees=asked))
     totals = parts.reduceByKey(add, min(len(trees), parts.getNumPartitions()))
     for number, splits, gains, sums in totals.map(split).collect():
         trees[number].splits, trees[number].gains, trees[number].sums = Splits(*splits), gains, sums

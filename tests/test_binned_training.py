@@ -1,11 +1,14 @@
 """Training on binned rows, which large tables get, forced on small ones and compared with Spark ML's own."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 
 from deskwatch.functions.arrays import from_matrix
+from deskwatch.operators import binned
 from deskwatch.operators import training as models
 from deskwatch.operators.training import Classifier, Dataset
 
@@ -93,3 +96,12 @@ def test_a_forest_is_scored_by_batch_exactly_as_by_spark_ml(spark, monkeypatch):
     expected = by_row.select("ticket_id", "prediction").toArrow().sort_by("ticket_id")["prediction"].to_numpy()
     monkeypatch.setattr(forest.model, "transform", lambda rows: pytest.fail("The forest was walked row by row."))
     assert (scores(forest, rows) == expected.clip(0, 1)).all()
+
+
+def test_a_pass_leaves_the_garbage_collector_of_its_worker_little_to_search(spark):
+    fresh = spark.sparkContext.parallelize(range(2), 2).mapPartitions(lambda held: gc.unfreeze() or held)
+
+    def tracked(held):
+        return [len(gc.get_objects()) for _ in held]
+
+    assert 10 * max(binned._pass_over(fresh, tracked).collect()) < min(fresh.mapPartitions(tracked).collect())
