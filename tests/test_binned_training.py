@@ -105,3 +105,15 @@ def test_a_pass_leaves_the_garbage_collector_of_its_worker_little_to_search(spar
         return [len(gc.get_objects()) for _ in held]
 
     assert 10 * max(binned._pass_over(fresh, tracked).collect()) < min(fresh.mapPartitions(tracked).collect())
+
+
+def test_boosted_trees_are_scored_by_batch_as_by_spark_ml_and_load_as_saved(spark, monkeypatch, tmp_path):
+    rows = spark.createDataFrame(noisy_rows())
+    boosted = fitted(FEW_TREES, rows)
+    by_row = boosted.model.transform(rows.withColumn("features", array_to_vector(rows.inputs)))
+    expected = [row.probability[1] for row in by_row.orderBy("ticket_id").select("probability").collect()]
+    boosted.save(str(tmp_path / "model"))
+    monkeypatch.setattr(boosted.model, "transform", lambda rows: pytest.fail("The trees were walked row by row."))
+    found = scores(boosted, rows)
+    assert found == pytest.approx(expected, abs=1e-14)
+    assert (found == scores(Classifier.load(spark, str(tmp_path / "model")), rows)).all()
