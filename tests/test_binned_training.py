@@ -117,3 +117,14 @@ def test_boosted_trees_are_scored_by_batch_as_by_spark_ml_and_load_as_saved(spar
     found = scores(boosted, rows)
     assert found == pytest.approx(expected, abs=1e-14)
     assert (found == scores(Classifier.load(spark, str(tmp_path / "model")), rows)).all()
+
+
+def test_a_foreseen_root_split_saves_a_pass_and_a_wrong_forecast_changes_no_score(binning, monkeypatch):
+    rows, spec = binning.createDataFrame(noisy_rows()), models.BOOSTED_TUNED.with_params(maxIter=8, maxDepth=2)
+    passes, total = [], binned._total
+    monkeypatch.setattr(binned, "_total", lambda *given: passes.append(given) or total(*given))
+    found, needed = scores(fitted(spec, rows), rows), len(passes)
+    assert needed < 8 * 2
+    monkeypatch.setattr(binned, "_RESIDUAL_SLOPE", np.nan)
+    assert (scores(fitted(spec, rows), rows) == found).all()
+    assert len(passes) - needed == 8 * 2
