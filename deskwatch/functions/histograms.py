@@ -141,6 +141,9 @@ def split_points(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def to_bins(inputs: np.ndarray, bounds: list[np.ndarray]) -> np.ndarray:
     """The bin of every number in a matrix of rows. A number on a bound belongs to the lower bin."""
+    if len(bounds) <= _FEW_INPUTS:
+        columns = zip(np.ascontiguousarray(inputs.T), bounds)
+        return np.column_stack([(column > points[:, None]).sum(axis=0, dtype=np.uint8) for column, points in columns])
     padded = np.full((len(bounds), BINS), np.inf)
     for row, points in zip(padded, bounds):
         row[: len(points)] = points
