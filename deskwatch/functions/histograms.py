@@ -242,6 +242,15 @@ def next_margins(
     return _at(values, packing.node_reached(block, splits)) + (0.0 if margins is None else margins)
 
 
+def _bitmaps_above(bins: np.ndarray) -> np.ndarray:
+    """Per input and bin, a bitmap of the rows above that bin. From an input's highest bin on, there are none."""
+    above = np.zeros((len(bins), BINS, math.ceil(bins.shape[1] / 8)), np.uint8)
+    for bitmaps, column in zip(above, bins):
+        cuts = np.arange(column.max(initial=0), dtype=np.uint8)
+        bitmaps[: len(cuts)] = np.packbits(column > cuts[:, None], axis=1)
+    return above
+
+
 def _descended(above: np.ndarray, splits: Splits, levels: int) -> np.ndarray:
     """Each row's node after at most 7 levels, from bitmaps of the rows above each bin of each input."""
     reached, members = np.ones(8 * above.shape[2], np.uint8), np.full((1, above.shape[2]), 255, np.uint8)
@@ -268,16 +277,16 @@ def class_histograms(
     sums = {number: np.zeros((2, *candidates.T.shape, BINS)) for number, (_, candidates, _) in trees.items()}
     for block in starmap(Block, blocks):
         size, bins = len(block.keys), np.array([packing.column(block, at) for at in range(len(packing.code))])
-        above = np.stack([np.packbits(bins > cut, axis=1) for cut in range(BINS)], axis=1)
+        above = _bitmaps_above(bins)
         for number, (splits, candidates, salt) in trees.items():
-            rows, times = np.arange(size), None
-            if salt is not None:
+            if salt is None:
+                rows, times = np.arange(size), None
+            else:
                 draws = block.draws(salt)
                 rows = np.flatnonzero(draws >= poisson[0])
                 draws = _at(draws, rows)
-                passed = poisson[1 : np.searchsorted(poisson, draws.max(initial=0), "right")]
-                once = np.ones(len(rows), np.uint8)
-                times = sum(((draws >= bound).view(np.uint8) for bound in passed), once).astype(float)
+                passed = poisson[: np.searchsorted(poisson, draws.max(initial=0), "right")]
+                times = (draws >= passed[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8).astype(float)
             level = len(candidates).bit_length() - 1
             node = _at(_descended(above, splits, min(level, _BITMAP_LEVELS)), rows).astype(np.intp)
             for _ in range(_BITMAP_LEVELS, level):
