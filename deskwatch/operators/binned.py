@@ -39,6 +39,8 @@ _TREES_PER_PASS = 50
 _TREES_PER_CHECKPOINT = 10
 # The sums of more tasks than this are combined on the executors first.
 _DIRECT_SUMS = 32
+# Nodes are searched for their splits in groups of about this many bins, which stay in the processor's cache.
+_BINS_PER_SEARCH = 2**13
 # Less than this is rounding noise in a node whose rows all agree.
 _SMALLEST_GAIN = 1e-18
 # A residual falls by 8p(1 - p) per unit of margin, and a node's rows are surer of their p than the node as a whole.
@@ -172,20 +174,26 @@ class _Tree:
 
     def split(self, nodes: np.ndarray, candidates: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Split nodes where the variance falls most, given sums per node, candidate and bin. Returns which did."""
-        for at, node in enumerate(nodes):
-            left = sums[:, at].cumsum(axis=2).reshape(3, -1)
-            self.sums[:, node] = left[:, -1]
-            right = left[:, -1:] - left
-            (left_weight, left_mean), (right_weight, right_mean) = map(self.weight_and_mean, (left, right))
-            gains = left_weight * right_weight * ((left_mean - right_mean) / (left_weight[-1] or 1)) ** 2
-            gains *= np.minimum(left[0] + left[1], right[0] + right[1]) >= self.least_rows
-            best = gains.argmax()
-            if gains[best] > _SMALLEST_GAIN:
-                self.splits.feature[node], self.splits.cut[node] = candidates[at, best // BINS], best % BINS
-                self.gains[node] = gains[best]
-                self.sums[:, 2 * node], self.sums[:, 2 * node + 1] = left[:, best], right[:, best]
+        together = max(_BINS_PER_SEARCH // (candidates.shape[1] * BINS), 1)
+        for first in range(0, len(nodes), together):
+            part = slice(first, first + together)
+            self._split_together(nodes[part], candidates[part], sums[:, part])
         return self.splits.cut[nodes] != UNSPLIT
 
+    def _split_together(self, nodes: np.ndarray, candidates: np.ndarray, sums: np.ndarray) -> None:
+        left = sums.cumsum(axis=3).reshape(3, len(nodes), -1)
+        self.sums[:, nodes] = left[:, :, -1]
+        right = left[:, :, -1:] - left
+        (left_weight, left_mean), (right_weight, right_mean) = map(self.weight_and_mean, (left, right))
+        whole = left_weight[:, -1:]
+        gains = left_weight * right_weight * ((left_mean - right_mean) / np.where(whole > 0, whole, 1)) ** 2
+        gains *= np.minimum(left[0] + left[1], right[0] + right[1]) >= self.least_rows
+        at = np.flatnonzero(gains.max(axis=1) > _SMALLEST_GAIN)
+        split, best = nodes[at], gains.argmax(axis=1)[at]
+        self.splits.feature[split], self.splits.cut[split] = candidates[at, best // BINS], best % BINS
+        self.gains[split] = gains[at, best]
+        self.sums[:, 2 * split], self.sums[:, 2 * split + 1] = left[:, at, best], right[:, at, best]
+
     def rows(self) -> np.ndarray:
         return self.sums[0] + self.sums[1]
 

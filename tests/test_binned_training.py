@@ -128,3 +128,17 @@ def test_a_foreseen_root_split_saves_a_pass_and_a_wrong_forecast_changes_no_scor
     monkeypatch.setattr(binned, "_RESIDUAL_SLOPE", np.nan)
     assert (scores(fitted(spec, rows), rows) == found).all()
     assert len(passes) - needed == 8 * 2
+
+
+def test_many_nodes_are_split_together_as_each_would_be_alone(monkeypatch):
+    settings = {"maxDepth": 8, "minInstancesPerNode": 20, "seed": 1, "featureSubsetStrategy": "sqrt"}
+    together, alone = binned._Tree(0, settings, 3.0), binned._Tree(0, settings, 3.0)
+    nodes, candidates = np.arange(128, 256), together.draw_candidates(128, 12)
+    chance = np.random.default_rng(4)
+    counts = chance.multinomial(np.arange(128)[:, None], np.full(32, 1 / 32), (2, 128, 4))
+    sums, searches, search = np.concatenate([counts, 3.0 * counts[1:]]), [], together.weight_and_mean
+    monkeypatch.setattr(together, "weight_and_mean", lambda part: searches.append(part) or search(part))
+    is_split = together.split(nodes, candidates, sums)
+    assert is_split.tolist() == [alone.split(nodes[[at]], candidates[[at]], sums[:, [at]])[0] for at in range(128)]
+    assert not is_split[:20].any() and is_split[40:].all() and len(searches) < 10
+    assert np.array_equal(together.splits, alone.splits) and np.array_equal(together.sums, alone.sums)
