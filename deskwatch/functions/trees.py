@@ -19,6 +19,8 @@ from deskwatch.functions.arrays import to_matrix
 _TABULATED_SPLITS = 8
 # Those tables are held for about this many nodes at a time. A larger forest is explained one group of trees at a time.
 NODES_PER_GROUP = 100_000
+# Trees repeat each other's splits, so a batch keeps the outcomes of this many, at one byte a row each.
+_REMEMBERED_SPLITS = 512
 
 
 class Node(NamedTuple):
@@ -82,26 +84,26 @@ def _columns(forest: Forest, rows: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(to_matrix(rows, len(forest.inputs)).T)
 
 
-def _goes_left(node: Node, columns: np.ndarray) -> np.ndarray:
-    return (columns[node.feature] <= node.threshold).view(np.uint8)
+def _goes_left(columns: np.ndarray, feature: int, threshold: float) -> np.ndarray:
+    return (columns[feature] <= threshold).view(np.uint8)
 
 
-def _leaf_reached(tree: list[Node], columns: np.ndarray, position: int = 0) -> np.ndarray:
+def _leaf_reached(tree: list[Node], goes_left: Callable[[int, float], np.ndarray], position: int = 0) -> np.ndarray:
     node = tree[position]
     if node.feature is None:
         return np.uint8(position) if len(tree) <= 256 else np.int32(position)
-    left, right = _leaf_reached(tree, columns, node.left), _leaf_reached(tree, columns, node.right)
+    left, right = _leaf_reached(tree, goes_left, node.left), _leaf_reached(tree, goes_left, node.right)
     # Chooses between left and right without branching, many times faster than np.where.
-    return right ^ (_goes_left(node, columns) * (left ^ right))
+    return right ^ (goes_left(node.feature, node.threshold) * (left ^ right))
 
 
 def staged_margins(forest: Forest, rows: pa.Array) -> Iterator[np.ndarray]:
     """The rows' margins before the first tree and after each tree. One array is updated in place."""
-    columns = _columns(forest, rows)
+    goes_left = lru_cache(_REMEMBERED_SPLITS)(partial(_goes_left, _columns(forest, rows)))
     margin = np.full(len(rows), forest.base_margin)
     yield margin
     for tree in forest.trees:
-        margin += np.array([node.value or 0.0 for node in tree]).take(_leaf_reached(tree, columns))
+        margin += np.array([node.value or 0.0 for node in tree]).take(_leaf_reached(tree, goes_left))
         yield margin
 
 
@@ -196,7 +198,7 @@ def _group_explainer(trees: Iterable[list[Node]]) -> Callable[[np.ndarray], np.n
     def contributions(columns: np.ndarray) -> np.ndarray:
         totals = np.zeros_like(columns)
         for tree, splits, paths, table in groups:
-            goes_left = {split: _goes_left(tree[split], columns) for split in splits}
+            goes_left = {split: _goes_left(columns, tree[split].feature, tree[split].threshold) for split in splits}
             if table is None:
                 for feature, values in shapley(tree, paths, goes_left).items():
                     totals[feature] += values
