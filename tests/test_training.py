@@ -273,6 +273,18 @@ def test_after_drift_a_rival_is_judged_on_the_same_rows_and_keeps_its_encoder(sp
     assert (model.run_name, model.encoder.name) == (only_run(workspace).name, "lengths")
 
 
+def test_retraining_does_not_parse_the_tickets_again_to_count_them(spark, tmp_path, workspace, monkeypatch):
+    tickets = learnable_tickets(drifting=True)
+    undated = tickets[0] | {"created_at": None}
+    data_dir = write_tables(tmp_path / "data", tickets=[*tickets, tickets[1], undated], **model_tables())
+    frame, counted = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(set(rows.columns)) or count(rows))
+    rows = lifecycle.retrain_on_drift(spark, data_dir, workspace.path, fusion=FEW_TREES).collect()
+    assert [row.used_rows for row in rows] == [len(tickets) + 1] * 2
+    assert not any({"created", "label"} <= columns for columns in counted)
+
+
 def test_models_depend_neither_on_the_cores_nor_on_the_files(spark, tmp_path, monkeypatch):
     chance = random.Random(5)
 
